@@ -104,8 +104,8 @@ def frequent_urls(events: DataFrame, min_share: float = 0.001, merge_groups: int
         .select("url", F.pmod(F.spark_partition_id(), F.lit(merge_groups)).alias("merge_group"))
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("visits"))
+        .groupBy(F.lit("all"))  # Without a group, Spark fails on a task with nothing to merge.
         .agg(merged.alias("sketch"), F.sum("visits").alias("total_visits"))
-        .where(F.col("total_visits") > 0)
         .select(F.inline(top).alias("url", "approx_visits"), "total_visits")
         .where(F.col("approx_visits") >= 0.75 * min_share * F.col("total_visits"))
     )

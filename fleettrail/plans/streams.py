@@ -132,7 +132,7 @@ def stream_replay_dedup(
     """Pass each event on once as it arrives, dropping re-sent copies."""
     job = ReplayDedup(spark, output_dir or fresh_path(spark, "dedup"))
     job.run(data_dir, feed)
-    return job.passed.read()
+    return job.output.read()
 
 
 def stream_device_dimension(
@@ -161,7 +161,7 @@ def stream_new_domain_alerts(
     history = read_table(spark, data_dir, "stored_activity")
     job = NewDomainAlerts(spark, output_dir or fresh_path(spark, "new-domains"), history)
     job.run(data_dir, feed)
-    return job.alerts.read()
+    return job.output.read()
 
 
 def stream_download_alerts(

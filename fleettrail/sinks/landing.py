@@ -4,8 +4,10 @@ import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleettrail.concurrency import run_together
+from fleettrail.folders import Folder
 from fleettrail.functions.binding import ColumnOrName, column, let
 from fleettrail.functions.times import utc_date, utc_hour
 from fleettrail.schemas import DATE, INT, TEXT, record
@@ -35,7 +37,17 @@ def folder_name(text: ColumnOrName) -> Column:
     )
 
 
-class LandingZone(LoadedFolder):
+class _TextZone(LoadedFolder):
+    def _read_text(self, schema: StructType, *load_ids: str, whole_files: bool = False) -> DataFrame:
+        paths = self._paths(*load_ids)
+        # Without a single partition folder, Spark would look for those columns in the text.
+        if not any("=" in name for path in paths for name in Folder(self.spark, path).names()):
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.text(paths, wholetext=whole_files)
+
+
+class LandingZone(_TextZone):
     """JSON Lines in `load=…/key=…/device=…/landing_date=…/`.
 
     Takes rows with `key_id`, `device_folder` and `received_at`. A side table holds the texts
@@ -88,9 +100,7 @@ class LandingZone(LoadedFolder):
         landing_date: datetime.date | None = None,
     ) -> DataFrame:
         """The lines with their key, device and day; only the folders asked for are opened."""
-        paths = self._paths(*load_ids)
-        reader = self.spark.read.schema(self._LINES).option("basePath", self.path)
-        lines = reader.text(paths) if paths else no_rows(self.spark, self._LINES)
+        lines = self._read_text(self._LINES, *load_ids)
         if landing_date is not None:
             lines = lines.where(F.col("landing_date") == landing_date)
         hashed = self._hashed.read(*load_ids).distinct()
@@ -117,7 +127,7 @@ class LandingZone(LoadedFolder):
         return joined.withColumn(level, text).drop("name", "text")
 
 
-class LegacyLandingZone(LoadedFolder):
+class LegacyLandingZone(_TextZone):
     """Request bodies in `load=…/dt=…/hour=…/`, each unchanged and followed by a trailer.
 
     The trailer is tab, `keyId=KEY`, tab, `client=CLIENT`, line feed. No valid JSON holds its
@@ -149,9 +159,7 @@ class LegacyLandingZone(LoadedFolder):
 
     def read(self) -> DataFrame:
         """One row per landed body, with its day, hour, key and client."""
-        paths = self._paths()
-        reader = self.spark.read.schema(self._FILES).option("basePath", self.path)
-        files = reader.text(paths, wholetext=True) if paths else no_rows(self.spark, self._FILES)
+        files = self._read_text(self._FILES, whole_files=True)
         parts = [
             F.regexp_extract_all("value", F.lit(self._RECORD), group).alias(name)
             for group, name in enumerate(("body", "key_id", "client"), start=1)

@@ -12,6 +12,15 @@ from fleettrail.schemas import columns_of
 from fleettrail.sinks.tables import AppendTable, SnapshotTable
 from fleettrail.streaming.runner import StreamJob
 
+_DOMAIN_ALERT = (
+    "domain",
+    "event_id",
+    "received_at",
+    "event_time",
+    "user_email",
+    "directory_device_id",
+)
+
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's first row in arrival order, emitted once, in the batch that brings it.
@@ -31,37 +40,49 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-class ReplayDedup(StreamJob):
-    """Appends each event to `passed` once, dropping re-sent copies."""
+class _FirstArrivalsJob(StreamJob):
+    """A job whose stream ends in `first_arrivals`, and that appends them to `output`."""
+
+    def __init__(self, spark: SparkSession, path: str, output: str, columns: Sequence[str]):
+        super().__init__(spark, path)
+        self.output = AppendTable(spark, f"{path}/{output}", columns_of(self.source, columns))
+
+    def handle(self, batch: DataFrame, load_id: str) -> None:
+        """Read the batch exactly once: that is what commits its state, also after a restart."""
+        if self.output.find(load_id):
+            batch.count()
+        else:
+            self.process(batch, load_id)
+
+
+class ReplayDedup(_FirstArrivalsJob):
+    """Appends each event to the table `passed` once, dropping re-sent copies."""
 
     columns = ("event_id", *COPY_COLUMNS, "received_at")
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.passed = AppendTable(spark, f"{path}/passed", columns_of(self.source, self.columns))
+        super().__init__(spark, path, "passed", self.columns)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(with_copy_key(stream), COPY_KEY)
 
     def process(self, batch: DataFrame, load_id: str) -> None:
-        self.passed.append(batch, load_id)
+        self.output.append(batch, load_id)
 
 
-class NewDomainAlerts(StreamJob):
-    """Appends to `alerts` the first visit of each domain that `history` does not know."""
+class NewDomainAlerts(_FirstArrivalsJob):
+    """Appends to the table `alerts` the first visit of each domain that `history` lacks."""
 
-    _ALERT = ("domain", "event_id", "received_at", "event_time", "user_email", "directory_device_id")
-    columns = (*_ALERT, "event_type", "url")
+    columns = (*_DOMAIN_ALERT, "event_type", "url")
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame):
-        super().__init__(spark, path)
-        self.alerts = AppendTable(spark, f"{path}/alerts", columns_of(self.source, self._ALERT))
+        super().__init__(spark, path, "alerts", _DOMAIN_ALERT)
         self._history = visits(history).select("domain").distinct()
         self._known = SnapshotTable(spark, f"{path}/known_at_start", self._history.schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(visits(stream).select(*self._ALERT), ["domain"])
+        return first_arrivals(visits(stream).select(*_DOMAIN_ALERT), ["domain"])
 
     def process(self, batch: DataFrame, load_id: str) -> None:
         self._known.replace(self._history, "history")
-        self.alerts.append(batch.join(self._known.read(), "domain", "left_anti"), load_id)
+        self.output.append(batch.join(self._known.read(), "domain", "left_anti"), load_id)

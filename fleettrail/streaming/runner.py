@@ -58,7 +58,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, load_id: str) -> None:
-        """Handle a micro-batch. After a stop, the same batch comes again under the same id."""
+        """Store a micro-batch. After a stop, the same batch comes again under the same id."""
 
     def run(self, data_dir: str, feed: Feed = Feed()) -> None:
         """Process the feed's inbox, or replay the input table in `data_dir`."""
@@ -80,7 +80,7 @@ class StreamJob(ABC):
         return (
             self.transform(stream.select(*self.columns))
             .writeStream.outputMode("update")
-            .foreachBatch(self._process_cached)
+            .foreachBatch(lambda batch, number: self.handle(batch, f"batch{number}"))
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -93,13 +93,13 @@ class StreamJob(ABC):
         reader = self.spark.read.schema(TABLES[self.source])
         return reader.parquet(feed.inbox, recursiveFileLookup=True)
 
-    def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
+    def handle(self, batch: DataFrame, load_id: str) -> None:
+        """Process a micro-batch from the cache, since jobs read it several times."""
         batch.persist()
         try:
-            # Counting also commits the state of a batch whose loads are all present already.
             if batch.count():
                 with scratch_scope():
-                    self.process(batch, f"batch{batch_id}")
+                    self.process(batch, load_id)
         finally:
             batch.unpersist()
 
