@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.functions.events import has_device, is_live
@@ -26,29 +26,37 @@ def hourly_profiles(events: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 7) -> DataFrame:
     """Add `cluster` by k-means. There are fewer clusters only for want of distinct profiles."""
-    points = materialize(profiles).withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
-        return profiles.withColumn("cluster", F.lit(0))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points)
-    assigned = model.transform(points).drop("features")
+    profiles = materialize(profiles)
+    distinct = profiles.groupBy("profile").count()
+    few = [row.profile for row in distinct.orderBy("profile").take(clusters + 1)]
+    if len(few) <= clusters:
+        return profiles.withColumn("cluster", _position("profile", few, "array<double>"))
 
-    # K-means can leave a cluster empty. Giving it the worst-fitting profile only lowers the cost.
+    # With a seeding step per cluster, even lopsided data gets enough distinct centres.
+    k_means = KMeans(k=clusters, initSteps=clusters, maxIter=100, seed=seed, weightCol="count")
+    model = k_means.fit(distinct.withColumn("features", array_to_vector("profile")))
     used = [number for number, size in enumerate(model.summary.clusterSizes) if size]
-    if len(used) == clusters:
-        return assigned
-    renumbered = F.array_position(F.lit(used), F.col("cluster")).cast("int") - 1
-    assigned = assigned.withColumn("cluster", renumbered)
-    for number in range(len(used), clusters):
-        mixed = assigned.groupBy("cluster").agg((F.min("profile") < F.max("profile")).alias("mixed"))
-        movable = with_distances(assigned, cluster_means(assigned)).join(mixed, "cluster")
-        worst = movable.where("mixed").orderBy(F.desc("distance"), "profile").first()
-        if worst is None:
-            break
-        moved = F.when(F.col("profile") == F.lit(worst.profile), number).otherwise(F.col("cluster"))
-        assigned = materialize(assigned.withColumn("cluster", moved))
+    assigned = model.transform(profiles.withColumn("features", array_to_vector("profile"))).select(
+        *profiles.columns, _position("prediction", used, "int").alias("cluster")
+    )
+    for empty in range(len(used), clusters):
+        assigned = _fill_cluster(assigned, empty)
     return assigned
 
 
+def _position(name: str, values: list, value_type: str) -> Column:
+    listed = F.lit(values).cast(f"array<{value_type}>")
+    return F.array_position(listed, F.col(name)).cast("int") - 1
+
+
+def _fill_cluster(assigned: DataFrame, empty: int) -> DataFrame:
+    """Give a cluster that k-means left empty the worst-fitting profile, which lowers the cost."""
+    fitted = with_distances(assigned, cluster_means(assigned))
+    worst = fitted.orderBy(F.desc("distance"), "profile").first().profile
+    moved = F.when(F.col("profile") == F.lit(worst), empty).otherwise(F.col("cluster"))
+    return materialize(assigned.withColumn("cluster", moved))
+
+
 def cluster_means(assigned: DataFrame) -> DataFrame:
     mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
     return assigned.groupBy("cluster").agg(

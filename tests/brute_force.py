@@ -88,6 +88,10 @@ def _undeclared(members):
     return {name: value for name, value in members.items() if name.lower() not in _DECLARED}
 
 
+def undeclared_fields(extra_json):
+    return _undeclared(_object(extra_json) or {})
+
+
 def parse_event(members):
     lowered = _lowered(members)
     event = {name: _string(lowered, field) for name, field in EVENT_FIELDS.items()}
@@ -468,7 +472,7 @@ def raw_landing(data_dir):
         yield dict(
             zip(("key_id", "device_folder", "landing_date"), values),
             line_count=len(events),
-            extra_line_count=sum(bool(_undeclared(_object(e["extra_json"]) or {})) for e in events),
+            extra_line_count=sum(bool(undeclared_fields(e["extra_json"])) for e in events),
             first_event_time=min(times, default=None),
             last_event_time=max(times, default=None),
         )

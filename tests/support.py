@@ -1,10 +1,12 @@
 """Building small tables, and comparing results row by row."""
 
 import datetime
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fleettrail.folders import Folder
 from fleettrail.schemas import TABLES
 
 START = datetime.datetime(2025, 9, 20, 12, tzinfo=datetime.UTC)
@@ -87,12 +90,48 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def files_under(folder: str) -> dict[Path, int]:
+    """Every file with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def block_folder(path: str) -> None:
+    """Put a file where a store wants its folder, so that writing to the store really fails."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).touch()
+
+
+class Stopped(Exception):
+    """Stands for the death of the job's process."""
+
+
+def stop_before_publishing(path_part: str) -> AbstractContextManager:
+    return _stop_at(path_part, after=False)
+
+
+def stop_after_publishing(path_part: str) -> AbstractContextManager:
+    """Let the first load whose path has `path_part` be published, and no other such load."""
+    return _stop_at(path_part, after=True)
+
+
+def _stop_at(path_part: str, after: bool) -> AbstractContextManager:
+    publish, turns = Folder.publish_as, itertools.count()
+
+    def publish_or_stop(folder: Folder, path: str) -> None:
+        if path_part not in path or (after and next(turns) == 0):
+            publish(folder, path)
+        if path_part in path:
+            raise Stopped
+
+    return mock.patch.object(Folder, "publish_as", publish_or_stop)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
