@@ -21,6 +21,7 @@ from fleettrail.operators.admission import (
     is_admitted,
     limit_rate,
 )
+from fleettrail.operators.filing import file_events
 from fleettrail.operators.normalize import clear_unset_times, normalize_legacy
 from fleettrail.operators.rate_limit import BUCKET_LEVELS, TokenBucket
 from fleettrail.operators.requests import BODY_ORDER, flatten_requests
@@ -68,7 +69,7 @@ class Collector:
         with scratch_scope():
             limiter = limit_rate(requests, self._bucket, self._levels.read(before=load_id))
             judged = admit(requests, self._settings, self._rules, limiter)
-            rows = materialize(flatten_requests(judged))
+            rows = materialize(file_events(flatten_requests(judged), sized_like=requests))
             delivered = self.stores.deliver(rows.where(is_admitted()), load_id, BODY_ORDER)
             run_together(
                 self.stores.spark,

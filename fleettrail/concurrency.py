@@ -1,4 +1,4 @@
-"""Independent Spark actions side by side, so that one's last tasks do not idle the cluster."""
+"""Keeping all cores busy when a job's steps or inputs are too small to do so alone."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -20,3 +20,13 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
             for action in actions
         ]
     return [future.result() for future in futures]
+
+
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Spread a small input over all cores, ahead of work that is costly per row.
+
+    A micro-batch may be one file with one row group, which a single task would have to parse.
+    An input with more splits than there are cores stays where it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *unique_key) if rows.rdd.getNumPartitions() <= cores else rows

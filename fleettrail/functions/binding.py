@@ -1,6 +1,6 @@
 """Ways to compute a costly expression once although several others read it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def as_struct(array: Column, names: Iterable[str]) -> Column:
+    """The elements of an array as fields with the given names; null for a null array."""
+
+    def named(items: Column) -> Column:
+        fields = (items[place].alias(name) for place, name in enumerate(names))
+        return F.when(items.isNotNull(), F.struct(*fields))
+
+    return let(array, named)
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but a later filter reads the column instead of recomputing it."""
     return rows.select("*", F.explode(F.array(value)).alias(name))

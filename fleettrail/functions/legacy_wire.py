@@ -1,12 +1,16 @@
 """Request bodies and payloads of the legacy collector."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleettrail.functions import plain_json as plain
 from fleettrail.functions import strict_json as js
-from fleettrail.functions.binding import ColumnOrName, let
+from fleettrail.functions.binding import as_struct, let
 from fleettrail.functions.times import parse_iso_time
 from fleettrail.functions.wire import all_or_nothing, listed_events
+from fleettrail.schemas import texts
 
 # Field names of a legacy event, of its device, and of the payload values that get a column.
 _EVENT_FIELDS = ("type", "observedAt", "payload", "device")
@@ -22,25 +26,51 @@ PAYLOAD_FIELDS = {
     "download_danger": "danger",
 }
 
+_PLAIN_EVENT = plain.object_of(
+    {
+        "type": plain.STRING,
+        "observedAt": plain.STRING,
+        "payload": plain.flat_object("string"),
+        "device": plain.object_of(dict.fromkeys(_DEVICE_FIELDS.values(), plain.OPTIONAL_STRING)),
+    }
+)
+_PLAIN_BATCH = plain.object_of({"events": plain.array_of(_PLAIN_EVENT)})
+_PLAIN_PAYLOAD = plain.flat_object(texts(PAYLOAD_FIELDS.values()).simpleString())
+
 
-def read_legacy_batch(body: ColumnOrName) -> Column:
+@cache
+def read_legacy_batch(body: str) -> Column:
     """The events of a legacy body; null unless all of it is well formed.
 
     Each is a struct of `event_type`, `observed_at`, `payload` (JSON text) and `device`. Unlike
     in the current format, an object without `events` is malformed.
     """
-    listed = listed_events(body, if_absent=F.lit(None))
-    return all_or_nothing(F.transform(listed, _read_event))
+    plain_events = F.transform(_PLAIN_BATCH.read(body)["events"], _plain_event)
+    any_events = F.transform(listed_events(body, if_absent=F.lit(None)), _any_event)
+    return all_or_nothing(F.when(_PLAIN_BATCH.fits(body), plain_events).otherwise(any_events))
+
+
+def _plain_event(fields: Column) -> Column:
+    def typed(observed_at: Column) -> Column:
+        event = F.struct(
+            F.coalesce(fields["type"], F.lit("")).alias("event_type"),
+            observed_at.alias("observed_at"),
+            fields["payload"].alias("payload"),
+            fields["device"].cast(texts(_DEVICE_FIELDS)).alias("device"),
+        )
+        return F.when(fields["observedAt"].isNull() | observed_at.isNotNull(), event)
 
+    return let(parse_iso_time(fields["observedAt"]), typed)
 
-def _read_event(members: Column) -> Column:
+
+def _any_event(members: Column) -> Column:
     def typed(values: Column) -> Column:
         kind, observed, payload, device = (values[place] for place in range(len(_EVENT_FIELDS)))
         event = F.struct(
             F.when(kind.isNull(), "").otherwise(js.as_string(kind)).alias("event_type"),
             parse_iso_time(js.as_string(observed)).alias("observed_at"),
             F.when(js.is_object(payload), js.as_text(payload)).alias("payload"),
-            let(js.as_object(device), _read_device).alias("device"),
+            js.pick_strings(js.as_object(device), _DEVICE_FIELDS).alias("device"),
         )
 
         def checked(read: Column) -> Column:
@@ -57,16 +87,8 @@ def _read_event(members: Column) -> Column:
     return F.when(members.isNotNull(), let(js.pick(members, _EVENT_FIELDS, any_case=True), typed))
 
 
-def _read_device(members: Column) -> Column:
-    def typed(values: Column) -> Column:
-        fields = [js.as_string(values[i]).alias(name) for i, name in enumerate(_DEVICE_FIELDS)]
-        return F.when(F.forall(values, js.is_optional_string), F.struct(*fields))
-
-    picked = js.pick(members, _DEVICE_FIELDS.values(), any_case=True)
-    return F.when(members.isNotNull(), let(picked, typed))
-
-
-def read_payload(payload: ColumnOrName) -> Column:
+@cache
+def read_payload(payload: str) -> Column:
     """A struct of the `PAYLOAD_FIELDS` as the hunting table spells them.
 
     Strings lose their quotes, booleans read `True` or `False`, other values are JSON text.
@@ -79,7 +101,8 @@ def read_payload(payload: ColumnOrName) -> Column:
             .otherwise(js.as_text(value))
         )
 
-    return let(
-        F.transform(js.pick(js.parse_object(payload), PAYLOAD_FIELDS.values()), spelled),
-        lambda texts: F.struct(*(texts[i].alias(name) for i, name in enumerate(PAYLOAD_FIELDS))),
+    plain_fields = _PLAIN_PAYLOAD.read(payload).cast(texts(PAYLOAD_FIELDS))
+    values = F.transform(js.pick(js.parse_object(payload), PAYLOAD_FIELDS.values()), spelled)
+    return F.when(_PLAIN_PAYLOAD.fits(payload), plain_fields).otherwise(
+        as_struct(values, PAYLOAD_FIELDS)
     )

@@ -7,12 +7,12 @@ one regular expression first marks the scalars: the string `"a"` becomes `":a"`
 functions here take and give *members*: maps from marked names to marked values.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleettrail.functions.binding import ColumnOrName, column, let
+from fleettrail.functions.binding import ColumnOrName, as_struct, column, let
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
@@ -48,7 +48,10 @@ def is_null_document(text: ColumnOrName) -> Column:
 
 
 def pick(members: Column, names: Iterable[str], *, any_case: bool = False) -> Column:
-    """The marked values of `names` as an array, null where absent; the last repeat counts."""
+    """The marked values of `names` as an array, null where absent; the last repeat counts.
+
+    The array itself is null where `members` is.
+    """
     wanted = F.lit([":" + (name.lower() if any_case else name) for name in names])
 
     def from_last(bound: Column) -> Column:
@@ -57,16 +60,27 @@ def pick(members: Column, names: Iterable[str], *, any_case: bool = False) -> Co
         return F.struct(F.reverse(keys).alias("keys"), F.reverse(values).alias("values"))
 
     def look_up(listed: Column) -> Column:
-        return F.transform(
-            wanted,
-            lambda name: F.get(
-                listed["values"], (F.array_position(listed["keys"], name) - 1).cast("int")
-            ),
+        keys, values = listed["keys"], listed["values"]
+        found = F.transform(
+            wanted, lambda name: F.get(values, (F.array_position(keys, name) - 1).cast("int"))
         )
+        return F.when(keys.isNotNull(), found)
 
     return let(let(members, from_last), look_up)
 
 
+def pick_strings(members: Column, fields: Mapping[str, str]) -> Column:
+    """A struct of the members that `fields` maps its names to, found in any letter case.
+
+    Null unless each of them is absent, null or a string.
+    """
+
+    def if_all_strings(values: Column) -> Column:
+        return F.when(F.forall(values, is_optional_string), F.transform(values, as_string))
+
+    return as_struct(let(pick(members, fields.values(), any_case=True), if_all_strings), fields)
+
+
 def without(members: Column, names: Iterable[str]) -> Column:
     """The members not called one of `names` in any letter case."""
     dropped = [":" + name.lower() for name in names]
@@ -130,7 +144,7 @@ def write_members(members: Column) -> Column:
     )
 
 
-def write_object(fields: dict[str, str]) -> Column:
+def write_object(fields: Mapping[str, str]) -> Column:
     """A JSON object of columns under other names, with nulls and microseconds written out."""
     renamed = [F.col(source).alias(name) for source, name in fields.items()]
     return F.to_json(F.struct(*renamed), _WRITE_OPTIONS)

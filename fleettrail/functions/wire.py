@@ -1,65 +1,86 @@
-"""Request bodies and event objects of the current collector, read and written."""
+"""Request bodies and event objects of the current collector, read and written.
+
+An event object's declared fields are absent, null or strings, and their names match in any
+letter case. Its time must be an ISO time and its session a UUID. It is read as a struct of the
+declared fields, followed by the undeclared ones as `extra_names` and `extra_json`.
+
+The readers take the name of a text column. They are slow to put together, so they are cached
+and a stream builds them only once.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from fleettrail.functions import plain_json as plain
 from fleettrail.functions import strict_json as js
-from fleettrail.functions.binding import ColumnOrName, let
+from fleettrail.functions.binding import let
 from fleettrail.functions.ids import is_uuid
 from fleettrail.functions.times import parse_iso_time
-from fleettrail.schemas import EVENT_FIELDS
+from fleettrail.schemas import EVENT_FIELDS, TEXT, texts
 
+PLAIN_EVENT = plain.object_of(dict.fromkeys(EVENT_FIELDS.values(), plain.OPTIONAL_STRING))
+_PLAIN_BATCH = plain.object_of({"events": plain.array_of(PLAIN_EVENT)})
 
-def read_event(members: Column, *, with_extras: bool = False) -> Column:
-    """An event object as a struct of the declared fields; null if it breaks the format.
-
-    Names match in any letter case. Declared fields are absent, null or strings; the time must
-    be an ISO time and the session a UUID. `with_extras` adds the undeclared fields as
-    `extra_names` and `extra_json`.
-    """
 
-    def typed(bound: Column, values: Column) -> Column:
-        fields = {name: js.as_string(values[place]) for place, name in enumerate(EVENT_FIELDS)}
-        time_text, session_id = fields["event_time"], fields["session_id"]
-        fields["session_id"] = F.lower(session_id)
-        if with_extras:
-            extras = js.without(bound, EVENT_FIELDS.values())
-            fields["extra_names"] = js.member_names(extras)
-            fields["extra_json"] = F.concat(F.lit("{"), js.write_members(extras), F.lit("}"))
-
-        def checked(time: Column) -> Column:
-            is_valid = (
-                bound.isNotNull()
-                & F.forall(values, js.is_optional_string)
-                & (time_text.isNull() | time.isNotNull())
-                & (session_id.isNull() | is_uuid(session_id))
-            )
-            columns = {**fields, "event_time": time}
-            return F.when(is_valid, F.struct(*(v.alias(name) for name, v in columns.items())))
-
-        return let(parse_iso_time(time_text), checked)
-
-    return let(
-        members,
-        lambda bound: let(
-            js.pick(bound, EVENT_FIELDS.values(), any_case=True),
-            lambda values: typed(bound, values),
-        ),
+@cache
+def read_event(text: str) -> Column:
+    """The event that `text` holds; null unless it is exactly one valid event object."""
+    return F.when(PLAIN_EVENT.fits(text), _plain_event(PLAIN_EVENT.read(text))).otherwise(
+        let(js.parse_object(text), _any_event)
     )
 
 
-def read_batch(body: ColumnOrName, *, with_extras: bool = False) -> Column:
+@cache
+def read_batch(body: str) -> Column:
     """The events of a `{"events": [...]}` body; null unless all of it is well formed.
 
     A null document, and an object whose `events` is absent or null, are empty batches.
     """
-    listed = listed_events(body, if_absent=F.lit("[]"))
+    plain_objects = F.coalesce(_PLAIN_BATCH.read(body)["events"], F.array())
     return all_or_nothing(
-        F.transform(listed, lambda members: read_event(members, with_extras=with_extras))
+        F.when(_PLAIN_BATCH.fits(body), F.transform(plain_objects, _plain_event)).otherwise(
+            F.transform(listed_events(body, if_absent=F.lit("[]")), _any_event)
+        )
+    )
+
+
+def _plain_event(fields: Column) -> Column:
+    no_names, no_json = F.array().cast(ArrayType(TEXT)), F.lit(None).cast(TEXT)
+    return _typed_event(fields, no_names, no_json)
+
+
+def _any_event(members: Column) -> Column:
+    extras = js.without(members, EVENT_FIELDS.values())
+    extra_json = F.concat(F.lit("{"), js.write_members(extras), F.lit("}"))
+    return _typed_event(js.pick_strings(members, EVENT_FIELDS), js.member_names(extras), extra_json)
+
+
+def _typed_event(fields: Column, extra_names: Column, extra_json: Column) -> Column:
+    """The event of a struct of the declared texts in their order; null if a text is invalid."""
+
+    def typed(named: Column, time: Column) -> Column:
+        session_id = named["session_id"]
+        is_valid = (named["event_time"].isNull() | time.isNotNull()) & (
+            session_id.isNull() | is_uuid(session_id)
+        )
+        event = (
+            named.withField("event_time", time)
+            .withField("session_id", F.lower(session_id))
+            .withField("extra_names", extra_names)
+            .withField("extra_json", extra_json)
+        )
+        return F.when(is_valid, event)
+
+    return let(
+        fields.cast(texts(EVENT_FIELDS)),
+        lambda named: let(parse_iso_time(named["event_time"]), lambda time: typed(named, time)),
     )
 
 
-def listed_events(body: ColumnOrName, if_absent: Column) -> Column:
+def listed_events(body: str, if_absent: Column) -> Column:
     """The members of each element of the body's `events`; null if it has no such array."""
 
     def events_of(members: Column) -> Column:
@@ -77,11 +98,13 @@ def all_or_nothing(events: Column) -> Column:
     return let(events, lambda bound: F.when(F.forall(bound, F.isnotnull), bound))
 
 
+@cache
 def write_event() -> Column:
     """The row's declared fields as an event object."""
     return js.write_object(EVENT_FIELDS)
 
 
+@cache
 def write_raw_event() -> Column:
     """The row as an event object, with the undeclared fields that `extra_json` holds."""
     extras = js.write_members(js.without(js.parse_object("extra_json"), EVENT_FIELDS.values()))

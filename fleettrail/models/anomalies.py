@@ -17,7 +17,7 @@ from fleettrail.functions.network import site
 from fleettrail.functions.text import blank_to_null, fold
 from fleettrail.functions.times import utc_date, utc_hour
 from fleettrail.operators.joins import join_null_safe
-from fleettrail.operators.ordered import number_rows
+from fleettrail.operators.numbering import number_rows
 from fleettrail.scratch import materialize
 from fleettrail.vocabulary import ACCEPTED_VERDICT, DOWNLOAD, NAVIGATION
 

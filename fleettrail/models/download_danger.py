@@ -34,7 +34,8 @@ def labelled_downloads(events: DataFrame, test_days: int = 4) -> DataFrame:
 def _traits() -> Column:
     """Words for where a download comes from and what kind of file it claims to be."""
     url, name, mime = (
-        F.lower(F.coalesce(text, F.lit(""))) for text in ("url", "download_file_name", "download_mime")
+        F.lower(F.coalesce(text, F.lit("")))
+        for text in ("url", "download_file_name", "download_mime")
     )
     host = url_host(url)
     suffix = F.regexp_extract(name, r"\.(\w++)\z", 1)
@@ -54,15 +55,21 @@ def _traits() -> Column:
 
 
 def train(downloads: DataFrame) -> PipelineModel:
-    """Fit a logistic regression over hashed traits to the training rows."""
+    """Fit a logistic regression over hashed traits to the training rows.
+
+    Rows with equal traits become one weighted example, so the passes do not grow with repeats.
+    """
     # One traitless example of each label acts as a prior, so that any history can be fitted.
     prior = downloads.sparkSession.range(2, numPartitions=1).select(
         F.array().cast("array<string>").alias("traits"), F.col("id").cast("int").alias("label")
     )
-    examples = downloads.where(F.col("split") == "train").select(*prior.columns).union(prior)
+    training = downloads.where(F.col("split") == "train").select(*prior.columns)
+    examples = training.union(prior).groupBy(*prior.columns).count()
     stages = [
         HashingTF(inputCol="traits", outputCol="features", numFeatures=2**16, binary=True),
-        LogisticRegression(regParam=0.005, standardization=False, maxIter=40, tol=1e-4),
+        LogisticRegression(
+            weightCol="count", regParam=0.005, standardization=False, maxIter=40, tol=1e-4
+        ),
     ]
     return Pipeline(stages=stages).fit(examples)
 

@@ -1,7 +1,8 @@
 """Which requests the collectors admit, and why they refuse the others.
 
-Bodies are hashed and parsed where they are read. Only the rate limit shuffles, and it does so
-without them. Keys are joined without a hint, so Spark broadcasts them while they are small.
+The rate limit is replayed without the bodies, and only the ids that it refuses are joined back.
+Those and the keys are joined without a hint, so Spark broadcasts them while they are small, and
+bodies are then hashed and parsed where they are read.
 """
 
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleettrail.concurrency import spread
 from fleettrail.functions.binding import let, with_computed
 from fleettrail.functions.legacy_wire import read_legacy_batch
 from fleettrail.functions.signing import request_signature
@@ -69,26 +71,31 @@ def verify_signatures(
     requests: DataFrame, settings: DataFrame, max_skew_seconds: int = MAX_SKEW_SECONDS
 ) -> DataFrame:
     """Add `signature_error`: the first thing wrong with the timestamp or signature, or null."""
+    error = _signature_error(max_skew_seconds).alias("signature_error")
+    return _with_credentials(requests, settings).select(*requests.columns, error)
+
+
+def _with_credentials(requests: DataFrame, settings: DataFrame) -> DataFrame:
+    """Add the time that the request claims, and the `signing_key` of the key that it claims."""
     seconds = _whole_seconds(trim_space("ts_header"))
     signed_at = F.coalesce(
         F.when(seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds)),
         parse_iso_time(trim_space("ts_header")),
     )
+    keys = key_registry(settings).select("key_id", "signing_key")
+    return requests.withColumn("_signed_at", signed_at).join(keys, "key_id", "left")
+
+
+def _signature_error(max_skew_seconds: int) -> Column:
     skew = F.abs(micros_between("_signed_at", "received_at"))
     expected = request_signature("signing_key", "ts_header", "body")
-    error = (
+    return (
         F.when(~has_headers(), MISSING_HMAC_HEADERS)
         .when(F.col("_signed_at").isNull(), INVALID_TIMESTAMP)
         .when(skew > max_skew_seconds * SECOND, SKEW_EXCEEDED)
         .when(F.col("signing_key").isNull(), UNKNOWN_KEY)
         .when(trim_space("signature") != expected, INVALID_SIGNATURE)
     )
-    keys = key_registry(settings).select("key_id", "signing_key")
-    return (
-        requests.withColumn("_signed_at", signed_at)
-        .join(keys, "key_id", "left")
-        .select(*requests.columns, error.alias("signature_error"))
-    )
 
 
 def _whole_seconds(text: Column) -> Column:
@@ -104,13 +111,15 @@ def admit(
     """Judge headers, rate, size, signature and JSON, in that order.
 
     Adds `status`, `error`, `body_bytes`, `event_count` and, for admitted requests, `events`.
-    Bodies that fail an earlier check are never parsed.
+    A body is neither hashed nor parsed once an earlier check has failed.
     """
     throttled = materialize((limiter or limit_rate(requests)).refused())
-    checked = verify_signatures(requests, settings, rules.max_skew_seconds).join(
-        throttled.withColumn("_throttled", F.lit(True)), "request_id", "left"
+    checked = _with_credentials(
+        spread(requests, "request_id").join(
+            throttled.withColumn("_throttled", F.lit(True)), "request_id", "left"
+        ),
+        settings,
     )
-    signature_error = F.col("signature_error")
     unread = (
         F.when(~has_headers(), _verdict(HTTPStatus.BAD_REQUEST, MISSING_HEADERS))
         .when(F.col("_throttled"), _verdict(HTTPStatus.TOO_MANY_REQUESTS, RATE_EXCEEDED))
@@ -118,12 +127,12 @@ def admit(
             utf8_length("body") > rules.max_body_bytes,
             _verdict(HTTPStatus.REQUEST_ENTITY_TOO_LARGE, TOO_LARGE),
         )
-        .when(signature_error.isNotNull(), _verdict(HTTPStatus.UNAUTHORIZED, signature_error))
+        .otherwise(_refusal(HTTPStatus.UNAUTHORIZED, _signature_error(rules.max_skew_seconds)))
     )
     parsed = with_computed(
         checked.withColumn("_unread", unread),
         "_events",
-        F.when(F.col("_unread").isNull(), read_batch("body", with_extras=True)),
+        F.when(F.col("_unread").isNull(), read_batch("body")),
     )
 
     events = F.col("_events")
@@ -131,9 +140,7 @@ def admit(
     if rules.strict:
         body_error = body_error.otherwise(_first_incomplete(events)["error"])
     verdict = F.coalesce(
-        "_unread",
-        F.when(body_error.isNotNull(), _verdict(HTTPStatus.BAD_REQUEST, body_error)),
-        _verdict(HTTPStatus.ACCEPTED),
+        "_unread", _refusal(HTTPStatus.BAD_REQUEST, body_error), _verdict(HTTPStatus.ACCEPTED)
     )
     judged = parsed.withColumn("_verdict", verdict).select(*requests.columns, "_verdict.*", events)
     return _with_admitted_events(judged)
@@ -143,6 +150,11 @@ def _verdict(status: HTTPStatus, error: Column | str | None = None) -> Column:
     return F.struct(F.lit(status.value).alias("status"), F.lit(error).cast("string").alias("error"))
 
 
+def _refusal(status: HTTPStatus, error: Column) -> Column:
+    """The verdict that goes with an error; null without one."""
+    return let(error, lambda text: F.when(text.isNotNull(), _verdict(status, text)))
+
+
 def _with_admitted_events(judged: DataFrame) -> DataFrame:
     return judged.withColumns(
         {
@@ -166,7 +178,9 @@ def admit_legacy(
     is_authentic = _whole_seconds(trim_space("ts_header")).between(
         now - max_skew_seconds, now + max_skew_seconds
     ) & (F.col("signature") == request_signature("signing_key", "ts_header", "body"))
-    checked = requests.join(keys, F.coalesce("key_id", F.lit("")) == F.col("_key_id"), "left")
+    checked = spread(requests, "request_id").join(
+        keys, F.coalesce("key_id", F.lit("")) == F.col("_key_id"), "left"
+    )
     parsed = with_computed(
         checked.withColumn("_is_authentic", F.coalesce(is_authentic, F.lit(False))),
         "_events",
@@ -178,12 +192,13 @@ def admit_legacy(
         .when(F.size("_events") == 0, HTTPStatus.BAD_REQUEST.value)
         .otherwise(HTTPStatus.ACCEPTED.value)
     )
-    return _with_admitted_events(parsed.select(*requests.columns, status.alias("status"), "_events"))
+    judged = parsed.select(*requests.columns, status.alias("status"), "_events")
+    return _with_admitted_events(judged)
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add `events`, with their undeclared fields; null where the body is not well formed."""
-    return with_computed(requests, "events", read_batch("body", with_extras=True))
+    return with_computed(spread(requests, "request_id"), "events", read_batch("body"))
 
 
 def explode_events(requests: DataFrame, *request_columns: str) -> DataFrame:
@@ -195,7 +210,7 @@ def explode_events(requests: DataFrame, *request_columns: str) -> DataFrame:
 def validate_batches(requests: DataFrame) -> DataFrame:
     """Apply the strict rule alone: a batch has events, and each has a type and a time."""
     events = F.col("events")
-    parsed = with_computed(requests, "events", read_batch("body"))
+    parsed = parse_bodies(requests)
     error = (
         F.when(events.isNull(), INVALID_JSON)
         .when(F.size(events) == 0, NO_EVENTS)

@@ -1,5 +1,8 @@
 """The constraints of the reporting store, which plain files do not enforce by themselves."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +48,11 @@ def oversize_column(**values: Column) -> Column:
     )
 
 
+def is_clean() -> Column:
+    """The event has every required column, and none over its limit."""
+    return reduce(and_, map(F.isnotnull, REQUIRED_COLUMNS)) & oversize_column().isNull()
+
+
 def with_violations(events: DataFrame) -> DataFrame:
     """Add `violations`: the `column_name`, `rule` and `actual_length` of each breach."""
 

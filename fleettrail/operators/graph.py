@@ -1,16 +1,11 @@
-"""Chains of links between users, devices and serial numbers, of any length.
-
-Each step is a few joins and minima, and ends in a written table, so plans stay short and a
-lost executor costs one step. A node with very many links is a hot key only for minima, which
-combine before the shuffle, and for joins, which adaptive execution splits.
-"""
+"""Chains of links between users, devices and serial numbers, of any length."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettrail.functions.binding import ColumnOrName, column
 from fleettrail.functions.events import has_known_device, has_user, is_timed, is_type
 from fleettrail.functions.text import has_text
+from fleettrail.operators.components import connected_components
 from fleettrail.operators.joins import join_null_safe
 from fleettrail.scratch import materialize
 from fleettrail.vocabulary import ACCEPTED_VERDICT, DOWNLOAD
@@ -18,61 +13,18 @@ from fleettrail.vocabulary import ACCEPTED_VERDICT, DOWNLOAD
 _USER, _DEVICE, _SERIAL = "USER", "DEVICE", "SERIAL"
 
 
-def _node(node_type: str, node_id: ColumnOrName) -> Column:
-    return F.struct(F.lit(node_type).alias("node_type"), column(node_id).alias("node_id"))
-
-
-def _both_ways(one: ColumnOrName, other: ColumnOrName) -> Column:
-    ways = [
-        F.struct(column(a).alias("node"), column(b).alias("neighbour"))
-        for a, b in ((one, other), (other, one))
-    ]
-    return F.inline(F.array(*ways))
-
+def _node(node_type: str, node_id: str) -> Column:
+    return F.concat(F.lit(f"{node_type}:"), node_id)
 
-def _ranked(node: str, step: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(step), node).alias("rank"), F.col(node).alias("node"))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each `node` of the edges (`a`, `b`) a `component`, which is one of its nodes.
-
-    Randomized contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour with
-    the smallest hash, and the next step works on the graph of these groups. The graph shrinks by
-    a constant factor each time, so even a long chain takes logarithmically many steps.
-    """
-    edges = materialize(edges.distinct())
-    levels = []
-    while not levels or not edges.isEmpty():
-        ranked = F.least(_ranked("node", len(levels)), _ranked("neighbour", len(levels)))
-        leaders = materialize(
-            edges.select(_both_ways("a", "b"))
-            .groupBy("node")
-            .agg(F.min(ranked)["node"].alias("leader"))
-        )
-        levels.append(leaders)
-        edges = materialize(
-            edges.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .where(F.col("leader_a") != F.col("leader_b"))
-            .select(
-                F.least("leader_a", "leader_b").alias("a"),
-                F.greatest("leader_a", "leader_b").alias("b"),
-            )
-            .distinct()
-        )
 
-    components = levels.pop().toDF("node", "component")
-    for leaders in reversed(levels):
-        components = leaders.join(components.toDF("leader", "component"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return components
+def _node_parts() -> list[Column]:
+    parts = F.split("node", ":", 2)
+    return [parts[0].alias("node_type"), parts[1].alias("node_id")]
 
 
 def _with_component_totals(edges: DataFrame) -> DataFrame:
     """Each node with its component's smallest device id and its numbers of nodes."""
-    nodes = materialize(connected_components(edges).select("node.*", "component"))
+    nodes = materialize(connected_components(edges).select(*_node_parts(), "component"))
     is_device = F.col("node_type") == _DEVICE
     totals = nodes.groupBy("component").agg(
         F.min(F.when(is_device, F.col("node_id"))).alias("smallest_device"),
@@ -121,35 +73,39 @@ def trace_exposure(events: DataFrame) -> DataFrame:
     """The earliest time at which an accepted download can have reached each user and device.
 
     Exposure passes between a user and a device with any event at or after it. Each step follows
-    the contacts of only those nodes whose time the step before improved.
+    the contacts of only those nodes whose time the step before improved, and ends in a written
+    table of one row per exposed node. The steps go on until nothing improves.
     """
-    is_source = is_type(DOWNLOAD) & (F.col("download_danger") == ACCEPTED_VERDICT)
+    events = events.where(is_timed() & has_user() & has_known_device())
+    user, device = _node(_USER, "user_email"), _node(_DEVICE, "directory_device_id")
+    exposed = materialize(
+        events.where(is_type(DOWNLOAD) & (F.col("download_danger") == ACCEPTED_VERDICT))
+        .groupBy(device.alias("node"))
+        .agg(F.min("event_time").alias("exposed_at"))
+        .withColumns({"is_source": F.lit(True), "is_news": F.lit(True)})
+    )
     contacts = materialize(
-        events.where(is_timed() & has_user() & has_known_device())
-        .groupBy("user_email", "directory_device_id", "event_time")
-        .agg(F.bool_or(is_source).alias("is_source"))
+        events.where(F.col("event_time") >= exposed.agg(F.min("exposed_at")).scalar())
+        .select(user.alias("user"), device.alias("device"), "event_time")
+        .distinct()
     )
-    device = _node(_DEVICE, "directory_device_id")
-    links = contacts.select(_both_ways(_node(_USER, "user_email"), device), "event_time")
-    exposed = materialize(
-        contacts.where("is_source")
-        .groupBy(device.alias("node"), "is_source")
-        .agg(F.min("event_time").alias("exposed_at"), F.lit(True).alias("is_news"))
+    both_ways = [
+        F.struct(F.col(one).alias("node"), F.col(other).alias("neighbour"))
+        for one, other in (("user", "device"), ("device", "user"))
+    ]
+    links = contacts.select(F.inline(F.array(*both_ways)), "event_time")
+    known, offered = F.min("exposed_at"), F.min("reached_at")
+    improved = (
+        F.least(known, offered).alias("exposed_at"),
+        (F.count_if("is_source") > 0).alias("is_source"),
+        (known.isNull() | (offered < known)).alias("is_news"),
     )
     while not exposed.where("is_news").isEmpty():
         reached = (
             links.join(exposed.where("is_news"), "node")
-            .where(F.col("event_time") >= F.col("exposed_at"))
-            .select(F.col("neighbour").alias("node"), F.col("event_time").alias("reached_at"))
-        )
-        known, offered = F.min("exposed_at"), F.min("reached_at")
-        exposed = materialize(
-            exposed.unionByName(reached, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                (F.count_if("is_source") > 0).alias("is_source"),
-                F.least(known, offered).alias("exposed_at"),
-                (known.isNull() | (offered < known)).alias("is_news"),
-            )
+            .where("event_time >= exposed_at")
+            .selectExpr("neighbour as node", "event_time as reached_at")
         )
-    return exposed.select("node.*", "exposed_at", "is_source")
+        offers = exposed.unionByName(reached, allowMissingColumns=True)
+        exposed = materialize(offers.groupBy("node").agg(*improved))
+    return exposed.select(*_node_parts(), "exposed_at", "is_source")

@@ -13,13 +13,8 @@ from fleettrail.functions.text import blank_to_null
 from fleettrail.functions.times import HOUR, MINUTE, seconds_between, shifted
 from fleettrail.operators.clock import as_of_time
 from fleettrail.operators.joins import join_null_safe
-from fleettrail.operators.ordered import (
-    OrderedGroups,
-    first_of_groups,
-    number_rows,
-    previous,
-    running_count,
-)
+from fleettrail.operators.numbering import number_rows
+from fleettrail.operators.ordered import OrderedGroups, first_of_groups, previous, running_count
 from fleettrail.vocabulary import DOWNLOAD, HARMLESS_VERDICTS, NAVIGATION
 
 

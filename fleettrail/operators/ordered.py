@@ -10,7 +10,6 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -171,44 +170,6 @@ def _find_hot_groups(rows: DataFrame, keys: list[str]) -> tuple[list[int], int]:
     return list(hot), math.ceil(_BLOCKS_PER_PARTITION * sum(hot.values()) / partition_rows)
 
 
-def number_rows(
-    rows: DataFrame,
-    order: Sequence[ColumnOrName],
-    name: str,
-    first: int = 1,
-    weight: str | None = None,
-) -> DataFrame:
-    """Number all rows in `order` without gaps, and without gathering them in one task.
-
-    A row takes up as many numbers as its `weight` says, if there is one, and gets the first.
-    """
-    blocks = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({_BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
-    start, size = F.min(name), F.count("*")
-    if weight:
-        in_block = _up_to(Window.partitionBy(_BLOCK).orderBy(name), 0)
-        blocks = blocks.withColumn(name, F.sum(weight).over(in_block) - F.col(weight))
-        start, size = F.lit(0), F.sum(weight)
-
-    # One row per shuffle partition is collected and broadcast, whatever the size of the data.
-    shifts = {}
-    for block, block_start, block_size in sorted(blocks.groupBy(_BLOCK).agg(start, size).collect()):
-        shifts[block] = first - block_start
-        first += block_size
-    shift_table = rows.sparkSession.createDataFrame(
-        pa.table(
-            [pa.array(shifts.keys(), pa.int32()), pa.array(shifts.values(), pa.int64())],
-            names=[_BLOCK, "_shift"],
-        )
-    )
-    return blocks.join(F.broadcast(shift_table), _BLOCK).select(
-        *rows.columns, (F.col(name) + F.col("_shift")).alias(name)
-    )
-
-
 def first_of_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
 ) -> DataFrame:

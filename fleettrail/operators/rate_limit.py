@@ -50,6 +50,7 @@ class RateLimiter:
             "received_at",
             time_slot("received_at", bucket.refill_micros).alias("slot"),
         )
+        self._by_key = OrderedGroups(self._requests, ["key_id"], ["slot"])
         self._slots = materialize(self._walk(self._summarize(carried)))
 
     def decisions(self) -> DataFrame:
@@ -87,13 +88,12 @@ class RateLimiter:
                 ),
                 allowMissingColumns=True,
             )
-        by_key = OrderedGroups(self._requests, ["key_id"], ["slot"])
-        if not by_key.has_hot_groups:
+        if not self._by_key.has_hot_groups:
             return slots.withColumn("burst", F.lit(0))
-        slots = by_key.scan(materialize(slots), last_before=previous("last"))
+        slots = self._by_key.scan(materialize(slots), last_before=previous("last"))
         refill_time = self._bucket.capacity * self._bucket.refill_micros
         has_refilled = F.col("first") - F.col("last_before") >= refill_time
-        return by_key.scan(slots, burst=running_count(has_refilled))
+        return self._by_key.scan(slots, burst=running_count(has_refilled))
 
     def _walk(self, slots: DataFrame) -> DataFrame:
         """Add to each slot the bucket's `full_at` as it begins, and the tokens `granted` in it."""
@@ -128,7 +128,9 @@ class RateLimiter:
         )
 
     def _decide(self, slots: DataFrame) -> DataFrame:
-        in_slot = OrderedGroups(self._requests, ["key_id", "slot"], ["received_at", "request_id"])
+        # Only a hot key can have a hot slot.
+        sized_like = self._requests if self._by_key.has_hot_groups else None
+        in_slot = OrderedGroups(sized_like, ["key_id", "slot"], ["received_at", "request_id"])
         requests = in_slot.scan(
             self._requests.join(slots, ["key_id", "slot"]),
             place=running_count(),

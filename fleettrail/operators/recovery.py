@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleettrail.functions import strict_json as js
 from fleettrail.functions.binding import with_computed
 from fleettrail.functions.events import is_timed
 from fleettrail.functions.ids import stable_uuid
 from fleettrail.functions.times import DAY, shifted, utc_date, utc_midnight
 from fleettrail.operators.joins import join_null_safe
-from fleettrail.schemas import EVENT_FIELDS, NORMALIZED_FIELDS
-from fleettrail.sources.landed import NORMALIZED, RAW, event_files, line_values, split_lines
+from fleettrail.schemas import EVENT_FIELDS
+from fleettrail.sources.landed import NORMALIZED, RAW, event_files, line_device, split_lines
 from fleettrail.vocabulary import UNKNOWN_DEVICE, UNKNOWN_TYPE
 
 # A raw line is in the store if an activity row agrees with it in these columns.
@@ -59,13 +58,12 @@ def as_admitted(raw_events: DataFrame) -> DataFrame:
 def reconcile(files: DataFrame, activity: DataFrame) -> DataFrame:
     """Events per day and device in the raw files, the normalized files and the store."""
 
-    def lines_of(container: str, fields: dict[str, str]) -> DataFrame:
-        values = line_values(fields["directory_device_id"], any_case=container == RAW)
-        device = F.coalesce(js.as_string(F.col("values")[0]), F.lit(UNKNOWN_DEVICE))
+    def lines_of(container: str) -> DataFrame:
+        lines = split_lines(event_files(files, container))
         return (
-            with_computed(split_lines(event_files(files, container)), "values", values)
-            .where(F.col("values").isNotNull())
-            .select("landing_date", device.alias("directory_device_id"), F.lit(container))
+            with_computed(lines, "directory_device_id", line_device(container))
+            .where(F.col("directory_device_id").isNotNull())
+            .select("landing_date", "directory_device_id", F.lit(container))
         )
 
     stored = activity.select(utc_date("created_at"), "directory_device_id", F.lit("stored"))
@@ -75,8 +73,8 @@ def reconcile(files: DataFrame, activity: DataFrame) -> DataFrame:
     ]
     raw_count = F.col("raw_count")
     return (
-        lines_of(RAW, EVENT_FIELDS)
-        .union(lines_of(NORMALIZED, NORMALIZED_FIELDS))
+        lines_of(RAW)
+        .union(lines_of(NORMALIZED))
         .union(stored)
         .toDF("landing_date", "directory_device_id", "place")
         .groupBy("landing_date", "directory_device_id")
@@ -114,17 +112,12 @@ def compaction_summary(files: DataFrame, bad_lines: DataFrame, records: DataFram
 
 
 def landing_summary(lines: DataFrame) -> DataFrame:
-    """Per key, device and day, the lines of a raw landing zone and the times they cover."""
-    members = F.col("members")
-    time = js.as_string(js.pick(members, [EVENT_FIELDS["event_time"]])[0]).try_cast("timestamp")
-    return (
-        with_computed(lines, "members", js.parse_object("line"))
-        .withColumn("event_time", time)
-        .groupBy("key_id", "device_folder", "landing_date")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.size(members) > len(EVENT_FIELDS)).alias("extra_line_count"),
-            F.min("event_time").alias("first_event_time"),
-            F.max("event_time").alias("last_event_time"),
-        )
+    """Per key, device and day, the lines read from a raw zone and the times they cover."""
+    event_time = F.col("fields.event_time").try_cast("timestamp")
+    only_declared = F.array_size(F.json_object_keys("line")).eqNullSafe(len(EVENT_FIELDS))
+    return lines.groupBy("key_id", "device_folder", "landing_date").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(~only_declared).alias("extra_line_count"),
+        F.min(event_time).alias("first_event_time"),
+        F.max(event_time).alias("last_event_time"),
     )

@@ -3,24 +3,44 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettrail.functions.events import arrival
+from fleettrail.functions.events import EventOrder, arrival
 from fleettrail.operators.constraints import STORED_LIMITS, oversize_column
-from fleettrail.operators.joins import join_null_safe
 from fleettrail.schemas import EVENT_FIELDS
+from fleettrail.scratch import materialize
 from fleettrail.vocabulary import UNKNOWN_DEVICE
 
 # Events that come straight from requests have their index in the body as `event_id`.
-BODY_ORDER = ("received_at", "request_id", "event_id")
+BODY_ORDER = EventOrder(("received_at", "request_id", "event_id"))
+
+
+def _folder_of(device: Column) -> Column:
+    return F.coalesce(device, F.lit(UNKNOWN_DEVICE))
 
 
 def with_request_context(events: DataFrame) -> DataFrame:
-    """Add the `request_time` and `device_folder` of the request: those of its first event."""
-    device = F.coalesce("directory_device_id", F.lit(UNKNOWN_DEVICE))
-    requests = events.groupBy("request_id").agg(
-        F.min("received_at").alias("request_time"),
-        F.min_by(device, arrival()).alias("device_folder"),
+    """Add the request's `request_time`, `device_folder` and whether it `mixes_devices`.
+
+    The time and the device are those of its first event. In most requests all events agree on
+    both, so only the others are joined, which needs no shuffle of the events while they are few.
+    """
+    device = _folder_of(F.col("directory_device_id"))
+    uneven = materialize(
+        events.groupBy("request_id")
+        .agg(
+            F.min("received_at").alias("request_time"),
+            F.max("received_at").alias("last_time"),
+            F.min_by(device, arrival()).alias("device_folder"),
+            (F.min(device) != F.max(device)).alias("mixes_devices"),
+        )
+        .where("mixes_devices or request_time < last_time")
+        .drop("last_time")
+    )
+    return events.join(uneven, "request_id", "left").select(
+        *events.columns,
+        F.coalesce("request_time", "received_at").alias("request_time"),
+        F.coalesce("device_folder", device).alias("device_folder"),
+        F.coalesce("mixes_devices", F.lit(False)).alias("mixes_devices"),
     )
-    return join_null_safe(events, requests, ["request_id"], "left")
 
 
 def failed_requests(events: DataFrame) -> DataFrame:
@@ -55,7 +75,7 @@ def flatten_requests(judged: DataFrame) -> DataFrame:
         own = {name: event[name] for name in STORED_LIMITS if name in EVENT_FIELDS}
         return oversize_column(**own).isNotNull()
 
-    first_device = F.get("events", 0)["directory_device_id"]
+    devices = F.transform("events", lambda event: _folder_of(event["directory_device_id"]))
     requests = judged.select(
         "request_id",
         "received_at",
@@ -66,7 +86,8 @@ def flatten_requests(judged: DataFrame) -> DataFrame:
         "error",
         "events",
         F.col("received_at").alias("request_time"),
-        F.coalesce(first_device, F.lit(UNKNOWN_DEVICE)).alias("device_folder"),
+        F.get(devices, 0).alias("device_folder"),
+        (F.array_min(devices) != F.array_max(devices)).alias("mixes_devices"),
         (F.array_position(F.transform("events", is_oversize), True) - 1).alias("failed_index"),
     )
     index, failed_index = F.col("index"), F.col("failed_index")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleettrail.functions.events import EventOrder
 from fleettrail.functions.ids import stable_uuid
 from fleettrail.functions.network import address_confidence, first_address
 from fleettrail.functions.text import empty_to_null
@@ -209,7 +210,7 @@ def emit_events(signals: DataFrame, devices: DataFrame, policies: DataFrame) ->
     )
 
 
-def as_admitted(emitted: DataFrame) -> tuple[DataFrame, Sequence[str]]:
+def as_admitted(emitted: DataFrame) -> tuple[DataFrame, EventOrder]:
     """Emitted events as if each signal's had arrived at once in one request, and their order."""
     nothing = F.lit(None).cast("string")
     events = emitted.withColumns(
@@ -221,7 +222,8 @@ def as_admitted(emitted: DataFrame) -> tuple[DataFrame, Sequence[str]]:
             "domain": nothing,
         }
     )
-    return events, ("received_at", "signal_id", "step")
+    serial = ("signal_id", "step")
+    return events, EventOrder(("received_at", *serial), serial)
 
 
 def sweep_timeouts(signals: DataFrame, timeouts_minutes: Sequence[int]) -> DataFrame:

@@ -65,31 +65,32 @@ def to_store_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_sessions(
-    rows: DataFrame,
-    sessions: DataFrame,
-    order: Sequence[str] = ARRIVAL_ORDER,
-    *,
-    backdated: bool = False,
-) -> DataFrame:
-    """The sessions that `rows` insert or change.
+def fold_sessions(rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """Per session, all that `merge_sessions` needs to know of its store rows.
 
-    An unseen session takes its attributes from its first row and starts active, even if that
-    row is a closing one. Every other row only moves the last-seen time, and if it is a closing
-    one ends the session for good. That is an aggregate, so a hot session collapses before the
-    shuffle. With `backdated`, the rows are older arrivals and never move a time backwards.
+    It is an aggregate, so the rows of a hot session collapse before the shuffle.
     """
     position = F.struct(*order)
-    folded = rows.groupBy("session_id").agg(
+    closing = F.max(F.when(is_type(*CLOSING_TYPES), position))
+    return rows.groupBy("session_id").agg(
         F.min_by(F.struct(*_SESSION_ATTRIBUTES), position).alias("first"),
-        F.min(position).alias("first_position"),
-        F.max(F.when(is_type(*CLOSING_TYPES), position)).alias("closing_position"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
+        closing.isNotNull().alias("any_closes"),
+        F.coalesce(closing > F.min(position), F.lit(False)).alias("later_closes"),
     )
+
+
+def merge_sessions(folded: DataFrame, sessions: DataFrame, *, backdated: bool = False) -> DataFrame:
+    """The sessions that the rows behind `folded` insert or change.
+
+    An unseen session takes its attributes from its first row and starts active, even if that
+    row is a closing one. Every other row only moves the last-seen time, and if it is a closing
+    one ends the session for good. With `backdated`, the rows are older arrivals and never move
+    a time backwards.
+    """
     is_new = F.col("created_at").isNull()
-    closing = F.col("closing_position")
-    stays_open = closing.isNull() | (is_new & (closing == F.col("first_position")))
+    closes = F.when(is_new, F.col("later_closes")).otherwise(F.col("any_closes"))
 
     def moved(time: str) -> Column:
         return F.greatest(time, "last_received") if backdated else F.col("last_received")
@@ -103,7 +104,7 @@ def merge_sessions(
         "created_at": F.coalesce("created_at", "first_received"),
         "last_seen": moved("last_seen"),
         "updated_at": moved("updated_at"),
-        "is_active": F.coalesce("is_active", F.lit(True)) & stays_open,
+        "is_active": F.coalesce("is_active", F.lit(True)) & ~closes,
     }
     return folded.join(sessions, "session_id", "left").withColumns(merged).select(*SESSIONS.names)
 

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from fleettrail.collectors import Collector, LegacyCollector
 from fleettrail.concurrency import run_together
-from fleettrail.functions.wire import write_raw_event
 from fleettrail.operators import normalize, packing, recovery, replays
 from fleettrail.operators.admission import AdmissionRules
+from fleettrail.operators.filing import file_events
 from fleettrail.operators.requests import with_request_context
 from fleettrail.schemas import NORMALIZED_FIELDS
 from fleettrail.scratch import fresh_path, materialize
 from fleettrail.sinks.delivery import EventStores, StoreSwitch
 from fleettrail.sinks.hunting_store import BY_GENERATED_DAY, hunting_table
 from fleettrail.sinks.isolation import DailyOutage
-from fleettrail.sinks.landing import LandingZone
+from fleettrail.sinks.landing import NormalizedZone, RawZone
 from fleettrail.sinks.loads import content_load_id, events_load_id
 from fleettrail.sinks.tables import AppendTable, publish
 from fleettrail.sources.tables import read_table
@@ -26,6 +26,10 @@ _REPORTING_OUTAGES = (DailyOutage(datetime.time(14, 0), datetime.time(15, 0)),)
 _HUNTING_OUTAGES = (DailyOutage(datetime.time(14, 30), datetime.time(16, 0)),)
 
 
+def _filed(events: DataFrame) -> DataFrame:
+    return file_events(with_request_context(events), sized_like=events)
+
+
 def ingest_requests(
     spark: SparkSession,
     data_dir: str,
@@ -104,17 +108,17 @@ def fanout_with_sink_failures(
         hunting=StoreSwitch(hunting_enabled, hunting_outages),
     )
     events = read_table(spark, data_dir, "accepted_events")
-    prepared = materialize(with_request_context(events)).withColumn("storable", F.lit(True))
+    prepared = materialize(_filed(events)).withColumn("storable", F.lit(True))
     return stores.deliver(prepared, events_load_id(events)).drop("raw_path")
 
 
 def raw_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land admitted events in `raw` by key, device and day, and count what the files hold."""
-    zone = LandingZone(spark, f"{output_dir or fresh_path(spark, 'landing')}/raw")
+    zone = RawZone(spark, f"{output_dir or fresh_path(spark, 'landing')}/raw")
     events = read_table(spark, data_dir, "accepted_events")
     load_id = events_load_id(events)
-    zone.land(with_request_context(events), write_raw_event(), load_id)
-    return recovery.landing_summary(zone.read(load_id))
+    zone.land(_filed(events), load_id)
+    return recovery.landing_summary(zone.read(load_id, fields=["event_time"]))
 
 
 def normalize_and_land(
@@ -129,11 +133,10 @@ def normalize_and_land(
     events = read_table(spark, data_dir, "accepted_events")
     load_id = events_load_id(events)
     if not events.isEmpty():
-        zone = LandingZone(spark, f"{output_dir}/normalized")
-        filed = normalize.normalize(with_request_context(events))
+        zone = NormalizedZone(spark, f"{output_dir}/normalized")
         run_together(
             spark,
-            lambda: zone.land(filed, normalize.write_normalized(), load_id),
+            lambda: zone.land(normalize.normalize(_filed(events)), load_id),
             lambda: hunting.append(normalize.normalize(events), load_id),
         )
         appended = hunting.read(load_id).agg(

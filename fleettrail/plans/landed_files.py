@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.concurrency import run_together
-from fleettrail.functions.events import is_timed
+from fleettrail.functions.events import EventOrder, is_timed
 from fleettrail.operators import recovery
 from fleettrail.scratch import fresh_path, materialize
 from fleettrail.sinks.loads import content_load_id
@@ -19,9 +19,11 @@ from fleettrail.sources.tables import read_table
 _LINE = ("file_path", "line_no")
 
 
-def _read_files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+def _read_files(
+    spark: SparkSession, data_dir: str, folder: str | None, *containers: str
+) -> DataFrame:
     if folder:
-        return landed.read_folder(spark, folder)
+        return landed.read_folder(spark, folder, *containers)
     return read_table(spark, data_dir, "landed_files")
 
 
@@ -35,7 +37,8 @@ def landed_raw_read(
 ) -> DataFrame:
     """Read raw files back as typed events; invalid lines also go to `quarantine`."""
     output_dir = output_dir or fresh_path(spark, "raw-read")
-    lines = _parse_once(landed.raw_events(_read_files(spark, data_dir, folder)), "line", "is_valid")
+    files = _read_files(spark, data_dir, folder, landed.RAW)
+    lines = _parse_once(landed.raw_events(files), "line", "is_valid")
     publish(lines.where("not is_valid").select(*_LINE, "line"), f"{output_dir}/quarantine")
     return lines.select(
         *_LINE,
@@ -61,7 +64,7 @@ def legacy_raw_read(
 ) -> DataFrame:
     """Read the legacy collector's files back as events; damaged files go to `quarantine`."""
     output_dir = output_dir or fresh_path(spark, "legacy-read")
-    files = landed.legacy_files(_read_files(spark, data_dir, folder))
+    files = landed.legacy_files(_read_files(spark, data_dir, folder, landed.LEGACY))
     files = _parse_once(files, "file_text", "events is not null")
     damaged = files.where("events is null").select("file_path", "file_text")
     publish(damaged, f"{output_dir}/quarantine")
@@ -77,7 +80,7 @@ def normalized_files_compact(
     key, what was read and what the table now holds.
     """
     output_dir = output_dir or fresh_path(spark, "compaction")
-    files = _read_files(spark, data_dir, folder)
+    files = _read_files(spark, data_dir, folder, landed.NORMALIZED)
     lines = _parse_once(landed.normalized_records(files), "line", "is_valid")
     records = lines.where("is_valid").drop(*_LINE, "line", "is_valid", "device_folder")
     bad_lines = lines.where("not is_valid")
@@ -107,7 +110,7 @@ def raw_backfill(
         read_table(spark, data_dir, "stored_sessions"),
         read_table(spark, data_dir, "stored_activity"),
     )
-    lines = landed.raw_events(_read_files(spark, data_dir, folder))
+    lines = landed.raw_events(_read_files(spark, data_dir, folder, landed.RAW))
     lines = _parse_once(lines, "line", "event_time is not null")
     unusable = lines.where(~is_timed()).select(*_LINE, "is_valid", "line")
     missing, _ = run_together(
@@ -118,16 +121,17 @@ def raw_backfill(
     store.load(
         recovery.as_admitted(missing),
         content_load_id(missing, *_LINE),
-        ("received_at", *_LINE),
+        EventOrder(("received_at", *_LINE)),
         backdated=True,
     )
     return missing.select(*_LINE, *recovery.EVENT_IDENTITY).fillna(recovery.STORE_DEFAULTS)
 
 
 def store_reconciliation(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, store_dir: str | None = None
 ) -> DataFrame:
     """Check per day and device that both kinds of files and the store hold as many events."""
-    return recovery.reconcile(
-        _read_files(spark, data_dir, folder), read_table(spark, data_dir, "stored_activity")
-    )
+    files = _read_files(spark, data_dir, folder, landed.RAW, landed.NORMALIZED)
+    if store_dir:
+        return recovery.reconcile(files, ReportingStore(spark, store_dir).read_activity())
+    return recovery.reconcile(files, read_table(spark, data_dir, "stored_activity"))

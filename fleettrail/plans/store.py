@@ -57,9 +57,10 @@ def activity_append(
     """Append every new event to the activity table, and return the appended rows by event id."""
     store = _open_store(spark, data_dir, output_dir)
     events = read_table(spark, data_dir, "accepted_events", events_path)
-    store.append_activity(events, events_load_id(events))
+    load_id = events_load_id(events)
+    store.append_activity(events, load_id)
     rest = [name for name in ACTIVITY.names if name not in ("activity_id", "session_id")]
-    return store_rows.to_store_rows(events).select("event_id", "session_id", "session_minted", *rest)
+    return store.activity.read(load_id).select("event_id", "session_id", "session_minted", *rest)
 
 
 def reporting_store_load(
@@ -150,23 +151,23 @@ def constraint_quarantine(
     output_dir = output_dir or fresh_path(spark, "constraints")
     events = read_table(spark, data_dir, "accepted_events")
     load_id = events_load_id(events)
-    checked = constraints.with_violations(events)
-    is_clean = F.size("violations") == 0
-    reasons = F.transform("violations", lambda v: F.concat_ws(" ", v["column_name"], v["rule"]))
+    is_clean = constraints.is_clean()
     clean = AppendTable(spark, f"{output_dir}/clean", events.schema)
-    run_together(
+    _, offending = run_together(
         spark,
-        lambda: clean.append(checked.where(is_clean), load_id),
-        lambda: ErrorTable(spark, f"{output_dir}/errors").log(
-            checked.where(~is_clean),
-            f"{load_id}-constraints",
-            layer="Constraints",
-            code="VIOLATED",
-            message=F.format_string("Event %d: %s", "event_id", F.array_join(reasons, ", ")),
-            payload=write_event(),
-        ),
+        lambda: clean.append(events.where(is_clean), load_id),
+        lambda: materialize(constraints.with_violations(events.where(~is_clean))),
+    )
+    reasons = F.transform("violations", lambda v: F.concat_ws(" ", v["column_name"], v["rule"]))
+    ErrorTable(spark, f"{output_dir}/errors").log(
+        offending,
+        f"{load_id}-constraints",
+        layer="Constraints",
+        code="VIOLATED",
+        message=F.format_string("Event %d: %s", "event_id", F.array_join(reasons, ", ")),
+        payload=write_event(),
     )
-    return checked.select("event_id", F.inline("violations"))
+    return offending.select("event_id", F.inline("violations"))
 
 
 def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Declared schemas of the input tables and the field names of the file formats."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql.types import (
     BooleanType,
@@ -27,6 +27,11 @@ def record(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def texts(names: Iterable[str]) -> StructType:
+    """A schema of nullable text columns."""
+    return record(**dict.fromkeys(names, TEXT))
+
+
 # The declared fields of an event: column name, and its name in request bodies and raw files.
 EVENT_FIELDS = {
     "event_type": "eventType",

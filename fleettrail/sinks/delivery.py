@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.concurrency import run_together
-from fleettrail.functions.events import ARRIVAL_ORDER
-from fleettrail.functions.wire import write_raw_event
-from fleettrail.operators.normalize import normalize, write_normalized
+from fleettrail.functions.events import ADMITTED_ORDER, EventOrder
+from fleettrail.operators.filing import FOLDER_LEVELS
+from fleettrail.operators.normalize import normalize
 from fleettrail.scratch import materialize
 from fleettrail.sinks.errors import HUNTING_FAILURE, REPORTING_FAILURE, ErrorTable
 from fleettrail.sinks.hunting_store import hunting_table
 from fleettrail.sinks.isolation import DailyOutage, attempt, is_down
-from fleettrail.sinks.landing import LandingZone
+from fleettrail.sinks.landing import NormalizedZone, RawZone
 from fleettrail.sinks.reporting_store import ReportingStore
 
 
@@ -43,8 +43,8 @@ class EventStores:
     ):
         self.spark = spark
         self.path = path
-        self.raw = LandingZone(spark, f"{path}/raw")
-        self.normalized = LandingZone(spark, f"{path}/normalized")
+        self.raw = RawZone(spark, f"{path}/raw")
+        self.normalized = NormalizedZone(spark, f"{path}/normalized")
         self.reporting = ReportingStore(
             spark, f"{path}/reporting", stored_sessions, stored_activity
         )
@@ -54,16 +54,16 @@ class EventStores:
         self._hunting_switch = hunting
 
     def deliver(
-        self, events: DataFrame, load_id: str, order: Sequence[str] = ARRIVAL_ORDER
+        self, events: DataFrame, load_id: str, order: EventOrder = ADMITTED_ORDER
     ) -> DataFrame:
         """Write the events to every store and return a receipt per request.
 
-        Besides their own columns, the events have their request's `request_time` and
-        `device_folder`, and `storable`, which is false for those the reporting store refuses.
+        The events come from `file_events`, best materialized since every store reads them. Their
+        column `storable` is false for those that the reporting store refuses.
         """
-        self.raw.land(events, write_raw_event(), load_id)
+        self.raw.land(events, load_id)
         records = normalize(events)
-        self.normalized.land(records, write_normalized(), load_id)
+        self.normalized.land(records, load_id)
 
         def write_reporting() -> None:
             if self._reporting_switch.enabled:
@@ -107,7 +107,7 @@ class EventStores:
 
     def _count_writes(self, events: DataFrame, load_id: str) -> DataFrame:
         """Per request, its events and how many of them the two tables really hold."""
-        place = F.struct("received_at", "key_id", "device_folder")
+        place = F.struct("received_at", *FOLDER_LEVELS)
         rows = events.select("request_id", F.lit("accepted").alias("found"), place.alias("place"))
         for found, switch, table, request_id in (
             ("stored", self._reporting_switch, self.reporting.activity, "correlation_id"),

@@ -1,96 +1,86 @@
 """Immutable text files: events by key, device and day; legacy bodies by day and hour."""
 
 import datetime
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleettrail.concurrency import run_together
 from fleettrail.folders import Folder
-from fleettrail.functions.binding import ColumnOrName, column, let
+from fleettrail.functions import strict_json as js
+from fleettrail.functions.binding import ColumnOrName, column, with_computed
+from fleettrail.functions.folder_names import group_holds, is_mixed_group, key_folder, key_of_folder
 from fleettrail.functions.times import utc_date, utc_hour
-from fleettrail.schemas import DATE, INT, TEXT, record
+from fleettrail.functions.wire import write_raw_event
+from fleettrail.operators.filing import FOLDER_LEVELS
+from fleettrail.schemas import DATE, EVENT_FIELDS, INT, NORMALIZED_FIELDS, TEXT, record, texts
 from fleettrail.sinks.loads import LoadedFolder
-from fleettrail.sinks.tables import AppendTable, no_rows
-from fleettrail.vocabulary import UNKNOWN_CLIENT
+from fleettrail.sinks.tables import no_rows
+from fleettrail.vocabulary import UNKNOWN_CLIENT, UNKNOWN_DEVICE
 
-# File systems allow 255 bytes in a name.
-_LONGEST_FOLDER_NAME = 200
-_EMPTY_NAME = "~"
-_HASHED_NAME = "~~"
-
-
-def folder_name(text: ColumnOrName) -> Column:
-    """A legal folder name for any text: percent-encoded with `~`, or hashed if too long.
-
-    Spark's own escaping would lose empty text and fail the job on long text.
-    """
-    encoded = F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A"))
-    # Spark gives a meaning to some names that start or end with an underscore.
-    encoded = F.replace(F.regexp_replace(encoded, r"\A_|_\z", "%5F"), F.lit("%"), F.lit("~"))
-    return let(
-        encoded,
-        lambda name: F.when(name == "", _EMPTY_NAME)
-        .when(F.length(name) <= _LONGEST_FOLDER_NAME, name)
-        .otherwise(F.concat(F.lit(_HASHED_NAME), F.sha2(name, 256))),
-    )
+_DEVICE = "directory_device_id"
 
 
 class _TextZone(LoadedFolder):
-    def _read_text(self, schema: StructType, *load_ids: str, whole_files: bool = False) -> DataFrame:
-        paths = self._paths(*load_ids)
+    def _read_text(self, schema: StructType, paths: list[str], whole_files: bool) -> DataFrame:
         # Without a single partition folder, Spark would look for those columns in the text.
         if not any("=" in name for path in paths for name in Folder(self.spark, path).names()):
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.text(paths, wholetext=whole_files)
+        return reader.text(paths, wholetext=whole_files).select(*schema.names)
 
 
-class LandingZone(_TextZone):
-    """JSON Lines in `load=…/key=…/device=…/landing_date=…/`.
+class LandingZone(_TextZone, ABC):
+    """JSON Lines in `load=…/key=…/devices=…/landing_date=…/`, each device's lines together.
 
-    Takes rows with `key_id`, `device_folder` and `received_at`. A side table holds the texts
-    behind hashed folder names.
+    An event is filed under the device of its request's first event. That is nearly always the
+    device that its own line names. The lines of the other requests go to `devices=mixed-…`, and
+    the load's small table `_mixed` records under which key and device each of them is filed.
     """
 
-    _LINES = record(value=TEXT, key=TEXT, device=TEXT, landing_date=DATE)
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._hashed = AppendTable(spark, f"{self.path}/_names", record(name=TEXT, text=TEXT))
-
-    def land(self, events: DataFrame, line: Column, load_id: str) -> None:
-        """Write `line` for each event. A device with too many lines for one task is split."""
-        lines = events.select(
-            folder_name("key_id").alias("key"),
-            folder_name("device_folder").alias("device"),
-            utc_date("received_at").alias("landing_date"),
-            line.alias("value"),
-        ).hint("rebalance", "key", "device")
-        hashed = (
-            events.select(F.explode(F.array("key_id", "device_folder")).alias("text"))
-            .where(F.octet_length("text") * len("~00") > _LONGEST_FOLDER_NAME)
-            .distinct()
-            .withColumn("name", folder_name("text"))
-            .where(F.col("name").startswith(_HASHED_NAME))
-        )
-        writer = lines.write.partitionBy("key", "device", "landing_date")
-        run_together(
-            self.spark,
-            lambda: self._hashed.append(hashed, load_id),
-            lambda: self.commit(load_id, writer.text),
+    # The declared fields of a line: column name, and its name in the file.
+    fields: Mapping[str, str]
+
+    _PLACE = record(key=TEXT, devices=TEXT, landing_date=DATE)
+    _LINES = StructType([*record(value=TEXT), *_PLACE])
+    _MIXED = StructType([*_PLACE, *record(digest=TEXT, key_id=TEXT, device_folder=TEXT)])
+    # The recovery jobs read a file in one piece.
+    _LINES_PER_FILE = 100_000
+    # Undeclared fields may hold numbers of any length.
+    _JSON_OPTIONS = {"maxNumLen": str(2**31 - 1)}
+
+    @abstractmethod
+    def line(self) -> Column:
+        """The row as a line."""
+
+    def land(self, filed: DataFrame, load_id: str) -> None:
+        """Write a line for each row of `file_events`."""
+        filed = filed.withColumn("value", self.line())
+        lines = (
+            filed.sortWithinPartitions(
+                *FOLDER_LEVELS, "device_folder", "received_at", "request_id", "event_id"
+            )
+            .select(*self._LINES.names)
+            .write.mode("append")
+            .option("maxRecordsPerFile", self._LINES_PER_FILE)
+            .partitionBy(*FOLDER_LEVELS)
         )
+        mixed = self._with_digest(filed.where(is_mixed_group("devices"))).select(*self._MIXED.names)
+
+        def write(path: str) -> None:
+            run_together(
+                self.spark, lambda: lines.text(path), lambda: mixed.write.parquet(f"{path}/_mixed")
+            )
+
+        self.commit(load_id, write)
 
     def folder(self, load_id: str) -> Column:
         """The folder in which a row of the given load has landed."""
-        return F.format_string(
-            "%s/key=%s/device=%s/landing_date=%s",
-            F.lit(self.find(load_id).path),
-            folder_name("key_id"),
-            folder_name("device_folder"),
-            utc_date("received_at").cast("string"),
-        )
+        levels = (F.concat_ws("=", F.lit(name), name) for name in FOLDER_LEVELS)
+        return F.concat_ws("/", F.lit(self.find(load_id).path), *levels)
 
     def read(
         self,
@@ -98,33 +88,72 @@ class LandingZone(_TextZone):
         key_id: str | None = None,
         device_folder: str | None = None,
         landing_date: datetime.date | None = None,
+        fields: Iterable[str] | None = None,
     ) -> DataFrame:
-        """The lines with their key, device and day; only the folders asked for are opened."""
-        lines = self._read_text(self._LINES, *load_ids)
+        """The given loads or all: `key_id`, `device_folder`, `landing_date`, `line`, `fields`.
+
+        The last is a struct of the line's declared fields as text, or of those asked for. If a
+        key, a device or a day is given, only its folders are opened.
+        """
+        paths = self._paths(*load_ids)
+        lines = self._read_text(self._LINES, paths, whole_files=False)
+        mixed = no_rows(self.spark, self._MIXED)
+        if paths:
+            mixed = self.spark.read.schema(self._MIXED).parquet(*(f"{p}/_mixed/p*" for p in paths))
+
+        is_wanted = F.lit(True)
+        if key_id is not None:
+            is_wanted &= F.col("key") == key_folder(F.lit(key_id))
+        if device_folder is not None:
+            is_wanted &= group_holds("devices", device_folder)
         if landing_date is not None:
-            lines = lines.where(F.col("landing_date") == landing_date)
-        hashed = self._hashed.read(*load_ids).distinct()
-        lines = self._decode(lines, "key", key_id, hashed)
-        lines = self._decode(lines, "device", device_folder, hashed)
-        return lines.select(
-            F.col("key").alias("key_id"),
-            F.col("device").alias("device_folder"),
+            is_wanted &= F.col("landing_date") == landing_date
+        parsed = {name: self.fields[name] for name in (*(fields or self.fields), _DEVICE)}
+        filed = self._with_filing(lines.where(is_wanted), mixed.where(is_wanted), parsed)
+        return filed if device_folder is None else filed.where(filed.device_folder == device_folder)
+
+    def _with_filing(self, lines: DataFrame, mixed: DataFrame, fields: dict[str, str]) -> DataFrame:
+        is_mixed = is_mixed_group("devices")
+        # Equal lines can be filed under different devices; `mixed` has a row for each copy.
+        listed = self._with_digest(lines.where(is_mixed).distinct()).join(
+            mixed, [*FOLDER_LEVELS, "digest"]
+        )
+        declared = F.from_json("value", texts(fields.values()), self._JSON_OPTIONS)
+        parsed = with_computed(
+            lines.where(~is_mixed).unionByName(listed, allowMissingColumns=True),
+            "fields",
+            declared.cast(texts(fields)),
+        )
+        device = F.coalesce("device_folder", f"fields.{_DEVICE}", F.lit(UNKNOWN_DEVICE))
+        return parsed.select(
+            F.coalesce("key_id", key_of_folder("key")).alias("key_id"),
+            device.alias("device_folder"),
             "landing_date",
             F.col("value").alias("line"),
+            "fields",
         )
 
     @staticmethod
-    def _decode(lines: DataFrame, level: str, only: str | None, hashed: DataFrame) -> DataFrame:
-        name = F.col(level)
-        if only is not None:
-            lines = lines.where(name == folder_name(F.lit(only)))
-        text = (
-            F.when(name == _EMPTY_NAME, "")
-            .when(name.startswith(_HASHED_NAME), F.col("text"))
-            .otherwise(F.try_url_decode(F.replace(name, F.lit("~"), F.lit("%"))))
-        )
-        joined = lines.join(hashed, name == F.col("name"), "left")
-        return joined.withColumn(level, text).drop("name", "text")
+    def _with_digest(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("digest", F.sha2("value", 256))
+
+
+class RawZone(LandingZone):
+    """Events as they were sent, undeclared fields included."""
+
+    fields = EVENT_FIELDS
+
+    def line(self) -> Column:
+        return write_raw_event()
+
+
+class NormalizedZone(LandingZone):
+    """Hunting records; takes the rows of `normalize`."""
+
+    fields = NORMALIZED_FIELDS
+
+    def line(self) -> Column:
+        return js.write_object(NORMALIZED_FIELDS)
 
 
 class LegacyLandingZone(_TextZone):
@@ -159,7 +188,7 @@ class LegacyLandingZone(_TextZone):
 
     def read(self) -> DataFrame:
         """One row per landed body, with its day, hour, key and client."""
-        files = self._read_text(self._FILES, whole_files=True)
+        files = self._read_text(self._FILES, self._paths(), whole_files=True)
         parts = [
             F.regexp_extract_all("value", F.lit(self._RECORD), group).alias(name)
             for group, name in enumerate(("body", "key_id", "client"), start=1)

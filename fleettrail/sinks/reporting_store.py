@@ -1,25 +1,27 @@
 """The reporting store: a table of sessions and a table of everything that happened in them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleettrail.concurrency import run_together
-from fleettrail.functions.events import ARRIVAL_ORDER
-from fleettrail.operators.ordered import number_rows
-from fleettrail.operators.store_rows import merge_sessions, to_store_rows
-from fleettrail.schemas import ACTIVITY, SESSIONS
+from fleettrail.functions.events import ADMITTED_ORDER, EventOrder
+from fleettrail.operators.numbering import assign_ids
+from fleettrail.operators.store_rows import fold_sessions, merge_sessions, to_store_rows
+from fleettrail.schemas import ACTIVITY, FLAG, LONG, SESSIONS, record
+from fleettrail.scratch import materialize, scratch_scope
 from fleettrail.sinks.tables import AppendTable, ByDay, KeyedTable
 
 ACTIVITY_BY_DAY = ByDay("event_date", "event_time", sorted_by=("directory_device_id", "event_time"))
+# Where a row came from. Both are null in the rows that the store starts with.
+_ORIGIN = record(event_id=LONG, session_minted=FLAG)
 _INITIAL_LOAD = "initial"
 
 
 class ReportingStore:
     """Sessions and activity under `path`, starting from copies of existing tables if given.
 
-    The methods take admitted events, and the columns that sort them by arrival.
+    The methods take admitted events and the id of their load, and skip a load that is present.
     """
 
     def __init__(
@@ -33,71 +35,85 @@ class ReportingStore:
         self.sessions = KeyedTable(
             spark, f"{path}/sessions", SESSIONS, ["session_id"], stored_sessions
         )
-        self.activity = AppendTable(spark, f"{path}/activity", ACTIVITY, ACTIVITY_BY_DAY)
+        self.activity = AppendTable(
+            spark, f"{path}/activity", StructType([*ACTIVITY, *_ORIGIN]), ACTIVITY_BY_DAY
+        )
         self._stored_activity = stored_activity
 
     def load(
         self,
         events: DataFrame,
         load_id: str,
-        order: Sequence[str] = ARRIVAL_ORDER,
+        order: EventOrder = ADMITTED_ORDER,
         *,
         backdated: bool = False,
     ) -> None:
         """Store the events. Sessions are committed first, so no activity is ever without one."""
-        _, numbered = run_together(
-            self.spark,
-            lambda: self.upsert_sessions(events, load_id, order, backdated=backdated),
-            lambda: self._number_activity(events, load_id, order),
-        )
-        self.activity.append(numbered, load_id)
+        with scratch_scope():
+            _, activity = run_together(
+                self.spark,
+                lambda: self.upsert_sessions(events, load_id, order, backdated=backdated),
+                lambda: self._prepare_activity(events, load_id, order),
+            )
+            self.activity.append(activity, load_id)
 
     def upsert_sessions(
         self,
         events: DataFrame,
         load_id: str,
-        order: Sequence[str] = ARRIVAL_ORDER,
+        order: EventOrder = ADMITTED_ORDER,
         *,
         backdated: bool = False,
     ) -> None:
         """Insert unseen sessions and update known ones; see `merge_sessions`."""
-        rows = to_store_rows(events)
-        known = self.sessions.lookup(rows.select("session_id"), before=load_id)
-        self.sessions.upsert(merge_sessions(rows, known, order, backdated=backdated), load_id)
+        if self.sessions.find(load_id):
+            return
+        with scratch_scope():
+            folded = materialize(fold_sessions(to_store_rows(events), order.columns))
+            known = self.sessions.lookup(folded.select("session_id"))
+            self.sessions.upsert(merge_sessions(folded, known, backdated=backdated), load_id)
 
     def append_activity(
-        self, events: DataFrame, load_id: str, order: Sequence[str] = ARRIVAL_ORDER
+        self, events: DataFrame, load_id: str, order: EventOrder = ADMITTED_ORDER
     ) -> None:
-        self.activity.append(self._number_activity(events, load_id, order), load_id)
+        """Append a row per event, under an id above all earlier ones."""
+        with scratch_scope():
+            self.activity.append(self._prepare_activity(events, load_id, order), load_id)
 
     def read_activity(self) -> DataFrame:
         """All activity; before the first load, that which the store starts from."""
-        if self._stored_activity is None or self.activity.loads():
-            return self.activity.read().select(*ACTIVITY.names)
-        return self._stored_activity
+        if self._awaits_stored_activity():
+            return self._stored_activity
+        return self.activity.read().select(*ACTIVITY.names)
 
-    def _copy_stored_activity(self) -> None:
-        if self._stored_activity is not None:
-            self.activity.append(self._stored_activity, _INITIAL_LOAD)
+    def _awaits_stored_activity(self) -> bool:
+        return self._stored_activity is not None and not self.activity.loads()
 
-    def _number_activity(self, events: DataFrame, load_id: str, order: Sequence[str]) -> DataFrame:
-        """Ids count on in arrival order, so they do not depend on how loads are cut."""
+    def _prepare_activity(self, events: DataFrame, load_id: str, order: EventOrder) -> DataFrame:
+        """The load's rows with their ids, once the table holds the rows that it starts from."""
         if self.activity.find(load_id):
             return self.activity.read(load_id)
+        rows = to_store_rows(events)
+        needed = {*self.activity.schema.names, *order.columns, *order.serial}
+        rows = rows.select(*(name for name in rows.columns if name in needed))
         first = self._highest_activity_id() + 1
         numbered, _ = run_together(
             self.spark,
-            lambda: number_rows(to_store_rows(events), order, "activity_id", first),
+            lambda: assign_ids(rows, order, "activity_id", first),
             self._copy_stored_activity,
         )
         return numbered
 
+    def _copy_stored_activity(self) -> None:
+        if self._awaits_stored_activity():
+            unknown = {field.name: F.lit(None).cast(field.dataType) for field in _ORIGIN}
+            self.activity.append(self._stored_activity.withColumns(unknown), _INITIAL_LOAD)
+
     def _highest_activity_id(self) -> int:
         """Ids rise from load to load, so the newest load with any rows has the highest."""
-        for load in reversed(self.activity.loads()):
-            highest = self.activity.read(load.load_id).agg(F.max("activity_id")).first()[0]
+        newest_first = (self.activity.read(load.load_id) for load in self.activity.loads()[::-1])
+        for rows in [self._stored_activity] if self._awaits_stored_activity() else newest_first:
+            highest = rows.agg(F.max("activity_id")).first()[0]
             if highest is not None:
                 return highest
-        if self._stored_activity is None:
-            return 0
-        return self._stored_activity.agg(F.max("activity_id")).first()[0] or 0
+        return 0

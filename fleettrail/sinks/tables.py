@@ -126,7 +126,7 @@ class KeyedTable(_Table):
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self._initial = no_rows(spark, schema) if initial is None else initial
+        self._initial = initial
         self._max_changes = max_changes
         self._change_schema = StructType([*schema, *record(_version=LONG, _kept=FLAG)])
 
@@ -134,22 +134,24 @@ class KeyedTable(_Table):
         self, rows: DataFrame, load_id: str | None = None, remove: DataFrame | None = None
     ) -> None:
         """Remove the keys of `remove`, then insert or replace `rows`, in one step."""
-        _, changes = self._layers()
         loads = self.loads()
+        snapshot, changes = self._layers()
         rows = rows.select(*self.schema.names)
-        removed = (rows.limit(0) if remove is None else remove).select(*self.key)
-
-        if not loads or len(changes) >= self._max_changes:
-            replaced = rows.select(*self.key).unionByName(removed)
-            whole = join_null_safe(self.read(), replaced, self.key, "left_anti").unionByName(rows)
-            self.commit(load_id, lambda path: self._write(whole, path), "snapshot")
+        if not loads and self._initial is None:
+            self.commit(load_id, rows.write.parquet, "snapshot")
             return
-        change = (
-            rows.withColumn("_kept", F.lit(True))
-            .unionByName(removed.withColumn("_kept", F.lit(False)), allowMissingColumns=True)
-            .withColumn("_version", F.lit(loads[-1].number + 1).cast("long"))
-        )
-        self.commit(load_id, change.write.parquet, "changes")
+
+        change = rows.withColumn("_kept", F.lit(True))
+        if remove is not None:
+            removed = remove.select(*self.key, F.lit(False).alias("_kept"))
+            change = change.unionByName(removed, allowMissingColumns=True)
+        version = loads[-1].number + 1 if loads else 0
+        change = change.withColumn("_version", F.lit(version).cast("long"))
+        if loads and len(changes) < self._max_changes:
+            self.commit(load_id, change.write.parquet, "changes")
+        else:
+            whole = self._newest(self._versions(snapshot, changes).unionByName(change))
+            self.commit(load_id, whole.write.parquet, "snapshot")
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is, or as it was before a load."""
@@ -163,19 +165,22 @@ class KeyedTable(_Table):
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The rows that match `wanted`, whose columns are some or all of the key's."""
         snapshot, changes = self._layers(before)
-        wanted = wanted.distinct()
-        if not changes:
-            return join_null_safe(snapshot, wanted, wanted.columns, "left_semi")
-        oldest = {"_version": F.lit(-1).cast("long"), "_kept": F.lit(True)}
-        versions = snapshot.withColumns(oldest).unionByName(self._read_changes(changes))
-        return self._newest(join_null_safe(versions, wanted, wanted.columns, "left_semi"))
+        rows = self._versions(snapshot, changes) if changes else snapshot
+        found = join_null_safe(rows, wanted.distinct(), wanted.columns, "left_semi")
+        return self._newest(found) if changes else found
 
     def _layers(self, before: str | None = None) -> tuple[DataFrame, list[Load]]:
         loads = self.loads(before)
         snapshot = max((load for load in loads if load.kind == "snapshot"), default=None)
-        if snapshot is None:
+        if snapshot is not None:
+            return self._read([snapshot.path]), [load for load in loads if load > snapshot]
+        if self._initial is not None:
             return self._initial.select(*self.schema.names), []
-        return self._read([snapshot.path]), [load for load in loads if load > snapshot]
+        return no_rows(self.spark, self.schema), []
+
+    def _versions(self, snapshot: DataFrame, changes: list[Load]) -> DataFrame:
+        oldest = snapshot.withColumns({"_version": F.lit(-1).cast("long"), "_kept": F.lit(True)})
+        return oldest.unionByName(self._read_changes(changes)) if changes else oldest
 
     def _read_changes(self, changes: list[Load]) -> DataFrame:
         reader = self.spark.read.schema(self._change_schema)

@@ -1,4 +1,4 @@
-"""Files that the collectors landed in an object store, one file per request.
+"""Landed files: one per request in an object store, or those of this library's landing zones.
 
 The readers take a DataFrame of `file_path` and `file_text`, which `read_folder` makes from a
 folder. Files at other paths, or under a date that does not exist, are ignored.
@@ -7,34 +7,42 @@ folder. Files at other paths, or under a date that does not exist, are ignored.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleettrail.concurrency import spread
 from fleettrail.folders import Folder
+from fleettrail.functions import plain_json as plain
 from fleettrail.functions import strict_json as js
-from fleettrail.functions.binding import let, with_computed
+from fleettrail.functions.binding import as_struct, let, with_computed
+from fleettrail.functions.folder_names import key_of_folder
 from fleettrail.functions.legacy_wire import read_legacy_batch
 from fleettrail.functions.times import parse_iso_time
-from fleettrail.functions.wire import read_event
-from fleettrail.schemas import NORMALIZED_FIELDS
+from fleettrail.functions.wire import PLAIN_EVENT, read_event
+from fleettrail.schemas import EVENT_FIELDS, NORMALIZED_FIELDS, texts
+from fleettrail.vocabulary import UNKNOWN_DEVICE
 
+# The containers: the top folders of the three kinds of files.
 RAW = "raw"
 NORMALIZED = "normalized"
+LEGACY = "legacy"
 
 # CONTAINER/KEY/DEVICE/yyyy/MM/dd/NAME.jsonl, where DEVICE may be empty or hold slashes.
-_EVENTS_PATH = r"(?s)\A[a-z]+/([^/]+)/(.*)/((?!0000)\d{4}/\d\d/\d\d)/[^/]+\.jsonl\z"
-_LEGACY_PATH = (
-    r"\Alegacy/dt=((?!0000)\d{4}-\d\d-\d\d)/hour=([01]\d|2[0-3])/events-[^/]+\.jsonl\z"
-)
+_REQUEST_PATH = r"(?s)\A[a-z]+/([^/]+)/(.*)/((?!0000)\d{4}/\d\d/\d\d)/[^/]+\.jsonl\z"
+_ZONE_PATH = r"\A[a-z]+/load=[^/]+/key=([^/]+)/devices=([^/]+)/landing_date=([^/]+)/part-[^/]+\z"
+_LEGACY_PATH = r"\Alegacy/dt=((?!0000)\d{4}-\d\d-\d\d)/hour=([01]\d|2[0-3])/events-[^/]+\.jsonl\z"
 _LEGACY_TEXT = r"(?s)\A(.*)\tkeyId=([^\t\n]*+)\tclient=([^\t\n]*+)\n?\z"
 
+_PLAIN_RECORD = plain.object_of(dict.fromkeys(NORMALIZED_FIELDS.values(), plain.OPTIONAL_STRING))
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.jsonl` files below `folder`, with paths relative to it.
+
+def read_folder(spark: SparkSession, folder: str, *containers: str) -> DataFrame:
+    """The files in the given containers of `folder`, with paths relative to it.
 
     Spark does not read empty files, or names that start with a dot or an underscore.
     """
+    if not Folder(spark, folder).exists():
+        raise FileNotFoundError(folder)
     root = Folder(spark, folder).full_path().rstrip("/")
-    files = spark.read.format("binaryFile").load(
-        folder, recursiveFileLookup=True, pathGlobFilter="*.jsonl"
-    )
+    paths = [f"{root}/{name}" for name in Folder(spark, root).names() if name in containers]
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
     relative = F.substr("path", F.lit(len(root) + 2))
     # A file system drops the empty folder name of an empty device id.
     without_device = r"\A([a-z]+/[^/]+)(/\d{4}/\d\d/\d\d/[^/]+)\z"
@@ -45,15 +53,24 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_files(files: DataFrame, container: str) -> DataFrame:
-    """The raw or normalized files, with `key_id`, `device_folder` and `landing_date`."""
-    key_id, device, date = (F.regexp_extract("file_path", _EVENTS_PATH, i) for i in (1, 2, 3))
+    """The raw or normalized files, with the `key_id`, `device_folder` and `landing_date` of paths.
+
+    In a landing zone the device folder is that of a group of devices.
+    """
+
+    def place(pattern: str) -> list[Column]:
+        return [F.regexp_extract("file_path", pattern, group) for group in (1, 2, 3)]
+
+    (key_id, device, date), (key, devices, day) = place(_REQUEST_PATH), place(_ZONE_PATH)
+    is_request = F.col("file_path").endswith(".jsonl")
+    landing_date = F.when(is_request, F.translate(date, "/", "-")).otherwise(day)
     return (
         files.where(F.col("file_path").startswith(f"{container}/"))
         .withColumns(
             {
-                "key_id": key_id,
-                "device_folder": device,
-                "landing_date": F.translate(date, "/", "-").try_cast("date"),
+                "key_id": F.when(is_request, key_id).otherwise(key_of_folder(key)),
+                "device_folder": F.when(is_request, device).otherwise(devices),
+                "landing_date": landing_date.try_cast("date"),
             }
         )
         .where(F.col("landing_date").isNotNull())
@@ -62,19 +79,19 @@ def event_files(files: DataFrame, container: str) -> DataFrame:
 
 def split_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty `line`; `line_no` counts all lines of its file from 1."""
-    lines = F.posexplode(F.split("file_text", "\n")).alias("line_no", "line")
-    return (
-        files.select("*", lines)
+    lines = (
+        files.select("*", F.posexplode(F.split("file_text", "\n")).alias("line_no", "line"))
         .drop("file_text")
         .where(F.col("line") != "")
         .withColumn("line_no", F.col("line_no") + 1)
     )
+    return spread(lines, "file_path", "line_no")
 
 
 def raw_events(files: DataFrame) -> DataFrame:
     """The lines of the raw files with their declared fields, which are null unless `is_valid`."""
     lines = split_lines(event_files(files, RAW))
-    events = with_computed(lines, "event", read_event(js.parse_object("line")))
+    events = with_computed(lines, "event", read_event("line"))
     return events.select(*lines.columns, F.col("event").isNotNull().alias("is_valid"), "event.*")
 
 
@@ -84,24 +101,33 @@ def normalized_records(files: DataFrame) -> DataFrame:
     `key_id` is one of those fields, so the key in the path is given as `key_folder`.
     """
     lines = split_lines(event_files(files, NORMALIZED)).withColumnRenamed("key_id", "key_folder")
+    values = F.transform(js.pick(js.parse_object("line"), NORMALIZED_FIELDS.values()), js.as_text)
+    fields = F.when(
+        _PLAIN_RECORD.fits("line"), _PLAIN_RECORD.read("line").cast(texts(NORMALIZED_FIELDS))
+    ).otherwise(as_struct(values, NORMALIZED_FIELDS))
 
-    def typed(place: int, field: str) -> Column:
-        value = F.col("values")[place]
-        return parse_iso_time(js.as_string(value)) if field.endswith("_t") else js.as_text(value)
+    def typed(name: str) -> Column:
+        text = F.col("fields")[name]
+        return parse_iso_time(text) if NORMALIZED_FIELDS[name].endswith("_t") else text
 
-    return with_computed(lines, "values", line_values(*NORMALIZED_FIELDS.values())).select(
+    return with_computed(lines, "fields", fields).select(
         *lines.columns,
-        F.col("values").isNotNull().alias("is_valid"),
-        *(typed(i, field).alias(name) for i, (name, field) in enumerate(NORMALIZED_FIELDS.items())),
+        F.col("fields").isNotNull().alias("is_valid"),
+        *(typed(name).alias(name) for name in NORMALIZED_FIELDS),
     )
 
 
-def line_values(*fields: str, any_case: bool = False) -> Column:
-    """The marked values of some fields of `line`; null unless it is exactly one JSON object."""
-    return let(
-        js.parse_object("line"),
-        lambda members: F.when(members.isNotNull(), js.pick(members, fields, any_case=any_case)),
+def line_device(container: str) -> Column:
+    """The device that `line` names, else `unknown`; null unless it is exactly one JSON object."""
+    is_raw = container == RAW
+    shape, fields = (PLAIN_EVENT, EVENT_FIELDS) if is_raw else (_PLAIN_RECORD, NORMALIZED_FIELDS)
+    field, unknown = fields["directory_device_id"], F.lit(UNKNOWN_DEVICE)
+    of_any_line = let(
+        js.pick(js.parse_object("line"), [field], any_case=is_raw),
+        lambda found: F.when(found.isNotNull(), F.coalesce(js.as_string(found[0]), unknown)),
     )
+    of_plain_line = F.coalesce(shape.read("line")[field], unknown)
+    return F.when(shape.fits("line"), of_plain_line).otherwise(of_any_line)
 
 
 def legacy_files(files: DataFrame) -> DataFrame:
@@ -109,18 +135,19 @@ def legacy_files(files: DataFrame) -> DataFrame:
     date, hour = (F.regexp_extract("file_path", _LEGACY_PATH, i) for i in (1, 2))
     body, key_id, client = (F.regexp_extract("file_text", _LEGACY_TEXT, i) for i in (1, 2, 3))
     described = (
-        files.where(F.col("file_path").startswith("legacy/"))
+        spread(files.where(F.col("file_path").startswith(f"{LEGACY}/")), "file_path")
         .withColumns(
             {
                 "landing_date": date.try_cast("date"),
                 "landing_hour": hour.try_cast("int"),
                 "key_id": key_id,
                 "client": client,
+                "body": body,
             }
         )
         .where(F.col("landing_date").isNotNull())
     )
-    return with_computed(described, "events", read_legacy_batch(body))
+    return with_computed(described, "events", read_legacy_batch("body")).drop("body")
 
 
 def legacy_file_events(described_files: DataFrame) -> DataFrame:

@@ -27,7 +27,12 @@ class Collection(StreamJob):
         self._collector = collector
 
     def process(self, batch: DataFrame, load_id: str) -> None:
-        self._collector.ingest(batch, load_id)
+        # A micro-batch prunes no columns, but the cache does, and most steps need no bodies.
+        batch.persist()
+        try:
+            self._collector.ingest(batch, load_id)
+        finally:
+            batch.unpersist()
 
 
 class Throttling(StreamJob):

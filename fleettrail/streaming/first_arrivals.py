@@ -47,12 +47,15 @@ class _FirstArrivalsJob(StreamJob):
         super().__init__(spark, path)
         self.output = AppendTable(spark, f"{path}/{output}", columns_of(self.source, columns))
 
-    def handle(self, batch: DataFrame, load_id: str) -> None:
+    def process(self, batch: DataFrame, load_id: str) -> None:
         """Read the batch exactly once: that is what commits its state, also after a restart."""
         if self.output.find(load_id):
             batch.count()
         else:
-            self.process(batch, load_id)
+            self.output.append(self._passed_on(batch), load_id)
+
+    def _passed_on(self, batch: DataFrame) -> DataFrame:
+        return batch
 
 
 class ReplayDedup(_FirstArrivalsJob):
@@ -66,9 +69,6 @@ class ReplayDedup(_FirstArrivalsJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(with_copy_key(stream), COPY_KEY)
 
-    def process(self, batch: DataFrame, load_id: str) -> None:
-        self.output.append(batch, load_id)
-
 
 class NewDomainAlerts(_FirstArrivalsJob):
     """Appends to the table `alerts` the first visit of each domain that `history` lacks."""
@@ -83,6 +83,6 @@ class NewDomainAlerts(_FirstArrivalsJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(visits(stream).select(*_DOMAIN_ALERT), ["domain"])
 
-    def process(self, batch: DataFrame, load_id: str) -> None:
+    def _passed_on(self, batch: DataFrame) -> DataFrame:
         self._known.replace(self._history, "history")
-        self.output.append(batch.join(self._known.read(), "domain", "left_anti"), load_id)
+        return batch.join(self._known.read(), "domain", "left_anti")

@@ -80,7 +80,7 @@ class StreamJob(ABC):
         return (
             self.transform(stream.select(*self.columns))
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: self.handle(batch, f"batch{number}"))
+            .foreachBatch(self._handle)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -93,15 +93,9 @@ class StreamJob(ABC):
         reader = self.spark.read.schema(TABLES[self.source])
         return reader.parquet(feed.inbox, recursiveFileLookup=True)
 
-    def handle(self, batch: DataFrame, load_id: str) -> None:
-        """Process a micro-batch from the cache, since jobs read it several times."""
-        batch.persist()
-        try:
-            if batch.count():
-                with scratch_scope():
-                    self.process(batch, load_id)
-        finally:
-            batch.unpersist()
+    def _handle(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.process(batch, f"batch{number}")
 
     def _replay(self, table: DataFrame, feed: Feed) -> Iterator[str]:
         """Put the table into an inbox slice by slice, yielding the inbox after each."""

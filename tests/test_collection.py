@@ -11,7 +11,7 @@ from fleettrail.plans import collection
 from fleettrail.schemas import EVENT_FIELDS, NORMALIZED_FIELDS
 from fleettrail.sinks.delivery import EventStores
 from fleettrail.sinks.isolation import DailyOutage, attempt
-from fleettrail.sinks.landing import LandingZone
+from fleettrail.sinks.landing import NormalizedZone, RawZone
 from fleettrail.sources.tables import read_table
 from tests import brute_force
 from tests.support import (
@@ -55,7 +55,7 @@ def test_receipts_agree_with_the_stores_and_a_rerun_changes_nothing(spark, awkwa
 
 def test_raw_lines_give_back_the_events(spark, awkward_data, output):
     collection.raw_landing(spark, awkward_data, output)
-    lines = [row["line"] for row in rows_of(LandingZone(spark, f"{output}/raw").read())]
+    lines = [row["line"] for row in rows_of(RawZone(spark, f"{output}/raw").read())]
     assert all(set(EVENT_FIELDS.values()) <= set(json.loads(line)) for line in lines)
 
     def comparable(event, extras):
@@ -76,7 +76,7 @@ def test_normalized_lines_have_exactly_the_record_fields(spark, data, output):
     data_dir = data(accepted_events=accepted(event))
     for _ in range(2):
         collection.normalize_and_land(spark, data_dir, output)
-    (row,) = rows_of(LandingZone(spark, f"{output}/normalized").read())
+    (row,) = rows_of(NormalizedZone(spark, f"{output}/normalized").read())
     assert list(json.loads(row["line"])) == list(NORMALIZED_FIELDS.values())
     assert json.loads(row["line"])["PublicIp_s"] == "seen"
     assert tuples_of(spark.read.parquet(f"{output}/appended"), "record_count") == [(1,)]

@@ -139,6 +139,6 @@ def test_hostile_bodies_take_linear_time(spark):
     bodies = ['"' + '\\"' * size, '{"a":' + "1" * size + ":", "[" * size, " " * size, many_fields]
     rows = spark.createDataFrame(list(enumerate(bodies)), "number int, body string")
     started = time.monotonic()
-    sizes = rows.withColumn("size", F.array_size(read_batch("body", with_extras=True)))
+    sizes = rows.withColumn("size", F.array_size(read_batch("body")))
     assert [size for _, size in tuples_of(sizes, "number", "size")] == [None] * 4 + [1]
     assert time.monotonic() - started < 60

@@ -1,7 +1,15 @@
 """Chains that are longer than any in the fleet's data."""
 
+import pytest
+
 from fleettrail.operators import graph
-from tests.support import accepted, at, frame, tuples_of
+from tests.support import accepted, at, frame, settings, tuples_of
+
+# No task then holds more than a few hundred edges at a time.
+SCATTERED = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
+}
 
 
 def chain(links):
@@ -16,10 +24,12 @@ def chain(links):
     ]
 
 
-def test_a_long_chain_is_one_component_up_to_its_missing_link(spark):
+@pytest.mark.parametrize("layout", [{}, SCATTERED], ids=["in few tasks", "scattered"])
+def test_a_long_chain_is_one_component_up_to_its_missing_link(spark, layout):
     events = chain(2000)
     del events[1199]
-    nodes = graph.user_device_components(frame(spark, "accepted_events", accepted(*events)))
+    with settings(spark, layout):
+        nodes = graph.user_device_components(frame(spark, "accepted_events", accepted(*events)))
     sizes = nodes.groupBy("component_id", "user_count", "device_count").count()
     assert tuples_of(sizes, "*") == [("d0000", 600, 600, 1200), ("d0600", 400, 401, 801)]
 

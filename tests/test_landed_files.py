@@ -5,8 +5,17 @@ import json
 import pytest
 
 from fleettrail.plans import landed_files as jobs
+from fleettrail.plans.collection import fanout_with_sink_failures
 from fleettrail.sinks.reporting_store import ReportingStore
-from tests.support import assert_same_rows, files_under, rows_of, table_rows, tuples_of
+from tests.support import (
+    accepted,
+    assert_same_rows,
+    at,
+    files_under,
+    rows_of,
+    table_rows,
+    tuples_of,
+)
 
 EVENT = json.dumps({"eventType": "LOGIN", "eventTimeUtc": "2025-09-20T10:00:00Z", "title": "é"})
 RECORD = json.dumps({"UserEmail_s": "a", "KeyId_s": "own", "EventTimeUtc_t": "soon"})
@@ -61,3 +70,29 @@ def test_a_backfill_finds_nothing_the_second_time(spark, awkward_data, output):
     last_seen = dict(tuples_of(store.sessions.read(), "session_id", "last_seen"))
     for before in table_rows(awkward_data, "stored_sessions"):
         assert last_seen[before["session_id"]] >= before["last_seen"]
+
+
+def test_a_folder_without_the_container_has_no_lines(spark, no_data, tmp_path):
+    assert jobs.landed_raw_read(spark, no_data, folder=str(tmp_path)).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        jobs.landed_raw_read(spark, no_data, folder=str(tmp_path / "misspelled"))
+
+
+def test_both_stores_recover_from_an_outage_by_the_files_that_landed(spark, data, output):
+    times = (at(), at(hours=2, minutes=45))
+    events = accepted(*({"key_id": "k/1", "received_at": t, "event_time": t} for t in times))
+    data_dir = data(accepted_events=events)
+    fanout_with_sink_failures(spark, data_dir, output)
+
+    def counts():
+        found = jobs.store_reconciliation(
+            spark, data_dir, folder=output, store_dir=f"{output}/reporting"
+        )
+        return tuples_of(found, "raw_count", "normalized_count", "stored_count")
+
+    assert counts() == [(2, 2, 1)]
+    missing = jobs.raw_backfill(spark, data_dir, output, folder=output)
+    assert tuples_of(missing, "event_time") == [times[1:]]
+    assert counts() == [(2, 2, 2)]
+    compacted = jobs.normalized_files_compact(spark, data_dir, output, folder=output)
+    assert tuples_of(compacted, "key_id", "record_count") == [("k/1", 2)]

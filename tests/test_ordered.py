@@ -1,11 +1,11 @@
-"""Running values and numbering, where no task may see a whole hot group."""
+"""Running values, where no task may see a whole hot group."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleettrail.operators import ordered
 from fleettrail.operators.ordered import MIN_HOT_ROWS_SETTING, OrderedGroups
-from tests.support import assert_same_rows, settings, tuples_of
+from tests.support import assert_same_rows, settings
 
 ROWS = 900
 
@@ -48,12 +48,3 @@ def test_a_hot_group_is_cut_up_without_changing_any_value(spark, rows):
 
 def test_small_groups_are_never_cut(rows):
     assert not OrderedGroups(rows, ["key"], ["id"]).has_hot_groups
-
-
-def test_numbers_run_on_across_partitions(spark):
-    rows = spark.range(100).withColumn("weight", F.lit(3))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        plain = ordered.number_rows(rows, [F.desc("id")], "number", first=10)
-        weighted = ordered.number_rows(rows, ["id"], "number", weight="weight")
-    assert tuples_of(plain, "id", "number") == [(n, 109 - n) for n in range(100)]
-    assert tuples_of(weighted, "id", "number") == [(n, 3 * n + 1) for n in range(100)]

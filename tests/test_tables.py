@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from fleettrail.schemas import DATE, INT, TEXT, record
 from fleettrail.scratch import fresh_path, materialize, scratch_scope
-from fleettrail.sinks.landing import LandingZone, LegacyLandingZone
 from fleettrail.sinks.tables import AppendTable, ByDay, DayTable, KeyedTable, SnapshotTable
-from tests.support import accepted, at, frame, tuples_of
+from tests.support import tuples_of
 
 PAIRS = record(key=TEXT, value=INT)
 
@@ -72,34 +71,6 @@ def test_only_the_days_that_are_written_again_are_replaced(spark, output):
     assert tuples_of(table.read(), "day", "value") == [(first, 1), (second, 3)]
 
 
-def test_any_device_id_makes_a_folder_that_leads_back_to_it(spark, output):
-    devices = ["", " ", "a/b", "..", "007", "~", "%2F*+", "__HIVE_DEFAULT_PARTITION__", "é" * 300]
-    events = frame(spark, "accepted_events", accepted(*({"title": name} for name in devices)))
-    zone = LandingZone(spark, output)
-    events = events.withColumn("device_folder", F.col("title"))
-    zone.land(events, F.col("event_id").cast("string"), "one")
-
-    numbered = [(name, str(number)) for number, name in enumerate(devices, start=1)]
-    assert tuples_of(zone.read(), "device_folder", "line") == sorted(numbered)
-    one_device = zone.read(key_id="key", device_folder=devices[-1], landing_date=at().date())
-    assert tuples_of(one_device, "device_folder", "line") == numbered[-1:]
-    for number, folder in tuples_of(events.withColumn("f", zone.folder("one")), "event_id", "f"):
-        assert [file.read_text() for file in Path(folder).glob("part-*")] == [f"{number}\n"]
-
-
-def test_legacy_bodies_land_unchanged(spark, output):
-    body = '{\n\t"events": []\r\n}'
-    requests = [
-        {"received_at": at(), "key_id": "key", "body": body, "client": client}
-        for client in (None, "tab\tline\n%09")
-    ]
-    zone = LegacyLandingZone(spark, output)
-    zone.land(frame(spark, "legacy_envelopes", requests), "one")
-    assert tuples_of(zone.read(), "client", "body") == [("tab\tline\n%09", body), ("unknown", body)]
-    (file,) = Path(output).glob("load=*/dt=2025-09-20/hour=12/part-*")
-    assert f"{body}\tkeyId=key\tclient=unknown\n".encode() in file.read_bytes()
-
-
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert fresh_path(spark, "label").startswith(shared)
