@@ -16,6 +16,30 @@ from fleettrail.sinks.isolation import DailyOutage
 
 _READERS = {datetime.datetime: datetime.datetime.fromisoformat, DailyOutage: DailyOutage.parse}
 
+# Help for the options that several jobs share; a job's own are explained in its description.
+_HELP = {
+    "output_dir": "folder of the job's stores; without it, a new one under spark.checkpoint.dir",
+    "events_path": "read the new events from here instead of the data folder",
+    "requests_path": "read the requests from here instead of the data folder",
+    "settings_path": "read the collector's settings from here instead of the data folder",
+    "folder": "read the files below this folder instead of the table landed_files",
+    "as_of": "the ISO time that stands for now, UTC unless it has an offset",
+    "timeout_minutes": "the longest pause within a session",
+    "strict": "refuse batches with an event that lacks its type or time",
+    "max_body_bytes": "the largest body that is admitted",
+    "max_skew_seconds": "how far a request's timestamp may lie from its arrival",
+    "capacity": "the tokens that a key's bucket holds",
+    "refill_micros": "the microseconds in which a bucket gains one token",
+    "reporting_outages": "daily times, HH:MM-HH:MM in UTC, at which the reporting store is down",
+    "hunting_outages": "daily times, HH:MM-HH:MM in UTC, at which the hunting table is down",
+    "inbox": "stream the Parquet files that appear here instead of replaying the input table",
+    "continuous": "keep watching the inbox instead of stopping when it is used up",
+    "interval_seconds": "the time between the micro-batches of a continuous stream",
+    "max_bytes_per_batch": "the most bytes of the inbox that one micro-batch takes",
+    "replay_batches": "the fewest micro-batches in which the input table is replayed",
+    "replay_rows": "the most rows in a replayed micro-batch",
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
@@ -33,7 +57,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--result-dir", help="write the result here instead of showing it")
         command.add_argument("--master", help="Spark master, unless the launcher sets it")
@@ -62,8 +91,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
     else:
         how = {"type": _READERS.get(kind, kind)}
     shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
-    hint = None if default is None else f"default: {shown}"
-    command.add_argument("--" + name.replace("_", "-"), default=default, help=hint, **how)
+    hint = _HELP.get(name, "") + ("" if default is None else f" (default: {shown})")
+    command.add_argument("--" + name.replace("_", "-"), default=default, help=hint.strip(), **how)
 
 
 def _arguments(job: Callable[..., DataFrame], options: dict[str, object]) -> dict[str, object]:

@@ -1,4 +1,4 @@
-"""What "now" means to a job: a parameter or the data's own clock, never the wall clock."""
+"""The times that a job works with: parameters or the data's own, never the wall clock."""
 
 import datetime
 
@@ -14,3 +14,12 @@ def as_of_time(
         return rows.agg(F.max(clock)).scalar()
     zoned = as_of if as_of.tzinfo else as_of.replace(tzinfo=datetime.UTC)
     return F.lit(zoned.isoformat()).cast("timestamp")
+
+
+def is_day_of(rows: DataFrame, day: str) -> Column:
+    """The column `day` has a date that it also has in `rows`.
+
+    The dates are collected, at most one per calendar day, because only literals let a scan skip
+    the other days.
+    """
+    return F.col(day).isin([date for (date,) in rows.select(day).distinct().collect()])

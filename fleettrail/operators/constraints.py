@@ -74,9 +74,13 @@ def with_violations(events: DataFrame) -> DataFrame:
     return events.withColumn("violations", F.array_compact(F.array(*missing, *too_long)))
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The values of a column that should be unique but are not, with their `row_count`."""
-    return rows.groupBy(key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+def _repeated_keys(rows: DataFrame, key: str, finding: str) -> DataFrame:
+    """A finding for each value of a column that should be unique but is not."""
+    return (
+        rows.groupBy(F.lit(finding).alias("finding"), F.col(key).alias("key_value"))
+        .agg(F.count("*").alias("row_count"))
+        .where(F.col("row_count") > 1)
+    )
 
 
 def audit_integrity(sessions: DataFrame, activity: DataFrame, devices: DataFrame) -> DataFrame:
@@ -96,9 +100,6 @@ def audit_integrity(sessions: DataFrame, activity: DataFrame, devices: DataFrame
         .groupBy(finding.alias("finding"), F.col("session_id").alias("key_value"))
         .agg(F.coalesce(F.sum("count"), F.lit(1)).alias("row_count"))
     )
-    duplicates = repeated_keys(devices.where(has_device()), "directory_device_id").select(
-        F.lit("DUPLICATE_DEVICE").alias("finding"),
-        F.col("directory_device_id").alias("key_value"),
-        "row_count",
-    )
-    return duplicates.unionByName(broken_references)
+    return broken_references.unionByName(
+        _repeated_keys(devices.where(has_device()), "directory_device_id", "DUPLICATE_DEVICE")
+    ).unionByName(_repeated_keys(sessions, "session_id", "DUPLICATE_SESSION"))

@@ -13,21 +13,31 @@ from fleettrail.functions.events import (
     has_session,
     has_user,
     is_live,
-    is_timed,
 )
-from fleettrail.functions.times import MINUTE, micros_between, shifted, utc_date
+from fleettrail.functions.times import MINUTE, micros_between, shifted, time_slot, utc_date
 from fleettrail.operators.ordered import OrderedGroups, latest, running_count, running_sum
 from fleettrail.operators.stretches import merge_spans, slot_spans
+from fleettrail.scratch import materialize
 from fleettrail.vocabulary import TIMEOUT_MINUTES
 
 # Kinds of points, in their order at one instant: both ends belong to an interval.
 _START, _SIGHTING, _QUESTION, _END = range(4)
 
+_ADDRESS = ("internal_ip", "public_ip")
+_ANSWER = (
+    "event_id",
+    "event_time",
+    "user_email",
+    "directory_device_id",
+    "session_id",
+    "attribution_confidence",
+)
+
 
 def _spans(events: DataFrame, *keys: str) -> DataFrame:
-    return events.groupBy(*keys).agg(
-        F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time")
-    )
+    """The far smaller table of spans, written out so that the events are read only once."""
+    extremes = F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time")
+    return materialize(events.groupBy(*keys).agg(*extremes))
 
 
 def _end_points(spans: DataFrame) -> DataFrame:
@@ -50,12 +60,9 @@ def overlapping_user_sessions(events: DataFrame) -> DataFrame:
     all_devices = ""
     scope = F.explode(F.array(F.lit(all_devices), "directory_device_id"))
     is_end = F.col("kind") == _END
-    points = OrderedGroups(
-        live.withColumn("scope", scope), ["user_email", "scope"], ["at", "kind", "session_id"]
-    ).scan(
-        _end_points(_spans(live, *span)).withColumn("scope", scope),
-        started=running_count(~is_end),
-        ended=running_count(is_end),
+    points = _end_points(_spans(live, *span)).withColumn("scope", scope)
+    points = OrderedGroups(points, ["user_email", "scope"], ["at", "kind", "session_id"]).scan(
+        points, started=running_count(~is_end), ended=running_count(is_end)
     )
     in_scope = F.when(is_end, F.col("started")).otherwise(-F.col("ended"))
     elsewhere = F.when(F.col("scope") == all_devices, in_scope).otherwise(-in_scope)
@@ -70,8 +77,9 @@ def peak_concurrent_sessions(events: DataFrame) -> DataFrame:
     """The most sessions in use at one instant per school and day, and when that first was."""
     live = events.where(is_live() & has_session()).withColumn("usage_date", utc_date("event_time"))
     school_day = ["school", "usage_date"]
-    points = OrderedGroups(live, school_day, ["at", "kind", "session_id"]).scan(
-        _end_points(_spans(live, *school_day, "session_id")), in_use=running_sum("change")
+    points = _end_points(_spans(live, *school_day, "session_id"))
+    points = OrderedGroups(points, school_day, ["at", "kind", "session_id"]).scan(
+        points, in_use=running_sum("change")
     )
     return (
         points.where(F.col("kind") == _START)
@@ -89,43 +97,32 @@ def look_up_addresses(
 ) -> DataFrame:
     """For each lookup, the last event from its address in the window, and the devices in it."""
     window = window_minutes * MINUTE
-    address = ["internal_ip", "public_ip"]
-    events = events.withColumnRenamed("azure_client_ip", "public_ip").where(
-        is_timed() & F.col("internal_ip").isNotNull() & F.col("public_ip").isNotNull()
-    )
-    answer = F.struct(
-        "event_id",
-        "event_time",
-        "user_email",
-        "directory_device_id",
-        "session_id",
-        attribution_confidence().alias("attribution_confidence"),
-    )
+    events = materialize(_events_near(lookups, events, window))
     sightings = events.select(
-        *address,
+        *_ADDRESS,
         F.col("event_time").alias("at"),
         F.lit(_SIGHTING).alias("kind"),
         F.col("event_id").alias("id"),
-        answer.alias("sighting"),
+        F.struct(*_ANSWER).alias("sighting"),
     )
     questions = lookups.select(
-        *address,
+        *_ADDRESS,
         F.col("seen_at").alias("at"),
         F.lit(_QUESTION).alias("kind"),
         F.col("lookup_id").alias("id"),
     )
     # A device is a candidate from each of its events until the window has passed.
-    holder = [*address, "directory_device_id"]
+    holder = [*_ADDRESS, "directory_device_id"]
     held = slot_spans(events.where(has_device()), holder, "event_time", window)
     held = merge_spans(held, holder, window).withColumn("end_time", shifted("last_time", window))
     points = (
         _end_points(held)
-        .select(*address, "at", "kind", "change")
+        .select(*_ADDRESS, "at", "kind", "change")
         .unionByName(sightings, allowMissingColumns=True)
         .unionByName(questions.distinct(), allowMissingColumns=True)
     )
-    all_rows = sightings.select(*address).unionByName(questions.select(*address))
-    swept = OrderedGroups(all_rows, address, ["at", "kind", "id"]).scan(
+    all_rows = events.select(*_ADDRESS).unionByName(lookups.select(*_ADDRESS))
+    swept = OrderedGroups(all_rows, _ADDRESS, ["at", "kind", "id"]).scan(
         points,
         last_sighting=latest("sighting"),
         candidate_devices=running_sum(F.coalesce("change", F.lit(0))),
@@ -136,3 +133,20 @@ def look_up_addresses(
         .withColumn("answer", F.when(is_recent, F.col("last_sighting")))
         .select(F.col("id").alias("lookup_id"), "answer.*", "candidate_devices")
     )
+
+
+def _events_near(lookups: DataFrame, events: DataFrame, window: int) -> DataFrame:
+    """The events from an address that is asked about in their time slot or the next.
+
+    A handful of lookups thus shuffles a handful of events, however long the history.
+    """
+    slot = time_slot("seen_at", window)
+    asked = lookups.select(*_ADDRESS, F.explode(F.array(slot, slot - window)).alias("slot"))
+    return (
+        events.withColumnRenamed("azure_client_ip", "public_ip")
+        .withColumn("attribution_confidence", attribution_confidence())
+        .select(*_ADDRESS, *_ANSWER, time_slot("event_time", window).alias("slot"))
+        .dropna(subset=asked.columns)
+        .join(asked.distinct(), asked.columns, "left_semi")
+        .drop("slot")
+    )

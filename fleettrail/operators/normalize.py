@@ -61,8 +61,11 @@ def unify_hunting_records(events: DataFrame, legacy_events: DataFrame) -> DataFr
     """Both collectors' events in the columns they have in common."""
     current = events.withColumn("time_generated", F.coalesce("event_time", "received_at"))
     legacy = normalize_legacy(legacy_events)
-    return current.select(F.lit("current").alias("collector"), *_SHARED_HUNTING_COLUMNS).unionByName(
-        legacy.select(F.lit("legacy").alias("collector"), *_SHARED_HUNTING_COLUMNS)
+    columns = ("collector", *_SHARED_HUNTING_COLUMNS)
+    return (
+        current.withColumn("collector", F.lit("current"))
+        .select(*columns)
+        .unionByName(legacy.withColumn("collector", F.lit("legacy")).select(*columns))
     )
 
 

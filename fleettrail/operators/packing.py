@@ -8,7 +8,7 @@ from fleettrail.functions.signing import request_signature
 from fleettrail.functions.wire import write_event
 from fleettrail.operators.ordered import OrderedGroups, running_count
 from fleettrail.schemas import EVENT_FIELDS
-from fleettrail.sources.policies import batch_size, policy_keys
+from fleettrail.sources.policies import applied, policy_keys
 
 _QUEUE = ("key_id", "directory_device_id")
 
@@ -21,7 +21,7 @@ def pack_batches(events: DataFrame, policies: DataFrame) -> DataFrame:
     queued = OrderedGroups(events, _QUEUE, ARRIVAL_ORDER).scan(
         events.select("key_id", *ARRIVAL_ORDER, *EVENT_FIELDS), place=running_count()
     )
-    batch_no = F.floor((F.col("place") - 1) / batch_size()) + 1
+    batch_no = F.floor((F.col("place") - 1) / applied("batch_size")) + 1
     in_order = F.sort_array(F.collect_list(F.struct("place", "event_json")))["event_json"]
     batches = (
         queued.join(policies.select("key_id", "batch_size"), "key_id", "left")

@@ -75,7 +75,9 @@ class RateLimiter:
     def _summarize(self, carried: DataFrame | None) -> DataFrame:
         micros = F.unix_micros("received_at")
         slots = self._requests.groupBy("key_id", "slot").agg(
-            F.min(micros).alias("first"), F.max(micros).alias("last"), F.count("*").alias("requests")
+            F.min(micros).alias("first"),
+            F.max(micros).alias("last"),
+            F.count("*").alias("requests"),
         )
         if carried is not None:
             # A slot without requests, which sorts first and leaves the bucket as it was.

@@ -39,10 +39,23 @@ def missing_from_store(raw_events: DataFrame, activity: DataFrame) -> DataFrame:
     return join_null_safe(identified, stored, ["_identity"], "left_anti").drop("_identity")
 
 
+def missing_from_normalized(raw_events: DataFrame, records: DataFrame) -> DataFrame:
+    """The valid raw events that no normalized record under the same key matches."""
+    identity = ["key_id", *EVENT_IDENTITY]
+    normalized = (
+        records.where("is_valid")
+        .withColumns({"key_id": F.col("key_folder"), "session_id": F.lower("session_id")})
+        .select(*identity)
+        .distinct()
+    )
+    return join_null_safe(raw_events.where("is_valid"), normalized, identity, "left_anti")
+
+
 def as_admitted(raw_events: DataFrame) -> DataFrame:
     """Raw events with stand-ins for what the files do not record about their request.
 
-    A file is a request. It arrived on its landing day, as near to the event's time as that allows.
+    A file stands for the request. An event arrived on its landing day, as near to its own time as
+    that allows.
     """
     midnight = utc_midnight("landing_date")
     return raw_events.withColumns(
@@ -51,6 +64,7 @@ def as_admitted(raw_events: DataFrame) -> DataFrame:
             "event_id": F.col("line_no").cast("long"),
             "received_at": F.least(F.greatest("event_time", midnight), shifted(midnight, DAY - 1)),
             "azure_client_ip": F.lit(None).cast("string"),
+            "forwarded_for": F.lit(None).cast("string"),
         }
     )
 

@@ -43,6 +43,12 @@ def with_request_context(events: DataFrame) -> DataFrame:
     )
 
 
+def under_own_device(events: DataFrame) -> DataFrame:
+    """The filing of events whose request is unknown: each under the device that it names."""
+    device = _folder_of(F.col("directory_device_id"))
+    return events.withColumns({"device_folder": device, "mixes_devices": F.lit(False)})
+
+
 def failed_requests(events: DataFrame) -> DataFrame:
     """For each request with a value over a stored limit, where it first fails and on what."""
     return (

@@ -103,12 +103,13 @@ def periodic_visits(
 ) -> DataFrame:
     """Sessions that load one domain at intervals too even for a person."""
     events = events.where(is_type(NAVIGATION) & has_session() & is_timed())
-    rows = visits(events).select("session_id", "domain", *_TIME_ORDER)
-    rows = OrderedGroups(rows, ["session_id", "domain"], _TIME_ORDER).scan(
-        rows, time_before=previous("event_time")
+    rows = OrderedGroups(events, ["session_id"], ["domain", *_TIME_ORDER]).scan(
+        visits(events).select("session_id", "domain", *_TIME_ORDER),
+        before=previous(F.struct("domain", "event_time")),
     )
+    time_before = F.when(F.col("before.domain") == F.col("domain"), F.col("before.event_time"))
     # Exact sums, so that a variation right at the limit does not depend on the order of rows.
-    gap = micros_between("time_before", "event_time").cast("decimal(18,0)")
+    gap = micros_between(time_before, "event_time").cast("decimal(18,0)")
     gaps, total = F.col("gaps"), F.col("total")
     spread = F.try_multiply(gaps, F.col("squares")) - total * total
     return (

@@ -151,7 +151,8 @@ def lifecycle_events(assigned: DataFrame) -> DataFrame:
     signal. A suspend becomes the end of its session, so such a session is ended twice.
     """
     step = F.col("step")
-    steps = F.when(F.col("start_reason").isNull(), F.lit([_SIGNAL_STEP])).otherwise(F.lit([*_STEPS]))
+    opens = F.col("start_reason").isNotNull()
+    steps = F.when(opens, F.lit([*_STEPS])).otherwise(F.lit([_SIGNAL_STEP]))
     event_type = (
         F.when(step == _END_STEP, SESSION_END)
         .when(step == _LOGOUT_STEP, F.when(F.col("start_reason") == "USER_CHANGE", LOGOUT))
@@ -182,7 +183,7 @@ def emit_events(signals: DataFrame, devices: DataFrame, policies: DataFrame) ->
     described = signals.join(devices, "device_key", "left").join(rules, "key_id", "left")
     assigned = assign_sessions(
         described.withColumn("internal_ip", first_address("ice_candidate")),
-        policy.timeout_minutes(),
+        policy.applied("inactivity_timeout_minutes"),
         sized_like=signals,
     )
     has_content = (F.col("step") == _SIGNAL_STEP) & ~_is_suspend()

@@ -70,7 +70,9 @@ def rolling_active_users(sketches: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def ingest_lag(events: DataFrame, late_seconds: int = 3_600, rank_error: float = 0.001) -> DataFrame:
+def ingest_lag(
+    events: DataFrame, late_seconds: int = 3_600, rank_error: float = 0.001
+) -> DataFrame:
     """Percentiles of the delay from an event to its arrival, per day and key."""
     percents = (50, 95, 99)
     lag = seconds_between("event_time", "received_at")
@@ -88,7 +90,9 @@ def ingest_lag(events: DataFrame, late_seconds: int = 3_600, rank_error: float =
     )
 
 
-def frequent_urls(events: DataFrame, min_share: float = 0.001, merge_groups: int = 256) -> DataFrame:
+def frequent_urls(
+    events: DataFrame, min_share: float = 0.001, merge_groups: int = 256
+) -> DataFrame:
     """Every URL with at least `min_share` of all visits, and none with under half of that.
 
     Each task keeps one frequent-items sketch, so the long tail of URLs is never shuffled. The

@@ -28,6 +28,23 @@ from fleettrail.vocabulary import (
     UNKNOWN_TYPE,
 )
 
+# The columns of an event that `to_store_rows` needs, and that say where and with whom it happened.
+ATTRIBUTION_COLUMNS = (
+    *ARRIVAL_ORDER,
+    "request_id",
+    "azure_client_ip",
+    "event_type",
+    "event_time",
+    "session_id",
+    "user_email",
+    "directory_device_id",
+    "serial_number",
+    "internal_ip",
+    "org_unit",
+    "school",
+    "extension_version",
+)
+
 # What a session keeps from its first event.
 _SESSION_ATTRIBUTES = (
     "directory_device_id",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.collectors import log_refusals
-from fleettrail.operators import admission
+from fleettrail.operators import admission, delivery_health
 from fleettrail.operators.admission import AdmissionRules
 from fleettrail.operators.rate_limit import TokenBucket
 from fleettrail.scratch import fresh_path, materialize
@@ -14,7 +14,12 @@ from fleettrail.sources.tables import read_table
 
 
 def signing_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where each configured or claimed key gets its secret, and how much it is used."""
+    """Show where each configured or claimed key gets its secret, and how much it is used.
+
+    `tier` is DIRECT for a key with a setting of its own, MAP for one in the fallback object, and
+    UNKNOWN for one without a secret. This shows both keys that nobody uses and devices that sign
+    with a key the collector lacks. Of a secret, only its length and whether it is base64 are told.
+    """
     return admission.signing_key_usage(
         read_table(spark, data_dir, "collector_settings"),
         read_table(spark, data_dir, "request_envelopes"),
@@ -22,7 +27,12 @@ def signing_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signature_verify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verify the timestamp and signature of every request, and say why any fails."""
+    """Verify the timestamp and signature of every request, and say why any fails.
+
+    The checks are, in this order: the three headers are present, the timestamp is epoch seconds or
+    an ISO time, it lies within five minutes of the arrival, the key has a secret, and the signature
+    is the HMAC-SHA256 of the timestamp, a line feed and the body.
+    """
     verified = admission.verify_signatures(
         read_table(spark, data_dir, "request_envelopes"),
         read_table(spark, data_dir, "collector_settings"),
@@ -34,7 +44,12 @@ def signature_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_limit_replay(
     spark: SparkSession, data_dir: str, *, bucket: TokenBucket = TokenBucket()
 ) -> DataFrame:
-    """Replay each key's token bucket to find the requests that it throttles."""
+    """Replay each key's token bucket to find the requests that it throttles.
+
+    By default a bucket holds 30 tokens and gains ten a second. The limit comes before the signature
+    check, so any request with its headers asks for a token, even a forged one. Returns each such
+    request with `allowed` and the whole tokens left after it.
+    """
     requests = read_table(spark, data_dir, "request_envelopes")
     return admission.limit_rate(requests, bucket).decisions().drop("received_at")
 
@@ -46,11 +61,18 @@ def request_admission(
     *,
     rules: AdmissionRules = AdmissionRules(),
 ) -> DataFrame:
-    """Give every request its status, and log the refused ones in `errors`."""
+    """Give every request its status, and log the refused ones in `errors`.
+
+    The first failed check decides: missing headers 400, rate limit 429, body too large 413, bad
+    timestamp or signature 401, malformed or empty batch 400. The rest are admitted with 202, and
+    only they have an `event_count` above 0.
+    """
     output_dir = output_dir or fresh_path(spark, "admission")
     requests = read_table(spark, data_dir, "request_envelopes")
     judged = admission.admit(requests, read_table(spark, data_dir, "collector_settings"), rules)
-    judged = materialize(judged.select("request_id", "status", "error", "event_count", "received_at"))
+    judged = materialize(
+        judged.select("request_id", "status", "error", "event_count", "received_at")
+    )
     load_id = content_load_id(requests, "request_id")
     log_refusals(ErrorTable(spark, f"{output_dir}/errors"), judged, load_id)
     return judged.drop("received_at")
@@ -59,7 +81,12 @@ def request_admission(
 def legacy_admission(
     spark: SparkSession, data_dir: str, *, max_skew_seconds: int = admission.MAX_SKEW_SECONDS
 ) -> DataFrame:
-    """Give every request to the legacy collector its status under that collector's rules."""
+    """Give every request to the legacy collector its status under that collector's rules.
+
+    It answers 401 unless the key has a base64 secret, the timestamp is recent epoch seconds and the
+    signature matches to the letter. Then it answers a malformed body with 500, an empty batch with
+    400 and any other with 202. It limits neither rate nor size.
+    """
     return admission.admit_legacy(
         read_table(spark, data_dir, "legacy_envelopes"),
         read_table(spark, data_dir, "collector_settings"),
@@ -68,7 +95,11 @@ def legacy_admission(
 
 
 def admission_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count both collectors' requests, events and bytes per day, key and status."""
+    """Count both collectors' requests per day, key and status, to show where traffic is lost.
+
+    Each row also has the events admitted, the bytes received and the status's share of that key's
+    requests on that day. Requests that name no key share the null key.
+    """
     settings = read_table(spark, data_dir, "collector_settings")
     return admission.admission_funnel(
         current=admission.admit(read_table(spark, data_dir, "request_envelopes"), settings),
@@ -76,8 +107,28 @@ def admission_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refused_event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how many refused events got through on another attempt, and how many are missing.
+
+    A device puts a refused batch back into its queue, so a refusal need not be a loss. Each
+    distinct event counts once, under the day, key and status of its first refusal.
+    `longest_delay_seconds` is the longest wait from there to an admission. Events without a time or
+    in a malformed body cannot be recognized again and do not count.
+    """
+    judged = admission.admit(
+        read_table(spark, data_dir, "request_envelopes"),
+        read_table(spark, data_dir, "collector_settings"),
+    )
+    return delivery_health.refused_event_outcomes(judged)
+
+
 def batch_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse request bodies into typed events, and put malformed bodies into `quarantine`."""
+    """Parse request bodies into typed events, and put malformed bodies into `quarantine`.
+
+    Returns a row per event with its place in the body, the declared fields, and the undeclared ones
+    as `extra_names` and `extra_json`. One bad event makes its whole body malformed. Headers, rate
+    and size are not looked at.
+    """
     output_dir = output_dir or fresh_path(spark, "parse")
     requests = read_table(spark, data_dir, "request_envelopes")
     is_malformed = F.col("events").isNull()
@@ -98,5 +149,9 @@ def batch_parse(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def batch_schema_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that every event of a batch has a type and a time, and name the first without."""
+    """Check that every event of a batch has a type and a time, and name the first without.
+
+    The collector demands this only when it is strict, so this job shows what strictness would
+    refuse. Returns a row per request; malformed and empty batches are invalid as well.
+    """
     return admission.validate_batches(read_table(spark, data_dir, "request_envelopes"))

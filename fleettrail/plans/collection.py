@@ -43,8 +43,14 @@ def ingest_requests(
 ) -> DataFrame:
     """Run the whole collector on a table of requests, and return a receipt for each.
 
-    Admitted events land in `raw` and `normalized`, then go to `reporting`, which starts as a
-    copy of the stored tables, and to `hunting`. Refusals and failed writes go to `errors`.
+    Requests are judged as in `request_admission`. Admitted events land in `raw` and then
+    `normalized`, and go on to `reporting`, which starts as a copy of the stored tables, and to
+    `hunting`. Refusals and failed writes are logged in `errors`.
+
+    A receipt has the status, the events accepted, the rows that each table took and the folder of
+    the raw lines. The reporting store takes a request only up to its first event with a value that
+    is too long, and the receipt then reports no `sql_writes`. Running the same requests again
+    changes nothing.
     """
     stores = EventStores(
         spark,
@@ -73,7 +79,10 @@ def legacy_ingest(
 ) -> DataFrame:
     """Run the whole legacy collector, and return the hunting records that it appended.
 
-    Admitted bodies land in `legacy` first, and stay there if `legacy_hunting` is off or fails.
+    Requests are judged as in `legacy_admission`. Admitted bodies land unchanged in `legacy`, by day
+    and hour, and stay there even if `legacy_hunting` is off or fails. That table gets a record per
+    event: its time or else the arrival, its user and device, and the payload, whose URL, title,
+    state and danger also get columns.
     """
     collector = LegacyCollector(
         output_dir or fresh_path(spark, "legacy-collector"),
@@ -98,8 +107,12 @@ def fanout_with_sink_failures(
 ) -> DataFrame:
     """Deliver admitted events to all four stores although two of them are down at times.
 
-    Returns a receipt per request. What a store misses is logged in `errors` and is still in the
-    files. The reporting store starts empty and takes values of any length.
+    A request that arrives during a store's daily outage does not reach that store at all. The miss
+    is logged in `errors` and affects no other store or request, and the events are still in `raw`
+    and `normalized` to recover from. Only a failure to write those files stops the job.
+
+    Returns a receipt per request with the rows that each store took and the errors logged. The
+    reporting store starts empty and takes values of any length.
     """
     stores = EventStores(
         spark,
@@ -113,7 +126,13 @@ def fanout_with_sink_failures(
 
 
 def raw_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land admitted events in `raw` by key, device and day, and count what the files hold."""
+    """Land admitted events in `raw` as the unchangeable record of what arrived.
+
+    Each event becomes a JSON line with all its declared and undeclared fields. It is filed under
+    its key, its day of arrival and the device of its request's first event. Returns what reading
+    the files back finds per key, device and day: the lines, those with undeclared fields, and the
+    span of their event times. Landing the same events again adds nothing.
+    """
     zone = RawZone(spark, f"{output_dir or fresh_path(spark, 'landing')}/raw")
     events = read_table(spark, data_dir, "accepted_events")
     load_id = events_load_id(events)
@@ -126,7 +145,10 @@ def normalize_and_land(
 ) -> DataFrame:
     """Write admitted events as hunting records to `normalized` and `hunting`, and return them.
 
-    The number of records that each load appended is kept in `appended`.
+    A record adds to the event its attribution confidence, its category, and the key, time and
+    addresses that the collector saw. It drops undeclared fields and the public address that the
+    event itself claims. The number of records that each load appended is kept in `appended`.
+    Without events, nothing is written.
     """
     output_dir = output_dir or fresh_path(spark, "normalized")
     hunting = hunting_table(spark, f"{output_dir}/hunting")
@@ -149,7 +171,11 @@ def normalize_and_land(
 def unified_hunting_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write both collectors' events to the one table `unified_hunting`, by day."""
+    """Publish both collectors' events in `unified_hunting`, so that one hunt covers them all.
+
+    The table lies by day and has the columns that the two formats share, with `collector` telling
+    them apart. An event without a time of its own gets that of its arrival.
+    """
     output_dir = output_dir or fresh_path(spark, "unified")
     records = normalize.unify_hunting_records(
         read_table(spark, data_dir, "accepted_events"), read_table(spark, data_dir, "legacy_events")
@@ -160,7 +186,11 @@ def unified_hunting_records(
 def privacy_projection(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write to `export` only the fields that the privacy rules and each policy allow."""
+    """Publish in `export` only what the privacy rules allow of each event.
+
+    That is page and download metadata and the context that attributes it, never an undeclared
+    field. Titles are removed under keys whose policy turns them off, which `title_redacted` shows.
+    """
     output_dir = output_dir or fresh_path(spark, "export")
     allowed = normalize.project_for_privacy(
         read_table(spark, data_dir, "accepted_events"),
@@ -170,14 +200,25 @@ def privacy_projection(
 
 
 def replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep only the first arrival of events that devices sent more than once."""
+    """Keep only the first arrival of events that devices sent more than once.
+
+    A device that misses the collector's answer sends its batch again. Events are copies if they
+    agree in session, user, device, time and type, however far apart they arrive; an event without a
+    time has none. `copy_count` includes the one kept.
+    """
     return replays.drop_replays(read_table(spark, data_dir, "accepted_events"))
 
 
 def pack_signed_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pack events into signed requests in `outbox`; those without a secret go to `unsigned`."""
+    """Pack events into signed requests that the collector admits, for sending or replay.
+
+    Each key's and device's events are cut, in arrival order, into batches of the policy's size. A
+    batch is stamped with the arrival of its last event and signed with the policy's secret. Signed
+    batches are published in `outbox`, and those of keys without a usable secret in `unsigned`.
+    Returns both.
+    """
     output_dir = output_dir or fresh_path(spark, "outbox")
     batches = materialize(
         packing.pack_batches(

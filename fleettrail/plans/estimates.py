@@ -9,7 +9,11 @@ from fleettrail.sources.tables import read_table
 
 
 def approx_domain_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many users and devices reach each domain, in bounded memory per domain."""
+    """Estimate how many users and devices reach each domain, in bounded memory per domain.
+
+    Covers the stored activity and the new events. Visits are counted exactly. Named users and known
+    devices are exact up to about four thousand, and usually within 2% beyond.
+    """
     return sketches.domain_reach(
         read_table(spark, data_dir, "accepted_events"),
         read_table(spark, data_dir, "stored_activity"),
@@ -19,19 +23,32 @@ def approx_domain_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_active_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate each key's daily and seven-day users from daily summaries, kept in `sketches`."""
+    """Estimate each key's users per day and in the seven days that end with it.
+
+    A sketch of bounded size per key and day of arrival is published in `sketches`. The result comes
+    from those alone, and `active_users_between` answers any other range of days from them.
+    """
     output_dir = output_dir or fresh_path(spark, "active-users")
     daily = sketches.daily_user_sketches(read_table(spark, data_dir, "accepted_events"))
     return sketches.rolling_active_users(publish(daily, f"{output_dir}/sketches"))
 
 
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the delay between an event and its arrival, per day and key."""
+    """Estimate percentiles of the delay between an event and its arrival, per day and key.
+
+    The median and the 95th and 99th percentiles are off by at most 0.1% in rank. The numbers of
+    events, and of those over an hour late, are exact. Wrong clocks count as they are, so a delay
+    can be negative.
+    """
     return sketches.ingest_lag(read_table(spark, data_dir, "accepted_events"))
 
 
 def approx_frequent_urls(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.001
 ) -> DataFrame:
-    """Find the fleet's most visited URLs, with approximate counts."""
+    """Find the fleet's most visited URLs without counting the long tail.
+
+    Every URL with at least `min_share` of all visits is returned, and none with less than half of
+    that. A count is off by less than a quarter of `min_share` of all visits.
+    """
     return sketches.frequent_urls(read_table(spark, data_dir, "accepted_events"), min_share)

@@ -4,7 +4,8 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleettrail.operators import devices, fleet, graph, intervals, sequences
+from fleettrail.operators import delivery_health, devices, fleet, graph, intervals, sequences
+from fleettrail.operators.rate_limit import TokenBucket
 from fleettrail.scratch import fresh_path
 from fleettrail.sinks.tables import publish
 from fleettrail.sources.tables import read_table
@@ -15,39 +16,69 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_rotation_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many devices still use each signing key, to tell when it can be retired."""
+    """Show how many devices still use each signing key, to tell when it can be retired.
+
+    A device uses the key of its last event to arrive. For the devices that have left a key,
+    `successor_key_id` is the key that most of them use now.
+    """
     return fleet.key_rotation_progress(_events(spark, data_dir))
 
 
 def extension_version_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the devices on each extension version per day, silent ones included."""
+    """Count the devices on each extension version per day, to follow an update.
+
+    A device keeps the version that it last reported, also over days on which it is silent.
+    `reporting_count` is the part of `device_count` that was heard from on the day itself.
+    """
     return fleet.extension_version_rollout(_events(spark, data_dir))
 
 
 def attribution_confidence_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how well events can be tied to a user and a device, and what they lack."""
+    """Track how well events can be tied to a user and a device, per day and extension version.
+
+    An event is HIGH with a user, a directory id and a session, MEDIUM with at least a user and a
+    serial, and else LOW. The other counts tell which of these the events lack.
+    """
     return fleet.attribution_confidence_daily(_events(spark, data_dir))
 
 
 def undeclared_fields_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which extension versions send fields beyond the schema and the privacy rules."""
+    """Show which extension versions send fields beyond the schema and the privacy rules.
+
+    Returns a row per version and top-level field name, with the events and devices that sent it and
+    when. The values are never shown, since they may be what must not be collected.
+    """
     return fleet.undeclared_fields(_events(spark, data_dir))
 
 
 def heartbeat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find holes in the sessions' heartbeats, which show lost batches or sleeping devices."""
+    """Find holes in the sessions' heartbeats, which show lost batches or sleeping devices.
+
+    A heartbeat is due every five minutes, so two that lie ten or more apart have missed some.
+    Visits and downloads inside the gap suggest that the device was awake and its heartbeats were
+    lost.
+    """
     return sequences.heartbeat_gaps(_events(spark, data_dir))
 
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most sessions in use at once per school and day."""
+    """Find the most sessions in use at once per school and day, for planning capacity.
+
+    A session is in use from its first to its last sign of life on that day, both included.
+    `peak_time` is when the peak was first reached.
+    """
     return intervals.peak_concurrent_sessions(_events(spark, data_dir))
 
 
 def silent_devices(
     spark: SparkSession, data_dir: str, *, as_of: datetime.datetime | None = None, days: int = 7
 ) -> DataFrame:
-    """List the managed devices that never reported or have stopped reporting."""
+    """List the managed devices that never reported or have stopped reporting.
+
+    `reason` is NO_ID for a device without a directory id to recognize it by, NEVER for one that
+    neither the new events nor the stored activity know, and SILENT for one last heard more than
+    `days` before `as_of`, which defaults to the latest arrival.
+    """
     return devices.silent_devices(
         read_table(spark, data_dir, "managed_devices"),
         _events(spark, data_dir),
@@ -60,14 +91,23 @@ def silent_devices(
 def device_user_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write to `device_users` who held each device, as periods with a start and an end."""
+    """Publish in `device_users` who held each device, as periods with a start and an end.
+
+    A period begins with the first event of another user and lasts until the next begins, however
+    long the device rests in between. Each device's last period is open.
+    """
     output_dir = output_dir or fresh_path(spark, "history")
     history = devices.device_user_history(_events(spark, data_dir))
     return publish(history, f"{output_dir}/device_users")
 
 
 def device_identity_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recognize one physical device across enrolments and repairs by its ids and serials."""
+    """Recognize one physical device across enrolments and repairs by its ids and serials.
+
+    A new enrolment changes the directory id and a repair the serial, so ids that any chain of
+    shared serials links are one device. Returns each id with the smallest id of its device, and
+    that device's numbers of ids and serials.
+    """
     sessions = read_table(spark, data_dir, "stored_sessions")
     link = ["directory_device_id", "serial_number"]
     return graph.resolve_device_identities(
@@ -76,3 +116,31 @@ def device_identity_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(read_table(spark, data_dir, "managed_devices").select(*link))
         .union(sessions.select("directory_device_id", "device_serial"))
     )
+
+
+def policy_audit(
+    spark: SparkSession, data_dir: str, *, bucket: TokenBucket = TokenBucket()
+) -> DataFrame:
+    """Show each key's policy as its devices apply it, and whether the collector will take them.
+
+    Numbers have their defaults and limits applied; `clamped_settings` names those that were out of
+    range. `signing` is OK, or tells why the devices' requests fail: NO_POLICY, CANNOT_SIGN with the
+    policy's secret, UNKNOWN_KEY to the collector, or WRONG_SECRET. The peak rate is that of all the
+    key's devices sending at every flush. Run this before and after a key is rotated.
+    """
+    return delivery_health.audit_policies(
+        read_table(spark, data_dir, "managed_devices"),
+        read_table(spark, data_dir, "device_policies"),
+        read_table(spark, data_dir, "collector_settings"),
+        bucket,
+    )
+
+
+def legacy_migration_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which devices still report to the legacy collector, to tell when it can be shut.
+
+    Returns a row per device that either collector has heard from. `stage` is LEGACY_ONLY,
+    CURRENT_ONLY, MOVED if its legacy events stopped before its current ones began, or else BOTH.
+    """
+    legacy_events = read_table(spark, data_dir, "legacy_events")
+    return delivery_health.migration_progress(_events(spark, data_dir), legacy_events)

@@ -17,21 +17,34 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_domains_by_user(
     spark: SparkSession, data_dir: str, *, as_of: datetime.datetime | None = None, top: int = 10
 ) -> DataFrame:
-    """List the domains that each user visited most recently."""
+    """List the `top` domains that each user visited most recently.
+
+    Visits after `as_of` do not count, which keeps clocks that run ahead off the top. Each domain
+    has its rank, its last visit and the number of all its visits; equal times rank by name.
+    """
     return hunting.recent_domains_by_user(_events(spark, data_dir), as_of, top)
 
 
 def dangerous_downloads(
     spark: SparkSession, data_dir: str, *, harmless: Sequence[str] = HARMLESS_VERDICTS
 ) -> DataFrame:
-    """List the downloads that the browser flagged, ranked from the newest."""
+    """List the downloads that the browser flagged, ranked from the newest.
+
+    A download event is flagged if it has a verdict that is not, to the letter, one of the
+    `harmless` ones. Events without a time rank last.
+    """
     return hunting.dangerous_downloads(_events(spark, data_dir), harmless)
 
 
 def new_domains_24h(
     spark: SparkSession, data_dir: str, *, as_of: datetime.datetime | None = None
 ) -> DataFrame:
-    """List the domains that nobody had visited before the last 24 hours."""
+    """List the domains that nobody had visited before the last 24 hours.
+
+    Both the stored activity and the new events are searched, by the time of the visit and not of
+    its arrival. Each domain comes with its first and last visit and its numbers of visits and
+    users.
+    """
     activity = read_table(spark, data_dir, "stored_activity")
     return hunting.new_domains(_events(spark, data_dir), activity, as_of, hours=24)
 
@@ -39,19 +52,30 @@ def new_domains_24h(
 def device_timeline(
     spark: SparkSession, data_dir: str, *, directory_device_id: str | None = None
 ) -> DataFrame:
-    """Put everything that happened on each device, or on the one given, in time order."""
+    """Put everything that happened on each device, or on the one given, in time order.
+
+    Events are numbered per device and show the seconds since the one before. An event without a
+    time of its own is placed at its arrival.
+    """
     return hunting.device_timeline(_events(spark, data_dir), directory_device_id)
 
 
 def user_device_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the users who appear on several devices, with those devices."""
+    """List the users who appear on several devices, as shared or stolen accounts do.
+
+    Each comes with the sorted list of all those devices and the times of the first and last event.
+    """
     return hunting.user_device_correlation(_events(spark, data_dir))
 
 
 def recent_legacy_records(
     spark: SparkSession, data_dir: str, *, as_of: datetime.datetime | None = None, minutes: int = 30
 ) -> DataFrame:
-    """List the legacy collector's records of the last half hour, ranked from the newest."""
+    """List the legacy collector's records of the last half hour, to see that it is receiving.
+
+    Records are ranked from the newest, and equal times share a rank. Those from clocks that run
+    ahead are included.
+    """
     legacy_events = read_table(spark, data_dir, "legacy_events")
     return hunting.recent_legacy_records(legacy_events, as_of, minutes)
 
@@ -59,33 +83,60 @@ def recent_legacy_records(
 def address_to_user_lookup(
     spark: SparkSession, data_dir: str, *, window_minutes: int = TIMEOUT_MINUTES.default
 ) -> DataFrame:
-    """Answer network alerts in bulk: which user and device had this address at that time."""
+    """Answer network alerts in bulk: which user and device had this address at that time.
+
+    The answer to a lookup is the latest event from its internal and public address in the window
+    that ends at `seen_at`, or nulls if there is none. Addresses pass between devices, so the answer
+    is doubtful where `candidate_devices` is more than one.
+    """
     lookups = read_table(spark, data_dir, "address_lookups")
     return intervals.look_up_addresses(lookups, _events(spark, data_dir), window_minutes)
 
 
 def download_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reassemble each download from its events, with its outcome and the page that led to it."""
+    """Reassemble each download from its events, with its outcome and the page that led to it.
+
+    Returns a row per start of a download: how often it changed, its last state, whether the browser
+    warned, whether the user accepted it anyway, and the page that its session visited last before
+    it.
+    """
     return sequences.download_provenance(_events(spark, data_dir))
 
 
 def overlapping_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accounts that were in use on different devices at the same time."""
+    """Find accounts that were in use on different devices at the same time.
+
+    A span runs from the first to the last sign of life of one session, user and device. Returns the
+    spans that touch or overlap spans of the same user elsewhere, with the number of those.
+    """
     return intervals.overlapping_user_sessions(_events(spark, data_dir))
 
 
 def periodic_visits(
     spark: SparkSession, data_dir: str, *, min_visits: int = 10, max_variation: float = 0.1
 ) -> DataFrame:
-    """Find sessions that load one domain at machine-like regular intervals."""
+    """Find sessions that load one domain at machine-like regular intervals, as beacons do.
+
+    A session and domain is listed if it has at least `min_visits` distinct visit times, and the
+    standard deviation of the pauses between them is at most `max_variation` of their mean.
+    """
     return sequences.periodic_visits(_events(spark, data_dir), min_visits, max_variation)
 
 
 def user_device_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group users and devices that any chain of shared use links, to scope an incident."""
+    """Group users and devices that any chain of shared use links, to scope an incident.
+
+    Returns a row per user and per device with its group, named by the group's smallest device id,
+    and the group's numbers of users and devices.
+    """
     return graph.user_device_components(_events(spark, data_dir))
 
 
 def download_exposure_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace forward in time whom the flagged downloads that someone accepted can have reached."""
+    """Trace forward in time whom the flagged downloads that someone accepted can have reached.
+
+    Such a download exposes its device, which `is_source` marks. From then on exposure passes
+    between a user and a device whenever they meet in an event, along chains of any length. Returns
+    each exposed user and device with the earliest time at which that can have happened.
+    """
     return graph.trace_exposure(_events(spark, data_dir))

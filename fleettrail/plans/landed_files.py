@@ -1,6 +1,7 @@
 """Jobs on the files in the object store.
 
-They read the table `landed_files` or, given a `folder`, the files themselves.
+They read the table `landed_files` or, given a `folder`, the files themselves. That folder may
+also be the `output_dir` of one of this library's collectors.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,11 @@ from pyspark.sql import functions as F
 from fleettrail.concurrency import run_together
 from fleettrail.functions.events import EventOrder, is_timed
 from fleettrail.operators import recovery
+from fleettrail.operators.filing import file_events
+from fleettrail.operators.normalize import normalize
+from fleettrail.operators.requests import under_own_device
 from fleettrail.scratch import fresh_path, materialize
+from fleettrail.sinks.landing import NormalizedZone
 from fleettrail.sinks.loads import content_load_id
 from fleettrail.sinks.reporting_store import ReportingStore
 from fleettrail.sinks.tables import ByDay, DayTable, publish
@@ -35,7 +40,11 @@ def _parse_once(rows: DataFrame, text: str, is_usable: str) -> DataFrame:
 def landed_raw_read(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Read raw files back as typed events; invalid lines also go to `quarantine`."""
+    """Read raw files back as typed events, with the key, device and day of their paths.
+
+    Returns a row per non-empty line. A line that is not a valid event has no fields, also goes to
+    `quarantine`, and does not affect the rest of its file.
+    """
     output_dir = output_dir or fresh_path(spark, "raw-read")
     files = _read_files(spark, data_dir, folder, landed.RAW)
     lines = _parse_once(landed.raw_events(files), "line", "is_valid")
@@ -62,7 +71,11 @@ def landed_raw_read(
 def legacy_raw_read(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Read the legacy collector's files back as events; damaged files go to `quarantine`."""
+    """Read the legacy collector's files back as events, with their day, hour, key and client.
+
+    Such a file is a request body followed by a trailer, so no JSON reader takes it. A file whose
+    body or trailer is damaged gives no events and goes to `quarantine`.
+    """
     output_dir = output_dir or fresh_path(spark, "legacy-read")
     files = landed.legacy_files(_read_files(spark, data_dir, folder, landed.LEGACY))
     files = _parse_once(files, "file_text", "events is not null")
@@ -74,10 +87,11 @@ def legacy_raw_read(
 def normalized_files_compact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Rewrite the tiny normalized files as the table `compacted`, a few large files per day.
+    """Rebuild the hunting records from the normalized files, as a few large files per day.
 
-    A day that is compacted again is replaced. Bad lines go to `quarantine`. Returns, per day and
-    key, what was read and what the table now holds.
+    They go to the table `compacted`, where a day that is compacted again is replaced. Lines that
+    are not JSON objects go to `quarantine`, and the source stays as it is. Returns, per day and
+    key, the files and bad lines read and what the table now holds.
     """
     output_dir = output_dir or fresh_path(spark, "compaction")
     files = _read_files(spark, data_dir, folder, landed.NORMALIZED)
@@ -101,7 +115,9 @@ def raw_backfill(
 ) -> DataFrame:
     """Load into `reporting` the raw events that never reached it, and return them.
 
-    Lines that are invalid, or that lack the time to be matched by, go to `set_aside`.
+    An event is missing if no activity row has its device, user, type and time and, if it has one,
+    its session. Lines that are invalid, or that lack the time to be matched by, go to `set_aside`.
+    A second run with the same `output_dir` finds nothing.
     """
     output_dir = output_dir or fresh_path(spark, "backfill")
     store = ReportingStore(
@@ -127,10 +143,40 @@ def raw_backfill(
     return missing.select(*_LINE, *recovery.EVENT_IDENTITY).fillna(recovery.STORE_DEFAULTS)
 
 
+def normalized_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
+) -> DataFrame:
+    """Land in `normalized` the records that raw events still lack, and return those events.
+
+    A collector that fails between its two files leaves events that no hunt can see. An event lacks
+    its record if none under the same key has its session, device, user, type and time. Raw files do
+    not tell the request's addresses or exact arrival, so the new records have no addresses and an
+    estimated collector time.
+    """
+    output_dir = output_dir or fresh_path(spark, "backfill")
+    files = _read_files(spark, data_dir, folder, landed.RAW, landed.NORMALIZED)
+    missing = materialize(
+        recovery.missing_from_normalized(
+            landed.raw_events(files).drop("line"), landed.normalized_records(files)
+        )
+    )
+    events = under_own_device(recovery.as_admitted(missing)).drop("landing_date")
+    load_id = content_load_id(missing, *_LINE)
+    NormalizedZone(spark, f"{output_dir}/normalized").land(
+        normalize(file_events(events, sized_like=events)), load_id
+    )
+    return missing.select(*_LINE, "key_id", *recovery.EVENT_IDENTITY)
+
+
 def store_reconciliation(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, store_dir: str | None = None
 ) -> DataFrame:
-    """Check per day and device that both kinds of files and the store hold as many events."""
+    """Check per day and device that both kinds of files and the store hold as many events.
+
+    Covers the days that have raw files, and counts the lines that are JSON objects by the device
+    they name. Compares with the reporting store in `store_dir`, or else with the stored activity.
+    Where `is_consistent` is false, one of the two backfill jobs is due.
+    """
     files = _read_files(spark, data_dir, folder, landed.RAW, landed.NORMALIZED)
     if store_dir:
         return recovery.reconcile(files, ReportingStore(spark, store_dir).read_activity())

@@ -15,7 +15,10 @@ def download_danger_model(
 ) -> DataFrame:
     """Learn from the browser's verdicts which downloads are dangerous, and score them all.
 
-    Saves the model in `model`, and its quality on the held-out last days in `quality`.
+    The score is the chance of a warning, judged by URL, file name and media type alone, so
+    downloads without a verdict get one too. Those that arrived in the last `test_days` are not
+    learned from. The model is saved in `model`, and its quality on those days is published in
+    `quality`.
     """
     output_dir = output_dir or fresh_path(spark, "download-danger")
     events = read_table(spark, data_dir, "accepted_events")
@@ -32,8 +35,9 @@ def session_user_inference(
 ) -> DataFrame:
     """Suggest the likely user of sessions that have none, from the habits of the others.
 
-    Suggestions go to their own table, `suggestions`, and never into the reporting store.
-    `quality` has their accuracy on the held-out last days beside that of a simple guess.
+    Sessions of the last `test_days` are not learned from, and get a suggestion to test it by.
+    Suggestions go to their own table, `suggestions`, and never into the reporting store. `quality`
+    has their accuracy beside that of guessing the device's usual user.
     """
     output_dir = output_dir or fresh_path(spark, "user-inference")
     events = read_table(spark, data_dir, "accepted_events")
@@ -45,7 +49,12 @@ def session_user_inference(
 def device_usage_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, clusters: int = 6
 ) -> DataFrame:
-    """Group devices by the hours at which they are used; mean profiles go to `clusters`."""
+    """Group devices by the hours at which they are used, such as classroom, home or always on.
+
+    A device's profile is the share of its signs of life in each UTC hour. Returns each device's
+    k-means cluster and its distance from the cluster's mean profile; the means are published in
+    `clusters`.
+    """
     output_dir = output_dir or fresh_path(spark, "clusters")
     profiles = usage_clusters.hourly_profiles(read_table(spark, data_dir, "accepted_events"))
     assigned = usage_clusters.cluster_profiles(profiles, clusters)
@@ -54,7 +63,11 @@ def device_usage_clusters(
 
 
 def device_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank device days by how far they depart from the device's and its school's habits."""
+    """Rank device days by how far they depart from the device's and its school's habits.
+
+    Each day of a device is scored on its hours, users, domains and downloads. `reason` names the
+    most surprising fact, so that an analyst who works down the ranks knows where to look.
+    """
     return anomalies.rank_device_days(
         read_table(spark, data_dir, "accepted_events"),
         read_table(spark, data_dir, "stored_activity"),

@@ -15,53 +15,95 @@ def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sessions that have not ended, with their login times."""
+    """List the sessions that have not ended, to show who is on which device now.
+
+    Each has its attributes and the time of its first login event, if it has one. A session stays
+    here however long it has been idle, until it ends or `stale_sessions_expire` closes it.
+    """
     return reports.active_sessions(*_stored(spark, data_dir))
 
 
 def device_login_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List who was signed in on each device and when, one row per session."""
+    """List who was signed in on each device and when, one row per session.
+
+    The first login, the last logout and the last closing event give the times by the device's
+    clock. The session's start is by the collector's, so it can come after the login.
+    """
     return reports.device_login_history(*_stored(spark, data_dir))
 
 
 def user_device_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which users used which devices, how often and from how many addresses."""
+    """Show which users used which devices, how often and from how many addresses.
+
+    Returns a row per user and device among the stored sessions. Every spelling of a user counts
+    apart, and so does having none.
+    """
     return reports.user_device_attribution(read_table(spark, data_dir, "stored_sessions"))
 
 
 def user_device_attribution_folded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the same with spellings merged that differ only in case or trailing spaces."""
+    """Show which users used which devices, with the spellings of one account merged.
+
+    This is `user_device_attribution` as a case-insensitive database gives it: users, devices,
+    serials and addresses are lower-cased and lose their trailing spaces. `spelling_count` tells how
+    many spellings of the user a row stands for.
+    """
     return reports.user_device_attribution_folded(read_table(spark, data_dir, "stored_sessions"))
 
 
 def domain_usage_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count visits and devices per day, user and domain."""
+    """Count visits and devices per day, user and domain, with the first and last visit.
+
+    A visit is a navigation, on the UTC day of its own time. Its domain is the stored one, or else
+    the host of its URL. Visits without a user or a domain have rows too, so the counts add up.
+    """
     return reports.domain_usage_by_user(read_table(spark, data_dir, "stored_activity"))
 
 
 def session_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number every session's events in the order in which they happened."""
+    """Number every session's events in the order in which they happened, to retrace a session.
+
+    `step_no` follows the device's clock and then the activity id, so an event that arrived late
+    still takes its place.
+    """
     return reports.session_timeline(read_table(spark, data_dir, "stored_activity"))
 
 
 def device_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count users, sessions, visits and downloads per device and day."""
+    """Count users, sessions, visits and downloads per device and day.
+
+    Days are UTC days of the events' own times. Each change of a download's state counts as a
+    download. The serial is the greatest that the day's sessions give.
+    """
     return reports.device_usage_daily(*_stored(spark, data_dir))
 
 
 def school_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the usage by school, unit and day, with exact distinct counts at every level."""
+    """Total the usage by school, unit and day, for a dashboard that drills down.
+
+    Distinct users, devices and sessions cannot be added up from finer rows, so each `level` has its
+    own exact counts: DAY, UNIT, SCHOOL and ALL. Activity takes its school and unit from its
+    session.
+    """
     return reports.school_usage_rollup(*_stored(spark, data_dir))
 
 
 def domain_dwell_time(
     spark: SparkSession, data_dir: str, *, timeout_minutes: int = TIMEOUT_MINUTES.default
 ) -> DataFrame:
-    """Estimate from visits and heartbeats how long each user spent on each domain."""
+    """Estimate from visits and heartbeats how long each user spent on each domain.
+
+    The time between two signs of life of a session is credited to the page last visited, unless it
+    exceeds the timeout. Returns the visits and seconds of each named user and domain.
+    """
     activity = read_table(spark, data_dir, "stored_activity")
     return reports.domain_dwell_time(activity, timeout_minutes)
 
 
 def session_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each session's login, logout and end time, and show incomplete lifecycles."""
+    """Derive each session's start, login, logout and end from its events' own times.
+
+    `last_live_time` is its last visit, download or heartbeat; the end is often noticed days later.
+    `lifecycle` shows which markers arrived: COMPLETE, OPEN, NO_START or NO_MARKERS.
+    """
     return reports.session_times(read_table(spark, data_dir, "accepted_events"))

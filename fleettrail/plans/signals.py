@@ -25,7 +25,14 @@ def _emit(spark: SparkSession, data_dir: str) -> DataFrame:
 def emit_device_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write to `events`, by day, the canonical events that the fleet's signals amount to."""
+    """Turn the fleet's browser signals into the events that its devices would send.
+
+    Each device's signals are cut into sessions under its policy's timeout. A signal that opens a
+    session first ends the one before, logs the earlier user out if the user changed, starts the new
+    session and logs its user in; these are `step` 1 to 4, and the signal itself is step 5. Every
+    event gets the device's context and internal address, and loses its title where the policy
+    forbids titles. The events are published in `events`, by day.
+    """
     output_dir = output_dir or fresh_path(spark, "events")
     by_day = ByDay("event_date", "event_time", sorted_by=("device_key", "event_time"))
     return publish(_emit(spark, data_dir), f"{output_dir}/events", by_day)
@@ -34,7 +41,12 @@ def emit_device_events(
 def signals_to_daily_usage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Go from signals through events and the store `reporting` to `device_usage_daily`."""
+    """Go from browser signals all the way to the daily device report.
+
+    The events of `emit_device_events` fill the sessions and activity tables of the store
+    `reporting`, which starts empty. The report on that store, as `device_usage_daily` describes it,
+    is published under that name and returned.
+    """
     output_dir = output_dir or fresh_path(spark, "usage")
     store = ReportingStore(spark, f"{output_dir}/reporting")
     signals = read_table(spark, data_dir, "browser_signals")
@@ -48,7 +60,13 @@ def signals_to_daily_usage(
 def session_resolve(
     spark: SparkSession, data_dir: str, *, timeout_minutes: int = TIMEOUT_MINUTES.default
 ) -> DataFrame:
-    """Cut each device's signals into sessions by inactivity, user change and suspend."""
+    """Cut each device's signals into sessions, so that its use can be tied to one user at a time.
+
+    Returns a row per session with its number on the device, a UUID that every run repeats, its
+    user, times and number of signals. `start_reason` is the first that holds of FIRST, USER_CHANGE,
+    SUSPEND and TIMEOUT. A pause of exactly the timeout does not split, an empty user is no user,
+    and a suspend belongs to no session.
+    """
     signals = read_table(spark, data_dir, "browser_signals").select(
         "device_key", *sessionize.SIGNAL_ORDER, "signal_type", "user_email"
     )
@@ -58,7 +76,11 @@ def session_resolve(
 def inactivity_sessions(
     spark: SparkSession, data_dir: str, *, timeout_minutes: int = TIMEOUT_MINUTES.default
 ) -> DataFrame:
-    """Find each device's stretches of use by inactivity alone."""
+    """Find each device's stretches of use by inactivity alone, whoever was signed in.
+
+    Any pause longer than the timeout ends a stretch. Returns a row per stretch with the times of
+    its first and last signal and the numbers of its signals and named users.
+    """
     signals = read_table(spark, data_dir, "browser_signals")
     return stretches.inactivity_sessions(signals, timeout_minutes)
 
@@ -69,13 +91,21 @@ def session_timeout_sweep(
     *,
     timeouts_minutes: Sequence[int] = (5, 10, 20, 30, 60, 120, 240),
 ) -> DataFrame:
-    """Compare inactivity timeouts by the sessions that they would produce."""
+    """Compare inactivity timeouts by the sessions they would give, to help choose a policy.
+
+    Applies the rules of `session_resolve` under each timeout. Returns a row per timeout: how many
+    sessions there would be, how many of a single signal, and their mean and greatest length.
+    """
     signals = read_table(spark, data_dir, "browser_signals")
     return sessionize.sweep_timeouts(signals, timeouts_minutes)
 
 
 def internal_ip_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take each signal's internal address from its network probe, and rate it."""
+    """Take each signal's internal address from its network probe, and rate it.
+
+    The address is the first dotted quad in the probe text. It rates HIGH in a private range, LOW
+    otherwise, and UNAVAILABLE if the text has none.
+    """
     return (
         read_table(spark, data_dir, "browser_signals")
         .select("signal_id", first_address("ice_candidate").alias("internal_ip"))

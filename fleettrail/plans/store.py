@@ -40,7 +40,13 @@ def sessions_upsert(
     *,
     events_path: str | None = None,
 ) -> DataFrame:
-    """Merge new events into the sessions table, and return the whole table."""
+    """Merge new events into the sessions table of `reporting`, and return the whole table.
+
+    The first event to arrive creates a session and fixes its attributes. Each later one moves its
+    last-seen time and, if it is a logout or a session end, closes it for good. An event without a
+    session becomes a session of its own, which `session_ref` names by the event's id. The table
+    changes in one step, and not at all for a load that it already has.
+    """
     store = _open_store(spark, data_dir, output_dir)
     events = read_table(spark, data_dir, "accepted_events", events_path)
     store.upsert_sessions(events, events_load_id(events))
@@ -54,7 +60,12 @@ def activity_append(
     *,
     events_path: str | None = None,
 ) -> DataFrame:
-    """Append every new event to the activity table, and return the appended rows by event id."""
+    """Append every new event to the activity table of `reporting`, and return the new rows.
+
+    The table lies by event day. Missing devices, types and times get the store's defaults, and an
+    event without a session gets a new one, which `session_minted` shows. The request's id becomes
+    the correlation id. The same load is never appended twice.
+    """
     store = _open_store(spark, data_dir, output_dir)
     events = read_table(spark, data_dir, "accepted_events", events_path)
     load_id = events_load_id(events)
@@ -70,9 +81,12 @@ def reporting_store_load(
     *,
     events_path: str | None = None,
 ) -> DataFrame:
-    """Load new events into both tables within the stored limits, with a receipt per request.
+    """Load new events into both tables of `reporting` within the stored limits.
 
-    A request stops at its first event with a value that is too long, and is logged in `errors`.
+    A request stops at its first event with a value that is too long. The events before it stay, and
+    the request is logged once in `errors`. Returns a receipt per request: its events, how many were
+    stored, and how many sessions they created. A run that was stopped is completed by running it
+    again.
     """
     output_dir = output_dir or fresh_path(spark, "store")
     store = _open_store(spark, data_dir, output_dir)
@@ -99,7 +113,12 @@ def reporting_views_refresh(
     *,
     events_path: str | None = None,
 ) -> DataFrame:
-    """Load new events, bring the six tables in `reports` up to date, and return the daily one."""
+    """Load new events and bring the six tables in `reports` up to date; return the daily one.
+
+    After the first time, only the sessions and days that the new events touch are computed again,
+    however old those days are. Each report also becomes a SQL view of its name. The stored limits
+    are not applied.
+    """
     output_dir = output_dir or fresh_path(spark, "store")
     store = _open_store(spark, data_dir, output_dir)
     events = read_table(spark, data_dir, "accepted_events", events_path)
@@ -113,7 +132,11 @@ def reporting_views_refresh(
 def device_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write `devices`: first and last contact, and the last known user, addresses and place."""
+    """Publish `devices`: one row per directory id with what is last known about it.
+
+    First and last contact are by the collector's clock. Serial, unit, school, addresses and user
+    are each the last value to arrive that is not null. Events without a device count for `unknown`.
+    """
     output_dir = output_dir or fresh_path(spark, "devices")
     events = read_table(spark, data_dir, "accepted_events")
     return publish(devices.devices_from_events(events), f"{output_dir}/devices")
@@ -122,7 +145,11 @@ def device_dimension(
 def session_heartbeats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append heartbeats to `heartbeats` by day; those without a session go to `errors`."""
+    """Append the heartbeats, which show that a session is still alive, to `heartbeats`.
+
+    The table lies by day. Heartbeats without a session go to `errors` instead. Returns the load's
+    rows; the same load is never appended twice.
+    """
     output_dir = output_dir or fresh_path(spark, "heartbeats")
     events = read_table(spark, data_dir, "accepted_events")
     load_id = events_load_id(events)
@@ -147,7 +174,12 @@ def session_heartbeats(
 def constraint_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split events into `clean` and `errors` by the store's constraints; return each breach."""
+    """Split events into `clean` and `errors` by the store's constraints; return each breach.
+
+    A breach is a null in a REQUIRED column, or a value that is TOO_LONG in UTF-16 code units.
+    Unlike in `reporting_store_load`, an offending event does not hold back the rest of its request.
+    It is logged once, with all its reasons.
+    """
     output_dir = output_dir or fresh_path(spark, "constraints")
     events = read_table(spark, data_dir, "accepted_events")
     load_id = events_load_id(events)
@@ -171,7 +203,12 @@ def constraint_quarantine(
 
 
 def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find breaches of the unique keys and references that files do not enforce."""
+    """Find breaches of the unique keys and references that files do not enforce.
+
+    Returns a row per finding and id: DUPLICATE_DEVICE and DUPLICATE_SESSION for repeated keys,
+    ORPHAN_ACTIVITY for activity without its session, EMPTY_SESSION for the reverse, and
+    DEVICE_MISMATCH where a session and its activity name different known devices.
+    """
     return constraints.audit_integrity(
         read_table(spark, data_dir, "stored_sessions"),
         read_table(spark, data_dir, "stored_activity"),
@@ -180,7 +217,11 @@ def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write `activity` with domains taken from the URLs, which the extension never sends."""
+    """Publish `activity` with domains taken from the URLs, since the extension sends none.
+
+    A stored domain is kept, and either kind is lower-cased. Returns each row's domain and its
+    `origin`: STORED, URL, or NONE where the URL has no host.
+    """
     output_dir = output_dir or fresh_path(spark, "domains")
     filled = store_rows.fill_domains(read_table(spark, data_dir, "stored_activity"))
     publish(filled.drop("origin"), f"{output_dir}/activity", ACTIVITY_BY_DAY)
@@ -195,9 +236,11 @@ def stale_sessions_expire(
     as_of: datetime.datetime | None = None,
     timeout_minutes: int = TIMEOUT_MINUTES.default,
 ) -> DataFrame:
-    """Close the sessions whose end never arrived, and return them.
+    """Close the sessions in `reporting` whose end never arrived, and return them.
 
-    `as_of` defaults to the time at which any session was last seen.
+    A session is stale if it is active and was last seen more than the timeout before `as_of`, which
+    defaults to the time at which any session was last seen. `ended_at` is its last sign of life by
+    the device's clock, or else that last contact.
     """
     store = _open_store(spark, data_dir, output_dir)
     expired = materialize(store_rows.expire_sessions(store.sessions.read(), as_of, timeout_minutes))

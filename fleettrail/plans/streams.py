@@ -31,7 +31,12 @@ def stream_ingest_requests(
     settings_path: str | None = None,
     rules: AdmissionRules = AdmissionRules(),
 ) -> DataFrame:
-    """Run the whole collector on a stream of requests, and return the hunting table."""
+    """Run the whole collector on a stream of requests, and return the hunting table.
+
+    Each micro-batch is admitted and stored as in `ingest_requests`, with a row per request in
+    `receipts`. The token buckets carry over from batch to batch and across restarts, so the stores
+    do not depend on where the stream is cut.
+    """
     stores = EventStores(
         spark,
         output_dir or fresh_path(spark, "collector"),
@@ -66,7 +71,11 @@ def stream_legacy_ingest(
     feed: Feed = Feed(),
     settings_path: str | None = None,
 ) -> DataFrame:
-    """Run the legacy collector on a stream of requests, and account for its two stores."""
+    """Run the legacy collector on a stream of requests, and account for its two stores.
+
+    Each micro-batch is stored as in `legacy_ingest`. Returns, per day, hour, key and client, the
+    bodies and bytes that have landed and the hunting records made from them.
+    """
     output_dir = output_dir or fresh_path(spark, "legacy-collector")
     settings = read_table(spark, data_dir, "collector_settings", settings_path)
     collector = LegacyCollector(output_dir, settings)
@@ -82,7 +91,11 @@ def stream_rate_limit(
     feed: Feed = Feed(),
     bucket: TokenBucket = TokenBucket(),
 ) -> DataFrame:
-    """Throttle each key continuously, and count allowed and refused requests per minute."""
+    """Throttle each key continuously, and count allowed and refused requests per minute.
+
+    The buckets are those of `rate_limit_replay`. They refill by the requests' arrival times, so the
+    speed of the job does not matter. Each request's verdict is appended to `decisions`.
+    """
     job = Throttling(spark, output_dir or fresh_path(spark, "throttling"), bucket)
     job.run(data_dir, feed)
     return throttling_per_minute(job.decisions.read())
@@ -96,7 +109,11 @@ def stream_session_lifecycle(
     feed: Feed = Feed(),
     timeout_minutes: int = TIMEOUT_MINUTES.default,
 ) -> DataFrame:
-    """Resolve sessions and emit their lifecycle events as signals come in."""
+    """Resolve sessions and append their lifecycle events to `events` as signals come in.
+
+    The sessions and steps are those of `emit_device_events`, under one timeout for all devices. A
+    session that is still open gets no end.
+    """
     job = SessionLifecycle(spark, output_dir or fresh_path(spark, "lifecycle"), timeout_minutes)
     job.run(data_dir, feed)
     return job.events.read()
@@ -110,7 +127,11 @@ def stream_inactivity_sessions(
     feed: Feed = Feed(),
     timeout_minutes: int = TIMEOUT_MINUTES.default,
 ) -> DataFrame:
-    """Maintain each device's stretches of use, however late its events arrive."""
+    """Maintain in `sessions` each device's stretches of use, however late its events arrive.
+
+    Stretches go by the events' own times and end at a pause longer than the timeout. A late event
+    may lengthen one or join two. Open stretches are included.
+    """
     job = InactivitySessions(spark, output_dir or fresh_path(spark, "stretches"), timeout_minutes)
     job.run(data_dir, feed)
     return job.sessions.read()
@@ -119,7 +140,11 @@ def stream_inactivity_sessions(
 def stream_sessions_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Feed()
 ) -> DataFrame:
-    """Keep a copy of the stored sessions current from a stream of events."""
+    """Keep a copy of the stored sessions in `reporting` current from a stream of events.
+
+    Each micro-batch is merged in one step by the rules of `sessions_upsert`, so readers never see
+    half a merge and the table equals that of one batch run.
+    """
     stored_sessions = read_table(spark, data_dir, "stored_sessions")
     job = SessionsUpsert(spark, output_dir or fresh_path(spark, "sessions"), stored_sessions)
     job.run(data_dir, feed)
@@ -129,7 +154,10 @@ def stream_sessions_upsert(
 def stream_replay_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Feed()
 ) -> DataFrame:
-    """Pass each event on once as it arrives, dropping re-sent copies."""
+    """Append each event to `passed` once as it arrives, dropping re-sent copies.
+
+    Copies are recognized as in `replay_dedup`, however much later they come.
+    """
     job = ReplayDedup(spark, output_dir or fresh_path(spark, "dedup"))
     job.run(data_dir, feed)
     return job.output.read()
@@ -138,7 +166,11 @@ def stream_replay_dedup(
 def stream_device_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Feed()
 ) -> DataFrame:
-    """Keep the devices table current, starting from what the stored sessions know."""
+    """Keep the table `devices` current, starting from what the stored sessions know.
+
+    The columns are those of `device_dimension`. A stored session counts as a contact at its start,
+    before all of the stream's events.
+    """
     stored_sessions = read_table(spark, data_dir, "stored_sessions")
     job = DeviceDimension(spark, output_dir or fresh_path(spark, "devices"), stored_sessions)
     job.run(data_dir, feed)
@@ -148,7 +180,11 @@ def stream_device_dimension(
 def stream_domain_usage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Feed()
 ) -> DataFrame:
-    """Keep the report of visits per day, user and domain current; late events fix their day."""
+    """Keep `report`, the visits per day, user and domain, current as events come in.
+
+    The columns are those of `domain_usage_by_user`, with exact device counts. A late event corrects
+    its own day, however old that is.
+    """
     job = DomainUsage(spark, output_dir or fresh_path(spark, "domain-usage"))
     job.run(data_dir, feed)
     return job.report.read()
@@ -157,7 +193,11 @@ def stream_domain_usage(
 def stream_new_domain_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Feed()
 ) -> DataFrame:
-    """Raise one alert when a domain arrives that neither the store nor the stream has seen."""
+    """Append to `alerts` the first visit of a domain that is new to the store and the stream.
+
+    The first to arrive raises the alert, even if an earlier visit arrives later, and no domain is
+    alerted twice.
+    """
     history = read_table(spark, data_dir, "stored_activity")
     job = NewDomainAlerts(spark, output_dir or fresh_path(spark, "new-domains"), history)
     job.run(data_dir, feed)
@@ -172,7 +212,12 @@ def stream_download_alerts(
     feed: Feed = Feed(),
     within_seconds: int = 60,
 ) -> DataFrame:
-    """Alert when a user accepts a flagged download despite the browser's warning."""
+    """Alert when a user accepts a flagged download despite the browser's warning.
+
+    `alerts` gets a row per warning that an acceptance in the same session follows within
+    `within_seconds`, with the time of the first such acceptance. The two may arrive in either order
+    and any time apart.
+    """
     job = DownloadAlerts(spark, output_dir or fresh_path(spark, "download-alerts"), within_seconds)
     job.run(data_dir, feed)
     return job.alerts.read()
@@ -186,7 +231,12 @@ def stream_silent_session_alerts(
     feed: Feed = Feed(),
     timeout_minutes: int = TIMEOUT_MINUTES.default,
 ) -> DataFrame:
-    """Alert when an open session sends nothing for longer than the inactivity timeout."""
+    """Alert when an open session sends nothing for longer than the inactivity timeout.
+
+    The clock is the latest arrival of any event. As soon as it has passed the timeout, the
+    session's last event is appended to `alerts`. A session can fall silent many times, but never
+    after its first logout or end.
+    """
     job = SilentSessionAlerts(spark, output_dir or fresh_path(spark, "silence"), timeout_minutes)
     job.run(data_dir, feed)
     return job.alerts.read()

@@ -11,26 +11,45 @@ from pyspark.sql.types import StructType
 from fleettrail.concurrency import run_together
 from fleettrail.folders import Folder
 from fleettrail.functions import strict_json as js
-from fleettrail.functions.binding import ColumnOrName, column, with_computed
+from fleettrail.functions.binding import with_computed
 from fleettrail.functions.folder_names import group_holds, is_mixed_group, key_folder, key_of_folder
+from fleettrail.functions.legacy_records import (
+    RECORD_SEPARATOR,
+    record_parts,
+    unescape,
+    write_record,
+)
 from fleettrail.functions.times import utc_date, utc_hour
 from fleettrail.functions.wire import write_raw_event
 from fleettrail.operators.filing import FOLDER_LEVELS
 from fleettrail.schemas import DATE, EVENT_FIELDS, INT, NORMALIZED_FIELDS, TEXT, record, texts
 from fleettrail.sinks.loads import LoadedFolder
 from fleettrail.sinks.tables import no_rows
-from fleettrail.vocabulary import UNKNOWN_CLIENT, UNKNOWN_DEVICE
+from fleettrail.vocabulary import UNKNOWN_DEVICE
 
 _DEVICE = "directory_device_id"
 
 
 class _TextZone(LoadedFolder):
-    def _read_text(self, schema: StructType, paths: list[str], whole_files: bool) -> DataFrame:
+    _SEPARATOR = "\n"
+    # The recovery jobs read a file in one piece.
+    _RECORDS_PER_FILE = 100_000
+
+    def _write_text(self, records: DataFrame, path: str) -> None:
+        """Write the column `value`, in a level of folders for each other column."""
+        (
+            records.write.mode("append")
+            .option("maxRecordsPerFile", self._RECORDS_PER_FILE)
+            .partitionBy(*records.drop("value").columns)
+            .text(path, lineSep=self._SEPARATOR)
+        )
+
+    def _read_text(self, schema: StructType, paths: list[str]) -> DataFrame:
         # Without a single partition folder, Spark would look for those columns in the text.
         if not any("=" in name for path in paths for name in Folder(self.spark, path).names()):
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.text(paths, wholetext=whole_files).select(*schema.names)
+        return reader.text(paths, lineSep=self._SEPARATOR).select(*schema.names)
 
 
 class LandingZone(_TextZone, ABC):
@@ -47,8 +66,6 @@ class LandingZone(_TextZone, ABC):
     _PLACE = record(key=TEXT, devices=TEXT, landing_date=DATE)
     _LINES = StructType([*record(value=TEXT), *_PLACE])
     _MIXED = StructType([*_PLACE, *record(digest=TEXT, key_id=TEXT, device_folder=TEXT)])
-    # The recovery jobs read a file in one piece.
-    _LINES_PER_FILE = 100_000
     # Undeclared fields may hold numbers of any length.
     _JSON_OPTIONS = {"maxNumLen": str(2**31 - 1)}
 
@@ -59,20 +76,16 @@ class LandingZone(_TextZone, ABC):
     def land(self, filed: DataFrame, load_id: str) -> None:
         """Write a line for each row of `file_events`."""
         filed = filed.withColumn("value", self.line())
-        lines = (
-            filed.sortWithinPartitions(
-                *FOLDER_LEVELS, "device_folder", "received_at", "request_id", "event_id"
-            )
-            .select(*self._LINES.names)
-            .write.mode("append")
-            .option("maxRecordsPerFile", self._LINES_PER_FILE)
-            .partitionBy(*FOLDER_LEVELS)
+        lines = filed.sortWithinPartitions(
+            *FOLDER_LEVELS, "device_folder", "received_at", "request_id", "event_id"
         )
-        mixed = self._with_digest(filed.where(is_mixed_group("devices"))).select(*self._MIXED.names)
+        mixed = self._with_digest(filed.where(is_mixed_group("devices")))
 
         def write(path: str) -> None:
             run_together(
-                self.spark, lambda: lines.text(path), lambda: mixed.write.parquet(f"{path}/_mixed")
+                self.spark,
+                lambda: self._write_text(lines.select(*self._LINES.names), path),
+                lambda: mixed.select(*self._MIXED.names).write.parquet(f"{path}/_mixed"),
             )
 
         self.commit(load_id, write)
@@ -96,7 +109,7 @@ class LandingZone(_TextZone, ABC):
         key, a device or a day is given, only its folders are opened.
         """
         paths = self._paths(*load_ids)
-        lines = self._read_text(self._LINES, paths, whole_files=False)
+        lines = self._read_text(self._LINES, paths)
         mixed = no_rows(self.spark, self._MIXED)
         if paths:
             mixed = self.spark.read.schema(self._MIXED).parquet(*(f"{p}/_mixed/p*" for p in paths))
@@ -157,57 +170,26 @@ class NormalizedZone(LandingZone):
 
 
 class LegacyLandingZone(_TextZone):
-    """Request bodies in `load=…/dt=…/hour=…/`, each unchanged and followed by a trailer.
+    """Request bodies with their key and client in `load=…/dt=…/hour=…/`; see `legacy_records`."""
 
-    The trailer is tab, `keyId=KEY`, tab, `client=CLIENT`, line feed. No valid JSON holds its
-    start, so a file can take many bodies even though they span lines.
-    """
-
-    _FILES = record(value=TEXT, dt=DATE, hour=INT)
-    _RECORD = r"(?s)(.*?)\tkeyId=([^\t]*)\tclient=([^\n]*)\n"
-    # What would break up a trailer, and how it is written there.
-    _ESCAPES = (("%", "%25"), ("\t", "%09"), ("\n", "%0A"))
-    # A file is read back in one piece.
-    _BODIES_PER_FILE = 5_000
+    _SEPARATOR = RECORD_SEPARATOR
+    _RECORDS = record(value=TEXT, dt=DATE, hour=INT)
 
     def land(self, requests: DataFrame, load_id: str) -> None:
-        text = F.concat(
-            "body",
-            F.lit("\tkeyId="),
-            self._escape(F.coalesce("key_id", F.lit(""))),
-            F.lit("\tclient="),
-            self._escape(F.coalesce("client", F.lit(UNKNOWN_CLIENT))),
-        )
         records = requests.select(
             utc_date("received_at").alias("dt"),
             F.format_string("%02d", utc_hour("received_at")).alias("hour"),
-            text.alias("value"),
+            write_record().alias("value"),
         ).hint("rebalance", "dt", "hour")
-        writer = records.write.partitionBy("dt", "hour")
-        self.commit(load_id, writer.option("maxRecordsPerFile", self._BODIES_PER_FILE).text)
+        self.commit(load_id, lambda path: self._write_text(records, path))
 
     def read(self) -> DataFrame:
         """One row per landed body, with its day, hour, key and client."""
-        files = self._read_text(self._FILES, self._paths(), whole_files=True)
-        parts = [
-            F.regexp_extract_all("value", F.lit(self._RECORD), group).alias(name)
-            for group, name in enumerate(("body", "key_id", "client"), start=1)
-        ]
-        return files.select("dt", "hour", F.inline(F.arrays_zip(*parts))).select(
+        records = self._read_text(self._RECORDS, self._paths()).withColumns(record_parts("value"))
+        return records.select(
             F.col("dt").alias("landing_date"),
             F.col("hour").alias("landing_hour"),
-            self._unescape("key_id").alias("key_id"),
-            self._unescape("client").alias("client"),
+            unescape("key_id").alias("key_id"),
+            unescape("client").alias("client"),
             "body",
         )
-
-    def _escape(self, text: Column) -> Column:
-        for plain, escaped in self._ESCAPES:
-            text = F.replace(text, F.lit(plain), F.lit(escaped))
-        return text
-
-    def _unescape(self, text: ColumnOrName) -> Column:
-        text = column(text)
-        for plain, escaped in reversed(self._ESCAPES):
-            text = F.replace(text, F.lit(escaped), F.lit(plain))
-        return text

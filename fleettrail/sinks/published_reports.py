@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from fleettrail.concurrency import run_together
 from fleettrail.operators import reports
+from fleettrail.operators.clock import is_day_of
 from fleettrail.operators.joins import join_null_safe
 from fleettrail.schemas import ACTIVITY, SESSIONS
 from fleettrail.scratch import materialize, scratch_scope
@@ -31,9 +32,7 @@ def _their_users_and_devices(
 
 
 def _their_days(sessions: DataFrame, activity: DataFrame, changed: DataFrame) -> _Inputs:
-    # As literals, at most one per calendar day, they keep the other days' folders unread.
-    days = [day for (day,) in changed.select("event_date").distinct().collect()]
-    return sessions, activity.where(activity["event_date"].isin(days))
+    return sessions, activity.where(is_day_of(changed, "event_date"))
 
 
 class _Report(NamedTuple):

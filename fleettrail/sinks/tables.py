@@ -90,6 +90,14 @@ def publish(rows: DataFrame, path: str, by_day: ByDay | None = None) -> DataFram
     return table.read().select(*rows.columns)
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The latest rows that `publish` wrote to `path`."""
+    loads = LoadedFolder(spark, path).loads()
+    if not loads:
+        raise FileNotFoundError(f"nothing is published in {path}")
+    return spark.read.parquet(loads[-1].path)
+
+
 class DayTable(_Table):
     """For each day, the rows of the latest load that has this day."""
 
@@ -112,7 +120,8 @@ class KeyedTable(_Table):
 
     An upsert writes only its own rows, so its cost does not grow with the table. After
     `max_changes` of them, the next writes a whole snapshot. So does the first, which starts
-    from `initial` if that is given.
+    from `initial` if that is given. Files are sorted by key, so a filter on the key's first
+    column skips most of their pages.
     """
 
     def __init__(
@@ -138,7 +147,7 @@ class KeyedTable(_Table):
         snapshot, changes = self._layers()
         rows = rows.select(*self.schema.names)
         if not loads and self._initial is None:
-            self.commit(load_id, rows.write.parquet, "snapshot")
+            self._commit_sorted(rows, load_id, "snapshot")
             return
 
         change = rows.withColumn("_kept", F.lit(True))
@@ -148,10 +157,10 @@ class KeyedTable(_Table):
         version = loads[-1].number + 1 if loads else 0
         change = change.withColumn("_version", F.lit(version).cast("long"))
         if loads and len(changes) < self._max_changes:
-            self.commit(load_id, change.write.parquet, "changes")
+            self._commit_sorted(change, load_id, "changes")
         else:
             whole = self._newest(self._versions(snapshot, changes).unionByName(change))
-            self.commit(load_id, whole.write.parquet, "snapshot")
+            self._commit_sorted(whole, load_id, "snapshot")
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is, or as it was before a load."""
@@ -169,6 +178,9 @@ class KeyedTable(_Table):
         found = join_null_safe(rows, wanted.distinct(), wanted.columns, "left_semi")
         return self._newest(found) if changes else found
 
+    def _commit_sorted(self, rows: DataFrame, load_id: str | None, kind: str) -> None:
+        self.commit(load_id, rows.sortWithinPartitions(*self.key).write.parquet, kind)
+
     def _layers(self, before: str | None = None) -> tuple[DataFrame, list[Load]]:
         loads = self.loads(before)
         snapshot = max((load for load in loads if load.kind == "snapshot"), default=None)

@@ -13,6 +13,7 @@ from fleettrail.functions import plain_json as plain
 from fleettrail.functions import strict_json as js
 from fleettrail.functions.binding import as_struct, let, with_computed
 from fleettrail.functions.folder_names import key_of_folder
+from fleettrail.functions.legacy_records import RECORD_SEPARATOR, record_parts
 from fleettrail.functions.legacy_wire import read_legacy_batch
 from fleettrail.functions.times import parse_iso_time
 from fleettrail.functions.wire import PLAIN_EVENT, read_event
@@ -27,8 +28,9 @@ LEGACY = "legacy"
 # CONTAINER/KEY/DEVICE/yyyy/MM/dd/NAME.jsonl, where DEVICE may be empty or hold slashes.
 _REQUEST_PATH = r"(?s)\A[a-z]+/([^/]+)/(.*)/((?!0000)\d{4}/\d\d/\d\d)/[^/]+\.jsonl\z"
 _ZONE_PATH = r"\A[a-z]+/load=[^/]+/key=([^/]+)/devices=([^/]+)/landing_date=([^/]+)/part-[^/]+\z"
-_LEGACY_PATH = r"\Alegacy/dt=((?!0000)\d{4}-\d\d-\d\d)/hour=([01]\d|2[0-3])/events-[^/]+\.jsonl\z"
-_LEGACY_TEXT = r"(?s)\A(.*)\tkeyId=([^\t\n]*+)\tclient=([^\t\n]*+)\n?\z"
+_LEGACY_HOUR = r"dt=((?!0000)\d{4}-\d\d-\d\d)/hour=([01]\d|2[0-3])"
+_LEGACY_REQUEST_PATH = rf"\Alegacy/{_LEGACY_HOUR}/events-[^/]+\.jsonl\z"
+_LEGACY_ZONE_PATH = rf"\Alegacy/load=[^/]+/{_LEGACY_HOUR}/part-[^/]+\z"
 
 _PLAIN_RECORD = plain.object_of(dict.fromkeys(NORMALIZED_FIELDS.values(), plain.OPTIONAL_STRING))
 
@@ -131,21 +133,25 @@ def line_device(container: str) -> Column:
 
 
 def legacy_files(files: DataFrame) -> DataFrame:
-    """The legacy files with day, hour, `key_id`, `client` and `events`, null if damaged."""
-    date, hour = (F.regexp_extract("file_path", _LEGACY_PATH, i) for i in (1, 2))
-    body, key_id, client = (F.regexp_extract("file_text", _LEGACY_TEXT, i) for i in (1, 2, 3))
+    """The legacy files with day, hour, `key_id`, `client` and `events`, null if damaged.
+
+    Each record of a landing zone's file counts as a file of its own, named `PATH#NUMBER`.
+    """
+    path = F.col("file_path")
+    in_zone = path.rlike(_LEGACY_ZONE_PATH)
+    records = F.when(in_zone, F.array_remove(F.split("file_text", RECORD_SEPARATOR), ""))
+    numbered_path = F.when(in_zone, F.format_string("%s#%d", path, F.col("pos") + 1))
+    requests = (
+        files.where(path.startswith(f"{LEGACY}/") & (in_zone | path.rlike(_LEGACY_REQUEST_PATH)))
+        .select(path, F.posexplode(records.otherwise(F.array("file_text"))))
+        .select(numbered_path.otherwise(path).alias("file_path"), F.col("col").alias("file_text"))
+    )
+    date, hour = (F.regexp_extract(path, _LEGACY_HOUR, group) for group in (1, 2))
     described = (
-        spread(files.where(F.col("file_path").startswith(f"{LEGACY}/")), "file_path")
-        .withColumns(
-            {
-                "landing_date": date.try_cast("date"),
-                "landing_hour": hour.try_cast("int"),
-                "key_id": key_id,
-                "client": client,
-                "body": body,
-            }
-        )
+        spread(requests, "file_path")
+        .withColumns({"landing_date": date.try_cast("date"), "landing_hour": hour.try_cast("int")})
         .where(F.col("landing_date").isNotNull())
+        .withColumns(record_parts("file_text"))
     )
     return with_computed(described, "events", read_legacy_batch("body")).drop("body")
 

@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 
 from fleettrail.functions.signing import decode_base64, signing_key
 from fleettrail.functions.text import blank_to_null
-from fleettrail.vocabulary import BATCH_SIZE, TIMEOUT_MINUTES, PolicyRange
+from fleettrail.vocabulary import BATCH_SIZE, FLUSH_INTERVAL_MS, TIMEOUT_MINUTES
 
+POLICY_NUMBERS = {
+    "batch_size": BATCH_SIZE,
+    "flush_interval_ms": FLUSH_INTERVAL_MS,
+    "inactivity_timeout_minutes": TIMEOUT_MINUTES,
+}
 
-def _clamped(name: str, allowed: PolicyRange) -> Column:
-    value = F.coalesce(name, F.lit(allowed.default))
-    return F.least(F.greatest(value, F.lit(allowed.lowest)), F.lit(allowed.highest))
-
-
-def timeout_minutes() -> Column:
-    return _clamped("inactivity_timeout_minutes", TIMEOUT_MINUTES)
 
-
-def batch_size() -> Column:
-    return _clamped("batch_size", BATCH_SIZE)
+def applied(number: str) -> Column:
+    """The value that a device uses for one of the `POLICY_NUMBERS`."""
+    allowed = POLICY_NUMBERS[number]
+    value = F.coalesce(number, F.lit(allowed.default))
+    return F.least(F.greatest(value, F.lit(allowed.lowest)), F.lit(allowed.highest))
 
 
 def collects_titles() -> Column:

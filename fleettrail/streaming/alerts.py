@@ -108,7 +108,9 @@ class SilentSessionAlerts(StreamJob):
             .when(F.col("next_arrival").isNull(), "waits")
         )
         notable = materialize(rows.withColumn("outcome", outcome).where("outcome is not null"))
-        alerts = notable.where("outcome = 'alerts'").withColumnRenamed("received_at", "silent_since")
+        alerts = notable.where("outcome = 'alerts'").withColumnRenamed(
+            "received_at", "silent_since"
+        )
         run_together(
             self.spark,
             lambda: self.alerts.append(alerts, load_id),

@@ -13,8 +13,10 @@ from fleettrail.operators.sessionize import (
     device_states,
     lifecycle_events,
 )
+from fleettrail.operators.store_rows import ATTRIBUTION_COLUMNS
 from fleettrail.operators.stretches import merge_spans, slot_spans
 from fleettrail.schemas import INT, LONG, TEXT, TIME, record
+from fleettrail.scratch import materialize
 from fleettrail.sinks.reporting_store import ReportingStore
 from fleettrail.sinks.tables import AppendTable, KeyedTable
 from fleettrail.streaming.runner import StreamJob
@@ -61,6 +63,8 @@ class SessionLifecycle(StreamJob):
 class SessionsUpsert(StreamJob):
     """Merges each micro-batch into the sessions of `store`."""
 
+    columns = ATTRIBUTION_COLUMNS
+
     def __init__(self, spark: SparkSession, path: str, stored_sessions: DataFrame | None = None):
         super().__init__(spark, path)
         self.store = ReportingStore(spark, f"{path}/reporting", stored_sessions)
@@ -86,18 +90,20 @@ class InactivitySessions(StreamJob):
         self.sessions = KeyedTable(spark, f"{path}/sessions", STRETCHES, key)
         self._gap = timeout_minutes * MINUTE
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.where(is_timed() & has_device())
+
     def process(self, batch: DataFrame, load_id: str) -> None:
-        events = batch.where(is_timed() & has_device())
-        reach = events.groupBy(*self._DEVICE).agg(
-            F.min("event_time").alias("earliest"), F.max("event_time").alias("latest")
+        spans = materialize(slot_spans(batch, self._DEVICE, "event_time", self._gap))
+        reach = spans.groupBy(*self._DEVICE).agg(
+            F.min("start_time").alias("earliest"), F.max("last_time").alias("latest")
         )
         within_reach = (
-            self.sessions.lookup(events.select(*self._DEVICE), before=load_id)
+            self.sessions.lookup(spans.select(*self._DEVICE), before=load_id)
             .join(reach, self._DEVICE)
             .where(micros_between("last_time", "earliest") <= self._gap)
             .where(micros_between("latest", "start_time") <= self._gap)
             .select(*STRETCHES.names)
         )
-        spans = slot_spans(events, self._DEVICE, "event_time", self._gap).unionByName(within_reach)
-        merged = merge_spans(spans, self._DEVICE, self._gap)
+        merged = merge_spans(spans.unionByName(within_reach), self._DEVICE, self._gap)
         self.sessions.upsert(merged, load_id, remove=within_reach)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.concurrency import run_together
+from fleettrail.operators.clock import is_day_of
 from fleettrail.operators.devices import (
     DEVICES,
     devices_from_events,
@@ -12,6 +13,7 @@ from fleettrail.operators.devices import (
 )
 from fleettrail.operators.joins import join_null_safe
 from fleettrail.operators.reports import DOMAIN_USAGE_KEY, add_up_visits, visits_per_device
+from fleettrail.operators.store_rows import ATTRIBUTION_COLUMNS
 from fleettrail.schemas import DATE, LONG, TEXT, TIME, record
 from fleettrail.scratch import materialize
 from fleettrail.sinks.tables import KeyedTable
@@ -33,13 +35,15 @@ _COUNTED_DEVICES = record(usage_date=DATE, user_email=TEXT, domain=TEXT, directo
 class DeviceDimension(StreamJob):
     """Keeps `devices`, starting from what the stored sessions say about them."""
 
+    columns = ATTRIBUTION_COLUMNS
+
     def __init__(self, spark: SparkSession, path: str, stored_sessions: DataFrame):
         super().__init__(spark, path)
-        initial = devices_from_sessions(stored_sessions)
-        self.devices = KeyedTable(spark, f"{path}/devices", DEVICES, ["directory_device_id"], initial)
+        key, initial = ["directory_device_id"], devices_from_sessions(stored_sessions)
+        self.devices = KeyedTable(spark, f"{path}/devices", DEVICES, key, initial)
 
     def process(self, batch: DataFrame, load_id: str) -> None:
-        observed = devices_from_events(batch)
+        observed = materialize(devices_from_events(batch))
         known = self.devices.lookup(observed.select(*self.devices.key), before=load_id)
         self.devices.upsert(update_devices(known, observed), load_id)
 
@@ -48,6 +52,7 @@ class DomainUsage(StreamJob):
     """Keeps `report`, the visits per day, user and domain.
 
     To keep device counts exact, a second table holds the devices that each row has counted.
+    A batch reads back only the days that it touches.
     """
 
     columns = (
@@ -72,20 +77,19 @@ class DomainUsage(StreamJob):
         return timed.fillna({"directory_device_id": UNKNOWN_DEVICE})
 
     def process(self, batch: DataFrame, load_id: str) -> None:
-        visits = visits_per_device(batch)
-        counted = self._counted.lookup(visits.select(*self._counted.key), before=load_id)
-        visits = materialize(
-            join_null_safe(
-                visits.drop("device_count"),
-                counted.withColumn("device_count", F.lit(0).cast("long")),
-                self._counted.key,
-                "left",
-            ).fillna({"device_count": 1})
+        visits = materialize(visits_per_device(batch))
+        on_their_days = is_day_of(visits, "usage_date")
+        seen = visits.select(*self._counted.key)
+        counted = self._counted.lookup(seen, before=load_id).where(on_their_days)
+        reported = self.report.lookup(seen.select(*DOMAIN_USAGE_KEY), before=load_id)
+        uncounted = join_null_safe(seen, counted, self._counted.key, "left_anti")
+        updated = add_up_visits(
+            visits.withColumn("device_count", F.lit(0))
+            .unionByName(uncounted.withColumn("device_count", F.lit(1)), allowMissingColumns=True)
+            .unionByName(reported.where(on_their_days), allowMissingColumns=True)
         )
-        reported = self.report.lookup(visits.select(*DOMAIN_USAGE_KEY), before=load_id)
-        updated = add_up_visits(visits.select(*DOMAIN_USAGE.names).unionByName(reported))
         run_together(
             self.spark,
             lambda: self.report.upsert(updated, load_id),
-            lambda: self._counted.upsert(visits.where(F.col("device_count") == 1), load_id),
+            lambda: self._counted.upsert(uncounted, load_id),
         )

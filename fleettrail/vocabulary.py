@@ -39,3 +39,4 @@ class PolicyRange(NamedTuple):
 
 TIMEOUT_MINUTES = PolicyRange(5, 20, 240)
 BATCH_SIZE = PolicyRange(1, 50, 500)
+FLUSH_INTERVAL_MS = PolicyRange(5_000, 30_000, 600_000)

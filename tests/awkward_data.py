@@ -58,24 +58,38 @@ _EXTRAS = (
     "{'a':1}",
 )
 
-_SECRETS = {"k1": b"first secret", "k2": bytes(range(200)), "k/3 ": b"plain text \xc3\xbc", "k4": b"map"}
+_SECRETS = {
+    "k1": b"first secret", "k2": bytes(range(200)), "k/3 ": b"plain text \xc3\xbc", "k4": b"map"
+}
 _EVENT = '{"eventType":"LOGIN","eventTimeUtc":"2025-09-20T10:00:00Z"%s}'
 _ODD_EVENTS = (
     *("{}", "null", "[]", '"text"', '""', "7"),
     '{"EVENTTYPE":"a","eventType":"b","EventType":"LOGOUT"}',
     '{"eventType":7,"eventType":"last counts"}',
     '{"\\u0065ventType":"escaped name","title":"a\\"b\\\\c\\n\\u00e9:"}',
-    *(_EVENT % f',"title":{value}' for value in ("1", "true", "{}", '["a"]', '"1"', '"null"', '":"')),
-    *(_EVENT % f',"x":{value}' for value in ("01", "1.", "+1", "-", "1e", "NaN", "1 2", "tru", '"\t"')),
+    *(
+        _EVENT % f',"title":{value}'
+        for value in ("1", "true", "{}", '["a"]', '"1"', '"null"', '":"')
+    ),
+    *(
+        _EVENT % f',"x":{value}'
+        for value in ("01", "1.", "+1", "-", "1e", "NaN", "1 2", "tru", '"\t"')
+    ),
     *(_EVENT % f",{member}" for member in ("1:2", '"x" : -0.0e+1 , "X":[{}]', '"x":1e999', "")),
     *(
         _EVENT % f',"sessionId":"{text}"'
-        for text in ("", session_id(1).upper(), session_id(1) + "\\n", session_id(1).replace("-", ""))
+        for text in (
+            "", session_id(1).upper(), session_id(1) + "\\n", session_id(1).replace("-", "")
+        )
     ),
     *(
         '{"eventType":"LOGIN","eventTimeUtc":"%s"}' % text
         for text in (
-            *("2025-09-20T10:00:00", "2025-09-20T10:00:00.1234567891-05:30", "0001-01-01T00:00:00Z"),
+            *(
+                "2025-09-20T10:00:00",
+                "2025-09-20T10:00:00.1234567891-05:30",
+                "0001-01-01T00:00:00Z",
+            ),
             *("2025-02-29T10:00:00Z", "2025-09-20T24:00:00Z", "2025-09-20T10:00:60Z", "2025-09-20"),
             *("2025-09-20 10:00:00Z", "2025-09-20T10:00:00.Z", "0000-01-01T00:00:00Z", ""),
         )
@@ -91,9 +105,19 @@ _ODD_LEGACY_EVENTS = (
 )
 _ODD_BODIES = (
     *(None, "", " null\n", "{}", "[]", "7", '""', '{"events":null}', '{"events":[]}'),
-    *('{"events":"[]"}', '{"events":{}}', '{"events":[{}]}}', '{"events":[{}]} x', '{"events":[{},]}'),
+    *(
+        '{"events":"[]"}',
+        '{"events":{}}',
+        '{"events":[{}]}}',
+        '{"events":[{}]} x',
+        '{"events":[{},]}',
+    ),
     *('{"events":[{}]},{"end":0}]', '{"events":[{}]},{}', "{'events':[{}]}", '﻿{"events":[{}]}'),
-    *('{"events":7,"EVENTS":[{}]}', '{"events":[{}],"Events":null}', '{"a":"b","events" :\t[ {} ]}'),
+    *(
+        '{"events":7,"EVENTS":[{}]}',
+        '{"events":[{}],"Events":null}',
+        '{"a":"b","events" :\t[ {} ]}',
+    ),
     '{"events":[{"title":"cut short',
 )
 
@@ -124,7 +148,9 @@ def _encoded(key: str) -> str:
 
 
 def _policies() -> list[dict]:
-    names = ("key_id", "shared_secret", "batch_size", "collect_titles", "inactivity_timeout_minutes")
+    names = (
+        "key_id", "shared_secret", "batch_size", "collect_titles", "inactivity_timeout_minutes"
+    )
     policies = (
         ("k1", _encoded("k1"), 7, False, 1),
         ("k2", _encoded("k2"), 0, None, 9999),
@@ -154,7 +180,8 @@ def _settings() -> list[dict]:
 
 def _as_json(row: dict, fields: dict[str, str]) -> str:
     return json.dumps(
-        {field: row.get(name) for name, field in fields.items()}, default=datetime.datetime.isoformat
+        {field: row.get(name) for name, field in fields.items()},
+        default=datetime.datetime.isoformat,
     )
 
 
@@ -170,7 +197,8 @@ def _as_activity(event: dict) -> dict:
         "created_at": event["received_at"],
     }
     return {
-        name: defaults.get(name) if event.get(name) is None else event[name] for name in ACTIVITY.names
+        name: defaults.get(name) if event.get(name) is None else event[name]
+        for name in ACTIVITY.names
     }
 
 
@@ -197,7 +225,9 @@ class _Draw:
             yield number, time
 
     def event(self, number: int, time: datetime.datetime) -> dict:
-        event_time = self.rarely(time, None, time - self.pause(), at(days=-9999), at(days=400), chance=0.2)
+        event_time = self.rarely(
+            time, None, time - self.pause(), at(days=-9999), at(days=400), chance=0.2
+        )
         return {
             "event_id": number,
             "request_id": self.rarely(f"{time:%j-%H%M}-{number % 2}", "long-running"),
@@ -234,7 +264,11 @@ class _Draw:
         resent = [event | {"received_at": last} for event in self.source.sample(events, 30)]
         ticking = [
             history[0]
-            | {"event_type": "NAVIGATION", "session_id": session_id(77), "domain": f"tick{spread}.test"}
+            | {
+                "event_type": "NAVIGATION",
+                "session_id": session_id(77),
+                "domain": f"tick{spread}.test",
+            }
             | {"event_time": at(seconds=100 * step + spread * (step % 2)), "received_at": last}
             for spread in (0, 9, 11)
             for step in (*range(11), 3)
@@ -268,13 +302,21 @@ class _Draw:
         ]
 
     def signals(self) -> list[dict]:
-        probes = ("a 10.0.0.1 b 8.8.8.8", "1.2.3 172.31.0.1.9", "172.32.0.1", "172.016.0.1", "x1192.168.0.1")
+        probes = (
+            "a 10.0.0.1 b 8.8.8.8",
+            "1.2.3 172.31.0.1.9",
+            "172.32.0.1",
+            "172.016.0.1",
+            "x1192.168.0.1",
+        )
         signals = [
             {
                 "signal_id": 1000 * device + number,
                 "device_key": device,
                 "signal_time": time,
-                "signal_type": self.rarely("NAVIGATION", "HEARTBEAT", "DOWNLOAD", "SUSPEND", chance=0.5),
+                "signal_type": self.rarely(
+                    "NAVIGATION", "HEARTBEAT", "DOWNLOAD", "SUSPEND", chance=0.5
+                ),
                 "user_email": self.rarely(_USERS[-device], *_USERS, chance=0.25),
                 "ice_candidate": self.one_of(*probes, "192.168.999.1", "١.٢.٣.٤", "", None),
                 "url": self.one_of(*_URLS),
@@ -313,7 +355,9 @@ class _Draw:
 
     def legacy_event(self, time: datetime.datetime) -> dict:
         device = {"directory_device_id": self.one_of(*_DEVICES), "user_email": self.one_of(*_USERS)}
-        payloads = ('{"url":"a","url":"b","title":1.50,"danger":true}', '{"state":[1,"é"],"URL":"x"}')
+        payloads = (
+            '{"url":"a","url":"b","title":1.50,"danger":true}', '{"state":[1,"é"],"URL":"x"}'
+        )
         return {
             "received_at": time,
             "event_type": self.one_of(*_TYPES),
@@ -359,14 +403,23 @@ class _Draw:
         bodies = self.bodies(legacy)
         sent = [(body, 0.0) for body in bodies] + [(body, 0.6) for body in bodies[-40:] * 2]
         requests = [
-            self.request(time, self.one_of("k1", "k2") if not faults else self.one_of(*_SECRETS), body, faults)
-            for (_, time), (body, faults) in zip(self.timeline(len(sent), at()), self.shuffled(sent))
+            self.request(
+                time,
+                self.one_of("k1", "k2") if not faults else self.one_of(*_SECRETS),
+                body,
+                faults,
+            )
+            for (_, time), (body, faults) in zip(
+                self.timeline(len(sent), at()), self.shuffled(sent)
+            )
         ]
         if legacy:
             return requests
         middle = requests[len(requests) // 2]["received_at"]
         bursts = (*[0] * 30, *[1, 33_333, 99_999, 100_000, 100_001] * 3, 750_000)
-        flood = [self.request(time, "k1", "{}", 0.1) for _, time in self.timeline(400, middle, bursts)]
+        flood = [
+            self.request(time, "k1", "{}", 0.1) for _, time in self.timeline(400, middle, bursts)
+        ]
         large = [
             self.request(at(), "k2", '{"events":[{"x":"%s"}]}' % ("é" * 524_277 + "x" * extra), 0.0)
             for extra in (1, 2)
@@ -378,18 +431,30 @@ class _Draw:
         files = {}
         for start in range(0, len(events), 5):
             batch = events[start : start + 5]
-            day = self.rarely(f"{batch[0]['received_at']:%Y/%m/%d}", "2025/02/30", "25/9/1", chance=0.1)
-            place = f"{self.one_of('k1', 'k2')}/{self.one_of('d1', '', 'a/b c')}/{day}/{start}.jsonl"
+            day = self.rarely(
+                f"{batch[0]['received_at']:%Y/%m/%d}", "2025/02/30", "25/9/1", chance=0.1
+            )
+            key, device = self.one_of("k1", "k2"), self.one_of("d1", "", "a/b c")
+            place = f"{key}/{device}/{day}/{start}.jsonl"
             for container, fields in (("raw", EVENT_FIELDS), ("normalized", NORMALIZED_FIELDS)):
-                stamp = {"collector_time": self.one_of(at(seconds=start), "soon", 7), "event_category": "ACTIVITY"}
+                stamp = {
+                    "collector_time": self.one_of(at(seconds=start), "soon", 7),
+                    "event_category": "ACTIVITY",
+                }
                 lines = [_as_json(event | stamp, fields) for event in batch]
-                lines += self.source.sample(("", "\r", "[1]", lines[0], lines[0][:-9], lines[0] + "\r"), 2)
-                files[f"{container}/{place}"] = self.rarely("\n".join(self.shuffled(lines)), "", chance=0.1)
+                lines += self.source.sample(
+                    ("", "\r", "[1]", lines[0], lines[0][:-9], lines[0] + "\r"), 2
+                )
+                files[f"{container}/{place}"] = self.rarely(
+                    "\n".join(self.shuffled(lines)), "", chance=0.1
+                )
         files["raw/k1/odd/2025/09/20/0.jsonl"] = "\n".join(_ODD_EVENTS)
         files["raw/k1/2025/09/20/no device.jsonl"] = files["notes/k1/d/2025/09/20/0.jsonl"] = "{}"
         trailers = ("\tkeyId=\tclient=", "\tkeyId=k1\tclient=a\n\n", "\tkeyId=k1\tclient=a\tb", "")
         for number, body in enumerate(self.bodies(legacy=True)):
-            when = self.rarely("dt=2025-09-20/hour=07", "dt=2025-09-31/hour=07", "dt=2025-09-20/hour=24")
+            when = self.rarely(
+                "dt=2025-09-20/hour=07", "dt=2025-09-31/hour=07", "dt=2025-09-20/hour=24"
+            )
             trailer = self.rarely("\tkeyId=k1\tclient=agent\n", *trailers, chance=0.15)
             files[f"legacy/{when}/events-{number}.jsonl"] = (body or "") + trailer
         return [{"file_path": path, "file_text": text} for path, text in files.items()]

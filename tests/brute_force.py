@@ -18,6 +18,7 @@ _SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace() and not 0x1C
 _EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.UTC)
 _MICROSECOND = datetime.timedelta(microseconds=1)
 _DECLARED = {field.lower() for field in EVENT_FIELDS.values()}
+_IDENTITY = ("session_id", "directory_device_id", "user_email", "event_type", "event_time")
 
 
 class Number(float):
@@ -144,7 +145,9 @@ def sign(secret, timestamp, body):
 
 
 def _settings(data_dir):
-    return {r["setting_name"]: r["setting_value"] for r in table_rows(data_dir, "collector_settings")}
+    return {
+        r["setting_name"]: r["setting_value"] for r in table_rows(data_dir, "collector_settings")
+    }
 
 
 def _registry(data_dir):
@@ -286,7 +289,8 @@ def legacy_admission(data_dir):
 
 def admission_funnel(data_dir):
     def day_and_key(request):
-        return request["received_at"].date(), None if _blank(request["key_id"]) else request["key_id"]
+        key = None if _blank(request["key_id"]) else request["key_id"]
+        return request["received_at"].date(), key
 
     for collector, judged in (("current", _judged(data_dir)), ("legacy", _judged_legacy(data_dir))):
         for (date, key), of_key in _groups(judged, day_and_key):
@@ -303,6 +307,34 @@ def admission_funnel(data_dir):
                 )
 
 
+def refused_event_outcomes(data_dir):
+    refusals, admissions = {}, {}
+    for request in _judged(data_dir):
+        for event in parse_batch(request["body"]) or ():
+            if event["event_time"]:
+                firsts = admissions if request["status"] == 202 else refusals
+                firsts.setdefault(tuple(event[name] for name in _IDENTITY), request)
+
+    def first_refusal(event):
+        request = refusals[event]
+        key = None if _blank(request["key_id"]) else request["key_id"]
+        return request["received_at"].date(), key, request["status"]
+
+    for values, events in _groups(refusals, first_refusal):
+        delays = [
+            (admissions[event]["received_at"] - refusals[event]["received_at"]).total_seconds()
+            for event in events
+            if event in admissions
+        ]
+        yield dict(
+            zip(("refused_date", "key_id", "status"), values),
+            event_count=len(events),
+            delivered_count=len(delays),
+            missing_count=len(events) - len(delays),
+            longest_delay_seconds=max((delay for delay in delays if delay >= 0), default=None),
+        )
+
+
 def batch_parse(data_dir):
     for request in table_rows(data_dir, "request_envelopes"):
         for index, event in enumerate(parse_batch(request["body"]) or ()):
@@ -311,8 +343,10 @@ def batch_parse(data_dir):
 
 def batch_schema_validate(data_dir):
     def check(events):
+        if events is None:
+            return None, "Invalid JSON"
         if not events:
-            return None, "Invalid JSON" if events is None else "Batch must include at least one event."
+            return None, "Batch must include at least one event."
         for index, event in enumerate(events):
             if _blank(event["event_type"]):
                 return index, f"Event at index {index} is missing EventType."
@@ -322,7 +356,9 @@ def batch_schema_validate(data_dir):
 
     for request in table_rows(data_dir, "request_envelopes"):
         index, error = check(parse_batch(request["body"]))
-        yield dict(request_id=request["request_id"], is_valid=not error, bad_index=index, error=error)
+        yield dict(
+            request_id=request["request_id"], is_valid=not error, bad_index=index, error=error
+        )
 
 
 def ingest_requests(data_dir):
@@ -443,7 +479,9 @@ def undeclared_fields_audit(data_dir):
         for event in table_rows(data_dir, "accepted_events")
         for name in _object(event["extra_json"]) or ()
     )
-    for (version, name), events in _groups(fields, lambda e: (e["extension_version"], e["field_name"])):
+    for (version, name), events in _groups(
+        fields, lambda e: (e["extension_version"], e["field_name"])
+    ):
         devices = {event["directory_device_id"] for event in events}
         yield dict(
             extension_version=version,
@@ -480,7 +518,45 @@ def raw_landing(data_dir):
 
 def policy_secrets(data_dir):
     policies = table_rows(data_dir, "device_policies")
-    return {p["key_id"]: _base64(p["shared_secret"]) for p in policies if not _blank(p["shared_secret"])}
+    return {
+        p["key_id"]: _base64(p["shared_secret"]) for p in policies if not _blank(p["shared_secret"])
+    }
+
+
+def policy_audit(data_dir):
+    policies = {policy["key_id"]: policy for policy in table_rows(data_dir, "device_policies")}
+    devices = Counter(device["key_id"] for device in table_rows(data_dir, "managed_devices"))
+    secrets, registry = policy_secrets(data_dir), _registry(data_dir)
+    ranges = {
+        "batch_size": (1, 50, 500),
+        "flush_interval_ms": (5_000, 30_000, 600_000),
+        "inactivity_timeout_minutes": (5, 20, 240),
+    }
+
+    def signing(key):
+        if secrets.get(key) is None:
+            return "CANNOT_SIGN" if key in policies else "NO_POLICY"
+        _, text = registry[key]
+        if text is None or _blank(key):
+            return "UNKNOWN_KEY"
+        return "OK" if sign(secrets[key], 0, "") == sign(_secret(text), 0, "") else "WRONG_SECRET"
+
+    for key in {*policies, *devices}:
+        given = {name: value for name, value in policies.get(key, {}).items() if value is not None}
+        numbers = {
+            name: min(max(given.get(name, default), lowest), highest)
+            for name, (lowest, default, highest) in ranges.items()
+        }
+        yield dict(
+            key_id=key,
+            device_count=devices[key],
+            signing=signing(key),
+            **numbers,
+            collect_titles=given.get("collect_titles", True),
+            clamped_settings=[name for name, n in numbers.items() if given.get(name, n) != n],
+            peak_requests_per_second=1000 * devices[key] / numbers["flush_interval_ms"],
+            can_exceed_rate_limit=100 * devices[key] > numbers["flush_interval_ms"],
+        )
 
 
 def pack_signed_batches(data_dir):
@@ -555,7 +631,9 @@ def legacy_raw_read(data_dir):
 
 def normalized_files_compact(data_dir):
     time_field = NORMALIZED_FIELDS["collector_time"]
-    groups = _groups(_event_files(data_dir, "normalized"), lambda f: (f["landing_date"], f["key_id"]))
+    groups = _groups(
+        _event_files(data_dir, "normalized"), lambda f: (f["landing_date"], f["key_id"])
+    )
     for (date, key), files in groups:
         lines = [_object(line) for file in files for line in file["lines"].values()]
         records = [line for line in lines if line is not None]
@@ -583,10 +661,23 @@ def raw_backfill(data_dir):
     defaults = {"directory_device_id": "unknown", "event_type": "UNKNOWN"}
     for line in landed_raw_read(data_dir):
         line |= {name: value for name, value in defaults.items() if line[name] is None}
-        if line["event_time"] and tuple(_only(line, "session_id", *identity).values()) not in stored:
+        if line["event_time"] and tuple(_only(line, *_IDENTITY).values()) not in stored:
             yield _only(line, "file_path", "line_no", "session_id", *identity)
 
 
+def normalized_backfill(data_dir):
+    normalized = set()
+    for file in _event_files(data_dir, "normalized"):
+        for record in map(_object, file["lines"].values()):
+            if record is not None:
+                session, *texts, time = (record.get(NORMALIZED_FIELDS[n]) for n in _IDENTITY)
+                session = session and session.lower()
+                normalized.add((file["key_id"], session, *texts, _or_none(_time, time)))
+    for line in landed_raw_read(data_dir):
+        if line["is_valid"] and tuple(_only(line, "key_id", *_IDENTITY).values()) not in normalized:
+            yield _only(line, "file_path", "line_no", "key_id", *_IDENTITY)
+
+
 def store_reconciliation(data_dir):
     counts = defaultdict(Counter)
     for container, fields in (("raw", EVENT_FIELDS), ("normalized", NORMALIZED_FIELDS)):
@@ -594,7 +685,8 @@ def store_reconciliation(data_dir):
         for file in _event_files(data_dir, container):
             for line in map(_object, file["lines"].values()):
                 if line is not None:
-                    device = _lowered(line).get(field.lower()) if container == "raw" else line.get(field)
+                    in_any_case = _lowered(line).get(field.lower())
+                    device = in_any_case if container == "raw" else line.get(field)
                     device = device if isinstance(device, str) else "unknown"
                     counts[file["landing_date"], device][container] += 1
     for row in table_rows(data_dir, "stored_activity"):
@@ -618,6 +710,7 @@ BRUTE_FORCE = {
         request_admission,
         legacy_admission,
         admission_funnel,
+        refused_event_outcomes,
         batch_parse,
         batch_schema_validate,
         ingest_requests,
@@ -627,11 +720,13 @@ BRUTE_FORCE = {
         unified_hunting_records,
         undeclared_fields_audit,
         raw_landing,
+        policy_audit,
         pack_signed_batches,
         landed_raw_read,
         legacy_raw_read,
         normalized_files_compact,
         raw_backfill,
+        normalized_backfill,
         store_reconciliation,
     )
 }
@@ -647,4 +742,6 @@ def without_spelling(row: dict, secrets: dict[str, bytes | None]) -> dict:
         "signature": lambda signature: signature is not None
         and signature == sign(secrets[row["key_id"]], row["ts_header"], row["body"]),
     }
-    return {name: meanings[name](value) if name in meanings else value for name, value in row.items()}
+    return {
+        name: meanings[name](value) if name in meanings else value for name, value in row.items()
+    }

@@ -117,7 +117,8 @@ def test_the_legacy_collector_has_its_own_rules(spark):
 def test_a_fallback_object_with_other_values_is_ignored_whole(spark):
     settings = [{"setting_name": "HMAC_KEYS_JSON", "setting_value": '{"key":"abcd","other":1}'}]
     usage = admission.signing_key_usage(
-        frame(spark, "collector_settings", settings), frame(spark, "request_envelopes", [request("r")])
+        frame(spark, "collector_settings", settings),
+        frame(spark, "request_envelopes", [request("r")]),
     )
     assert tuples_of(usage, "key_id", "tier") == [("key", "UNKNOWN")]
 
@@ -128,7 +129,9 @@ def test_packed_batches_are_admitted_and_give_back_their_events(spark):
     policy = {"key_id": "key", "shared_secret": ENCODED_SECRET, "batch_size": 4}
     batches = rows_of(pack_batches(events, frame(spark, "device_policies", [policy])))
     requests = [
-        request(str(b["batch_no"]), body=b["body"], ts_header=b["ts_header"], signature=b["signature"])
+        request(
+            str(b["batch_no"]), body=b["body"], ts_header=b["ts_header"], signature=b["signature"]
+        )
         for b in batches
     ]
     judged = admission.admit(
@@ -151,6 +154,8 @@ def test_refusals_are_logged_once(spark, data, output):
 
 
 def test_malformed_bodies_are_quarantined_whole(spark, data, output):
-    batch_parse(spark, data(request_envelopes=[request("a", LOGIN), request("b", body="{")]), output)
+    batch_parse(
+        spark, data(request_envelopes=[request("a", LOGIN), request("b", body="{")]), output
+    )
     quarantine = ErrorTable(spark, f"{output}/quarantine").read()
     assert tuples_of(quarantine, "correlation_id", "payload") == [("b", "{")]

@@ -16,7 +16,9 @@ def test_every_job_explains_itself(capsys, job):
 
 def test_options_reach_the_job(spark, data, output):
     visit = {"event_type": "NAVIGATION", "user_email": "a"}
-    events = accepted(*(visit | {"domain": f"{n}.test", "event_time": at(hours=n)} for n in range(3)))
+    events = accepted(
+        *(visit | {"domain": f"{n}.test", "event_time": at(hours=n)} for n in range(3))
+    )
     options = ["--as-of", "2025-09-20T13:00", "--top", "1", "--result-dir", output]
     main(["recent_domains_by_user", "--data-dir", data(accepted_events=events), *options], spark)
     assert tuples_of(spark.read.parquet(output), "domain") == [("1.test",)]
@@ -25,6 +27,7 @@ def test_options_reach_the_job(spark, data, output):
 def test_a_stream_reads_its_inbox_until_that_is_used_up(spark, data, no_data, tmp_path, capsys):
     event = {"event_time": at(), "user_email": "sent twice"}
     inbox = str(tmp_path / "inbox")
-    spark.read.parquet(f"{data(accepted_events=accepted(event, event))}/accepted_events.parquet").write.parquet(inbox)
+    data_dir = data(accepted_events=accepted(event, event))
+    spark.read.parquet(f"{data_dir}/accepted_events.parquet").write.parquet(inbox)
     main(["stream_replay_dedup", "--data-dir", no_data, "--inbox", inbox], spark)
     assert capsys.readouterr().out.count("sent twice") == 1

@@ -122,7 +122,9 @@ def test_an_outage_keeps_whole_requests_from_one_store(spark, data, output):
 )
 def test_a_store_that_cannot_be_written_is_logged_and_left_out(spark, data, output, broken, writes):
     block_folder(f"{output}/{broken}")
-    receipts = collection.fanout_with_sink_failures(spark, data(accepted_events=accepted({})), output)
+    receipts = collection.fanout_with_sink_failures(
+        spark, data(accepted_events=accepted({})), output
+    )
     assert tuples_of(receipts, *WRITES) == [writes]
     assert EventStores(spark, output).errors.read().count() == 1
 
@@ -139,7 +141,11 @@ def test_delivery_stops_if_the_files_cannot_be_written(spark, data, output, brok
 
 def test_stores_that_are_switched_off_are_no_error(spark, data, output):
     receipts = collection.fanout_with_sink_failures(
-        spark, data(accepted_events=accepted({})), output, reporting_enabled=False, hunting_enabled=False
+        spark,
+        data(accepted_events=accepted({})),
+        output,
+        reporting_enabled=False,
+        hunting_enabled=False,
     )
     assert tuples_of(receipts, *WRITES) == [(1, 0, 0, [])]
     assert not Path(output, "reporting").exists() and not Path(output, "hunting").exists()
@@ -168,11 +174,16 @@ def test_no_secret_and_no_undeclared_field_reaches_an_export(spark, data, output
     # Made up for the test.
     secret, page_text = "c2VjcmV0IGZvciB0aGUgdGVzdA==", "what was typed"
     data_dir = data(
-        accepted_events=accepted({"extra_json": json.dumps({"page": page_text})}, {"key_id": "none"}),
+        accepted_events=accepted(
+            {"extra_json": json.dumps({"page": page_text})}, {"key_id": "none"}
+        ),
         device_policies=[{"key_id": "key", "shared_secret": secret}],
     )
     collection.pack_signed_batches(spark, data_dir, output)
     collection.privacy_projection(spark, data_dir, output)
-    written = {name: rows_of(spark.read.parquet(f"{output}/{name}")) for name in ("outbox", "unsigned", "export")}
+    written = {
+        name: rows_of(spark.read.parquet(f"{output}/{name}"))
+        for name in ("outbox", "unsigned", "export")
+    }
     assert [len(rows) for rows in written.values()] == [1, 1, 2]
     assert secret not in str(written) and page_text not in str(written)

@@ -59,7 +59,9 @@ def test_days_and_hours_are_utc_also_before_the_epoch(check):
         time = given.cast("timestamp")
         return F.concat_ws(" ", times.utc_date(time), times.utc_hour(time).cast("string"))
 
-    cases = {"1969-12-31T23:59:59.5Z": "1969-12-31 23", "2025-09-20T01:00:00+02:00": "2025-09-19 23"}
+    cases = {
+        "1969-12-31T23:59:59.5Z": "1969-12-31 23", "2025-09-20T01:00:00+02:00": "2025-09-19 23"
+    }
     check(day_and_hour, cases)
 
 
@@ -75,7 +77,9 @@ def test_hosts(check):
 
 def test_private_addresses_are_trusted(check):
     cases = {
-        **dict.fromkeys(["udp 10.0.0.1 8.8.8.8", "172.16.0.1", "172.31.0.1", "192.168.1.1"], "HIGH"),
+        **dict.fromkeys(
+            ["udp 10.0.0.1 8.8.8.8", "172.16.0.1", "172.31.0.1", "192.168.1.1"], "HIGH"
+        ),
         **dict.fromkeys(["8.8.8.8 10.0.0.1", "172.15.0.1", "172.32.0.1", "110.0.0.1"], "LOW"),
         **dict.fromkeys(["host.local", "1.2.3", None], "UNAVAILABLE"),
     }

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from fleettrail.plans import landed_files as jobs
-from fleettrail.plans.collection import fanout_with_sink_failures
+from fleettrail.plans.collection import fanout_with_sink_failures, legacy_ingest
 from fleettrail.sinks.reporting_store import ReportingStore
 from tests.support import (
     accepted,
@@ -44,8 +44,12 @@ def folder(tmp_path):
         (jobs.legacy_raw_read, "file_text", '{"events":[{}]}'),
     ],
 )
-def test_a_folder_reads_like_the_table(spark, data, no_data, folder, output, job, column, set_aside):
-    table = data(landed_files=[{"file_path": path, "file_text": text} for path, text in FILES.items()])
+def test_a_folder_reads_like_the_table(
+    spark, data, no_data, folder, output, job, column, set_aside
+):
+    table = data(
+        landed_files=[{"file_path": path, "file_text": text} for path, text in FILES.items()]
+    )
     from_folder = rows_of(job(spark, no_data, output, folder=folder))
     assert from_folder
     assert_same_rows(from_folder, job(spark, table))
@@ -66,7 +70,8 @@ def test_a_backfill_finds_nothing_the_second_time(spark, awkward_data, output):
     assert jobs.raw_backfill(spark, awkward_data, output).isEmpty()
 
     store = ReportingStore(spark, f"{output}/reporting")
-    assert store.read_activity().count() == len(table_rows(awkward_data, "stored_activity")) + missing
+    stored = len(table_rows(awkward_data, "stored_activity"))
+    assert store.read_activity().count() == stored + missing
     last_seen = dict(tuples_of(store.sessions.read(), "session_id", "last_seen"))
     for before in table_rows(awkward_data, "stored_sessions"):
         assert last_seen[before["session_id"]] >= before["last_seen"]
@@ -96,3 +101,18 @@ def test_both_stores_recover_from_an_outage_by_the_files_that_landed(spark, data
     assert counts() == [(2, 2, 2)]
     compacted = jobs.normalized_files_compact(spark, data_dir, output, folder=output)
     assert tuples_of(compacted, "key_id", "record_count") == [("k/1", 2)]
+
+
+def test_records_that_are_filled_in_are_not_missed_again(spark, no_data, folder):
+    assert jobs.normalized_backfill(spark, no_data, folder, folder=folder).count() == 3
+    assert jobs.normalized_backfill(spark, no_data, folder, folder=folder).isEmpty()
+    compacted = jobs.normalized_files_compact(spark, no_data, folder=folder)
+    assert tuples_of(compacted, "key_id", "record_count") == [("key", 4)]
+
+
+def test_the_legacy_collectors_own_files_give_back_its_events(spark, awkward_data, output):
+    shown = ("event_index", "event_type", "user_email", "directory_device_id")
+    records = tuples_of(legacy_ingest(spark, awkward_data, output), *shown)
+    events = jobs.legacy_raw_read(spark, awkward_data, folder=output)
+    assert records and tuples_of(events, *shown) == records
+    assert events.select("file_path", "event_index").distinct().count() == len(records)

@@ -11,7 +11,9 @@ from fleettrail.operators.requests import with_request_context
 from fleettrail.sinks.landing import LegacyLandingZone, RawZone
 from tests.support import accepted, at, frame, tuples_of
 
-ODD_NAMES = ["", " ", "a/b", "..", "007", "~", "~~", "%2F*+", "__HIVE_DEFAULT_PARTITION__", "é" * 300]
+ODD_NAMES = [
+    "", " ", "a/b", "..", "007", "~", "~~", "%2F*+", "__HIVE_DEFAULT_PARTITION__", "é" * 300
+]
 
 
 @pytest.fixture
@@ -50,13 +52,18 @@ def test_any_key_and_device_id_make_a_folder_that_leads_back_to_them(zone, land)
 
 
 def test_the_devices_of_a_quiet_key_share_one_file_in_which_their_lines_adjoin(output, land):
-    land({"directory_device_id": f"d{n % 50:02d}", "title": f"{n % 50:02d} {n:03d}"} for n in range(200))
+    land(
+        {"directory_device_id": f"d{n % 50:02d}", "title": f"{n % 50:02d} {n:03d}"}
+        for n in range(200)
+    )
     (file,) = Path(output).glob("load=*/key=key/devices=*/landing_date=2025-09-20/part-*")
     assert titles_in(file.parent) == sorted(f"{n % 50:02d} {n:03d}" for n in range(200))
 
 
 def test_a_busy_key_gets_more_folders_and_a_lookup_opens_only_one(output, zone, land):
-    land(({"directory_device_id": f"d{n}", "title": f"d{n}"} for n in range(160)), rows_per_folder=10)
+    land(
+        ({"directory_device_id": f"d{n}", "title": f"d{n}"} for n in range(160)), rows_per_folder=10
+    )
     folders = list(Path(output).glob("load=*/key=key/devices=*/landing_date=*"))
     assert len(folders) == 16
 
@@ -76,7 +83,9 @@ def test_equal_lines_stay_under_the_first_device_of_their_own_request(zone, land
     ]
     land(events, "one")
     land(events[:2], "two")
-    first_load = [("a", "a"), ("a", "b"), ("a", "b"), ("b", "b"), ("unknown", None), ("unknown", "b")]
+    first_load = [
+        ("a", "a"), ("a", "b"), ("a", "b"), ("b", "b"), ("unknown", None), ("unknown", "b")
+    ]
     found = ("device_folder", "fields.directory_device_id")
     assert tuples_of(zone.read("one"), *found) == first_load
     assert tuples_of(zone.read(device_folder="a"), *found) == [("a", "a")] * 2 + [("a", "b")] * 3
@@ -84,17 +93,21 @@ def test_equal_lines_stay_under_the_first_device_of_their_own_request(zone, land
 
 def test_an_endless_number_in_an_undeclared_field_spoils_nothing(zone, land):
     land([{"directory_device_id": "d", "event_time": at(), "extra_json": f'{{"n":{"1" * 5000}}}'}])
-    assert tuples_of(landing_summary(zone.read()), "*") == [("key", "d", at().date(), 1, 1, at(), at())]
+    assert tuples_of(landing_summary(zone.read()), "*") == [
+        ("key", "d", at().date(), 1, 1, at(), at())
+    ]
 
 
 def test_legacy_bodies_land_unchanged(spark, output):
     body = '{\n\t"events": []\r\n}'
     requests = [
         {"received_at": at(), "key_id": "key", "body": body, "client": client}
-        for client in (None, "tab\tline\n%09")
+        for client in (None, "tab\tline\n\x1e%09")
     ]
     zone = LegacyLandingZone(spark, output)
     zone.land(frame(spark, "legacy_envelopes", requests), "one")
-    assert tuples_of(zone.read(), "client", "body") == [("tab\tline\n%09", body), ("unknown", body)]
+    assert tuples_of(zone.read(), "client", "body") == [
+        ("tab\tline\n\x1e%09", body), ("unknown", body)
+    ]
     (file,) = Path(output).glob("load=*/dt=2025-09-20/hour=12/part-*")
     assert f"{body}\tkeyId=key\tclient=unknown\n".encode() in file.read_bytes()

@@ -117,7 +117,10 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, request, tab
 def test_few_distinct_profiles_get_a_cluster_each(spark, data):
     uses = (("a", 0), ("b", 0), ("b", 24), ("c", 1), ("d", 2))
     events = accepted(
-        *(dict(event_type="HEARTBEAT", directory_device_id=d, event_time=at(hours=h)) for d, h in uses)
+        *(
+            dict(event_type="HEARTBEAT", directory_device_id=d, event_time=at(hours=h))
+            for d, h in uses
+        )
     )
     result = learning.device_usage_clusters(spark, data(accepted_events=events))
     clusters = dict(tuples_of(result, "directory_device_id", "cluster"))
@@ -137,10 +140,15 @@ def test_planted_departures_from_habit_rank_first(spark, data):
         visit(2, 5, domain="elsewhere.test"),
         visit(3, 6, event_type="DOWNLOAD", download_danger="file"),
     )
-    devices = [{"device_key": n, "directory_device_id": f"d{n}", "school": "North"} for n in range(5)]
-    rows = rows_of(learning.device_day_anomalies(spark, data(accepted_events=events, managed_devices=devices)))
+    devices = [
+        {"device_key": n, "directory_device_id": f"d{n}", "school": "North"} for n in range(5)
+    ]
+    rows = rows_of(
+        learning.device_day_anomalies(spark, data(accepted_events=events, managed_devices=devices))
+    )
     assert sorted(row["anomaly_rank"] for row in rows) == list(range(1, 61))
-    assert {row["directory_device_id"]: row["reason"] for row in rows if row["anomaly_rank"] <= 4} == {
+    first = [row for row in rows if row["anomaly_rank"] <= 4]
+    assert {row["directory_device_id"]: row["reason"] for row in first} == {
         "d0": "hour 03",
         "d1": "user stranger",
         "d2": "domain elsewhere.test",
@@ -150,7 +158,12 @@ def test_planted_departures_from_habit_rank_first(spark, data):
 
 @pytest.mark.parametrize("tables", ["awkward_data", "no_data"])
 @pytest.mark.parametrize(
-    "job", [learning.download_danger_model, learning.session_user_inference, learning.device_day_anomalies]
+    "job",
+    [
+        learning.download_danger_model,
+        learning.session_user_inference,
+        learning.device_day_anomalies,
+    ],
 )
 def test_scores_are_finite_on_any_input(spark, request, job, tables):
     rows = rows_of(job(spark, request.getfixturevalue(tables)))

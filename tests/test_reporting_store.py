@@ -62,11 +62,14 @@ def test_a_stopped_load_is_completed_without_storing_anything_twice(spark, awkwa
     activity = {row["activity_id"]: row for row in rows_of(store.read_activity())}
     assert len(activity) == store.read_activity().count() == len(earlier) + stored
     assert all(activity[row["activity_id"]] == row for row in earlier)
-    assert store.sessions.read().count() == len(table_rows(awkward_data, "stored_sessions")) + created
+    earlier_sessions = table_rows(awkward_data, "stored_sessions")
+    assert store.sessions.read().count() == len(earlier_sessions) + created
     assert 0 < failed == ErrorTable(spark, f"{output}/errors").read().count()
 
 
-@pytest.mark.parametrize("job", [jobs.activity_append, jobs.session_heartbeats, jobs.sessions_upsert])
+@pytest.mark.parametrize(
+    "job", [jobs.activity_append, jobs.session_heartbeats, jobs.sessions_upsert]
+)
 def test_the_same_load_again_changes_nothing(spark, awkward_data, output, job):
     job(spark, awkward_data, output)
     before = files_under(output)
@@ -84,7 +87,10 @@ def test_every_event_is_either_clean_or_quarantined(spark, awkward_data, output)
 
 
 def test_expiry_changes_only_stale_sessions_and_only_once(spark, awkward_data, output):
-    expired = {row["session_id"] for row in rows_of(jobs.stale_sessions_expire(spark, awkward_data, output))}
+    expired = {
+        row["session_id"]
+        for row in rows_of(jobs.stale_sessions_expire(spark, awkward_data, output))
+    }
     before = table_rows(awkward_data, "stored_sessions")
     closed = {"is_active": False, "updated_at": max(row["last_seen"] for row in before)}
     assert expired
@@ -96,7 +102,9 @@ def test_expiry_changes_only_stale_sessions_and_only_once(spark, awkward_data, o
 
 
 def test_filling_domains_changes_nothing_else_and_nothing_twice(spark, awkward_data, data, output):
-    domains = dict(tuples_of(jobs.domain_backfill(spark, awkward_data, output), "activity_id", "domain"))
+    domains = dict(
+        tuples_of(jobs.domain_backfill(spark, awkward_data, output), "activity_id", "domain")
+    )
     written = rows_of(spark.read.parquet(f"{output}/activity").select(*ACTIVITY.names))
     before = table_rows(awkward_data, "stored_activity")
     assert_same_rows(written, [row | {"domain": domains[row["activity_id"]]} for row in before])

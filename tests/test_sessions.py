@@ -13,7 +13,9 @@ def assign(spark):
 
     def run(*signals):
         rows = [
-            dict(signal_id=number, device_key=1, signal_time=time, signal_type=kind, user_email=user)
+            dict(
+                signal_id=number, device_key=1, signal_time=time, signal_type=kind, user_email=user
+            )
             for number, (time, kind, user) in enumerate(signals)
         ]
         return sessionize.assign_sessions(frame(spark, "browser_signals", rows))

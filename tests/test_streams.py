@@ -45,8 +45,8 @@ def test_the_stopped_collector_fills_its_stores_like_one_run(spark, awkward_data
     ingest_requests(spark, awkward_data, whole.path)
 
     def tables(stores):
-        reporting = stores.reporting
-        return stores.raw, stores.normalized, stores.hunting, stores.errors, reporting.sessions, reporting.activity
+        reporting = stores.reporting.sessions, stores.reporting.activity
+        return stores.raw, stores.normalized, stores.hunting, stores.errors, *reporting
 
     for table, expected in zip(tables(streamed), tables(whole)):
         assert_same_rows(table.read(), expected.read())

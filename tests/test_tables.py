@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from fleettrail.schemas import DATE, INT, TEXT, record
 from fleettrail.scratch import fresh_path, materialize, scratch_scope
-from fleettrail.sinks.tables import AppendTable, ByDay, DayTable, KeyedTable, SnapshotTable
+from fleettrail.sinks.tables import (
+    AppendTable,
+    ByDay,
+    DayTable,
+    KeyedTable,
+    SnapshotTable,
+    publish,
+    read_published,
+)
 from tests.support import tuples_of
 
 PAIRS = record(key=TEXT, value=INT)
@@ -38,7 +46,9 @@ def test_a_failed_write_leaves_the_earlier_table(spark, output, pairs):
     table = SnapshotTable(spark, output, PAIRS)
     table.replace(pairs(("a", 1)), "one")
     with pytest.raises(Exception, match="halfway"):
-        table.replace(pairs(("b", 2)).withColumn("value", F.raise_error("halfway").cast(INT)), "two")
+        table.replace(
+            pairs(("b", 2)).withColumn("value", F.raise_error("halfway").cast(INT)), "two"
+        )
     assert tuples_of(table.read(), "*") == [("a", 1)]
     table.replace(pairs(("b", 2)), "two")
     assert tuples_of(table.read(), "*") == [("b", 2)]
@@ -80,3 +90,11 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
         assert files and all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
     assert kept.count() == 1
+
+
+def test_publishing_again_replaces_what_readers_get(spark, output, pairs):
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, output)
+    publish(pairs(("a", 1)), output)
+    publish(pairs(("b", 2)), output)
+    assert tuples_of(read_published(spark, output), "*") == [("b", 2)]

@@ -19,7 +19,9 @@ LEGACY_EVENT = {
     "payload": {"url": "é", "title": None},
     "device": {"userEmail": "a", "serialNumber": None},
 }
-SPLINTERS = [*'{}[]",:\\ \t\x001eA', "", "", "null", '"title":null,', '"events":[],', '"device":{},']
+SPLINTERS = [
+    *'{}[]",:\\ \t\x001eA', "", "", "null", '"title":null,', '"events":[],', '"device":{},'
+]
 
 
 def damaged_bodies(event, count=3000):
