@@ -110,6 +110,5 @@ def write_raw_event() -> Column:
     extras = js.write_members(js.without(js.parse_object("extra_json"), EVENT_FIELDS.values()))
     # The last declared field is a string or null, so only the closing brace is trimmed.
     opened = F.rtrim(write_event(), F.lit("}"))
-    return F.concat(
-        F.concat_ws(",", opened, F.when(F.col("extra_json").isNotNull(), extras)), F.lit("}")
-    )
+    extended = F.concat(F.concat_ws(",", opened, extras), F.lit("}"))
+    return F.when(F.col("extra_json").isNull(), write_event()).otherwise(extended)

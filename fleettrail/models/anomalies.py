@@ -1,9 +1,10 @@
 """Device days that depart from the habits of the device and of its school.
 
-A day is a set of facts: the hours, users, domains and kinds of downloads that occur in it. A
-fact is as surprising as it is rare on the device's other days. Where the device has few of
-those, the school's habits fill in. The surprise in each aspect is then measured against the
-school's other days, because some schools are more varied than others.
+A day is a set of facts: the hours, users, domains and kinds of downloads that occur in it, and
+whether a domain or a kind of download occurs in a burst. A fact is as surprising as it is rare on
+the device's other days. The day's surprise in each aspect is then measured against that of those
+other days, because some devices do something new every day. Wherever a device has few other days,
+its school's habits fill in.
 """
 
 from functools import reduce
@@ -25,13 +26,16 @@ _ASPECTS = ("hour", "user", "domain", "download")
 _DEVICE_DAY = ("directory_device_id", "usage_date")
 # The school's habits weigh as much as this many of the device's own days.
 _SCHOOL_WEIGHT = 3.0
+# The numbers of repeats in a day from which a domain or a kind of download is a burst.
+_BURST_SIZES = [16, 64, 256]
 
 
 def rank_device_days(events: DataFrame, activity: DataFrame, devices: DataFrame) -> DataFrame:
     """Every device day with its `anomaly_rank`, `score`, a score per aspect and a `reason`.
 
-    An aspect's score is in standard deviations above the school's mean, and 0 below it. `score`
-    is their Euclidean length. `reason` is the most surprising fact of the leading aspect.
+    An aspect's score is how far its surprise exceeds the device's usual one, in standard
+    deviations of the school's days. `score` is their Euclidean length. `reason` is the most
+    surprising fact of the leading aspect.
     """
     schools = devices.groupBy("directory_device_id").agg(
         F.max(blank_to_null("school")).alias("school")
@@ -87,10 +91,22 @@ def _facts(history: DataFrame) -> DataFrame:
         .withColumn("usage_date", utc_date("event_time"))
         .select(*_DEVICE_DAY, F.inline(F.array(*facts)))
         .where(F.col("value").isNotNull())
-        .distinct()
+        .groupBy(*_DEVICE_DAY, "aspect", "value")
+        .count()
+        .select(*_DEVICE_DAY, "aspect", F.explode(_with_bursts()).alias("value"))
     )
 
 
+def _with_bursts() -> Column:
+    """A counted fact's value, and one more for each size of burst that it reaches."""
+    can_burst = F.col("aspect").isin("domain", "download")
+    bursts = (
+        F.when(can_burst & (F.col("count") >= size), F.concat("value", F.lit(f", {size}+ times")))
+        for size in _BURST_SIZES
+    )
+    return F.array_compact(F.array("value", *bursts))
+
+
 def _with_surprise(facts: DataFrame) -> DataFrame:
     """Add `surprise`: minus the log of the fact's chance, learned from all other days."""
     device_days = facts.groupBy("school", "directory_device_id").agg(
@@ -127,6 +143,12 @@ def _surprise_per_day(facts: DataFrame) -> DataFrame:
 
 
 def _excess(aspect: str) -> Column:
-    """The floor under the spread keeps a trifle in a very regular school from topping the list."""
+    # This window holds at most one row per day.
+    device = Window.partitionBy("directory_device_id")
+    on_other_days = F.sum(aspect).over(device) - F.col(aspect)
+    usual = (on_other_days + _SCHOOL_WEIGHT * F.col(f"{aspect}_mean")) / (
+        F.count("*").over(device) - 1 + _SCHOOL_WEIGHT
+    )
+    # The floor under the spread keeps a trifle in a very regular school from topping the list.
     spread = F.greatest(F.col(f"{aspect}_spread"), F.lit(1.0))
-    return F.round(F.greatest((F.col(aspect) - F.col(f"{aspect}_mean")) / spread, F.lit(0.0)), 6)
+    return F.round(F.greatest((F.col(aspect) - usual) / spread, F.lit(0.0)), 6)

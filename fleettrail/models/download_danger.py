@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,18 +55,18 @@ def _traits() -> Column:
 
 
 def train(downloads: DataFrame) -> PipelineModel:
-    """Fit a logistic regression over hashed traits to the training rows.
+    """Fit a logistic regression over the traits to the training rows.
 
     Rows with equal traits become one weighted example, so the passes do not grow with repeats.
     """
-    # One traitless example of each label acts as a prior, so that any history can be fitted.
+    # One blank example of each label acts as a prior, so that any history can be fitted.
     prior = downloads.sparkSession.range(2, numPartitions=1).select(
-        F.array().cast("array<string>").alias("traits"), F.col("id").cast("int").alias("label")
+        F.lit(["blank"]).alias("traits"), F.col("id").cast("int").alias("label")
     )
     training = downloads.where(F.col("split") == "train").select(*prior.columns)
     examples = training.union(prior).groupBy(*prior.columns).count()
     stages = [
-        HashingTF(inputCol="traits", outputCol="features", numFeatures=2**16, binary=True),
+        CountVectorizer(inputCol="traits", outputCol="features", binary=True),
         LogisticRegression(
             weightCol="count", regParam=0.005, standardization=False, maxIter=40, tol=1e-4
         ),

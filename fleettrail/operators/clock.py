@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 def as_of_time(
     as_of: datetime.datetime | None, rows: DataFrame, clock: str = "received_at"
 ) -> Column:
-    """`as_of` (UTC unless it has a zone), or else the latest `clock` value of `rows`."""
+    """`as_of` (UTC unless it has a zone), or else the latest `clock` value of `rows`.
+
+    Either is a literal, so that filters on it reach the scan.
+    """
     if as_of is None:
-        return rows.agg(F.max(clock)).scalar()
+        (latest,) = rows.agg(F.unix_micros(F.max(clock))).first()
+        return F.timestamp_micros(F.lit(latest).cast("long"))
     zoned = as_of if as_of.tzinfo else as_of.replace(tzinfo=datetime.UTC)
     return F.lit(zoned.isoformat()).cast("timestamp")
 

@@ -5,7 +5,7 @@ files. Devices therefore share folders by the first digits of their id's hash. A
 digits on a day as it takes to keep its folders small, and none while one folder will do.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.functions.folder_names import device_group, is_spelled_out, key_folder
@@ -13,7 +13,7 @@ from fleettrail.functions.times import utc_date
 from fleettrail.scratch import materialize
 
 FOLDER_LEVELS = ("key", "devices", "landing_date")
-_ROWS_PER_FOLDER = 1_000_000
+_ROWS_PER_FOLDER = 250_000
 
 
 def file_events(
@@ -22,10 +22,16 @@ def file_events(
     """Add the `FOLDER_LEVELS` to events with their request context, and gather each folder's.
 
     `sized_like` is counted per key and day to choose the number of folders. It is the table of
-    events or requests that `events` come from. A folder too large for one task is split.
+    events or requests that `events` come from.
     """
     day_of_key = ["key_id", "landing_date"]
     landing_date = utc_date("received_at")
+    events = events.withColumn("landing_date", landing_date)
+    if sized_like.count() <= rows_per_folder:
+        # A small load spends its time on opening files, which all cores can share.
+        cores = events.sparkSession.sparkContext.defaultParallelism
+        return _with_folders(events, digits=F.lit(0)).repartition(cores, *FOLDER_LEVELS)
+
     digits = F.ceil(F.log(16.0, F.col("count") / rows_per_folder)).cast("int")
     busy_days = materialize(
         sized_like.withColumn("landing_date", landing_date)
@@ -34,15 +40,14 @@ def file_events(
         .where(F.col("count") > rows_per_folder)
         .select(*day_of_key, digits.alias("_digits"))
     )
-    group = device_group(
-        "device_folder",
-        digits=F.coalesce("_digits", F.lit(0)),
-        is_mixed=F.col("mixes_devices") | ~is_spelled_out("key_id"),
-    )
-    return (
-        events.withColumn("landing_date", landing_date)
-        .join(busy_days, day_of_key, "left")
-        .withColumns({"key": key_folder("key_id"), "devices": group})
-        .select(*events.columns, *FOLDER_LEVELS)
-        .hint("rebalance", *FOLDER_LEVELS)
+    sized = events.join(busy_days, day_of_key, "left")
+    filed = _with_folders(sized, digits=F.coalesce("_digits", F.lit(0))).drop("_digits")
+    # Rebalancing splits the folder of a hot device over several tasks.
+    return filed.hint("rebalance", *FOLDER_LEVELS)
+
+
+def _with_folders(events: DataFrame, digits: Column) -> DataFrame:
+    is_mixed = F.col("mixes_devices") | ~is_spelled_out("key_id")
+    return events.withColumns(
+        {"key": key_folder("key_id"), "devices": device_group("device_folder", digits, is_mixed)}
     )

@@ -14,11 +14,12 @@ from fleettrail.functions.events import (
 from fleettrail.functions.text import blank_to_null, has_text
 from fleettrail.functions.times import utc_date
 from fleettrail.operators.joins import join_null_safe
+from fleettrail.scratch import materialize
 
 
 def key_rotation_progress(events: DataFrame) -> DataFrame:
     """Per signing key, the devices that still use it and the key that most of the rest took."""
-    uses = (
+    uses = materialize(
         events.where(has_device())
         .groupBy("directory_device_id", "key_id")
         .agg(F.min("received_at").alias("first_used"), F.max(arrival()).alias("last_use"))
@@ -64,15 +65,17 @@ def extension_version_rollout(events: DataFrame) -> DataFrame:
         F.struct(F.col(version).alias("extension_version"), F.lit(change).alias("change"))
         for version, change in (("held", 1), ("left", -1))
     ]
-    by_version = Window.partitionBy("extension_version").orderBy("day")
-    last_day = events.agg(utc_date(F.max("received_at"))).scalar()
-    is_report_day = F.col("report_date") == F.col("day")
-    return (
+    changes = materialize(
         device_days.select("day", F.inline(F.array(*moves)))
         .where(F.col("extension_version").isNotNull())
         .groupBy("extension_version", "day")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("reporting"))
-        .withColumn("device_count", F.sum("change").over(by_version))
+    )
+    by_version = Window.partitionBy("extension_version").orderBy("day")
+    last_day = changes.agg(F.max("day")).scalar()
+    is_report_day = F.col("report_date") == F.col("day")
+    return (
+        changes.withColumn("device_count", F.sum("change").over(by_version))
         .withColumn("until", F.date_sub(F.lead("day").over(by_version), 1))
         .where(F.col("device_count") > 0)
         .withColumn("until", F.coalesce("until", last_day))

@@ -6,7 +6,7 @@ signals AS (
     SELECT
         timeout_minutes,
         count(*) AS signal_count,
-        (epoch_us(max(signal_time)) - epoch_us(min(signal_time))) / 1e6 AS seconds
+        epoch_us(max(signal_time)) - epoch_us(min(signal_time)) AS micros
     FROM (${signal_sessions})
     WHERE signal_type <> 'SUSPEND'
     GROUP BY timeout_minutes, device_key, session_no
@@ -15,7 +15,7 @@ SELECT
     timeout_minutes,
     count(signal_count) AS session_count,
     count(*) FILTER (signal_count = 1) AS single_signal_count,
-    avg(seconds) AS mean_seconds,
-    max(seconds) AS max_seconds
+    sum(micros) / 1e6 / count(micros) AS mean_seconds,
+    max(micros) / 1e6 AS max_seconds
 FROM timeouts LEFT JOIN sessions USING (timeout_minutes)
 GROUP BY ALL

@@ -1,4 +1,4 @@
-"""Immutable text files: events by key, device and day; legacy bodies by day and hour."""
+"""Immutable gzipped text: events by key, device and day; legacy bodies by day and hour."""
 
 import datetime
 from abc import ABC, abstractmethod
@@ -32,14 +32,19 @@ _DEVICE = "directory_device_id"
 
 class _TextZone(LoadedFolder):
     _SEPARATOR = "\n"
-    # The recovery jobs read a file in one piece.
-    _RECORDS_PER_FILE = 100_000
+    _WRITE_OPTIONS = {
+        # Repeated field names make plain lines many times larger than the same rows in Parquet.
+        "compression": "gzip",
+        "zlib.compress.level": "BEST_SPEED",
+        # A file is read by one task, and by the recovery jobs in one piece.
+        "maxRecordsPerFile": "100000",
+    }
 
     def _write_text(self, records: DataFrame, path: str) -> None:
         """Write the column `value`, in a level of folders for each other column."""
         (
             records.write.mode("append")
-            .option("maxRecordsPerFile", self._RECORDS_PER_FILE)
+            .options(**self._WRITE_OPTIONS)
             .partitionBy(*records.drop("value").columns)
             .text(path, lineSep=self._SEPARATOR)
         )

@@ -44,13 +44,14 @@ def read_folder(spark: SparkSession, folder: str, *containers: str) -> DataFrame
         raise FileNotFoundError(folder)
     root = Folder(spark, folder).full_path().rstrip("/")
     paths = [f"{root}/{name}" for name in Folder(spark, root).names() if name in containers]
-    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
-    relative = F.substr("path", F.lit(len(root) + 2))
+    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    relative = F.substr(path, F.lit(len(root) + 2))
     # A file system drops the empty folder name of an empty device id.
     without_device = r"\A([a-z]+/[^/]+)(/\d{4}/\d\d/\d\d/[^/]+)\z"
     return files.select(
         F.regexp_replace(relative, without_device, "$1/$2").alias("file_path"),
-        F.col("content").cast("string").alias("file_text"),
+        F.col("value").alias("file_text"),
     )
 
 

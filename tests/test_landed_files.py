@@ -20,7 +20,7 @@ from tests.support import (
 EVENT = json.dumps({"eventType": "LOGIN", "eventTimeUtc": "2025-09-20T10:00:00Z", "title": "é"})
 RECORD = json.dumps({"UserEmail_s": "a", "KeyId_s": "own", "EventTimeUtc_t": "soon"})
 FILES = {
-    "raw/key/a b/c%20/2025/09/20/1.jsonl": f"{EVENT}\n\ncut short\n{EVENT}",
+    "raw/key/a b/c%20+é/2025/09/20/1.jsonl": f"{EVENT}\n\ncut short\n{EVENT}",
     "raw/key//2025/09/20/2.jsonl": EVENT,
     "normalized/key/d/2025/09/20/3.jsonl": f"{RECORD}\n[1]",
     "legacy/dt=2025-09-20/hour=07/events-4.jsonl": '{"events":\n[{}]}\tkeyId=k\tclient=c\n',

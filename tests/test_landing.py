@@ -1,5 +1,6 @@
 """Landing zones: few files, yet every line can be found by key, device and day."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -35,8 +36,8 @@ def land(spark, zone):
 
 
 def titles_in(folder):
-    files = Path(folder).glob("part-*")
-    return [json.loads(line)["title"] for file in files for line in file.read_text().splitlines()]
+    texts = (gzip.decompress(file.read_bytes()) for file in Path(folder).glob("part-*"))
+    return [json.loads(line)["title"] for text in texts for line in text.splitlines()]
 
 
 def test_any_key_and_device_id_make_a_folder_that_leads_back_to_them(zone, land):
@@ -110,4 +111,4 @@ def test_legacy_bodies_land_unchanged(spark, output):
         ("tab\tline\n\x1e%09", body), ("unknown", body)
     ]
     (file,) = Path(output).glob("load=*/dt=2025-09-20/hour=12/part-*")
-    assert f"{body}\tkeyId=key\tclient=unknown\n".encode() in file.read_bytes()
+    assert f"{body}\tkeyId=key\tclient=unknown\n".encode() in gzip.decompress(file.read_bytes())

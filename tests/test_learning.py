@@ -128,11 +128,25 @@ def test_few_distinct_profiles_get_a_cluster_each(spark, data):
     assert set(clusters.values()) == {0, 1, 2}
 
 
-def test_planted_departures_from_habit_rank_first(spark, data):
-    def visit(device, day, **changes):
-        habit = {"event_type": "NAVIGATION", "domain": "school.test", "user_email": f"u{device}"}
-        return habit | {"directory_device_id": f"d{device}", "event_time": at(days=day)} | changes
+def visit(device, day, **changes):
+    habit = {"event_type": "NAVIGATION", "domain": "school.test", "user_email": f"u{device}"}
+    return habit | {"directory_device_id": f"d{device}", "event_time": at(days=day)} | changes
+
+
+def test_a_burst_outranks_a_device_that_roams_every_day(spark, data):
+    events = accepted(
+        *(visit(device, day) for device in range(6) for day in range(20)),
+        *(visit(0, day, domain=f"{day}-{n}.test") for day in range(20) for n in range(5)),
+        *[visit(1, 7)] * 64,
+    )
+    ranked = learning.device_day_anomalies(spark, data(accepted_events=events))
+    first = ranked.where("anomaly_rank = 1")
+    assert tuples_of(first, "directory_device_id", "usage_date", "reason") == [
+        ("d1", at(days=7).date(), "domain school.test, 64+ times")
+    ]
 
+
+def test_planted_departures_from_habit_rank_first(spark, data):
     events = accepted(
         *(visit(device, day) for device in range(6) for day in range(10)),
         visit(0, 3, event_time=at(days=3, hours=-9)),
