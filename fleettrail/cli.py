@@ -14,7 +14,11 @@ from fleettrail.plans import JOBS
 from fleettrail.session import build_session
 from fleettrail.sinks.isolation import DailyOutage
 
-_READERS = {datetime.datetime: datetime.datetime.fromisoformat, DailyOutage: DailyOutage.parse}
+_READERS = {
+    datetime.date: datetime.date.fromisoformat,
+    datetime.datetime: datetime.datetime.fromisoformat,
+    DailyOutage: DailyOutage.parse,
+}
 
 # Help for the options that several jobs share; a job's own are explained in its description.
 _HELP = {
@@ -23,6 +27,7 @@ _HELP = {
     "requests_path": "read the requests from here instead of the data folder",
     "settings_path": "read the collector's settings from here instead of the data folder",
     "folder": "read the files below this folder instead of the table landed_files",
+    "since": "take only the files that landed on this day, yyyy-MM-dd, or later",
     "as_of": "the ISO time that stands for now, UTC unless it has an offset",
     "timeout_minutes": "the longest pause within a session",
     "strict": "refuse batches with an event that lacks its type or time",

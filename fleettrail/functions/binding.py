@@ -1,7 +1,9 @@
-"""Ways to compute a costly expression once although several others read it."""
+"""Ways to build or compute a costly expression once although it is used several times."""
 
 from collections.abc import Callable, Iterable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,21 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep an expression that is slow to put together, so that a stream does so only once.
+
+    Its arguments are column names or other plain values. It is kept per Spark context, because
+    it lives in that context's JVM.
+    """
+    in_context = lru_cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def kept(*arguments: object) -> Column:
+        return in_context(SparkContext.getOrCreate(), *arguments)
+
+    return kept
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` evaluated once however often the body uses it."""
     return F.transform(F.array(value), body)[0]

@@ -1,13 +1,11 @@
 """Request bodies and payloads of the legacy collector."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleettrail.functions import plain_json as plain
 from fleettrail.functions import strict_json as js
-from fleettrail.functions.binding import as_struct, let
+from fleettrail.functions.binding import as_struct, built_once, let
 from fleettrail.functions.times import parse_iso_time
 from fleettrail.functions.wire import all_or_nothing, listed_events
 from fleettrail.schemas import texts
@@ -38,7 +36,7 @@ _PLAIN_BATCH = plain.object_of({"events": plain.array_of(_PLAIN_EVENT)})
 _PLAIN_PAYLOAD = plain.flat_object(texts(PAYLOAD_FIELDS.values()).simpleString())
 
 
-@cache
+@built_once
 def read_legacy_batch(body: str) -> Column:
     """The events of a legacy body; null unless all of it is well formed.
 
@@ -87,7 +85,7 @@ def _any_event(members: Column) -> Column:
     return F.when(members.isNotNull(), let(js.pick(members, _EVENT_FIELDS, any_case=True), typed))
 
 
-@cache
+@built_once
 def read_payload(payload: str) -> Column:
     """A struct of the `PAYLOAD_FIELDS` as the hunting table spells them.
 

@@ -3,20 +3,15 @@
 An event object's declared fields are absent, null or strings, and their names match in any
 letter case. Its time must be an ISO time and its session a UUID. It is read as a struct of the
 declared fields, followed by the undeclared ones as `extra_names` and `extra_json`.
-
-The readers take the name of a text column. They are slow to put together, so they are cached
-and a stream builds them only once.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fleettrail.functions import plain_json as plain
 from fleettrail.functions import strict_json as js
-from fleettrail.functions.binding import let
+from fleettrail.functions.binding import built_once, let
 from fleettrail.functions.ids import is_uuid
 from fleettrail.functions.times import parse_iso_time
 from fleettrail.schemas import EVENT_FIELDS, TEXT, texts
@@ -25,7 +20,7 @@ PLAIN_EVENT = plain.object_of(dict.fromkeys(EVENT_FIELDS.values(), plain.OPTIONA
 _PLAIN_BATCH = plain.object_of({"events": plain.array_of(PLAIN_EVENT)})
 
 
-@cache
+@built_once
 def read_event(text: str) -> Column:
     """The event that `text` holds; null unless it is exactly one valid event object."""
     return F.when(PLAIN_EVENT.fits(text), _plain_event(PLAIN_EVENT.read(text))).otherwise(
@@ -33,7 +28,7 @@ def read_event(text: str) -> Column:
     )
 
 
-@cache
+@built_once
 def read_batch(body: str) -> Column:
     """The events of a `{"events": [...]}` body; null unless all of it is well formed.
 
@@ -98,13 +93,13 @@ def all_or_nothing(events: Column) -> Column:
     return let(events, lambda bound: F.when(F.forall(bound, F.isnotnull), bound))
 
 
-@cache
+@built_once
 def write_event() -> Column:
     """The row's declared fields as an event object."""
     return js.write_object(EVENT_FIELDS)
 
 
-@cache
+@built_once
 def write_raw_event() -> Column:
     """The row as an event object, with the undeclared fields that `extra_json` holds."""
     extras = js.write_members(js.without(js.parse_object("extra_json"), EVENT_FIELDS.values()))

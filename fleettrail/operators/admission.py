@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleettrail.concurrency import spread
-from fleettrail.functions.binding import let, with_computed
+from fleettrail.functions.binding import built_once, let, with_computed
 from fleettrail.functions.legacy_wire import read_legacy_batch
 from fleettrail.functions.signing import request_signature
 from fleettrail.functions.text import blank_to_null, has_text, is_blank, trim_space, utf8_length
 from fleettrail.functions.times import SECOND, micros_between, parse_iso_time, utc_date
 from fleettrail.functions.wire import read_batch
+from fleettrail.operators.joins import union_all
 from fleettrail.operators.rate_limit import RateLimiter, TokenBucket
 from fleettrail.scratch import materialize
 from fleettrail.sources.keys import key_registry, legacy_key_registry
@@ -52,6 +53,7 @@ class AdmissionRules:
     strict: bool = False
 
 
+@built_once
 def has_headers() -> Column:
     return has_text("key_id") & has_text("ts_header") & has_text("signature")
 
@@ -86,6 +88,7 @@ def _with_credentials(requests: DataFrame, settings: DataFrame) -> DataFrame:
     return requests.withColumn("_signed_at", signed_at).join(keys, "key_id", "left")
 
 
+@built_once
 def _signature_error(max_skew_seconds: int) -> Column:
     skew = F.abs(micros_between("_signed_at", "received_at"))
     expected = request_signature("signing_key", "ts_header", "body")
@@ -254,9 +257,7 @@ def admission_funnel(**judged_by_collector: DataFrame) -> DataFrame:
         )
         for collector, judged in judged_by_collector.items()
     ]
-    requests = labelled[0]
-    for more in labelled[1:]:
-        requests = requests.unionByName(more)
+    requests = union_all(*labelled)
     day_of_key = ["collector", "received_date", "key_id"]
     all_statuses = F.sum("request_count").over(Window.partitionBy(*day_of_key))
     return (

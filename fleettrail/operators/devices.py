@@ -1,15 +1,14 @@
 """What is known about each device: its last state, its holders, and whether it still reports."""
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettrail.functions.events import ARRIVAL_ORDER, has_device, has_user, is_timed
+from fleettrail.functions.events import has_device, has_user, is_timed
 from fleettrail.functions.times import DAY, micros_between
 from fleettrail.operators.clock import as_of_time
-from fleettrail.operators.joins import join_null_safe
+from fleettrail.operators.joins import join_null_safe, union_all
 from fleettrail.operators.ordered import OrderedGroups, following, previous, running_count
 from fleettrail.operators.store_rows import to_store_rows
 from fleettrail.schemas import TEXT, TIME, record
@@ -39,42 +38,32 @@ _LAST_KNOWN = {
 }
 
 
-def devices_from_events(events: DataFrame) -> DataFrame:
-    return _last_known(to_store_rows(events), ARRIVAL_ORDER)
-
-
-def devices_from_sessions(sessions: DataFrame) -> DataFrame:
-    return _last_known(sessions, ("session_start_time", "session_id"))
-
+def describe_devices(events: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+    """The devices table from events and, before all of those, from the starts of `sessions`."""
+    contacts = to_store_rows(events).selectExpr(
+        "directory_device_id", *_LAST_KNOWN.values(), "received_at as seen_at", "event_id"
+    )
+    order = F.struct("seen_at", "event_id")
+    if sessions is not None:
+        starts = sessions.withColumnRenamed("session_start_time", "seen_at")
+        contacts = union_all(contacts, starts)
+        order = F.struct(F.col("event_id").isNotNull(), "seen_at", "event_id", "session_id")
 
-def _last_known(observations: DataFrame, order: Sequence[str]) -> DataFrame:
     def last_non_null(source: str) -> Column:
-        return F.max_by(source, F.when(F.col(source).isNotNull(), F.struct(*order)))
+        return F.max_by(source, F.when(F.col(source).isNotNull(), order))
 
     return (
-        observations.groupBy("directory_device_id")
+        contacts.groupBy("directory_device_id")
         .agg(
             F.lit(DEVICE_TYPE).alias("device_type"),
-            F.min(order[0]).alias("first_seen"),
-            F.max(order[0]).alias("last_seen"),
+            F.min("seen_at").alias("first_seen"),
+            F.max("seen_at").alias("last_seen"),
             *(last_non_null(source).alias(name) for name, source in _LAST_KNOWN.items()),
         )
         .select(*DEVICES.names)
     )
 
 
-def update_devices(known: DataFrame, observed: DataFrame) -> DataFrame:
-    """The newly `observed` devices, completed with what was `known` about them."""
-    earlier = known.select("directory_device_id", F.struct(*DEVICES.names).alias("earlier"))
-    return (
-        observed.join(earlier, "directory_device_id", "left")
-        .withColumns({name: F.coalesce(name, f"earlier.{name}") for name in _LAST_KNOWN})
-        .withColumn("first_seen", F.least("first_seen", "earlier.first_seen"))
-        .withColumn("last_seen", F.greatest("last_seen", "earlier.last_seen"))
-        .select(*DEVICES.names)
-    )
-
-
 def device_user_history(events: DataFrame) -> DataFrame:
     """The periods in which one user held a device; each lasts until the next begins."""
     order = ("event_time", "event_id")

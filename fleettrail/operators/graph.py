@@ -7,6 +7,7 @@ from fleettrail.functions.events import has_known_device, has_user, is_timed, is
 from fleettrail.functions.text import has_text
 from fleettrail.operators.components import connected_components
 from fleettrail.operators.joins import join_null_safe
+from fleettrail.operators.reachability import earliest_reach
 from fleettrail.scratch import materialize
 from fleettrail.vocabulary import ACCEPTED_VERDICT, DOWNLOAD
 
@@ -72,40 +73,27 @@ def resolve_device_identities(sightings: DataFrame) -> DataFrame:
 def trace_exposure(events: DataFrame) -> DataFrame:
     """The earliest time at which an accepted download can have reached each user and device.
 
-    Exposure passes between a user and a device with any event at or after it. Each step follows
-    the contacts of only those nodes whose time the step before improved, and ends in a written
-    table of one row per exposed node. The steps go on until nothing improves.
+    Exposure passes between a user and a device with any event at or after it.
     """
     events = events.where(is_timed() & has_user() & has_known_device())
     user, device = _node(_USER, "user_email"), _node(_DEVICE, "directory_device_id")
-    exposed = materialize(
+    time = F.unix_micros("event_time")
+    sources = materialize(
         events.where(is_type(DOWNLOAD) & (F.col("download_danger") == ACCEPTED_VERDICT))
         .groupBy(device.alias("node"))
-        .agg(F.min("event_time").alias("exposed_at"))
-        .withColumns({"is_source": F.lit(True), "is_news": F.lit(True)})
+        .agg(F.min(time).alias("since"))
     )
     contacts = materialize(
-        events.where(F.col("event_time") >= exposed.agg(F.min("exposed_at")).scalar())
-        .select(user.alias("user"), device.alias("device"), "event_time")
+        events.where(time >= sources.agg(F.min("since")).scalar())
+        .select(user.alias("a"), device.alias("b"), time.alias("at"))
         .distinct()
     )
-    both_ways = [
-        F.struct(F.col(one).alias("node"), F.col(other).alias("neighbour"))
-        for one, other in (("user", "device"), ("device", "user"))
-    ]
-    links = contacts.select(F.inline(F.array(*both_ways)), "event_time")
-    known, offered = F.min("exposed_at"), F.min("reached_at")
-    improved = (
-        F.least(known, offered).alias("exposed_at"),
-        (F.count_if("is_source") > 0).alias("is_source"),
-        (known.isNull() | (offered < known)).alias("is_news"),
-    )
-    while not exposed.where("is_news").isEmpty():
-        reached = (
-            links.join(exposed.where("is_news"), "node")
-            .where("event_time >= exposed_at")
-            .selectExpr("neighbour as node", "event_time as reached_at")
+    return (
+        earliest_reach(sources, contacts)
+        .join(sources.withColumnRenamed("since", "downloaded_at"), "node", "left")
+        .select(
+            *_node_parts(),
+            F.timestamp_micros("since").alias("exposed_at"),
+            F.col("downloaded_at").isNotNull().alias("is_source"),
         )
-        offers = exposed.unionByName(reached, allowMissingColumns=True)
-        exposed = materialize(offers.groupBy("node").agg(*improved))
-    return exposed.select(*_node_parts(), "exposed_at", "is_source")
+    )

@@ -12,7 +12,7 @@ from fleettrail.functions.network import site
 from fleettrail.functions.text import blank_to_null
 from fleettrail.functions.times import HOUR, MINUTE, seconds_between, shifted
 from fleettrail.operators.clock import as_of_time
-from fleettrail.operators.joins import join_null_safe
+from fleettrail.operators.joins import join_null_safe, union_all
 from fleettrail.operators.numbering import number_rows
 from fleettrail.operators.ordered import OrderedGroups, first_of_groups, previous, running_count
 from fleettrail.vocabulary import DOWNLOAD, HARMLESS_VERDICTS, NAVIGATION
@@ -20,11 +20,8 @@ from fleettrail.vocabulary import DOWNLOAD, HARMLESS_VERDICTS, NAVIGATION
 
 def visits(*tables: DataFrame) -> DataFrame:
     """The navigations of event or activity tables that have a site, given as `domain`."""
-    rows = tables[0]
-    for more in tables[1:]:
-        rows = rows.unionByName(more, allowMissingColumns=True)
     return (
-        with_computed(rows.where(is_type(NAVIGATION)), "_site", site())
+        with_computed(union_all(*tables).where(is_type(NAVIGATION)), "_site", site())
         .where(F.col("_site").isNotNull())
         .drop("domain")
         .withColumnRenamed("_site", "domain")

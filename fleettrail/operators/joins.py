@@ -1,4 +1,4 @@
-"""Joins on keys that may be null, and on keys that may be hot."""
+"""Combining tables: joins on keys that may be null or hot, and unions of unlike columns."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -18,3 +18,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     same = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def union_all(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, matched by column name; a column that a table lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

@@ -7,6 +7,7 @@ from fleettrail.functions.binding import with_computed
 from fleettrail.functions.events import is_timed
 from fleettrail.functions.ids import stable_uuid
 from fleettrail.functions.times import DAY, shifted, utc_date, utc_midnight
+from fleettrail.operators.clock import is_day_of
 from fleettrail.operators.joins import join_null_safe
 from fleettrail.schemas import EVENT_FIELDS
 from fleettrail.sources.landed import NORMALIZED, RAW, event_files, line_device, split_lines
@@ -91,9 +92,9 @@ def reconcile(files: DataFrame, activity: DataFrame) -> DataFrame:
         .union(lines_of(NORMALIZED))
         .union(stored)
         .toDF("landing_date", "directory_device_id", "place")
+        .where(is_day_of(event_files(files, RAW), "landing_date"))
         .groupBy("landing_date", "directory_device_id")
         .agg(*counts)
-        .join(event_files(files, RAW).select("landing_date").distinct(), "landing_date")
         .withColumn(
             "is_consistent",
             (raw_count == F.col("normalized_count")) & (raw_count == F.col("stored_count")),

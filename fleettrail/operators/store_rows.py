@@ -18,6 +18,7 @@ from fleettrail.functions.network import site
 from fleettrail.functions.text import has_text
 from fleettrail.functions.times import MINUTE, micros_between, seconds_between
 from fleettrail.operators.clock import as_of_time
+from fleettrail.operators.joins import union_all
 from fleettrail.schemas import SESSIONS
 from fleettrail.vocabulary import (
     CLOSING_TYPES,
@@ -45,8 +46,9 @@ ATTRIBUTION_COLUMNS = (
     "extension_version",
 )
 
-# What a session keeps from its first event.
-_SESSION_ATTRIBUTES = (
+_FIXED_BY_FIRST_EVENT = (
+    "session_start_time",
+    "created_at",
     "directory_device_id",
     "device_serial",
     "user_email",
@@ -82,48 +84,50 @@ def to_store_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def fold_sessions(rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Per session, all that `merge_sessions` needs to know of its store rows.
+def as_sessions(events: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """Each event as the session that it would create, for `merge_sessions`.
 
-    It is an aggregate, so the rows of a hot session collapse before the shuffle.
+    `first_event` is its place in `order`, and so is `closing_event` if it is a logout or an end.
     """
-    position = F.struct(*order)
-    closing = F.max(F.when(is_type(*CLOSING_TYPES), position))
-    return rows.groupBy("session_id").agg(
-        F.min_by(F.struct(*_SESSION_ATTRIBUTES), position).alias("first"),
-        F.min("received_at").alias("first_received"),
-        F.max("received_at").alias("last_received"),
-        closing.isNotNull().alias("any_closes"),
-        F.coalesce(closing > F.min(position), F.lit(False)).alias("later_closes"),
+    place = F.struct(*order)
+    times = ("session_start_time", "created_at", "last_seen", "updated_at")
+    return (
+        to_store_rows(events)
+        .withColumns({**dict.fromkeys(times, F.col("received_at")), "is_active": F.lit(True)})
+        .select(
+            *SESSIONS.names,
+            place.alias("first_event"),
+            F.when(is_type(*CLOSING_TYPES), place).alias("closing_event"),
+        )
     )
 
 
-def merge_sessions(folded: DataFrame, sessions: DataFrame, *, backdated: bool = False) -> DataFrame:
-    """The sessions that the rows behind `folded` insert or change.
+def merge_sessions(*versions: DataFrame, backdated: bool = False) -> DataFrame:
+    """One row per session, from rows of `as_sessions`, of this function and of a sessions table.
 
-    An unseen session takes its attributes from its first row and starts active, even if that
-    row is a closing one. Every other row only moves the last-seen time, and if it is a closing
-    one ends the session for good. With `backdated`, the rows are older arrivals and never move
-    a time backwards.
+    The earliest version, which is the table's if it has one, fixes a session's attributes. Every
+    later event moves its last-seen time and, if it is a closing one, ends it for good. So a
+    session that begins with a logout stays active. With `backdated`, the events are older
+    arrivals and never move a time backwards.
+
+    This is one aggregate: a hot session collapses before the shuffle, and a stream can keep it.
     """
-    is_new = F.col("created_at").isNull()
-    closes = F.when(is_new, F.col("later_closes")).otherwise(F.col("any_closes"))
-
-    def moved(time: str) -> Column:
-        return F.greatest(time, "last_received") if backdated else F.col("last_received")
-
-    merged = {
-        **{
-            name: F.when(is_new, F.col("first")[name]).otherwise(F.col(name))
-            for name in _SESSION_ATTRIBUTES
-        },
-        "session_start_time": F.coalesce("session_start_time", "first_received"),
-        "created_at": F.coalesce("created_at", "first_received"),
-        "last_seen": moved("last_seen"),
-        "updated_at": moved("updated_at"),
-        "is_active": F.coalesce("is_active", F.lit(True)) & ~closes,
-    }
-    return folded.join(sessions, "session_id", "left").withColumns(merged).select(*SESSIONS.names)
+    first_event, closing_event = F.min(F.struct("first_event")), F.max("closing_event")
+    is_closed = closing_event.isNotNull() & ~closing_event.eqNullSafe(first_event["first_event"])
+    overrules = F.col("first_event").isNotNull() & F.lit(not backdated)
+    return (
+        union_all(*versions)
+        .groupBy("session_id")
+        .agg(
+            F.min_by(F.struct(*_FIXED_BY_FIRST_EVENT), F.struct("first_event")).alias("first"),
+            F.max(F.struct(overrules, "last_seen", "updated_at")).alias("last"),
+            (F.bool_and("is_active") & ~is_closed).alias("is_active"),
+            first_event["first_event"].alias("first_event"),
+            closing_event.alias("closing_event"),
+        )
+        .select("*", "first.*", "last.last_seen", "last.updated_at")
+        .drop("first", "last")
+    )
 
 
 def with_session_ref(sessions: DataFrame, events: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Jobs on the files in the object store.
 
 They read the table `landed_files` or, given a `folder`, the files themselves. That folder may
-also be the `output_dir` of one of this library's collectors.
+also be the `output_dir` of one of this library's collectors. With `since` they take only the
+files of that day and later, as a daily run would.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +28,17 @@ _LINE = ("file_path", "line_no")
 
 
 def _read_files(
-    spark: SparkSession, data_dir: str, folder: str | None, *containers: str
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None,
+    since: datetime.date | None,
+    *containers: str,
 ) -> DataFrame:
     if folder:
-        return landed.read_folder(spark, folder, *containers)
-    return read_table(spark, data_dir, "landed_files")
+        files = landed.read_folder(spark, folder, *containers)
+    else:
+        files = read_table(spark, data_dir, "landed_files")
+    return landed.landed_since(files, since) if since else files
 
 
 def _parse_once(rows: DataFrame, text: str, is_usable: str) -> DataFrame:
@@ -38,7 +47,12 @@ def _parse_once(rows: DataFrame, text: str, is_usable: str) -> DataFrame:
 
 
 def landed_raw_read(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    since: datetime.date | None = None,
 ) -> DataFrame:
     """Read raw files back as typed events, with the key, device and day of their paths.
 
@@ -46,7 +60,7 @@ def landed_raw_read(
     `quarantine`, and does not affect the rest of its file.
     """
     output_dir = output_dir or fresh_path(spark, "raw-read")
-    files = _read_files(spark, data_dir, folder, landed.RAW)
+    files = _read_files(spark, data_dir, folder, since, landed.RAW)
     lines = _parse_once(landed.raw_events(files), "line", "is_valid")
     publish(lines.where("not is_valid").select(*_LINE, "line"), f"{output_dir}/quarantine")
     return lines.select(
@@ -69,7 +83,12 @@ def landed_raw_read(
 
 
 def legacy_raw_read(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    since: datetime.date | None = None,
 ) -> DataFrame:
     """Read the legacy collector's files back as events, with their day, hour, key and client.
 
@@ -77,7 +96,7 @@ def legacy_raw_read(
     body or trailer is damaged gives no events and goes to `quarantine`.
     """
     output_dir = output_dir or fresh_path(spark, "legacy-read")
-    files = landed.legacy_files(_read_files(spark, data_dir, folder, landed.LEGACY))
+    files = landed.legacy_files(_read_files(spark, data_dir, folder, since, landed.LEGACY))
     files = _parse_once(files, "file_text", "events is not null")
     damaged = files.where("events is null").select("file_path", "file_text")
     publish(damaged, f"{output_dir}/quarantine")
@@ -85,7 +104,12 @@ def legacy_raw_read(
 
 
 def normalized_files_compact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    since: datetime.date | None = None,
 ) -> DataFrame:
     """Rebuild the hunting records from the normalized files, as a few large files per day.
 
@@ -94,7 +118,7 @@ def normalized_files_compact(
     key, the files and bad lines read and what the table now holds.
     """
     output_dir = output_dir or fresh_path(spark, "compaction")
-    files = _read_files(spark, data_dir, folder, landed.NORMALIZED)
+    files = _read_files(spark, data_dir, folder, since, landed.NORMALIZED)
     lines = _parse_once(landed.normalized_records(files), "line", "is_valid")
     records = lines.where("is_valid").drop(*_LINE, "line", "is_valid", "device_folder")
     bad_lines = lines.where("not is_valid")
@@ -111,7 +135,12 @@ def normalized_files_compact(
 
 
 def raw_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    since: datetime.date | None = None,
 ) -> DataFrame:
     """Load into `reporting` the raw events that never reached it, and return them.
 
@@ -126,7 +155,7 @@ def raw_backfill(
         read_table(spark, data_dir, "stored_sessions"),
         read_table(spark, data_dir, "stored_activity"),
     )
-    lines = landed.raw_events(_read_files(spark, data_dir, folder, landed.RAW))
+    lines = landed.raw_events(_read_files(spark, data_dir, folder, since, landed.RAW))
     lines = _parse_once(lines, "line", "event_time is not null")
     unusable = lines.where(~is_timed()).select(*_LINE, "is_valid", "line")
     missing, _ = run_together(
@@ -144,7 +173,12 @@ def raw_backfill(
 
 
 def normalized_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    since: datetime.date | None = None,
 ) -> DataFrame:
     """Land in `normalized` the records that raw events still lack, and return those events.
 
@@ -154,7 +188,7 @@ def normalized_backfill(
     estimated collector time.
     """
     output_dir = output_dir or fresh_path(spark, "backfill")
-    files = _read_files(spark, data_dir, folder, landed.RAW, landed.NORMALIZED)
+    files = _read_files(spark, data_dir, folder, since, landed.RAW, landed.NORMALIZED)
     missing = materialize(
         recovery.missing_from_normalized(
             landed.raw_events(files).drop("line"), landed.normalized_records(files)
@@ -169,7 +203,12 @@ def normalized_backfill(
 
 
 def store_reconciliation(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    since: datetime.date | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Check per day and device that both kinds of files and the store hold as many events.
 
@@ -177,7 +216,7 @@ def store_reconciliation(
     they name. Compares with the reporting store in `store_dir`, or else with the stored activity.
     Where `is_consistent` is false, one of the two backfill jobs is due.
     """
-    files = _read_files(spark, data_dir, folder, landed.RAW, landed.NORMALIZED)
+    files = _read_files(spark, data_dir, folder, since, landed.RAW, landed.NORMALIZED)
     if store_dir:
         return recovery.reconcile(files, ReportingStore(spark, store_dir).read_activity())
     return recovery.reconcile(files, read_table(spark, data_dir, "stored_activity"))

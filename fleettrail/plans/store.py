@@ -139,7 +139,7 @@ def device_dimension(
     """
     output_dir = output_dir or fresh_path(spark, "devices")
     events = read_table(spark, data_dir, "accepted_events")
-    return publish(devices.devices_from_events(events), f"{output_dir}/devices")
+    return publish(devices.describe_devices(events), f"{output_dir}/devices")
 
 
 def session_heartbeats(

@@ -148,7 +148,7 @@ def stream_sessions_upsert(
     stored_sessions = read_table(spark, data_dir, "stored_sessions")
     job = SessionsUpsert(spark, output_dir or fresh_path(spark, "sessions"), stored_sessions)
     job.run(data_dir, feed)
-    return with_session_ref(job.store.sessions.read(), job.input_so_far(data_dir, feed))
+    return with_session_ref(job.output.read(), job.input_so_far(data_dir, feed))
 
 
 def stream_replay_dedup(
@@ -174,7 +174,7 @@ def stream_device_dimension(
     stored_sessions = read_table(spark, data_dir, "stored_sessions")
     job = DeviceDimension(spark, output_dir or fresh_path(spark, "devices"), stored_sessions)
     job.run(data_dir, feed)
-    return job.devices.read()
+    return job.output.read()
 
 
 def stream_domain_usage(

@@ -89,6 +89,8 @@ class PublishedReports:
     def refresh(self) -> None:
         """Catch up with the store's loads, redoing only the sessions and days they touched."""
         load_ids = [load.load_id for load in self._store.activity.loads()]
+        if not load_ids:
+            return
         # Reports can be differently far behind after a refresh that was stopped halfway.
         unseen = {name: self._unseen(name, load_ids) for name in REPORTS}
         inputs = self._store.sessions.read(), self._store.activity.read()
@@ -104,12 +106,22 @@ class PublishedReports:
                 if loads
             ]
             run_together(self._store.spark, *updates)
+        self._drop_expired_sessions(load_ids)
 
     def _unseen(self, name: str, load_ids: list[str]) -> tuple[str, ...]:
-        refreshes = self._tables[name].loads()
-        seen = load_ids.index(refreshes[-1].load_id) + 1 if refreshes else 0
+        refreshed = {load.load_id for load in self._tables[name].loads()}
+        seen = max((n for n, load_id in enumerate(load_ids, 1) if load_id in refreshed), default=0)
         return tuple(load_ids[seen:])
 
+    def _drop_expired_sessions(self, activity_load_ids: list[str]) -> None:
+        """Catch up with the loads that closed sessions without adding any activity."""
+        with_activity = set(activity_load_ids)
+        sessions = self._store.sessions
+        if expiries := [load for load in sessions.loads() if load.load_id not in with_activity]:
+            table = self._tables["active_sessions"]
+            ended = table.read().join(sessions.read().where("is_active"), "session_id", "left_anti")
+            table.upsert(ended.limit(0), f"expiry-{expiries[-1].load_id}", remove=ended)
+
     def _changed_activity(self, load_ids: Sequence[str], activity: DataFrame) -> DataFrame:
         """All activity, old and new, of the sessions that the loads added to."""
         sessions = self._store.activity.read(*load_ids).select("session_id").distinct()

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from fleettrail.concurrency import run_together
 from fleettrail.functions.events import ADMITTED_ORDER, EventOrder
 from fleettrail.operators.numbering import assign_ids
-from fleettrail.operators.store_rows import fold_sessions, merge_sessions, to_store_rows
+from fleettrail.operators.store_rows import as_sessions, merge_sessions, to_store_rows
 from fleettrail.schemas import ACTIVITY, FLAG, LONG, SESSIONS, record
 from fleettrail.scratch import materialize, scratch_scope
 from fleettrail.sinks.tables import AppendTable, ByDay, KeyedTable
@@ -69,9 +69,9 @@ class ReportingStore:
         if self.sessions.find(load_id):
             return
         with scratch_scope():
-            folded = materialize(fold_sessions(to_store_rows(events), order.columns))
-            known = self.sessions.lookup(folded.select("session_id"))
-            self.sessions.upsert(merge_sessions(folded, known, backdated=backdated), load_id)
+            touched = materialize(merge_sessions(as_sessions(events, order.columns)))
+            known = self.sessions.lookup(touched.select("session_id"))
+            self.sessions.upsert(merge_sessions(touched, known, backdated=backdated), load_id)
 
     def append_activity(
         self, events: DataFrame, load_id: str, order: EventOrder = ADMITTED_ORDER

@@ -199,10 +199,12 @@ class KeyedTable(_Table):
         return reader.parquet(*(load.path for load in changes))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        row = F.max_by(F.struct(*self.schema.names, "_kept"), F.struct("_version", "_kept"))
+        values = [name for name in self.schema.names if name not in self.key]
+        row = F.max_by(F.struct(*values, "_kept"), F.struct("_version", "_kept"))
         return (
             versions.groupBy(*self.key)
             .agg(row.alias("_row"))
-            .where("_row._kept")
-            .select(*(f"_row.{name}" for name in self.schema.names))
+            .select(*self.key, "_row.*")
+            .where("_kept")
+            .select(*self.schema.names)
         )

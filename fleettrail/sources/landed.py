@@ -4,6 +4,8 @@ The readers take a DataFrame of `file_path` and `file_text`, which `read_folder`
 folder. Files at other paths, or under a date that does not exist, are ignored.
 """
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ _ZONE_PATH = r"\A[a-z]+/load=[^/]+/key=([^/]+)/devices=([^/]+)/landing_date=([^/
 _LEGACY_HOUR = r"dt=((?!0000)\d{4}-\d\d-\d\d)/hour=([01]\d|2[0-3])"
 _LEGACY_REQUEST_PATH = rf"\Alegacy/{_LEGACY_HOUR}/events-[^/]+\.jsonl\z"
 _LEGACY_ZONE_PATH = rf"\Alegacy/load=[^/]+/{_LEGACY_HOUR}/part-[^/]+\z"
+_DAY_OF_ANY_PATH = r"(\d{4}[/-]\d\d[/-]\d\d)(?:/hour=\d\d)?/[^/]+\z"
 
 _PLAIN_RECORD = plain.object_of(dict.fromkeys(NORMALIZED_FIELDS.values(), plain.OPTIONAL_STRING))
 
@@ -55,6 +58,12 @@ def read_folder(spark: SparkSession, folder: str, *containers: str) -> DataFrame
     )
 
 
+def landed_since(files: DataFrame, first_day: datetime.date) -> DataFrame:
+    """The files of `first_day` and later. This goes by the path, so the others stay unread."""
+    day = F.translate(F.regexp_extract("file_path", _DAY_OF_ANY_PATH, 1), "/", "-")
+    return files.where(day >= first_day.isoformat())
+
+
 def event_files(files: DataFrame, container: str) -> DataFrame:
     """The raw or normalized files, with the `key_id`, `device_folder` and `landing_date` of paths.
 

@@ -1,6 +1,8 @@
 """Continuous jobs on Structured Streaming.
 
 Events may arrive days late and must still count, so no job has a watermark. A job keeps its
-state in Spark's state store where a built-in aggregate can hold it. Otherwise it applies the
-batch operator to each micro-batch and keeps its state in tables, written as that batch's load.
+state in Spark's state store where a built-in aggregate can hold it. The others depend on the
+order of a key's rows, and a stateful Python operator would hand all rows of a hot key to one
+task. They apply the batch operator, which splits hot keys, to each micro-batch, and keep their
+state in tables that are written as that batch's load.
 """

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fleettrail.functions.events import arrival
 from fleettrail.operators.hunting import visits
+from fleettrail.operators.joins import union_all
 from fleettrail.operators.replays import COPY_COLUMNS, COPY_KEY, with_copy_key
 from fleettrail.schemas import columns_of
-from fleettrail.sinks.tables import AppendTable, SnapshotTable
-from fleettrail.streaming.runner import StreamJob
+from fleettrail.sinks.tables import AppendTable
+from fleettrail.streaming.runner import AggregatingJob
 
 _DOMAIN_ALERT = (
     "domain",
@@ -40,49 +41,31 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-class _FirstArrivalsJob(StreamJob):
-    """A job whose stream ends in `first_arrivals`, and that appends them to `output`."""
-
-    def __init__(self, spark: SparkSession, path: str, output: str, columns: Sequence[str]):
-        super().__init__(spark, path)
-        self.output = AppendTable(spark, f"{path}/{output}", columns_of(self.source, columns))
-
-    def process(self, batch: DataFrame, load_id: str) -> None:
-        """Read the batch exactly once: that is what commits its state, also after a restart."""
-        if self.output.find(load_id):
-            batch.count()
-        else:
-            self.output.append(self._passed_on(batch), load_id)
-
-    def _passed_on(self, batch: DataFrame) -> DataFrame:
-        return batch
-
-
-class ReplayDedup(_FirstArrivalsJob):
+class ReplayDedup(AggregatingJob):
     """Appends each event to the table `passed` once, dropping re-sent copies."""
 
     columns = ("event_id", *COPY_COLUMNS, "received_at")
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "passed", self.columns)
+        passed = AppendTable(spark, f"{path}/passed", columns_of(self.source, self.columns))
+        super().__init__(spark, path, passed)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(with_copy_key(stream), COPY_KEY)
 
 
-class NewDomainAlerts(_FirstArrivalsJob):
+class NewDomainAlerts(AggregatingJob):
     """Appends to the table `alerts` the first visit of each domain that `history` lacks."""
 
     columns = (*_DOMAIN_ALERT, "event_type", "url")
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame):
-        super().__init__(spark, path, "alerts", _DOMAIN_ALERT)
-        self._history = visits(history).select("domain").distinct()
-        self._known = SnapshotTable(spark, f"{path}/known_at_start", self._history.schema)
+        alerts = AppendTable(spark, f"{path}/alerts", columns_of(self.source, _DOMAIN_ALERT))
+        super().__init__(spark, path, alerts)
+        self._history = history
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(visits(stream).select(*_DOMAIN_ALERT), ["domain"])
-
-    def _passed_on(self, batch: DataFrame) -> DataFrame:
-        self._known.replace(self._history, "history")
-        return batch.join(self._known.read(), "domain", "left_anti")
+        # A known domain has no arrival, which puts it before every visit.
+        known = self.seed(visits(self._history).select("domain").distinct())
+        firsts = first_arrivals(union_all(visits(stream).select(*_DOMAIN_ALERT), known), ["domain"])
+        return firsts.where(F.col("event_id").isNotNull())

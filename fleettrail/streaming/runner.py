@@ -14,6 +14,7 @@ from fleettrail.functions.events import ARRIVAL_ORDER
 from fleettrail.schemas import TABLES
 from fleettrail.scratch import scratch_scope
 from fleettrail.sinks.loads import LoadedFolder
+from fleettrail.sinks.tables import AppendTable, KeyedTable
 from fleettrail.sources.tables import read_table, read_table_stream
 
 _REPLAY_FILE_ROWS = 250_000
@@ -120,3 +121,29 @@ class StreamJob(ABC):
             yield inbox
         if not names:
             yield inbox
+
+
+class AggregatingJob(StreamJob):
+    """A job whose `transform` ends in an aggregate, which Spark's state store carries on.
+
+    A micro-batch then holds only the groups that changed, so its cost does not grow with the
+    state. They are appended to the table `output`, or upserted if it has a key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, output: AppendTable | KeyedTable):
+        super().__init__(spark, path)
+        self.output = output
+
+    def process(self, batch: DataFrame, load_id: str) -> None:
+        """Read the batch exactly once: that is what commits its state, also after a restart."""
+        if self.output.find(load_id):
+            batch.count()
+        elif isinstance(self.output, KeyedTable):
+            self.output.upsert(batch, load_id)
+        else:
+            self.output.append(batch, load_id)
+
+    def seed(self, rows: DataFrame) -> DataFrame:
+        """What the aggregate starts from, as a stream that brings it in the very first batch."""
+        copy = LoadedFolder(self.spark, f"{self.path}/seed").commit("initial", rows.write.parquet)
+        return self.spark.readStream.schema(rows.schema).parquet(copy)

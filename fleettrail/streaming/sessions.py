@@ -13,13 +13,13 @@ from fleettrail.operators.sessionize import (
     device_states,
     lifecycle_events,
 )
-from fleettrail.operators.store_rows import ATTRIBUTION_COLUMNS
+from fleettrail.operators.store_rows import ATTRIBUTION_COLUMNS, as_sessions, merge_sessions
 from fleettrail.operators.stretches import merge_spans, slot_spans
 from fleettrail.schemas import INT, LONG, TEXT, TIME, record
 from fleettrail.scratch import materialize
 from fleettrail.sinks.reporting_store import ReportingStore
 from fleettrail.sinks.tables import AppendTable, KeyedTable
-from fleettrail.streaming.runner import StreamJob
+from fleettrail.streaming.runner import AggregatingJob, StreamJob
 from fleettrail.vocabulary import TIMEOUT_MINUTES
 
 LIFECYCLE_EVENTS = record(
@@ -60,17 +60,17 @@ class SessionLifecycle(StreamJob):
         )
 
 
-class SessionsUpsert(StreamJob):
-    """Merges each micro-batch into the sessions of `store`."""
+class SessionsUpsert(AggregatingJob):
+    """Upserts the sessions that each micro-batch changes into the store `reporting`."""
 
     columns = ATTRIBUTION_COLUMNS
 
-    def __init__(self, spark: SparkSession, path: str, stored_sessions: DataFrame | None = None):
-        super().__init__(spark, path)
-        self.store = ReportingStore(spark, f"{path}/reporting", stored_sessions)
+    def __init__(self, spark: SparkSession, path: str, stored_sessions: DataFrame):
+        super().__init__(spark, path, ReportingStore(spark, f"{path}/reporting").sessions)
+        self._stored_sessions = stored_sessions
 
-    def process(self, batch: DataFrame, load_id: str) -> None:
-        self.store.upsert_sessions(batch, load_id)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return merge_sessions(as_sessions(stream), self.seed(self._stored_sessions))
 
 
 class InactivitySessions(StreamJob):

@@ -5,19 +5,14 @@ from pyspark.sql import functions as F
 
 from fleettrail.concurrency import run_together
 from fleettrail.operators.clock import is_day_of
-from fleettrail.operators.devices import (
-    DEVICES,
-    devices_from_events,
-    devices_from_sessions,
-    update_devices,
-)
-from fleettrail.operators.joins import join_null_safe
+from fleettrail.operators.devices import DEVICES, describe_devices
+from fleettrail.operators.joins import join_null_safe, union_all
 from fleettrail.operators.reports import DOMAIN_USAGE_KEY, add_up_visits, visits_per_device
 from fleettrail.operators.store_rows import ATTRIBUTION_COLUMNS
 from fleettrail.schemas import DATE, LONG, TEXT, TIME, record
 from fleettrail.scratch import materialize
 from fleettrail.sinks.tables import KeyedTable
-from fleettrail.streaming.runner import StreamJob
+from fleettrail.streaming.runner import AggregatingJob, StreamJob
 from fleettrail.vocabulary import UNKNOWN_DEVICE
 
 DOMAIN_USAGE = record(
@@ -32,20 +27,18 @@ DOMAIN_USAGE = record(
 _COUNTED_DEVICES = record(usage_date=DATE, user_email=TEXT, domain=TEXT, directory_device_id=TEXT)
 
 
-class DeviceDimension(StreamJob):
+class DeviceDimension(AggregatingJob):
     """Keeps `devices`, starting from what the stored sessions say about them."""
 
     columns = ATTRIBUTION_COLUMNS
 
     def __init__(self, spark: SparkSession, path: str, stored_sessions: DataFrame):
-        super().__init__(spark, path)
-        key, initial = ["directory_device_id"], devices_from_sessions(stored_sessions)
-        self.devices = KeyedTable(spark, f"{path}/devices", DEVICES, key, initial)
+        devices = KeyedTable(spark, f"{path}/devices", DEVICES, ["directory_device_id"])
+        super().__init__(spark, path, devices)
+        self._stored_sessions = stored_sessions
 
-    def process(self, batch: DataFrame, load_id: str) -> None:
-        observed = materialize(devices_from_events(batch))
-        known = self.devices.lookup(observed.select(*self.devices.key), before=load_id)
-        self.devices.upsert(update_devices(known, observed), load_id)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return describe_devices(stream, self.seed(self._stored_sessions))
 
 
 class DomainUsage(StreamJob):
@@ -84,9 +77,11 @@ class DomainUsage(StreamJob):
         reported = self.report.lookup(seen.select(*DOMAIN_USAGE_KEY), before=load_id)
         uncounted = join_null_safe(seen, counted, self._counted.key, "left_anti")
         updated = add_up_visits(
-            visits.withColumn("device_count", F.lit(0))
-            .unionByName(uncounted.withColumn("device_count", F.lit(1)), allowMissingColumns=True)
-            .unionByName(reported.where(on_their_days), allowMissingColumns=True)
+            union_all(
+                visits.withColumn("device_count", F.lit(0)),
+                uncounted.withColumn("device_count", F.lit(1)),
+                reported.where(on_their_days),
+            )
         )
         run_together(
             self.spark,

@@ -1,8 +1,11 @@
 """Chains that are longer than any in the fleet's data."""
 
+import random
+
 import pytest
 
 from fleettrail.operators import graph
+from fleettrail.operators.reachability import earliest_reach
 from tests.support import accepted, at, frame, settings, tuples_of
 
 # No task then holds more than a few hundred edges at a time.
@@ -46,3 +49,35 @@ def test_exposure_follows_a_chain_forward_but_never_back_in_time(spark):
         node: at(minutes=minute) for node, minute in zip(nodes, minutes, strict=True)
     }
     assert tuples_of(exposed.where("is_source"), "node_id") == [("d0001",)]
+
+
+def test_exposure_runs_down_a_chain_of_thousands_of_links(spark):
+    events = chain(4000)
+    events[0] |= {"event_type": "DOWNLOAD", "download_danger": "accepted"}
+    exposed = graph.trace_exposure(frame(spark, "accepted_events", accepted(*events)))
+    times = [time for (time,) in tuples_of(exposed, "exposed_at")]
+    assert times == [at(), *(event["event_time"] for event in events)]
+
+
+@pytest.mark.parametrize("layout", [{}, SCATTERED], ids=["in few tasks", "scattered"])
+def test_playing_periods_in_order_finds_the_earliest_times_also_among_ties(spark, layout):
+    source = random.Random(3)
+    contacts = [
+        (str(source.randrange(150)), str(source.randrange(150)), source.randrange(4))
+        for _ in range(260)
+    ]
+    starts = {"0": 0, "1": 0, "2": 1, "3": 3}
+    expected = dict(starts)
+    for _ in contacts:
+        for a, b, time in contacts:
+            if min(expected.get(a, 9), expected.get(b, 9)) <= time:
+                expected |= {node: min(expected.get(node, 9), time) for node in (a, b)}
+
+    with settings(spark, layout):
+        reached = earliest_reach(
+            spark.createDataFrame(list(starts.items()), "node string, since long"),
+            spark.createDataFrame(contacts, "a string, b string, at long"),
+            single_link_steps=0,
+        )
+    assert 50 < len(expected) < 150
+    assert dict(tuples_of(reached, "node", "since")) == expected

@@ -1,6 +1,7 @@
 """Reading, compacting and recovering landed files. Their damage is made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -116,3 +117,16 @@ def test_the_legacy_collectors_own_files_give_back_its_events(spark, awkward_dat
     events = jobs.legacy_raw_read(spark, awkward_data, folder=output)
     assert records and tuples_of(events, *shown) == records
     assert events.select("file_path", "event_index").distinct().count() == len(records)
+
+
+@pytest.mark.parametrize(("job", "rows"), [(jobs.landed_raw_read, 4), (jobs.legacy_raw_read, 1)])
+def test_files_before_the_first_day_are_left_out(spark, no_data, folder, job, rows):
+    assert job(spark, no_data, folder=folder, since=at().date()).count() == rows
+    assert job(spark, no_data, folder=folder, since=at(days=1).date()).isEmpty()
+
+
+def test_files_before_the_first_day_are_not_even_opened(spark, no_data, folder):
+    unreadable = Path(folder, "raw/key/d/2025/09/19/damaged.jsonl.gz")
+    unreadable.parent.mkdir(parents=True)
+    unreadable.write_text("not compressed at all")
+    assert jobs.landed_raw_read(spark, no_data, folder=folder, since=at().date()).count() == 4

@@ -110,3 +110,12 @@ def test_filling_domains_changes_nothing_else_and_nothing_twice(spark, awkward_d
     assert_same_rows(written, [row | {"domain": domains[row["activity_id"]]} for row in before])
     again = jobs.domain_backfill(spark, data(stored_activity=written))
     assert dict(tuples_of(again, "activity_id", "domain")) == domains
+
+
+def test_the_next_refresh_drops_expired_sessions_from_the_active_ones(spark, awkward_data, output):
+    jobs.reporting_views_refresh(spark, awkward_data, output)
+    active = set(tuples_of(spark.table("active_sessions"), "session_id"))
+    expired = set(tuples_of(jobs.stale_sessions_expire(spark, awkward_data, output), "session_id"))
+    jobs.reporting_views_refresh(spark, awkward_data, output)
+    assert expired and expired < active
+    assert set(tuples_of(spark.table("active_sessions"), "session_id")) == active - expired

@@ -3,7 +3,7 @@
 import pytest
 
 from fleettrail.operators import sessionize
-from fleettrail.operators.store_rows import fold_sessions, merge_sessions, to_store_rows
+from fleettrail.operators.store_rows import as_sessions, merge_sessions
 from tests.support import accepted, at, frame, session_id, tuples_of
 
 
@@ -68,8 +68,7 @@ def test_the_first_event_fixes_a_session_and_only_later_ones_close_it(spark):
         {"session_id": reopened, "event_type": "SESSION_END"},
         {"session_id": reopened, "event_type": "NAVIGATION", "user_email": "too late"},
     )
-    folded = fold_sessions(to_store_rows(frame(spark, "accepted_events", events)))
-    sessions = merge_sessions(folded, frame(spark, "stored_sessions", []))
+    sessions = merge_sessions(as_sessions(frame(spark, "accepted_events", events)))
     assert tuples_of(sessions, "session_id", "is_active", "user_email", "last_seen") == [
         (only_logout, True, "a", at(seconds=1)),
         (reopened, False, None, at(seconds=4)),

@@ -12,13 +12,14 @@ from fleettrail.plans.streams import stream_ingest_requests
 from fleettrail.sinks.delivery import EventStores
 from fleettrail.streaming.alerts import DownloadAlerts, SilentSessionAlerts
 from fleettrail.streaming.runner import Feed
-from fleettrail.streaming.sessions import InactivitySessions
+from fleettrail.streaming.sessions import InactivitySessions, SessionsUpsert
 from tests.expected import assert_exact
 from tests.support import (
     accepted,
     as_arrow,
     assert_same_rows,
     at,
+    frame,
     session_id,
     stop_after_publishing,
     stop_before_publishing,
@@ -115,3 +116,18 @@ def test_an_earlier_acceptance_that_arrives_later_corrects_the_alert(spark, outp
     assert tuples_of(job.alerts.read(), "event_id", "accepted_at") == [(2, at(seconds=60))]
     send(earlier)
     assert tuples_of(job.alerts.read(), "event_id", "accepted_at") == [(2, at()), (3, at())]
+
+
+def test_a_batch_rewrites_only_its_own_sessions_and_may_come_out_of_order(spark, output, running):
+    job = SessionsUpsert(spark, output, frame(spark, "stored_sessions", []))
+    send = running(job)
+    login, logout, other = accepted(
+        {"session_id": session_id(1), "event_type": "LOGIN", "user_email": "first"},
+        {"session_id": session_id(1), "event_type": "LOGOUT", "user_email": "next"},
+        {"session_id": session_id(2), "user_email": "other"},
+    )
+    send(logout, other)
+    send(login)
+    sessions = tuples_of(job.output.read(), "user_email", "is_active", "last_seen")
+    assert sessions == [("first", False, at(seconds=2)), ("other", True, at(seconds=3))]
+    assert spark.read.parquet(job.output.loads()[-1].path).count() == 1
