@@ -11,7 +11,7 @@ from fleettrail.operators.admission import explode_events, is_admitted
 from fleettrail.operators.rate_limit import TokenBucket
 from fleettrail.operators.replays import COPY_COLUMNS
 from fleettrail.sources.keys import key_registry
-from fleettrail.sources.policies import POLICY_NUMBERS, applied, collects_titles, policy_keys
+from fleettrail.sources.policies import POLICY_NUMBERS, applied, collects_titles, with_signing_keys
 
 
 def audit_policies(
@@ -32,8 +32,8 @@ def audit_policies(
     clamped = [F.when(applied(number) != F.col(number), number) for number in POLICY_NUMBERS]
     peak_rate = F.col("device_count") * 1000 / applied("flush_interval_ms")
     return (
-        policies.withColumn("has_policy", F.lit(True))
-        .join(policy_keys(policies), "key_id")
+        with_signing_keys(policies)
+        .withColumn("has_policy", F.lit(True))
         .join(collector_keys, "key_id", "left")
         .join(devices.groupBy("key_id").agg(F.count("*").alias("device_count")), "key_id", "full")
         .fillna({"device_count": 0})

@@ -4,27 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.functions.events import ARRIVAL_ORDER
+from fleettrail.functions.ids import stable_uuid
 from fleettrail.functions.signing import request_signature
 from fleettrail.functions.wire import write_event
 from fleettrail.operators.ordered import OrderedGroups, running_count
 from fleettrail.schemas import EVENT_FIELDS
-from fleettrail.sources.policies import applied, policy_keys
+from fleettrail.sources.policies import applied, with_signing_keys
 
-_QUEUE = ("key_id", "directory_device_id")
+# `is_signed` follows from the key. Grouping by it too lets a filter on it run before the shuffle.
+_QUEUE = ("key_id", "directory_device_id", "is_signed")
 
 
 def pack_batches(events: DataFrame, policies: DataFrame) -> DataFrame:
     """Cut each device's queue into batches of its policy's size, and sign those it can.
 
-    The policy bounds the batch size, and with it the lists that are collected here.
+    The policy bounds the batch size, and with it the lists that are collected here. Signing keys
+    are joined again at the end, so that no intermediate table holds them.
     """
-    queued = OrderedGroups(events, _QUEUE, ARRIVAL_ORDER).scan(
-        events.select("key_id", *ARRIVAL_ORDER, *EVENT_FIELDS), place=running_count()
+    rules = with_signing_keys(policies).select("key_id", "batch_size", "signing_key")
+    events = events.join(rules, "key_id", "left").select(
+        "key_id",
+        *ARRIVAL_ORDER,
+        *EVENT_FIELDS,
+        applied("batch_size").alias("batch_size"),
+        F.col("signing_key").isNotNull().alias("is_signed"),
     )
-    batch_no = F.floor((F.col("place") - 1) / applied("batch_size")) + 1
+    batch_no = F.floor((F.col("place") - 1) / F.col("batch_size")) + 1
     in_order = F.sort_array(F.collect_list(F.struct("place", "event_json")))["event_json"]
     batches = (
-        queued.join(policies.select("key_id", "batch_size"), "key_id", "left")
+        OrderedGroups(events, _QUEUE, ARRIVAL_ORDER)
+        .scan(events, place=running_count())
         .withColumn("event_json", write_event())
         .groupBy(*_QUEUE, batch_no.alias("batch_no"))
         .agg(
@@ -35,14 +44,25 @@ def pack_batches(events: DataFrame, policies: DataFrame) -> DataFrame:
             F.concat(F.lit('{"events":['), F.array_join(in_order, ","), F.lit("]}")).alias("body"),
         )
     )
-    return batches.join(policy_keys(policies), "key_id", "left").select(
+    return batches.join(rules, "key_id", "left").select(
         "first_event_id",
         "last_event_id",
-        *_QUEUE,
+        "key_id",
+        "directory_device_id",
         "batch_no",
         "event_count",
         "ts_header",
-        F.col("signing_key").isNotNull().alias("is_signed"),
+        "is_signed",
         "body",
         request_signature("signing_key", "ts_header", "body").alias("signature"),
     )
+
+
+def as_requests(batches: DataFrame) -> DataFrame:
+    """Add the `request_id` and `received_at` with which the collector can replay the batches."""
+    return batches.withColumns(
+        {
+            "request_id": stable_uuid("batch", "key_id", "first_event_id", "ts_header"),
+            "received_at": F.timestamp_seconds(F.col("ts_header").cast("long")),
+        }
+    )

@@ -10,6 +10,7 @@ from fleettrail.functions.ids import stable_uuid
 from fleettrail.functions.network import address_confidence, first_address
 from fleettrail.functions.text import empty_to_null
 from fleettrail.functions.times import MINUTE, SECOND, micros_between
+from fleettrail.operators.joins import join_null_safe
 from fleettrail.operators.ordered import OrderedGroups, latest, previous, running_count
 from fleettrail.schemas import FLAG, LONG, TEXT, TIME, record
 from fleettrail.sources import policies as policy
@@ -89,7 +90,7 @@ def assign_sessions(
         signals = signals.withColumn("_carried", F.lit(None).cast(DEVICE_STATE))
     else:
         states = carried.select("device_key", F.struct(*DEVICE_STATE.names).alias("_carried"))
-        signals = signals.join(states, "device_key", "left")
+        signals = join_null_safe(signals, states, ["device_key"], "left")
 
     rows = (
         _look_back(signals, by_device)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from fleettrail.collectors import Collector, LegacyCollector
 from fleettrail.concurrency import run_together
 from fleettrail.operators import normalize, packing, recovery, replays
-from fleettrail.operators.admission import AdmissionRules
+from fleettrail.operators.admission import MAX_SKEW_SECONDS, AdmissionRules
 from fleettrail.operators.filing import file_events
+from fleettrail.operators.rate_limit import TokenBucket
 from fleettrail.operators.requests import with_request_context
 from fleettrail.schemas import NORMALIZED_FIELDS
 from fleettrail.scratch import fresh_path, materialize
@@ -38,6 +39,7 @@ def ingest_requests(
     requests_path: str | None = None,
     settings_path: str | None = None,
     rules: AdmissionRules = AdmissionRules(),
+    bucket: TokenBucket = TokenBucket(),
     reporting_enabled: bool = True,
     hunting_enabled: bool = True,
 ) -> DataFrame:
@@ -63,7 +65,7 @@ def ingest_requests(
     settings = read_table(spark, data_dir, "collector_settings", settings_path)
     requests = read_table(spark, data_dir, "request_envelopes", requests_path)
     load_id = content_load_id(requests, "request_id")
-    collector = Collector(stores, settings, rules)
+    collector = Collector(stores, settings, rules, bucket)
     collector.ingest(requests, load_id)
     return collector.receipts.read(load_id)
 
@@ -75,6 +77,7 @@ def legacy_ingest(
     *,
     requests_path: str | None = None,
     settings_path: str | None = None,
+    max_skew_seconds: int = MAX_SKEW_SECONDS,
     hunting_enabled: bool = True,
 ) -> DataFrame:
     """Run the whole legacy collector, and return the hunting records that it appended.
@@ -87,7 +90,8 @@ def legacy_ingest(
     collector = LegacyCollector(
         output_dir or fresh_path(spark, "legacy-collector"),
         read_table(spark, data_dir, "collector_settings", settings_path),
-        hunting_enabled=hunting_enabled,
+        max_skew_seconds,
+        hunting_enabled,
     )
     requests = read_table(spark, data_dir, "legacy_envelopes", requests_path)
     load_id = content_load_id(requests, "request_id")
@@ -109,7 +113,9 @@ def fanout_with_sink_failures(
 
     A request that arrives during a store's daily outage does not reach that store at all. The miss
     is logged in `errors` and affects no other store or request, and the events are still in `raw`
-    and `normalized` to recover from. Only a failure to write those files stops the job.
+    and `normalized` to recover from. The same goes for a write that fails unexpectedly. Only a
+    failure to write those files stops the job. Unless told otherwise, the job takes the reporting
+    store to be down from 14:00 to 15:00 UTC, and the hunting table from 14:30 to 16:00.
 
     Returns a receipt per request with the rows that each store took and the errors logged. The
     reporting store starts empty and takes values of any length.
@@ -216,19 +222,19 @@ def pack_signed_batches(
 
     Each key's and device's events are cut, in arrival order, into batches of the policy's size. A
     batch is stamped with the arrival of its last event and signed with the policy's secret. Signed
-    batches are published in `outbox`, and those of keys without a usable secret in `unsigned`.
-    Returns both.
+    batches are appended to `outbox`, which `ingest_requests` takes as its `requests_path`, and
+    those of keys without a usable secret to `unsigned`. Returns both.
     """
     output_dir = output_dir or fresh_path(spark, "outbox")
-    batches = materialize(
-        packing.pack_batches(
-            read_table(spark, data_dir, "accepted_events"),
-            read_table(spark, data_dir, "device_policies"),
-        )
-    )
-    signed, unsigned = run_together(
+    events = read_table(spark, data_dir, "accepted_events")
+    load_id = events_load_id(events)
+    batches = packing.pack_batches(events, read_table(spark, data_dir, "device_policies"))
+    requests = packing.as_requests(batches)
+    outbox = AppendTable(spark, f"{output_dir}/outbox", requests.schema)
+    unsigned = AppendTable(spark, f"{output_dir}/unsigned", requests.schema)
+    run_together(
         spark,
-        lambda: publish(batches.where("is_signed"), f"{output_dir}/outbox"),
-        lambda: publish(batches.where("not is_signed"), f"{output_dir}/unsigned"),
+        lambda: outbox.append(requests.where("is_signed"), load_id),
+        lambda: unsigned.append(requests.where("not is_signed"), load_id),
     )
-    return signed.unionByName(unsigned)
+    return outbox.read(load_id).unionByName(unsigned.read(load_id)).select(*batches.columns)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.collectors import Collector, LegacyCollector
-from fleettrail.operators.admission import AdmissionRules
+from fleettrail.operators.admission import MAX_SKEW_SECONDS, AdmissionRules
 from fleettrail.operators.rate_limit import TokenBucket, throttling_per_minute
 from fleettrail.operators.store_rows import with_session_ref
 from fleettrail.scratch import fresh_path
-from fleettrail.sinks.delivery import EventStores
+from fleettrail.sinks.delivery import EventStores, StoreSwitch
 from fleettrail.sources.tables import read_table
 from fleettrail.streaming.alerts import DownloadAlerts, SilentSessionAlerts
 from fleettrail.streaming.collection import Collection, Throttling
@@ -30,6 +30,9 @@ def stream_ingest_requests(
     feed: Feed = Feed(),
     settings_path: str | None = None,
     rules: AdmissionRules = AdmissionRules(),
+    bucket: TokenBucket = TokenBucket(),
+    reporting_enabled: bool = True,
+    hunting_enabled: bool = True,
 ) -> DataFrame:
     """Run the whole collector on a stream of requests, and return the hunting table.
 
@@ -42,9 +45,11 @@ def stream_ingest_requests(
         output_dir or fresh_path(spark, "collector"),
         read_table(spark, data_dir, "stored_sessions"),
         read_table(spark, data_dir, "stored_activity"),
+        reporting=StoreSwitch(reporting_enabled),
+        hunting=StoreSwitch(hunting_enabled),
     )
     settings = read_table(spark, data_dir, "collector_settings", settings_path)
-    collector = Collector(stores, settings, rules)
+    collector = Collector(stores, settings, rules, bucket)
     Collection(spark, stores.path, "request_envelopes", collector).run(data_dir, feed)
     return stores.hunting.read().select(
         "request_id",
@@ -70,6 +75,8 @@ def stream_legacy_ingest(
     *,
     feed: Feed = Feed(),
     settings_path: str | None = None,
+    max_skew_seconds: int = MAX_SKEW_SECONDS,
+    hunting_enabled: bool = True,
 ) -> DataFrame:
     """Run the legacy collector on a stream of requests, and account for its two stores.
 
@@ -78,7 +85,7 @@ def stream_legacy_ingest(
     """
     output_dir = output_dir or fresh_path(spark, "legacy-collector")
     settings = read_table(spark, data_dir, "collector_settings", settings_path)
-    collector = LegacyCollector(output_dir, settings)
+    collector = LegacyCollector(output_dir, settings, max_skew_seconds, hunting_enabled)
     Collection(spark, output_dir, "legacy_envelopes", collector).run(data_dir, feed)
     return collector.account()
 

@@ -28,7 +28,7 @@ def collects_titles() -> Column:
     return F.coalesce("collect_titles", F.lit(True))
 
 
-def policy_keys(policies: DataFrame) -> DataFrame:
-    """`key_id` and `signing_key`, which is null unless the policy's secret is base64."""
+def with_signing_keys(policies: DataFrame) -> DataFrame:
+    """Replace each secret by its `signing_key`, which is null unless the secret is base64."""
     secret = decode_base64(blank_to_null("shared_secret"))
-    return policies.select("key_id", signing_key(secret).alias("signing_key"))
+    return policies.withColumn("signing_key", signing_key(secret)).drop("shared_secret")

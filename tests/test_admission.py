@@ -9,6 +9,7 @@ from fleettrail.operators import admission
 from fleettrail.operators.admission import AdmissionRules
 from fleettrail.operators.packing import pack_batches
 from fleettrail.plans.admission import batch_parse, request_admission
+from fleettrail.plans.collection import ingest_requests, pack_signed_batches
 from fleettrail.schemas import EVENT_FIELDS
 from fleettrail.sinks.errors import ErrorTable
 from tests.brute_force import sign
@@ -143,6 +144,18 @@ def test_packed_batches_are_admitted_and_give_back_their_events(spark):
     )
 
 
+def test_the_collector_replays_an_outbox_that_was_packed_twice_once(spark, data, output):
+    data_dir = data(
+        accepted_events=accepted({}, {}, {}, {"key_id": "no policy"}),
+        device_policies=[{"key_id": "key", "shared_secret": ENCODED_SECRET, "batch_size": 2}],
+        collector_settings=SETTINGS,
+    )
+    for _ in range(2):
+        pack_signed_batches(spark, data_dir, output)
+    receipts = ingest_requests(spark, data_dir, requests_path=f"{output}/outbox")
+    assert tuples_of(receipts, "status", "hunting_writes") == [(202, 1), (202, 2)]
+
+
 def test_refusals_are_logged_once(spark, data, output):
     requests = [request("sound", LOGIN), request("empty")]
     data_dir = data(request_envelopes=requests, collector_settings=SETTINGS)
