@@ -7,9 +7,10 @@ from fleettrail.functions.binding import with_computed
 from fleettrail.functions.events import is_timed
 from fleettrail.functions.ids import stable_uuid
 from fleettrail.functions.times import DAY, shifted, utc_date, utc_midnight
-from fleettrail.operators.clock import is_day_of
 from fleettrail.operators.joins import join_null_safe
+from fleettrail.operators.pruning import TouchedDays
 from fleettrail.schemas import EVENT_FIELDS
+from fleettrail.scratch import materialize
 from fleettrail.sources.landed import NORMALIZED, RAW, event_files, line_device, split_lines
 from fleettrail.vocabulary import UNKNOWN_DEVICE, UNKNOWN_TYPE
 
@@ -24,11 +25,8 @@ def missing_from_store(raw_events: DataFrame, activity: DataFrame) -> DataFrame:
     The store gave an event without a session a new one, so such an event matches any session.
     """
     timed = raw_events.where(is_timed())
-    in_period = F.col("event_time").between(
-        timed.agg(F.min("event_time")).scalar(), timed.agg(F.max("event_time")).scalar()
-    )
     stored = (
-        activity.where(in_period)
+        activity.where(TouchedDays(timed, utc_date("event_time")).are_near("event_time"))
         .withColumn("session_id", F.explode(F.array("session_id", F.lit(None))))
         .select(F.struct(*EVENT_IDENTITY).alias("_identity"))
         .distinct()
@@ -81,6 +79,8 @@ def reconcile(files: DataFrame, activity: DataFrame) -> DataFrame:
             .select("landing_date", "directory_device_id", F.lit(container))
         )
 
+    days = materialize(event_files(files, RAW).select("landing_date").distinct())
+    activity = activity.where(TouchedDays(days, "landing_date").are_near("created_at"))
     stored = activity.select(utc_date("created_at"), "directory_device_id", F.lit("stored"))
     counts = [
         F.count_if(F.col("place") == place).alias(f"{place}_count")
@@ -92,9 +92,9 @@ def reconcile(files: DataFrame, activity: DataFrame) -> DataFrame:
         .union(lines_of(NORMALIZED))
         .union(stored)
         .toDF("landing_date", "directory_device_id", "place")
-        .where(is_day_of(event_files(files, RAW), "landing_date"))
         .groupBy("landing_date", "directory_device_id")
         .agg(*counts)
+        .join(days, "landing_date", "left_semi")
         .withColumn(
             "is_consistent",
             (raw_count == F.col("normalized_count")) & (raw_count == F.col("stored_count")),

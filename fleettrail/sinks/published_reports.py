@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from fleettrail.concurrency import run_together
 from fleettrail.operators import reports
-from fleettrail.operators.clock import is_day_of
 from fleettrail.operators.joins import join_null_safe
+from fleettrail.operators.pruning import TouchedDays
 from fleettrail.schemas import ACTIVITY, SESSIONS
 from fleettrail.scratch import materialize, scratch_scope
 from fleettrail.sinks.reporting_store import ReportingStore
@@ -32,7 +32,7 @@ def _their_users_and_devices(
 
 
 def _their_days(sessions: DataFrame, activity: DataFrame, changed: DataFrame) -> _Inputs:
-    return sessions, activity.where(is_day_of(changed, "event_date"))
+    return sessions, activity.where(TouchedDays(changed, "event_date").include("event_date"))
 
 
 class _Report(NamedTuple):

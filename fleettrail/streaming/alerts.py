@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from fleettrail.concurrency import run_together
 from fleettrail.functions.events import ARRIVAL_ORDER, has_session, is_type
-from fleettrail.functions.times import MINUTE, SECOND, micros_between
+from fleettrail.functions.times import MINUTE, SECOND, micros_between, utc_date
 from fleettrail.operators.clock import as_of_time
 from fleettrail.operators.joins import join_null_safe
 from fleettrail.operators.ordered import OrderedGroups, following, running_count
+from fleettrail.operators.pruning import TouchedDays
 from fleettrail.operators.sequences import VERDICT_COLUMNS, accepted_warnings, download_verdicts
 from fleettrail.schemas import LONG, TEXT, TIME, columns_of, record
 from fleettrail.scratch import materialize
@@ -44,7 +45,8 @@ class DownloadAlerts(StreamJob):
         super().__init__(spark, path)
         self.alerts = KeyedTable(spark, f"{path}/alerts", DOWNLOAD_ALERTS, ["event_id"])
         schema = columns_of(self.source, VERDICT_COLUMNS)
-        self._verdicts = KeyedTable(spark, f"{path}/verdicts", schema, ["session_id", "event_id"])
+        key = ["event_time", "session_id", "event_id"]
+        self._verdicts = KeyedTable(spark, f"{path}/verdicts", schema, key)
         self._within_seconds = within_seconds
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -52,20 +54,16 @@ class DownloadAlerts(StreamJob):
 
     def process(self, batch: DataFrame, load_id: str) -> None:
         window = self._within_seconds * SECOND
-        reach = batch.groupBy("session_id").agg(
-            F.min("event_time").alias("earliest"), F.max("event_time").alias("latest")
-        )
+        batch = materialize(batch)
+        days = TouchedDays(batch, utc_date("event_time"))
         earlier = self._verdicts.lookup(batch.select("session_id"), before=load_id)
-        within_reach = (
-            join_null_safe(earlier, reach, ["session_id"], "inner")
-            .where(micros_between("event_time", "earliest") <= window)
-            .where(micros_between("latest", "event_time") <= window)
-            .select(*VERDICT_COLUMNS)
-        )
+        # The batch can change warnings within one window of it, and those look one window on.
+        earlier = earlier.where(days.are_near("event_time", margin=2 * window))
 
         def raise_alerts() -> None:
-            verdicts = materialize(batch.unionByName(within_reach))
-            self.alerts.upsert(accepted_warnings(verdicts, self._within_seconds), load_id)
+            verdicts = materialize(batch.unionByName(earlier))
+            alerts = accepted_warnings(verdicts, self._within_seconds)
+            self.alerts.upsert(alerts.where(days.are_near("warned_at", margin=window)), load_id)
 
         run_together(self.spark, raise_alerts, lambda: self._verdicts.upsert(batch, load_id))
 

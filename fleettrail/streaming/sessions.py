@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fleettrail.concurrency import run_together
 from fleettrail.functions.events import has_device, is_timed
-from fleettrail.functions.times import MINUTE, micros_between
+from fleettrail.functions.times import MINUTE, micros_between, utc_date
+from fleettrail.operators.pruning import TouchedDays
 from fleettrail.operators.sessionize import (
     DEVICE_STATE,
     SIGNAL_ORDER,
@@ -76,7 +77,8 @@ class SessionsUpsert(AggregatingJob):
 class InactivitySessions(StreamJob):
     """Keeps `sessions`, each device's stretches of events by the device's own clock.
 
-    A late event may extend a stretch or join two, whose rows are then replaced.
+    A late event may extend a stretch or join two, whose rows are then replaced. The table is
+    keyed by time first, so a batch reads back only the days that it touches.
     """
 
     _DEVICE = ["directory_device_id"]
@@ -86,7 +88,7 @@ class InactivitySessions(StreamJob):
         self, spark: SparkSession, path: str, timeout_minutes: int = TIMEOUT_MINUTES.default
     ):
         super().__init__(spark, path)
-        key = [*self._DEVICE, "start_time"]
+        key = ["start_time", "last_time", *self._DEVICE]
         self.sessions = KeyedTable(spark, f"{path}/sessions", STRETCHES, key)
         self._gap = timeout_minutes * MINUTE
 
@@ -95,11 +97,13 @@ class InactivitySessions(StreamJob):
 
     def process(self, batch: DataFrame, load_id: str) -> None:
         spans = materialize(slot_spans(batch, self._DEVICE, "event_time", self._gap))
+        days = TouchedDays(spans, utc_date("start_time"), utc_date("last_time"))
         reach = spans.groupBy(*self._DEVICE).agg(
             F.min("start_time").alias("earliest"), F.max("last_time").alias("latest")
         )
         within_reach = (
             self.sessions.lookup(spans.select(*self._DEVICE), before=load_id)
+            .where(days.are_near("start_time", "last_time", self._gap))
             .join(reach, self._DEVICE)
             .where(micros_between("last_time", "earliest") <= self._gap)
             .where(micros_between("latest", "start_time") <= self._gap)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.concurrency import run_together
-from fleettrail.operators.clock import is_day_of
 from fleettrail.operators.devices import DEVICES, describe_devices
 from fleettrail.operators.joins import join_null_safe, union_all
+from fleettrail.operators.pruning import TouchedDays
 from fleettrail.operators.reports import DOMAIN_USAGE_KEY, add_up_visits, visits_per_device
 from fleettrail.operators.store_rows import ATTRIBUTION_COLUMNS
 from fleettrail.schemas import DATE, LONG, TEXT, TIME, record
@@ -71,7 +71,7 @@ class DomainUsage(StreamJob):
 
     def process(self, batch: DataFrame, load_id: str) -> None:
         visits = materialize(visits_per_device(batch))
-        on_their_days = is_day_of(visits, "usage_date")
+        on_their_days = TouchedDays(visits, "usage_date").include("usage_date")
         seen = visits.select(*self._counted.key)
         counted = self._counted.lookup(seen, before=load_id).where(on_their_days)
         reported = self.report.lookup(seen.select(*DOMAIN_USAGE_KEY), before=load_id)

@@ -1,5 +1,8 @@
 """Every job with an exact result, against a second, independent statement of that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from fleettrail.operators.ordered import MIN_HOT_ROWS_SETTING
@@ -30,38 +33,32 @@ ORDERED_JOBS = (
     "stream_session_lifecycle",
     "stream_silent_session_alerts",
 )
-# The jobs with a step that is not a plain transformation, and so could trip over empty input.
-EAGER_JOBS = (
-    "dangerous_downloads",
-    "download_exposure_trace",
-    "ingest_requests",
-    "normalized_files_compact",
-    "raw_landing",
-    "recent_legacy_records",
-    "reporting_views_refresh",
-    "session_timeout_sweep",
-    "stream_legacy_ingest",
-    "stream_sessions_upsert",
-    "user_device_components",
-)
-
+TINY_BLOCKS = {MIN_HOT_ROWS_SETTING: "0", "spark.sql.shuffle.partitions": "30"}
+CASES = [
+    *((situation, job) for situation in ("realistic", "awkward", "empty") for job in EXACT_JOBS),
+    *(("hot", job) for job in ORDERED_JOBS),
+]
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_on_a_realistic_fleet(spark, fleet_data, job):
-    assert_exact(job, JOBS[job](spark, fleet_data), fleet_data)
 
+@pytest.fixture(scope="module")
+def checks(request, spark, fleet_data, awkward_data, no_data):
+    """Checks a situation's selected jobs, several at a time since one leaves most cores idle."""
+    selected = [t.callspec.params for t in request.session.items if t.function is test_result]
+    data_dirs = dict(realistic=fleet_data, awkward=awkward_data, empty=no_data, hot=awkward_data)
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_on_awkward_rows(spark, awkward_data, job):
-    assert_exact(job, JOBS[job](spark, awkward_data), awkward_data)
+    def check(job, data_dir):
+        assert_exact(job, JOBS[job](spark, data_dir), data_dir)
 
+    @cache
+    def check_all(situation):
+        jobs = [case["job"] for case in selected if case["situation"] == situation]
+        changes = TINY_BLOCKS if situation == "hot" else {}
+        with settings(spark, changes), ThreadPoolExecutor(max_workers=6) as pool:
+            return {job: pool.submit(check, job, data_dirs[situation]) for job in reversed(jobs)}
 
-@pytest.mark.parametrize("job", ORDERED_JOBS)
-def test_with_hot_groups_cut_into_tiny_blocks(spark, awkward_data, job):
-    with settings(spark, {MIN_HOT_ROWS_SETTING: "0", "spark.sql.shuffle.partitions": "30"}):
-        assert_exact(job, JOBS[job](spark, awkward_data), awkward_data)
+    return check_all
 
 
-@pytest.mark.parametrize("job", EAGER_JOBS)
-def test_on_empty_tables(spark, no_data, job):
-    assert_exact(job, JOBS[job](spark, no_data), no_data)
+@pytest.mark.parametrize(("situation", "job"), CASES)
+def test_result(checks, situation, job):
+    checks(situation)[job].result()
