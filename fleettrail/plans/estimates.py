@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleettrail.operators import sketches
 from fleettrail.scratch import fresh_path
-from fleettrail.sinks.tables import publish
+from fleettrail.sinks.tables import ByDay, DayTable
 from fleettrail.sources.tables import read_table
 
 
@@ -25,12 +25,15 @@ def approx_rolling_active_users(
 ) -> DataFrame:
     """Estimate each key's users per day and in the seven days that end with it.
 
-    A sketch of bounded size per key and day of arrival is published in `sketches`. The result comes
-    from those alone, and `active_users_between` answers any other range of days from them.
+    `sketches` keeps a sketch of bounded size per key and day of arrival; a run replaces the days
+    that it has events for and leaves the others. The result comes from that table alone, and
+    `active_users_between` answers any other range of days from it.
     """
     output_dir = output_dir or fresh_path(spark, "active-users")
     daily = sketches.daily_user_sketches(read_table(spark, data_dir, "accepted_events"))
-    return sketches.rolling_active_users(publish(daily, f"{output_dir}/sketches"))
+    table = DayTable(spark, f"{output_dir}/sketches", daily.schema, ByDay("report_date"))
+    table.replace_days(daily)
+    return sketches.rolling_active_users(table.read())
 
 
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,13 @@ def test_rolling_users_are_exact_while_they_are_few(spark, awkward_data):
     )
 
 
+def test_a_daily_run_builds_on_the_sketches_of_earlier_days(spark, data, output):
+    for day, users in ((0, "ab"), (1, "bc"), (1, "bc")):
+        events = accepted(*({"received_at": at(days=day), "user_email": user} for user in users))
+        result = estimates.approx_rolling_active_users(spark, data(accepted_events=events), output)
+    assert tuples_of(result, "event_count", "approx_users_7d") == [(2, 2), (2, 3)]
+
+
 @pytest.mark.parametrize("tables", ["awkward_data", "large_fleet_data"])
 def test_lag_percentiles_lie_within_one_percent_of_their_rank(spark, request, tables):
     data_dir, lags = request.getfixturevalue(tables), defaultdict(list)

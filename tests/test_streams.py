@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleettrail.plans import JOBS
 from fleettrail.plans.collection import ingest_requests
-from fleettrail.plans.streams import stream_ingest_requests
+from fleettrail.plans.streams import stream_download_alerts, stream_ingest_requests
 from fleettrail.sinks.delivery import EventStores
 from fleettrail.streaming.alerts import DownloadAlerts, SilentSessionAlerts
 from fleettrail.streaming.runner import Feed
@@ -53,6 +53,18 @@ def test_the_stopped_collector_fills_its_stores_like_one_run(spark, awkward_data
         assert_same_rows(table.read(), expected.read())
 
 
+def test_alerts_with_a_window_of_many_hours_do_not_depend_on_the_cuts(spark, data):
+    download = {"event_type": "DOWNLOAD", "session_id": session_id(1)}
+    # The second half touches the days before and after the first acceptance, but not its own.
+    verdicts = [("file", 21), ("accepted", 24), ("accepted", 27)]
+    verdicts += [("file", 0), ("file", 48), ("file", 49)]
+    events = accepted(
+        *(download | {"download_danger": v, "event_time": at(hours=h)} for v, h in verdicts)
+    )
+    alerts = stream_download_alerts(spark, data(accepted_events=events), within_seconds=36_000)
+    assert tuples_of(alerts, "warned_at", "accepted_at") == [(at(hours=21), at(hours=24))]
+
+
 @pytest.fixture
 def running(tmp_path):
     """Starts a job for good on an inbox, and gives a function that sends it one batch."""
