@@ -24,20 +24,23 @@ _STOPPING = re.compile(
 )
 
 
-def attempt(write: Callable[[], None]) -> str | None:
-    """Run a write; return why it failed, or None.
+def attempt(write: Callable[[], object], tries: int = 2) -> str | None:
+    """Run a write that is safe to repeat; return why its last try failed, or None.
 
-    A stop of the job is no failure of the store. It propagates, so the restart writes again.
+    The second try keeps a run of lost executors from counting as a failure of the store. A stop
+    of the job is no such failure either. It propagates, so the restart writes again.
     """
-    try:
-        write()
-    except (OSError, Py4JJavaError, PySparkException) as error:
-        if _STOPPING.search(str(error)):
-            raise
-        _log.warning("a store failed; carrying on without it", exc_info=True)
-        cause = error.java_exception if isinstance(error, Py4JJavaError) else error
-        return str(cause).partition("\n")[0] or type(error).__name__
-    return None
+    for _ in range(tries):
+        try:
+            write()
+            return None
+        except (OSError, Py4JJavaError, PySparkException) as error:
+            if _STOPPING.search(str(error)):
+                raise
+            _log.warning("a write to a store failed", exc_info=True)
+            cause = error.java_exception if isinstance(error, Py4JJavaError) else error
+            reason = str(cause).partition("\n")[0] or type(error).__name__
+    return reason
 
 
 class DailyOutage(NamedTuple):

@@ -57,7 +57,9 @@ REPORTS = {
         _their_days,
     ),
     "session_timeline": _Report(
-        ["activity_id"], lambda _, activity: reports.session_timeline(activity), _their_sessions
+        ["session_id", "activity_id"],
+        lambda _, activity: reports.session_timeline(activity),
+        _their_sessions,
     ),
     "device_usage_daily": _Report(
         ["usage_date", "directory_device_id"], reports.device_usage_daily, _their_days

@@ -68,8 +68,13 @@ class ReportingStore:
         """Insert unseen sessions and update known ones; see `merge_sessions`."""
         if self.sessions.find(load_id):
             return
+        versions = as_sessions(events, order.columns)
+        if self.sessions.is_due_for_snapshot():
+            whole = merge_sessions(versions, self.sessions.read(), backdated=backdated)
+            self.sessions.replace(whole, load_id)
+            return
         with scratch_scope():
-            touched = materialize(merge_sessions(as_sessions(events, order.columns)))
+            touched = materialize(merge_sessions(versions))
             known = self.sessions.lookup(touched.select("session_id"))
             self.sessions.upsert(merge_sessions(touched, known, backdated=backdated), load_id)
 

@@ -144,23 +144,28 @@ class KeyedTable(_Table):
     ) -> None:
         """Remove the keys of `remove`, then insert or replace `rows`, in one step."""
         loads = self.loads()
-        snapshot, changes = self._layers()
-        rows = rows.select(*self.schema.names)
         if not loads and self._initial is None:
-            self._commit_sorted(rows, load_id, "snapshot")
+            self.replace(rows, load_id)
             return
 
-        change = rows.withColumn("_kept", F.lit(True))
+        change = rows.select(*self.schema.names, F.lit(True).alias("_kept"))
         if remove is not None:
             removed = remove.select(*self.key, F.lit(False).alias("_kept"))
             change = change.unionByName(removed, allowMissingColumns=True)
         version = loads[-1].number + 1 if loads else 0
         change = change.withColumn("_version", F.lit(version).cast("long"))
-        if loads and len(changes) < self._max_changes:
-            self._commit_sorted(change, load_id, "changes")
+        if self.is_due_for_snapshot():
+            self.replace(self._newest(self._versions(*self._layers()).unionByName(change)), load_id)
         else:
-            whole = self._newest(self._versions(snapshot, changes).unionByName(change))
-            self._commit_sorted(whole, load_id, "snapshot")
+            self._commit_sorted(change, load_id, "changes")
+
+    def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Make `rows` the whole table."""
+        self._commit_sorted(rows.select(*self.schema.names), load_id, "snapshot")
+
+    def is_due_for_snapshot(self) -> bool:
+        latest = self.loads()[-self._max_changes :]
+        return all(load.kind != "snapshot" for load in latest)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is, or as it was before a load."""

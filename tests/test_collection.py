@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,6 +152,11 @@ def test_stores_that_are_switched_off_are_no_error(spark, data, output):
     assert not Path(output, "reporting").exists() and not Path(output, "hunting").exists()
 
 
+def test_only_a_write_that_fails_twice_has_failed():
+    assert attempt(mock.Mock(side_effect=[OSError("once"), None])) is None
+    assert attempt(mock.Mock(side_effect=[OSError("once"), OSError("twice"), None])) == "twice"
+
+
 def test_a_cancelled_job_is_not_taken_for_a_failed_store(spark):
     context = spark.sparkContext
     context._jsc.sc().cancelJobGroupAndFutureJobs("stopped")
