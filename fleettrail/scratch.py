@@ -1,6 +1,6 @@
 """Intermediate tables in the cluster's shared folder, which outlive any executor."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleettrail.folders import Folder
 
+# Names the folder for local sessions that have no `spark.checkpoint.dir`.
+LOCAL_FOLDER_VARIABLE = "FLEETTRAIL_SCRATCH_DIR"
+
 _tables_in_scope: ContextVar[list[Folder] | None] = ContextVar("tables_in_scope", default=None)
 
 
@@ -21,12 +24,14 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleettrail-"))
-    return context.getCheckpointDir()
+    if not configured and context.master.partition("[")[0] == "local":
+        configured = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    if not configured:
+        raise ValueError(
+            "set spark.checkpoint.dir to a folder that all executors share; "
+            f"in local mode {LOCAL_FOLDER_VARIABLE} may name it instead"
+        )
+    return configured
 
 
 def materialize(rows: DataFrame) -> DataFrame:
