@@ -131,13 +131,15 @@ class _Steps:
         found = HashTable.numbering(anchors).get(runs.anchor)
         runs, hot = runs.take(found >= 0), hot[found[found >= 0]]
 
-        crowded = np.flatnonzero(hot)
-        hot[crowded] = ~_collapse(self._bytes(texts, runs.take(crowded)), ids[runs.row[crowded]])[2]
-        parts = zip(runs.take(~hot), self._single_windows(texts, runs.take(hot)))
-        runs = _Runs(*map(np.concatenate, parts))
-        runs = runs.take(np.argsort(runs.anchor >> 32, kind="stable"))
-        fragments, to = self._bytes(texts, runs), runs.anchor >> 32
-        settled = _collapse(fragments, ids[runs.row])[2]
+        settled = _collapse(fragments := self._bytes(texts, runs), ids[runs.row])[2]
+        whole = np.flatnonzero(settled | ~hot)
+        singles = self._single_windows(texts, runs.take(hot & ~settled))
+        windows = self._bytes(texts, singles)
+        runs = _Runs(*map(np.concatenate, zip(runs.take(whole), singles)))
+        order = np.argsort(runs.anchor >> 32, kind="stable")
+        settled = np.append(settled[whole], _collapse(windows, ids[singles.row])[2])[order]
+        fragments = pa.concat_arrays([fragments.take(whole), windows]).take(order)
+        runs, to = runs.take(order), runs.anchor[order] >> 32
         parcels = _parcels(
             key,
             to,
