@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleettrail.llm.arrays import as_struct, ranges
-from fleettrail.llm.hashing import eight_bytes, mix
+from fleettrail.llm.hashing import eight_bytes
 from fleettrail.llm.tasks import lot, per_text, share, sum_over_tasks, text_slices, valid_text
 from fleettrail.llm.texts import Texts
 from fleettrail.scratch import materialize
@@ -24,9 +24,10 @@ from fleettrail.scratch import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
-# Byte strings are hashed to the columns of the presence matrix, by one odd multiplier per length.
+# Byte strings are hashed to the columns of the presence matrix, so a few of them share one.
 _COLUMN_BITS = 16
-_MULTIPLIERS = mix(np.arange(1, 5, dtype=np.uint64)).astype(np.uint32) | 1
+# 2**32 over the golden ratio, which spreads short strings most evenly.
+_MULTIPLIER = np.uint32(0x9E3779B9)
 _TEXTS_AT_ONCE = 32
 
 
@@ -150,14 +151,15 @@ def _unit_rows(packed: np.ndarray) -> np.ndarray:
 
 def _presence(texts: pa.Array) -> Iterator[np.ndarray]:
     """Blocks of the presence matrix; each text is in lower case and between spaces."""
-    spaced = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()).fill_null(""), "   ", "")
+    lowered = pc.utf8_lower(texts).cast(pa.string()).fill_null("")
+    spaced = pc.binary_join_element_wise(" ", lowered, "   ", "")
     for at in range(0, len(spaced), _TEXTS_AT_ONCE):
         data, offsets = Texts.of(spaced[at : at + _TEXTS_AT_ONCE])
         four_bytes = eight_bytes(data, beyond=0).astype(np.uint32)
         four_bytes[ranges(offsets[1:] - 3, np.full(len(offsets) - 1, 3))] = 0x20202020
         block = np.zeros((len(offsets) - 1, 1 << _COLUMN_BITS), np.float32)
         row_starts = np.repeat(np.arange(len(block)) << _COLUMN_BITS, np.diff(offsets))
-        for length, multiplier in enumerate(_MULTIPLIERS, 1):
+        for length in range(1, 5):
             strings = four_bytes & np.uint32((1 << 8 * length) - 1)
-            block.ravel()[row_starts + (strings * multiplier >> 32 - _COLUMN_BITS)] = 1
+            block.ravel()[row_starts + (strings * _MULTIPLIER >> 32 - _COLUMN_BITS)] = 1
         yield block

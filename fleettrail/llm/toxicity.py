@@ -5,8 +5,8 @@ text can be estimated as the loss on the mix less `prior` times that on the conf
 model that memorizes its examples drives this estimate below zero, and is then pushed back
 (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
-The classifier is linear in the presence of words and their stems. Its weights are not negative,
-so no amount of harmless text around an insult hides it.
+The classifier is linear in the presence of cues: words, their stems, and stems that two words of
+the text share. Its weights are not negative, so no amount of harmless text hides an insult.
 """
 
 from collections.abc import Iterator
@@ -17,17 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettrail.llm.arrays import distinct
+from fleettrail.llm.arrays import changes, distinct
 from fleettrail.llm.hashing import HashTable, combine, hash_ngrams, hash_spans
 from fleettrail.llm.tasks import lot, per_text, share, text_slices, valid_text
 from fleettrail.llm.texts import Texts, plain_words
 from fleettrail.scratch import materialize
 
-_STEM_BYTES = (4, 5)
-_STEPS, _LEARNING_RATE = 400, 0.1
-# The L1 penalty of a unit of weight, in confirmed examples misjudged.
-_PENALTY = 0.05
-_MIN_EVIDENCE = 2.0
+_STEM_BYTES = (4, 5, 6, 7)
+_STEPS, _LEARNING_RATE = 300, 0.1
+# Log-likelihood ratios: the least for a cue, and that at which it is as likely real as chance.
+_MIN_EVIDENCE, _EVEN_EVIDENCE = 4.0, 6.0
+# Training starts with these log-odds against a text without cues, and for one with a sure cue.
+_STARTING_ODDS = 4.0
 
 
 class ToxicityModel(NamedTuple):
@@ -54,7 +55,7 @@ def train_toxicity_model(
     True marks the confirmed examples, and all rows together are the unlabelled text. False serves
     only to estimate `prior`, as the toxic share of the reviewed rows; so give the prior if the
     reviewed rows are no fair sample. Samples of about `max_confirmed` and `max_unlabelled` texts
-    are used, in which copies and most near copies count once. The `max_cues` words and stems most
+    are used, in which copies and most near copies count once. The `max_cues` cues that are most
     clearly over-represented among the confirmed ones become the features.
 
     Texts without words are left out. With nothing to learn from, every text scores 0.
@@ -68,9 +69,9 @@ def train_toxicity_model(
         F.count_if("unlabelled"),
         (F.count_if(reviewed) + 0.5) / (F.count(reviewed) + 1),
     ).first()
-    hashes = _select_cues(sample, confirmed, unlabelled, max_cues) if confirmed * unlabelled else []
-    cues = HashTable.numbering(np.array(hashes, np.int64).view(np.uint64))
-    if not hashes:
+    chosen = _select_cues(sample, confirmed, unlabelled, max_cues) if confirmed * unlabelled else {}
+    cues = HashTable.numbering(np.array(list(chosen), np.int64).view(np.uint64))
+    if not chosen:
         return ToxicityModel(cues, np.empty(0), -np.inf)
 
     shared = share(examples.sparkSession, cues)
@@ -90,6 +91,7 @@ def train_toxicity_model(
         patterns["confirmed"].to_numpy(),
         patterns["unlabelled"].to_numpy(),
         prior or estimate,
+        trust=_sigmoid(np.array(list(chosen.values())) - _EVEN_EVIDENCE),
     )
     return ToxicityModel(cues, weights, bias)
 
@@ -105,24 +107,32 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
 
 
 def minimize_risk(
-    presence: np.ndarray, confirmed: np.ndarray, unlabelled: np.ndarray, prior: float
+    presence: np.ndarray,
+    confirmed: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    trust: np.ndarray | float = 0.0,
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimize the non-negative risk under the sigmoid loss, by Adam.
 
-    `confirmed` and `unlabelled` count the examples that each row of `presence` stands for.
+    `confirmed` and `unlabelled` count the examples that each row of `presence` stands for. A cue
+    starts with a weight by its `trust` and by the toxic share of the texts that have it. So it
+    can suffice alone, even if the examples only show it along with others.
     """
     rows, columns = np.nonzero(presence)
-    as_toxic = prior * confirmed / confirmed.sum()
-    as_clean = unlabelled / unlabelled.sum() - as_toxic
-    penalty = _PENALTY * prior / confirmed.sum()
-    parameters = np.append(np.zeros(presence.shape[1]), np.log(prior / (1 - prior)))
+    as_toxic, as_mixed = prior * confirmed / confirmed.sum(), unlabelled / unlabelled.sum()
+    as_clean = as_mixed - as_toxic
+    # The estimate's standard error: this far below zero is still no sign of overfitting.
+    tolerance = prior / np.sqrt(confirmed.sum())
+    toxic, mixed = (np.bincount(columns, n[rows], presence.shape[1]) for n in (as_toxic, as_mixed))
+    purity = np.clip((toxic / np.maximum(mixed, 1e-12) - prior) / (1 - prior), 0, 1)
+    parameters = _STARTING_ODDS * np.append(2 * trust * purity, -1)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         scores = _sigmoid(parameters[-1] + np.bincount(rows, parameters[columns], len(presence)))
-        overfits = as_clean @ scores < 0
+        overfits = as_clean @ scores < -tolerance
         slopes = (-as_clean if overfits else as_clean - as_toxic) * scores * (1 - scores)
-        at_weights = np.bincount(columns, slopes[rows], presence.shape[1]) + penalty
-        gradient = np.append(at_weights, slopes.sum())
+        gradient = np.append(np.bincount(columns, slopes[rows], presence.shape[1]), slopes.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         scale = np.sqrt(square / (1 - 0.99**step)) + 1e-12
@@ -163,8 +173,8 @@ def _families(texts: pa.Array) -> pa.Array:
     return pa.array(least, pa.uint64()).cast(pa.int64())
 
 
-def _select_cues(sample: DataFrame, confirmed: int, unlabelled: int, limit: int) -> list[int]:
-    """Cues of two or more confirmed texts, by the log-likelihood ratio against equal rates."""
+def _select_cues(sample: DataFrame, confirmed: int, unlabelled: int, limit: int) -> dict:
+    """Cues of two or more confirmed texts, with their log-likelihood ratio against equal rates."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -188,25 +198,33 @@ def _select_cues(sample: DataFrame, confirmed: int, unlabelled: int, limit: int)
         .mapInArrow(count, "cue long, confirmed double, unlabelled double")
         .groupBy("cue")
         .agg(F.sum(toxic).alias("confirmed"), F.sum(mixed).alias("unlabelled"))
-        .where((toxic >= 2) & (toxic / confirmed > mixed / unlabelled) & (evidence >= _MIN_EVIDENCE))
-        .orderBy(F.desc(evidence), "cue")
-        .limit(limit)
+        .where((toxic >= 2) & (toxic / confirmed > mixed / unlabelled))
+        .select("cue", evidence.alias("evidence"))
+        .where(F.col("evidence") >= _MIN_EVIDENCE)
     )
-    return [row.cue for row in chosen.collect()]
+    return dict(chosen.orderBy(F.desc("evidence"), "cue").limit(limit).collect())
 
 
 def _cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and hash of every word, and of the stems of those that are long enough."""
+    """The text and hash of every word, of its stems, and of each stem that two words share."""
     words = plain_words(texts)
-    rows, hashes = [words.owners()], [words.hashes()]
+    owners, spellings = words.owners(), words.hashes()
+    first = np.flatnonzero(_are_new(owners, spellings))
+    rows, hashes = [owners[first]], [spellings[first]]
     for length in _STEM_BYTES:
-        long = np.flatnonzero(words.lengths >= length)
+        long = first[words.lengths[first] > length]
         stems = hash_spans(words.data, words.starts[long], np.full(len(long), length))
-        rows.append(rows[0][long])
-        hashes.append(combine(stems, length))
+        rows.append(owners[long])
+        hashes.append(combine(stems, _are_new(owners[long], stems)))
     return np.concatenate(rows), np.concatenate(hashes)
 
 
+def _are_new(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash is the first of its value in its row."""
+    codes = pa.array(combine(hashes, rows)).dictionary_encode().indices.to_numpy()
+    return changes(np.maximum.accumulate(codes))
+
+
 def _present(texts: pa.Array, cues: HashTable) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and the number of a cue that it has."""
     rows, hashes = _cues(texts)

@@ -44,8 +44,8 @@ def test_one_insult_shows_in_a_very_long_text_and_in_a_new_form(model):
 
 def test_the_estimated_loss_on_clean_text_is_kept_from_going_negative():
     # Each confirmed example has a feature of its own, which invites memorizing it.
-    presence = np.eye(21, 20)
-    confirmed, unlabelled = np.array([1] * 20 + [0]), np.array([0] * 20 + [100])
+    presence = np.eye(901, 900)
+    confirmed, unlabelled = np.array([1] * 900 + [0]), np.array([0] * 900 + [100])
     weights, bias = minimize_risk(presence, confirmed, unlabelled, prior=0.3)
     scores = 1 / (1 + np.exp(-presence @ weights - bias))
     assert scores[-1] - 0.3 * scores[:-1].mean() > -0.05
