@@ -13,6 +13,7 @@ agree wholly in all but d of their groups. A group's content is its signature.
    others of the block, tile against tile, again in R-trees.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -33,7 +34,8 @@ from fleettrail.llm.arrays import (
 )
 from fleettrail.llm.count_tree import CountTree
 from fleettrail.llm.hashing import combine, hash_ngrams, mix
-from fleettrail.llm.tasks import per_text, valid_text
+from fleettrail.llm.parcels import deliver, pack, shuffle_partitions, unpack
+from fleettrail.llm.tasks import per_text, shuffles_freed_early, valid_text
 from fleettrail.llm.texts import slices, spaced_words
 from fleettrail.operators.components import connected_components
 from fleettrail.scratch import materialize
@@ -43,6 +45,7 @@ _CLASS_BITS = 6
 # What a node weighs besides its shingles, which bounds the nodes of a chunk or tile.
 _NODE_WEIGHT = 128
 _CHUNKS_PER_TILE = 32
+_SIGNATURES_PER_BIN = 1 << 19
 _LINKS = pa.schema(
     {"block": "int64", "a": "int64", "b": "int64", "similarity": "float64", "in_core": "bool"}
 )
@@ -71,7 +74,8 @@ def jaccard_join(
     it has no other. Other columns are ignored, and no rows give no rows. `chunk_weight`, in
     shingles, sizes the work of a task and does not change the groups.
     """
-    members, nodes, links = _group(docs, _Shingling(shingle_words, percent), chunk_weight)
+    with shuffles_freed_early(docs.sparkSession):
+        members, nodes, links = _group(docs, _Shingling(shingle_words, percent), chunk_weight)
     ids = nodes.select("node", "document.doc_id")
     return JaccardJoin(
         members.select(
@@ -91,7 +95,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, chunk_weight: int = 1 << 15
 ) -> DataFrame:
     """One row of each group of `jaccard_join`, that of the least id, with all its columns."""
-    members, _, _ = _group(docs, _Shingling(shingle_words, percent), chunk_weight)
+    with shuffles_freed_early(docs.sparkSession):
+        members, _, _ = _group(docs, _Shingling(shingle_words, percent), chunk_weight)
     leaders = members.where(F.col("document") == F.col("leader")).select("document").distinct()
     rows = docs.select(_document(), F.struct("*").alias("row")).dropDuplicates(["document"])
     return rows.join(leaders, "document", "left_semi").select("row.*")
@@ -238,24 +243,58 @@ def _group(
     return members, nodes, links
 
 
+def _shared_signatures(sets: DataFrame) -> DataFrame:
+    """Each `node` of every `signature` that several have; the `first_holder`'s row counts them.
+
+    Of equal signatures in a batch only the first is sent to be counted, with their number. The
+    others are known to be shared and are dealt out by node, so no signature can be hot.
+    """
+    total = sets.agg(F.sum(F.size("signatures"))).first()[0] or 0
+    bins = max(shuffle_partitions(sets), total // _SIGNATURES_PER_BIN)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signatures = batch["signatures"].flatten().to_numpy()
+            nodes = np.repeat(batch["node"].to_numpy(), np.diff(batch["signatures"].offsets))
+            order = np.argsort(signatures)
+            offsets, copies = run_offsets(signatures[order]), np.zeros(len(order), np.int32)
+            copies[np.minimum.reduceat(order, offsets[:-1])] = np.diff(offsets)
+            to = np.where(copies > 0, signatures >> _CLASS_BITS, nodes) % bins
+            yield from pack(0, to, signature=signatures, node=nodes, copies=copies).to_batches()
+
+    def count(parcels: pa.Table) -> pa.Table:
+        _, signatures, nodes, copies = unpack(parcels, "signature", "node", "copies")
+        which = np.unique(signatures, return_inverse=True)[1]
+        holders = np.bincount(which, copies).astype(np.int64)
+        first = np.full(len(holders), np.iinfo(np.int64).max)
+        np.minimum.at(first, which[copies > 0], nodes[copies > 0])
+        counted = {"holders": holders[which], "first_holder": np.where(copies, first[which], -1)}
+        postings = pa.table({"signature": signatures, "node": nodes, **counted})
+        return postings.filter((copies == 0) | (holders[which] > 1))
+
+    parcels = sets.select("node", "signatures").mapInArrow(
+        send, "to int, sender int, signature array<long>, node array<long>, copies array<int>"
+    )
+    return deliver(parcels).applyInArrow(
+        count, "signature long, node long, holders long, first_holder long"
+    )
+
+
 def _blocks(sets: DataFrame, nodes: DataFrame, shingling: _Shingling) -> DataFrame:
     """The `block`s of each node that may have a partner, with its `weight` and how `typical` it is.
 
     Each node gives up its commonest spare signatures, so that a passage which many documents
     share does not gather them all in one block.
     """
-    postings = sets.select("node", F.explode("signatures").alias("signature"))
-    shared = materialize(
-        postings.groupBy("signature")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("first_holder"))
-        .where(F.col("holders") > 1)
-    )
+    postings = materialize(_shared_signatures(sets))
+    shared = postings.where(F.col("node") == F.col("first_holder")).drop("node")
     size_class = F.col("signature").bitwiseAND((1 << _CLASS_BITS) - 1).cast("int")
     spare = F.get(F.array(*(F.lit(shingling.spare(number)) for number in range(32))), size_class)
     commonest = Window.partitionBy("node", size_class).orderBy(F.desc("holders"), "signature")
     of_node = Window.partitionBy("node")
     kept = materialize(
-        postings.join(shared, "signature")
+        postings.select("signature", "node")
+        .join(shared, "signature")
         .join(nodes, "node", "left_semi")
         .withColumn("popularity", F.sum("holders").over(of_node))
         .withColumn("rank", F.row_number().over(commonest))
@@ -330,12 +369,11 @@ def _link(placed: DataFrame, shingling: _Shingling, chunk_weight: int) -> DataFr
 def _join_cells(cells: DataFrame, shingling: _Shingling, task_weight: int) -> DataFrame:
     """Most cells hold two or three nodes, so many of them are handed over at once."""
     total = cells.agg(F.sum("weight")).first()[0] or 0
-    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bundle = F.pmod(F.xxhash64("block", "low", "high"), F.lit(4 * partitions + total // task_weight))
+    bundles = 4 * shuffle_partitions(cells) + total // task_weight
+    bundle = F.pmod(F.xxhash64("block", "low", "high"), F.lit(bundles)).cast("int").alias("to")
+    cells = cells.select("block", "low", "high", "tile", "node", "in_core", "text", bundle)
     return materialize(
-        cells.select("block", "low", "high", "tile", "node", "in_core", "text", bundle.alias("bundle"))
-        .groupBy("bundle")
-        .applyInArrow(
+        deliver(cells).applyInArrow(
             lambda rows: shingling.join_cells(rows),
             "block long, a long, b long, similarity double, in_core boolean",
         )

@@ -110,10 +110,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on the documents that are not held out; one label of 1 confirms a document."""
-    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
-    training = docs.select("doc_id", "text").where(~_held_out())
-    return train_toxicity_model(training.join(verdicts, "doc_id", "left"))
+    """Train on the documents and labels that are not held out."""
+    verdicts = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic"))
+    return train_toxicity_model(docs.where(~_held_out()), verdicts.where(~_held_out()))
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -15,7 +15,6 @@ once. A hot anchor may still have any number of different surroundings; its wind
 dealt out singly, by their own hash. Hashes only route: every match is decided on the bytes.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 
 from fleettrail.llm.arrays import as_lists, as_struct, changes, offsets_of, ranges, run_offsets, sums
 from fleettrail.llm.hashing import STEP, HashTable, eight_bytes, hash_spans, mix
+from fleettrail.llm.parcels import deliver, pack, shuffle_partitions, unpack
 from fleettrail.llm.suffix_array import SuffixSorter
 from fleettrail.llm.texts import Texts
 
@@ -64,23 +64,24 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 8")
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    steps = _Steps(min_bytes, max(partitions, -(-total // shard_bytes)), hot_documents)
+    bins = max(shuffle_partitions(docs), -(-total // shard_bytes))
+    steps = _Steps(min_bytes, bins, hot_documents)
     # All three readers of the shards take the same columns, so Spark shuffles the texts once.
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps.bins)).cast("int")
-    shards = rows.withColumn("shard", shard).repartitionById(partitions, "shard").groupBy("shard")
-
-    def delivered(parcels: DataFrame):
-        return parcels.repartitionById(partitions, "to").groupBy("to")
-
-    def at_shards(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
-        return shards.cogroup(delivered(parcels)).applyInArrow(step, schema)
-
-    anchors = shards.applyInArrow(lambda key, own: steps.report_anchors(key, own), _ANCHORS)
-    repeated = delivered(anchors).applyInArrow(lambda key, got: steps.count(key, got), _REPEATED)
-    fragments = at_shards(repeated, lambda key, own, got: steps.send(key, own, got), _FRAGMENTS)
-    removals = delivered(fragments).applyInArrow(lambda key, got: steps.match(key, got), _REMOVALS)
-    return at_shards(removals, lambda own, got: steps.cut(own, got), _RESULT)
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(bins)).cast("int")
+    shards = deliver(rows.withColumn("shard", shard), "shard")
+    anchors = shards.applyInArrow(lambda key, own: steps.report(key[0].as_py(), own), _ANCHORS)
+    repeated = deliver(anchors).applyInArrow(
+        lambda key, got: steps.count(key[0].as_py(), got), _REPEATED
+    )
+    fragments = shards.cogroup(deliver(repeated)).applyInArrow(
+        lambda key, own, got: steps.send(key[0].as_py(), own, got), _FRAGMENTS
+    )
+    removals = deliver(fragments).applyInArrow(
+        lambda key, got: steps.match(key[0].as_py(), got), _REMOVALS
+    )
+    return shards.cogroup(deliver(removals)).applyInArrow(
+        lambda own, got: steps.cut(own, got), _RESULT
+    )
 
 
 class _Runs(NamedTuple):
@@ -103,7 +104,7 @@ class _Steps:
     bins: int
     hot_documents: int
 
-    def report_anchors(self, key: tuple, shard: pa.Table) -> pa.Table:
+    def report(self, number: int, shard: pa.Table) -> pa.Table:
         runs = self._runs(Texts.of(shard["text"]))
         order = np.argsort(runs.anchor)
         anchors, rows = runs.anchor[order], runs.row[order]
@@ -111,21 +112,21 @@ class _Steps:
         # Exact if one row has the anchor; else too high at worst, which does no harm.
         documents = sums((changes(anchors) | changes(rows)).astype(np.int32), offsets)
         anchors = anchors[offsets[:-1]]
-        return _parcels(key, anchors >> 32, tag=anchors.astype(np.int32), documents=documents)
+        return pack(number, anchors >> 32, tag=anchors.astype(np.int32), documents=documents)
 
-    def count(self, key: tuple, parcels: pa.Table) -> pa.Table:
-        senders, tags, documents = _contents(parcels, "tag", "documents")
+    def count(self, number: int, parcels: pa.Table) -> pa.Table:
+        senders, tags, documents = unpack(parcels, "tag", "documents")
         which = np.unique(tags, return_inverse=True)[1]
         totals = np.bincount(which, documents)[which]
         shared = np.flatnonzero(totals > 1)
         hot = totals[shared] > self.hot_documents
-        return _parcels(key, senders[shared], tag=tags[shared], hot=hot)
+        return pack(number, senders[shared], tag=tags[shared], hot=hot)
 
-    def send(self, key: tuple, shard: pa.Table, repeated: pa.Table) -> pa.Table:
+    def send(self, number: int, shard: pa.Table, repeated: pa.Table) -> pa.Table:
         """A fragment that an earlier document of the shard has too is `settled`, without bytes."""
         shard = _in_order(shard)
         texts, ids = Texts.of(shard["text"]), shard["doc_id"].fill_null(_LAST_ID).to_numpy()
-        bins, tags, hot = _contents(repeated, "tag", "hot")
+        bins, tags, hot = unpack(repeated, "tag", "hot")
         runs = self._runs(texts)
         anchors = bins.astype(np.uint64) << 32 | tags.view(np.uint32)
         found = HashTable.numbering(anchors).get(runs.anchor)
@@ -140,8 +141,8 @@ class _Steps:
         settled = np.append(settled[whole], _collapse(windows, ids[singles.row])[2])[order]
         fragments = pa.concat_arrays([fragments.take(whole), windows]).take(order)
         runs, to = runs.take(order), runs.anchor[order] >> 32
-        parcels = _parcels(
-            key,
+        parcels = pack(
+            number,
             to,
             start=runs.start.astype(np.int32),
             windows=runs.windows.astype(np.int32),
@@ -153,8 +154,8 @@ class _Steps:
         packed = [compress(data[low:high]) for low, high in zip(bounds, bounds[1:])]
         return parcels.append_column("bytes", pa.array(packed, pa.binary()))
 
-    def match(self, key: tuple, parcels: pa.Table) -> pa.Table:
-        senders, starts, windows, ids, late = _contents(
+    def match(self, number: int, parcels: pa.Table) -> pa.Table:
+        senders, starts, windows, ids, late = unpack(
             parcels, "start", "windows", "doc_id", "settled"
         )
         sent = np.flatnonzero(~late)
@@ -169,8 +170,8 @@ class _Steps:
         counts = np.diff(spans.offsets)[kinds]
         span, fragment = ranges(spans.offsets[kinds], counts), np.repeat(firsts, counts)
         within = spans.starts[span] - np.repeat(texts.offsets[kinds], counts)
-        return _parcels(
-            key,
+        return pack(
+            number,
             np.append(senders[late], senders[fragment]),
             start=np.append(starts[late], starts[fragment] + within).astype(np.int32),
             windows=np.append(windows[late], spans.lengths[span]).astype(np.int32),
@@ -179,7 +180,7 @@ class _Steps:
     def cut(self, shard: pa.Table, removals: pa.Table) -> pa.Table:
         shard = _in_order(shard)
         texts = Texts.of(shard["text"])
-        _, starts, windows = _contents(removals, "start", "windows")
+        _, starts, windows = unpack(removals, "start", "windows")
         reach = np.zeros(len(texts.data), np.int32)
         reach[starts] = starts + windows + self.width - 1
         removed = np.maximum.accumulate(reach) > np.arange(len(reach), dtype=np.int32)
@@ -275,22 +276,3 @@ def _earliest(kinds: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
 def _in_order(shard: pa.Table) -> pa.Table:
     """Positions in a shard must mean the same in whatever order a task fetches its rows."""
     return shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-
-
-def _parcels(key: tuple, to: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row of lists for each destination, which shuffles far smaller than a row per value."""
-    order = np.argsort(to, kind="stable")
-    offsets = run_offsets(to[order])
-    heads = {
-        "to": to[order[offsets[:-1]]].astype(np.int32),
-        "sender": np.full(len(offsets) - 1, key[0].as_py(), np.int32),
-    }
-    lists = {name: as_lists(values[order], offsets) for name, values in columns.items()}
-    return pa.table(heads | lists)
-
-
-def _contents(parcels: pa.Table, *names: str) -> list[np.ndarray]:
-    """The sender of each value in the parcels, and then the values of the named columns."""
-    counts = pc.list_value_length(parcels[names[0]]).to_numpy()
-    values = (np.array(pc.list_flatten(parcels[name]).to_numpy()) for name in names)
-    return [np.repeat(parcels["sender"].to_numpy(), counts), *values]

@@ -3,6 +3,7 @@
 import os
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +16,7 @@ from fleettrail.llm.texts import slices
 
 MAX_SHARED_BYTES = 256 << 20
 _CHUNK_VALUES = 2048
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class _Pickled:
@@ -92,6 +94,20 @@ def sum_over_tasks(
     return total
 
 
+@contextmanager
+def shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each step's shuffle files as it ends, for steps that end in written tables.
+
+    Otherwise they pile up until the next garbage collection.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def read_tokenizer(name: str, folder: str | None = None) -> bytes:
     """A tokenizer's file in `folder`, by default the one that `TOKENIZER_DIR` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -44,25 +44,26 @@ class ToxicityModel(NamedTuple):
 
 
 def train_toxicity_model(
-    examples: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     prior: float | None = None,
     max_confirmed: int = 10_000,
     max_unlabelled: int = 30_000,
     max_cues: int = 2048,
 ) -> ToxicityModel:
-    """Fit the model to rows of `text` and a boolean `toxic`, which is null where nobody looked.
+    """Fit the model to `docs` and the `labels`, `doc_id` and a boolean `toxic`, of some of them.
 
-    True marks the confirmed examples, and all rows together are the unlabelled text. False serves
-    only to estimate `prior`, as the toxic share of the reviewed rows; so give the prior if the
-    reviewed rows are no fair sample. Samples of about `max_confirmed` and `max_unlabelled` texts
-    are used, in which copies and most near copies count once. The `max_cues` cues that are most
+    One true label confirms an example, and all documents together are the unlabelled text. False
+    serves only to estimate `prior`, as the toxic share of the labelled documents; so give the prior
+    if those are no fair sample. At most `max_confirmed` ids and about `max_unlabelled` texts are
+    drawn, among which copies and most near copies count once. The `max_cues` cues that are most
     clearly over-represented among the confirmed ones become the features.
 
     Texts without words are left out. With nothing to learn from, every text scores 0.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
-    sample = materialize(_sample(examples, max_confirmed, max_unlabelled))
+    sample = materialize(_sample(docs, labels, max_confirmed, max_unlabelled))
     reviewed = F.when(F.col("unlabelled"), F.col("toxic"))
     confirmed, unlabelled, estimate = sample.agg(
         F.count_if("confirmed"),
@@ -74,7 +75,7 @@ def train_toxicity_model(
     if not chosen:
         return ToxicityModel(cues, np.empty(0), -np.inf)
 
-    shared = share(examples.sparkSession, cues)
+    shared = share(docs.sparkSession, cues)
     bits = per_text(lambda texts: _packed_presence(texts, shared.value), "binary").alias("bits")
     # Texts with the same cues are one weighted row; the limit is far above the samples' sizes.
     patterns = (
@@ -141,22 +142,24 @@ def minimize_risk(
     return parameters[:-1], float(parameters[-1])
 
 
-def _sample(examples: DataFrame, max_confirmed: int, max_unlabelled: int) -> DataFrame:
+def _sample(docs: DataFrame, labels: DataFrame, max_confirmed: int, max_unlabelled: int) -> DataFrame:
     """One text of each family of copies, marked as `confirmed`, `unlabelled` or both."""
-    rows = examples.select(valid_text(), F.col("toxic").cast("boolean"), lot("text").alias("lot"))
-    is_toxic = F.col("toxic").eqNullSafe(True)
-    toxic_count, count = rows.agg(
-        F.approx_count_distinct(F.when(is_toxic, F.col("lot"))), F.approx_count_distinct("lot")
-    ).first()
+    rows = docs.select("doc_id", valid_text(), lot("text").alias("lot"))
+    (count,) = rows.agg(F.approx_count_distinct("lot")).first()
+    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    drawn = verdicts.where("toxic").orderBy(lot("doc_id")).limit(max_confirmed)
     roles = {
-        "confirmed": is_toxic & (F.col("lot") * toxic_count < max_confirmed),
+        "confirmed": F.col("confirmed").isNotNull(),
         "unlabelled": F.col("lot") * count < max_unlabelled,
     }
+    # The limit bounds the broadcast, and only the drawn texts are shuffled.
     return (
-        rows.withColumns(roles)
+        rows.join(F.broadcast(drawn.toDF("doc_id", "confirmed")), "doc_id", "left")
+        .withColumns(roles)
         .where(F.col("confirmed") | F.col("unlabelled"))
         .withColumn("family", per_text(_families, "long"))
         .where(F.col("family").isNotNull())
+        .join(verdicts, "doc_id", "left")
         .groupBy("family")
         .agg(
             F.min_by("text", F.struct(~F.col("confirmed"), "lot")).alias("text"),

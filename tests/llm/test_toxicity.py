@@ -9,7 +9,7 @@ from fleettrail.llm.queries import learn_toxicity, toxicity_scores
 from fleettrail.llm.toxicity import minimize_risk, score_toxicity, train_toxicity_model
 from tests.llm.corpus import AWKWARD_ROWS, CLASHING, LONG_TEXT, documents, made_up_words
 
-EXAMPLES = "text string, toxic boolean"
+LABELS = "doc_id long, toxic boolean"
 # Insults that are made up for the tests.
 INSULTS = ["grubnix", "grubnixes", "snarfhead", "blorgish"]
 VOCABULARY = made_up_words(random.Random(0), 2000)
@@ -28,8 +28,10 @@ def comments(seed, count):
 @pytest.fixture(scope="module")
 def model(spark):
     """Knows only a third of the toxic texts, and no clean one; one text has 500 copies."""
-    rows = [(text, toxic and n % 3 == 0 or None) for n, (text, toxic) in enumerate(comments(1, 1500))]
-    return train_toxicity_model(spark.createDataFrame(rows + rows[:1] * 500, EXAMPLES), prior=0.2)
+    texts = [text for text, _ in comments(1, 1500)]
+    docs = documents(spark, [*enumerate(texts + texts[:1] * 500, 100), *AWKWARD_ROWS], *CLASHING)
+    labels = [(key, True) for key in (*range(100, 1600, 15), *range(1600, 2100), 100, None)]
+    return train_toxicity_model(docs, spark.createDataFrame(labels, LABELS), prior=0.2)
 
 
 def test_confirmed_and_unlabelled_texts_are_enough(model):
@@ -56,9 +58,10 @@ def test_awkward_rows_are_scored(spark, model):
     assert len(rows) == len(AWKWARD_ROWS) and all(0 <= row.score < 0.3 for row in rows)
 
 
-@pytest.mark.parametrize("rows", [[], [("fine", False), ("unknown", None), (None, True), ("", True)]])
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "fine"), (4, "unknown")]])
 def test_nothing_to_learn_from(spark, rows):
-    untrained = train_toxicity_model(spark.createDataFrame(rows, EXAMPLES))
+    labels = spark.createDataFrame([(1, True), (2, True), (3, False), (4, None)], LABELS)
+    untrained = train_toxicity_model(documents(spark, rows), labels)
     assert untrained.score(pa.array(["fine", None])).to_pylist() == [0, 0]
     assert score_toxicity(documents(spark, []), untrained).collect() == []
 
