@@ -8,6 +8,12 @@ def corpus_data(fleet_data):
     return fleet_data
 
 
+@pytest.fixture(scope="session")
+def large_corpus_data(large_fleet_data):
+    """A corpus with enough confirmed examples of each kind of toxicity to measure a model."""
+    return large_fleet_data
+
+
 @pytest.fixture(scope="session")
 def sample_table(corpus_data):
-    return lambda name: pq.read_table(f"{corpus_data}/{name}.parquet").to_pylist()
+    return lambda name, folder=corpus_data: pq.read_table(f"{folder}/{name}.parquet").to_pylist()

@@ -73,11 +73,12 @@ def test_held_out_labels_are_not_learned(spark):
     assert learn_toxicity(documents(spark, list(enumerate(texts))), labels).cues.size == 0
 
 
-def test_the_job_is_accurate_on_held_out_documents(spark, corpus_data, sample_table):
-    rows = {row.doc_id: row for row in toxicity_scores(spark, corpus_data).collect()}
-    assert len(rows) == len(sample_table("documents"))
+def test_the_job_is_accurate_on_held_out_documents(spark, large_corpus_data, sample_table):
+    rows = {row.doc_id: row for row in toxicity_scores(spark, large_corpus_data).collect()}
+    assert len(rows) == len(sample_table("documents", large_corpus_data))
     assert all(row.predicted == (row.score >= 0.3) for row in rows.values())
-    held_out = [label for label in sample_table("labels") if rows[label["doc_id"]].held_out]
+    labels = sample_table("labels", large_corpus_data)
+    held_out = [label for label in labels if rows[label["doc_id"]].held_out]
     for toxic, least in ((1, 0.8), (0, 0.97)):
         own = [rows[label["doc_id"]] for label in held_out if label["toxic"] == toxic]
         assert np.mean([row.predicted == toxic for row in own]) >= least
