@@ -6,7 +6,7 @@ load that has them is finished, and any other is completed by running it again.
 
 from http import HTTPStatus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.concurrency import run_together
@@ -43,7 +43,11 @@ LEGACY_RECEIPTS = record(
 )
 
 
-def log_refusals(errors: ErrorTable, judged: DataFrame, load_id: str) -> None:
+def legacy_receipts_table(spark: SparkSession, path: str) -> AppendTable:
+    return AppendTable(spark, path, LEGACY_RECEIPTS)
+
+
+def log_refusals(errors: ErrorTable, judged: DataFrame, load_id: str | None = None) -> None:
     refused = judged.where(~is_admitted())
     errors.log(refused, load_id, "Admission", F.col("status").cast("string"), F.col("error"))
 
@@ -69,7 +73,7 @@ class Collector:
         with scratch_scope():
             limiter = limit_rate(requests, self._bucket, self._levels.read(before=load_id))
             judged = admit(requests, self._settings, self._rules, limiter)
-            rows = materialize(file_events(flatten_requests(judged), sized_like=requests))
+            rows = materialize(file_events(flatten_requests(judged)))
             delivered = self.stores.deliver(rows.where(is_admitted()), load_id, BODY_ORDER)
             run_together(
                 self.stores.spark,
@@ -101,7 +105,7 @@ class LegacyCollector:
         self.raw = LegacyLandingZone(spark, f"{path}/legacy")
         self.hunting = legacy_hunting_table(spark, f"{path}/legacy_hunting")
         self.errors = ErrorTable(spark, f"{path}/legacy_errors")
-        self.receipts = AppendTable(spark, f"{path}/legacy_receipts", LEGACY_RECEIPTS)
+        self.receipts = legacy_receipts_table(spark, f"{path}/legacy_receipts")
         self._settings = settings
         self._max_skew_seconds = max_skew_seconds
         self._hunting_enabled = hunting_enabled

@@ -1,6 +1,10 @@
 """The few file system calls that jobs need, on any file system Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# How Hadoop prints the status of a file.
+_FILE_STATUS = r"(?s)\{path=(.*); isDirectory=false; length=(\d+);"
 
 
 class Folder:
@@ -30,6 +34,37 @@ class Folder:
         listed = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
         return sorted(f",{listed[1:-1]}".split(f",{self.full_path()}/")[1:])
 
+    def files(self) -> DataFrame:
+        """The `path` and `length` of every file below the folder, whatever its name.
+
+        The listing stays in the JVM, where Spark keeps its own listing of any folder it reads.
+        """
+        jvm = self._jvm
+        leaves = jvm.org.apache.spark.deploy.SparkHadoopUtil.get().listLeafStatuses(
+            self._system, self._path
+        )
+        entries = jvm.scala.jdk.javaapi.CollectionConverters.asJava(leaves).toArray()
+        printed = jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(entries)
+        # Copied back, because Py4J cannot pass an array of strings as one of objects.
+        jvm.System.arraycopy(printed, 0, entries, 0, len(entries))
+        listing = self._spark._jsparkSession.createDataset(
+            jvm.java.util.Arrays.asList(entries), jvm.org.apache.spark.sql.Encoders.STRING()
+        )
+        return DataFrame(listing.toDF(), self._spark).select(
+            F.regexp_extract("value", _FILE_STATUS, 1).alias("path"),
+            F.regexp_extract("value", _FILE_STATUS, 2).cast("long").alias("length"),
+        )
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def copy_to(self, path: str) -> None:
+        target = Folder(self._spark, path)
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            self._system, self._path, target._system, target._path, False, self._system.getConf()
+        )
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 

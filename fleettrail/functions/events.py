@@ -1,7 +1,6 @@
 """Rules about single events, over the columns of the event tables."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,20 +11,6 @@ from fleettrail.vocabulary import ACTIVITY_TYPES, HARMLESS_VERDICTS, LIVE_TYPES,
 ARRIVAL_ORDER = ("received_at", "event_id")
 
 
-class EventOrder(NamedTuple):
-    """How the events of a load are told apart.
-
-    `columns` sort them by arrival. `serial` names whole-number columns that are unique together,
-    if the events have such.
-    """
-
-    columns: Sequence[str]
-    serial: Sequence[str] = ()
-
-
-ADMITTED_ORDER = EventOrder(ARRIVAL_ORDER, serial=("event_id",))
-
-
 def arrival() -> Column:
     """A value that sorts events in the order in which the collector received them."""
     return F.struct(*ARRIVAL_ORDER)

@@ -9,7 +9,6 @@ from fleettrail.functions.binding import ColumnOrName, column
 _LONGEST_SPELLED_KEY = 80
 _EMPTY = "~"
 _HASHED = "~~"
-_GROUP = "x"
 _MIXED = "mixed-"
 
 
@@ -42,10 +41,10 @@ def key_of_folder(name: ColumnOrName) -> Column:
     )
 
 
-def device_group(device: ColumnOrName, digits: Column, is_mixed: Column) -> Column:
-    """The folder that a device shares with all whose hash starts with the same `digits` digits."""
-    kind = F.when(is_mixed, _MIXED + _GROUP).otherwise(_GROUP)
-    return F.concat(kind, F.left(F.md5(device), digits))
+def device_group(device: ColumnOrName, buckets: int, is_mixed: Column) -> Column:
+    """The folder that a device shares with others, such as `3of4` or `mixed-3of4`."""
+    kind = F.when(is_mixed, _MIXED).otherwise("")
+    return F.concat(kind, (F.crc32(device) % buckets).cast("string"), F.lit(f"of{buckets}"))
 
 
 def is_mixed_group(group: ColumnOrName) -> Column:
@@ -53,4 +52,5 @@ def is_mixed_group(group: ColumnOrName) -> Column:
 
 
 def group_holds(group: ColumnOrName, device: str) -> Column:
-    return F.md5(F.lit(device)).startswith(F.substring_index(group, _GROUP, -1))
+    bucket, buckets = (F.regexp_extract(group, r"(\d+)of(\d+)", n).cast("long") for n in (1, 2))
+    return F.crc32(F.lit(device)) % buckets == bucket

@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +54,11 @@ def _traits() -> Column:
     return F.array(*(F.concat_ws("=", F.lit(trait), value) for trait, value in traits.items()))
 
 
-def train(downloads: DataFrame) -> PipelineModel:
+def train(downloads: DataFrame, weights: int = 1 << 16) -> PipelineModel:
     """Fit a logistic regression over the traits to the training rows.
 
     Rows with equal traits become one weighted example, so the passes do not grow with repeats.
+    Traits are hashed to `weights` coefficients, so none is left out however many hosts there are.
     """
     # One blank example of each label acts as a prior, so that any history can be fitted.
     prior = downloads.sparkSession.range(2, numPartitions=1).select(
@@ -66,7 +67,7 @@ def train(downloads: DataFrame) -> PipelineModel:
     training = downloads.where(F.col("split") == "train").select(*prior.columns)
     examples = training.union(prior).groupBy(*prior.columns).count()
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", binary=True),
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=weights, binary=True),
         LogisticRegression(
             weightCol="count", regParam=0.005, standardization=False, maxIter=40, tol=1e-4
         ),
@@ -82,7 +83,7 @@ def score(model: PipelineModel, downloads: DataFrame) -> DataFrame:
 def held_out_quality(scored: DataFrame) -> DataFrame:
     """One row on the test rows: their number, area under the ROC curve and Brier score."""
     held_out = scored.where(F.col("split") == "test")
-    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(held_out)
+    area = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(held_out)
     has_both_labels = F.min("label") < F.max("label")
     return held_out.agg(
         F.count("*").alias("test_count"),

@@ -1,8 +1,8 @@
 """Which requests the collectors admit, and why they refuse the others.
 
-The rate limit is replayed without the bodies, and only the ids that it refuses are joined back.
-Those and the keys are joined without a hint, so Spark broadcasts them while they are small, and
-bodies are then hashed and parsed where they are read.
+The rate limit is replayed without the bodies. The ids that it refuses are joined back only to the
+requests of the keys and minutes that ran dry, so other bodies are not shuffled for it, however
+many are refused. The keys are joined without a hint, so Spark broadcasts them while they are few.
 """
 
 from dataclasses import dataclass
@@ -20,7 +20,6 @@ from fleettrail.functions.times import SECOND, micros_between, parse_iso_time, u
 from fleettrail.functions.wire import read_batch
 from fleettrail.operators.joins import union_all
 from fleettrail.operators.rate_limit import RateLimiter, TokenBucket
-from fleettrail.scratch import materialize
 from fleettrail.sources.keys import key_registry, legacy_key_registry
 
 MAX_BODY_BYTES = 1_048_576
@@ -116,13 +115,14 @@ def admit(
     Adds `status`, `error`, `body_bytes`, `event_count` and, for admitted requests, `events`.
     A body is neither hashed nor parsed once an earlier check has failed.
     """
-    throttled = materialize((limiter or limit_rate(requests)).refused())
-    checked = _with_credentials(
-        spread(requests, "request_id").join(
-            throttled.withColumn("_throttled", F.lit(True)), "request_id", "left"
-        ),
-        settings,
+    limiter = limiter or limit_rate(requests)
+    throttled = limiter.refused().withColumn("_throttled", F.lit(True))
+    is_suspect = limiter.may_be_refused()
+    marked = union_all(
+        requests.where(is_suspect).join(throttled, "request_id", "left"),
+        spread(requests.where(~is_suspect), "request_id"),
     )
+    checked = _with_credentials(marked, settings)
     unread = (
         F.when(~has_headers(), _verdict(HTTPStatus.BAD_REQUEST, MISSING_HEADERS))
         .when(F.col("_throttled"), _verdict(HTTPStatus.TOO_MANY_REQUESTS, RATE_EXCEEDED))

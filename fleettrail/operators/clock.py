@@ -5,14 +5,16 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Instant = datetime.datetime | Column | None
 
-def as_of_time(
-    as_of: datetime.datetime | None, rows: DataFrame, clock: str = "received_at"
-) -> Column:
+
+def as_of_time(as_of: Instant, rows: DataFrame, clock: str = "received_at") -> Column:
     """`as_of` (UTC unless it has a zone), or else the latest `clock` value of `rows`.
 
     Either is a literal, so that filters on it reach the scan.
     """
+    if isinstance(as_of, Column):
+        return as_of
     if as_of is None:
         (latest,) = rows.agg(F.unix_micros(F.max(clock))).first()
         return F.timestamp_micros(F.lit(latest).cast("long"))

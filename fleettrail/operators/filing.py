@@ -1,53 +1,30 @@
 """Where in a landing zone each event belongs.
 
 A device sends a few dozen lines a day, so a folder per device and day would mean billions of tiny
-files. Devices therefore share folders by the first digits of their id's hash. A key gets as many
-digits on a day as it takes to keep its folders small, and none while one folder will do.
+files. A key's devices therefore share a fixed number of buckets, by a hash of their id. An event's
+folder thus follows from its request alone, whatever else is in its load.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.functions.folder_names import device_group, is_spelled_out, key_folder
 from fleettrail.functions.times import utc_date
-from fleettrail.scratch import materialize
 
 FOLDER_LEVELS = ("key", "devices", "landing_date")
-_ROWS_PER_FOLDER = 250_000
+# Buckets per key and day. A folder's name tells the number, so readers need not know it.
+DEVICE_BUCKETS_SETTING = "spark.fleettrail.deviceBuckets"
+_DEVICE_BUCKETS = 4
 
 
-def file_events(
-    events: DataFrame, sized_like: DataFrame, rows_per_folder: int = _ROWS_PER_FOLDER
-) -> DataFrame:
-    """Add the `FOLDER_LEVELS` to events with their request context, and gather each folder's.
-
-    `sized_like` is counted per key and day to choose the number of folders. It is the table of
-    events or requests that `events` come from.
-    """
-    day_of_key = ["key_id", "landing_date"]
-    landing_date = utc_date("received_at")
-    events = events.withColumn("landing_date", landing_date)
-    if sized_like.count() <= rows_per_folder:
-        # A small load spends its time on opening files, which all cores can share.
-        cores = events.sparkSession.sparkContext.defaultParallelism
-        return _with_folders(events, digits=F.lit(0)).repartition(cores, *FOLDER_LEVELS)
-
-    digits = F.ceil(F.log(16.0, F.col("count") / rows_per_folder)).cast("int")
-    busy_days = materialize(
-        sized_like.withColumn("landing_date", landing_date)
-        .groupBy(*day_of_key)
-        .count()
-        .where(F.col("count") > rows_per_folder)
-        .select(*day_of_key, digits.alias("_digits"))
-    )
-    sized = events.join(busy_days, day_of_key, "left")
-    filed = _with_folders(sized, digits=F.coalesce("_digits", F.lit(0))).drop("_digits")
-    # Rebalancing splits the folder of a hot device over several tasks.
-    return filed.hint("rebalance", *FOLDER_LEVELS)
-
-
-def _with_folders(events: DataFrame, digits: Column) -> DataFrame:
+def file_events(events: DataFrame) -> DataFrame:
+    """Add the `FOLDER_LEVELS` to events with their request context, and gather each folder's."""
+    buckets = int(events.sparkSession.conf.get(DEVICE_BUCKETS_SETTING, str(_DEVICE_BUCKETS)))
     is_mixed = F.col("mixes_devices") | ~is_spelled_out("key_id")
-    return events.withColumns(
-        {"key": key_folder("key_id"), "devices": device_group("device_folder", digits, is_mixed)}
-    )
+    folders = {
+        "key": key_folder("key_id"),
+        "devices": device_group("device_folder", buckets, is_mixed),
+        "landing_date": utc_date("received_at"),
+    }
+    # Rebalancing splits the folder of a hot device over several tasks.
+    return events.withColumns(folders).hint("rebalance", *FOLDER_LEVELS)

@@ -1,9 +1,8 @@
 """The everyday security hunts: domains, downloads, timelines and shared accounts."""
 
-import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.functions.binding import with_computed
@@ -11,13 +10,24 @@ from fleettrail.functions.events import has_device, has_user, is_flagged, is_typ
 from fleettrail.functions.network import site
 from fleettrail.functions.text import blank_to_null
 from fleettrail.functions.times import HOUR, MINUTE, seconds_between, shifted
-from fleettrail.operators.clock import as_of_time
+from fleettrail.operators.clock import Instant, as_of_time
 from fleettrail.operators.joins import join_null_safe, union_all
 from fleettrail.operators.numbering import number_rows
 from fleettrail.operators.ordered import OrderedGroups, first_of_groups, previous, running_count
 from fleettrail.vocabulary import DOWNLOAD, HARMLESS_VERDICTS, NAVIGATION
 
 
+def as_hunted_events(records: DataFrame) -> DataFrame:
+    """Hunting records under the names that the hunts know from admitted events."""
+    return records.withColumns(
+        {
+            "received_at": F.col("collector_time"),
+            "azure_client_ip": F.col("public_ip"),
+            "event_id": F.struct("collector_time", "request_id", F.col("event_id").alias("position")),
+        }
+    )
+
+
 def visits(*tables: DataFrame) -> DataFrame:
     """The navigations of event or activity tables that have a site, given as `domain`."""
     return (
@@ -29,7 +39,7 @@ def visits(*tables: DataFrame) -> DataFrame:
 
 
 def recent_domains_by_user(
-    events: DataFrame, as_of: datetime.datetime | None = None, top: int = 10
+    events: DataFrame, as_of: Instant = None, top: int = 10
 ) -> DataFrame:
     """Each user's `top` most recently visited domains."""
     domains = (
@@ -64,7 +74,7 @@ def dangerous_downloads(
 
 
 def new_domains(
-    events: DataFrame, activity: DataFrame, as_of: datetime.datetime | None = None, hours: int = 24
+    events: DataFrame, activity: DataFrame, as_of: Instant = None, hours: int = 24
 ) -> DataFrame:
     """Domains whose first visit ever lies within the last `hours`."""
     now = as_of_time(as_of, events)
@@ -132,17 +142,23 @@ def user_device_correlation(events: DataFrame, min_devices: int = 2) -> DataFram
 
 
 def recent_legacy_records(
-    legacy_events: DataFrame, as_of: datetime.datetime | None = None, minutes: int = 30
+    legacy_events: DataFrame, as_of: Instant = None, minutes: int = 30
 ) -> DataFrame:
-    """Legacy records generated in the last `minutes` or later; equal times share a rank."""
-    threshold = shifted(as_of_time(as_of, legacy_events), -minutes * MINUTE)
-    recent = legacy_events.select(
+    """`recent_records` of the events that the legacy collector has admitted."""
+    records = legacy_events.select(
         F.coalesce("observed_at", "received_at").alias("time_generated"),
         "event_type",
-        "device.user_email",
-        "device.directory_device_id",
+        "device.*",
         F.coalesce("payload", F.lit("{}")).alias("payload_json"),
-    ).where(F.col("time_generated") > threshold)
+    )
+    return recent_records(records, as_of_time(as_of, legacy_events), minutes)
+
+
+def recent_records(records: DataFrame, now: Column, minutes: int = 30) -> DataFrame:
+    """Legacy records generated in the last `minutes` or later; equal times share a rank."""
+    recent = records.where(F.col("time_generated") > shifted(now, -minutes * MINUTE)).select(
+        "time_generated", "event_type", "user_email", "directory_device_id", "payload_json"
+    )
     instants = number_rows(
         recent.groupBy("time_generated").count(),
         [F.desc("time_generated")],

@@ -1,6 +1,5 @@
 """Numbers for all rows of a table, without gathering the rows in one task."""
 
-import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -8,12 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleettrail.functions.binding import ColumnOrName
-from fleettrail.functions.events import EventOrder
 from fleettrail.scratch import materialize
 
 _BLOCK = "_block"
-# At this many ids per row, 64 bits last for more than 10^14 rows.
-_MOST_IDS_PER_ROW = 2**16
 
 
 def number_rows(
@@ -52,21 +48,3 @@ def number_rows(
     return blocks.join(F.broadcast(shift_table), _BLOCK).select(
         *rows.columns, (F.col(name) + F.col("_shift")).alias(name)
     )
-
-
-def assign_ids(rows: DataFrame, order: EventOrder, name: str, first: int) -> DataFrame:
-    """Give the rows distinct ids from `first` upwards, the same ones on every attempt.
-
-    Rows whose serial numbers lie close together keep them, shifted, which needs no shuffle and
-    leaves gaps. Any others are numbered in their order.
-    """
-    if order.serial:
-        extremes = (F.struct(F.min(part), F.max(part)) for part in order.serial)
-        count, *ranges = rows.agg(F.count("*"), *extremes).first()
-        spans = [(lowest, highest - lowest + 1) for lowest, highest in ranges if count]
-        if math.prod(span for _, span in spans) <= count * _MOST_IDS_PER_ROW:
-            place = F.lit(0).cast("long")
-            for part, (lowest, span) in zip(order.serial, spans):
-                place = place * span + (F.col(part) - lowest)
-            return rows.withColumn(name, place + first)
-    return number_rows(rows, order.columns, name, first)

@@ -1,17 +1,18 @@
 """Events back into signed requests: the inverse of admission, for sending or replay."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.functions.events import ARRIVAL_ORDER
 from fleettrail.functions.ids import stable_uuid
 from fleettrail.functions.signing import request_signature
 from fleettrail.functions.wire import write_event
+from fleettrail.operators.admission import MAX_BODY_BYTES
 from fleettrail.operators.ordered import OrderedGroups, running_count
 from fleettrail.schemas import EVENT_FIELDS
 from fleettrail.sources.policies import applied, with_signing_keys
 
-# `is_signed` follows from the key. Grouping by it too lets a filter on it run before the shuffle.
+# `is_signed` follows from the key.
 _QUEUE = ("key_id", "directory_device_id", "is_signed")
 
 
@@ -55,9 +56,16 @@ def pack_batches(events: DataFrame, policies: DataFrame) -> DataFrame:
         "is_signed",
         "body",
         request_signature("signing_key", "ts_header", "body").alias("signature"),
+        (F.octet_length("body") > MAX_BODY_BYTES).alias("is_oversize"),
     )
 
 
+def unsendable_reason() -> Column:
+    """Why the collector would refuse a batch: UNSIGNED, OVERSIZE or both; else null."""
+    reasons = F.when(~F.col("is_signed"), "UNSIGNED"), F.when(F.col("is_oversize"), "OVERSIZE")
+    return F.nullif(F.concat_ws(", ", *reasons), F.lit(""))
+
+
 def as_requests(batches: DataFrame) -> DataFrame:
     """Add the `request_id` and `received_at` with which the collector can replay the batches."""
     return batches.withColumns(

@@ -1,6 +1,6 @@
 """Filters that keep the scan of a long history to the days which some new rows touch."""
 
-from collections.abc import Callable
+import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,33 +8,37 @@ from pyspark.sql import functions as F
 from fleettrail.functions.binding import ColumnOrName
 from fleettrail.functions.times import DAY
 
-MOST_LISTED_DAYS = 100
-
 
 class TouchedDays:
     """The distinct values of some `dates` of `rows`.
 
-    Only literals let a scan skip folders and pages, so the days are collected. Where there are
-    too many for that, the filters let every row pass. No result may therefore depend on them.
+    Only literals let a scan skip folders and pages, so the days are collected. The calendar bounds
+    their number, not the number of rows.
     """
 
     def __init__(self, rows: DataFrame, *dates: ColumnOrName):
         # As numbers, because a wrong clock can name a year that Python's dates cannot hold.
         numbers = rows.select(F.explode(F.array(*map(F.unix_date, dates)))).dropna().distinct()
-        self._days = [day for (day,) in numbers.take(MOST_LISTED_DAYS + 1)]
+        self._days = sorted(day for (day,) in numbers.collect())
 
     def include(self, date: str) -> Column:
-        """True at least where the column `date` is one of the days."""
-        return self._any(lambda day: f"{date} = date_from_unix_date({day})")
+        """True where the column `date` is one of the days."""
+        listed = ", ".join(f"date_from_unix_date({day})" for day in self._days)
+        return F.expr(f"{date} in ({listed})" if listed else "false")
 
     def are_near(self, start: str, end: str | None = None, margin: int = 0) -> Column:
-        """True at least where an instant, or a span, is within `margin` microseconds of a day."""
-        return self._any(
-            lambda day: f"{end or start} >= timestamp_micros({day * DAY - margin})"
-            f" and {start} < timestamp_micros({(day + 1) * DAY + margin})"
-        )
-
-    def _any(self, condition: Callable[[int], str]) -> Column:
-        if len(self._days) > MOST_LISTED_DAYS:
-            return F.lit(True)
-        return F.expr(" or ".join(map(condition, self._days)) or "false")
+        """True where an instant, or a span, is within `margin` microseconds of one of the days."""
+        consecutive = itertools.groupby(enumerate(self._days), lambda pair: pair[1] - pair[0])
+        ranges = ([day for _, day in pairs] for _, pairs in consecutive)
+        conditions = [
+            f"{end or start} >= timestamp_micros({days[0] * DAY - margin})"
+            f" and {start} < timestamp_micros({(days[-1] + 1) * DAY + margin})"
+            for days in ranges
+        ]
+        return F.expr(_any(conditions or ["false"]))
+
+
+def _any(conditions: list[str]) -> str:
+    """A balanced disjunction; a chain of thousands would overflow the optimizer's stack."""
+    half = len(conditions) // 2
+    return f"({_any(conditions[:half])}) or ({_any(conditions[half:])})" if half else conditions[0]

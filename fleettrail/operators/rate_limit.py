@@ -4,9 +4,10 @@ A bucket's whole state is `full_at`, the instant at which it will be full again.
 into slots as long as one token takes to refill. Within a slot the bucket gains at most one
 token, so the slot's effect follows from its first time, last time and number of requests.
 
-Only these summaries are walked in order: at most ten per second and key, however many requests
-the key has. A hot key is cut further wherever it pauses long enough to refill. Each request is
-then decided from the state at the start of its slot and its place in the slot.
+Until a request is refused, that state is a running maximum, which windows compute. Only from a
+slot that runs dry until the bucket is surely full again are the summaries walked in order: at most
+ten per second and key, each such flood on its own. Each request is then decided from the state at
+the start of its slot and its place in the slot.
 """
 
 from dataclasses import dataclass
@@ -15,12 +16,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettrail.functions.times import SECOND, time_slot
-from fleettrail.operators.ordered import OrderedGroups, previous, running_count
+from fleettrail.functions.times import MINUTE, SECOND, time_slot
+from fleettrail.operators.ordered import (
+    OrderedGroups,
+    highest_before,
+    latest,
+    previous,
+    running_count,
+    running_sum,
+)
 from fleettrail.schemas import LONG, TEXT, record
 from fleettrail.scratch import materialize
 
 BUCKET_LEVELS = record(key_id=TEXT, full_at=LONG)
+# Keys and minutes are hashed to this many values, which bounds the list of those that ran dry.
+_MINUTE_HASHES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -51,7 +61,10 @@ class RateLimiter:
             time_slot("received_at", bucket.refill_micros).alias("slot"),
         )
         self._by_key = OrderedGroups(self._requests, ["key_id"], ["slot"])
-        self._slots = materialize(self._walk(self._summarize(carried)))
+        slots = materialize(self._assume_no_refusals(self._summarize(carried)))
+        self._floods = materialize(self._walk(slots.where(F.col("flood").isNotNull())))
+        quiet = slots.where(F.col("flood").isNull()).withColumn("granted", F.col("requests"))
+        self._slots = self._floods.unionByName(quiet.select(*self._floods.columns))
 
     def decisions(self) -> DataFrame:
         """Every request with `allowed` and `tokens_left`."""
@@ -59,8 +72,20 @@ class RateLimiter:
 
     def refused(self) -> DataFrame:
         """The ids of the refused requests; only slots that ran dry are looked into."""
-        dry = self._slots.where(F.col("granted") < F.col("requests"))
-        return self._decide(dry).where(~F.col("allowed")).select("request_id")
+        return self._decide(self._dry_slots()).where(~F.col("allowed")).select("request_id")
+
+    def may_be_refused(self) -> Column:
+        """True for the requests of every key and minute that ran dry, and for few others."""
+
+        def minute_hash(slot: Column) -> Column:
+            return F.pmod(F.xxhash64("key_id", F.floor(slot / MINUTE)), F.lit(_MINUTE_HASHES))
+
+        dry = self._dry_slots().select(minute_hash(F.col("slot"))).distinct().collect()
+        own = minute_hash(time_slot("received_at", self._bucket.refill_micros))
+        return own.isin([number for (number,) in dry])
+
+    def _dry_slots(self) -> DataFrame:
+        return self._floods.where(F.col("granted") < F.col("requests"))
 
     def levels(self) -> DataFrame:
         """The buckets that are not full after the last request, for the next replay."""
@@ -90,15 +115,35 @@ class RateLimiter:
                 ),
                 allowMissingColumns=True,
             )
-        if not self._by_key.has_hot_groups:
-            return slots.withColumn("burst", F.lit(0))
-        slots = self._by_key.scan(materialize(slots), last_before=previous("last"))
-        refill_time = self._bucket.capacity * self._bucket.refill_micros
-        has_refilled = F.col("first") - F.col("last_before") >= refill_time
-        return self._by_key.scan(slots, burst=running_count(has_refilled))
+        return materialize(slots) if self._by_key.has_hot_groups else slots
+
+    def _assume_no_refusals(self, slots: DataFrame) -> DataFrame:
+        """Add `full_at` as if every request took a token, and the `flood` where that is wrong.
+
+        That level is never below the true one. So where it shows a full bucket the bucket is full,
+        and it stays exact from there up to the first slot that runs dry.
+        """
+        capacity, refill = self._bucket.capacity, self._bucket.refill_micros
+        first, requests, scan = F.col("first"), F.col("requests"), self._by_key.scan
+        slots = scan(
+            slots, place=running_count(), asked=running_sum(requests), last_before=previous("last")
+        )
+        slots = scan(slots, pauses=running_count(first - F.col("last_before") >= capacity * refill))
+        spent = (F.col("asked") - requests) * refill
+        slots = scan(slots, peak=highest_before(F.struct("pauses", (first - spent).alias("origin"))))
+        inherited = F.when(F.col("peak.pauses") == F.col("pauses"), F.col("peak.origin") + spent)
+        full_at, place = F.col("full_at"), F.col("place")
+        runs_dry = (requests - capacity) * refill > F.col("last") - full_at
+        slots = scan(
+            slots.withColumn("full_at", F.greatest(first, inherited)),
+            last_full=latest(F.when(full_at == first, place)),
+            last_dry=latest(F.when(runs_dry, place)),
+        )
+        flood = F.when(F.col("last_dry") >= F.col("last_full"), F.col("last_full")).alias("flood")
+        return slots.select("key_id", "slot", "first", "last", "requests", "full_at", flood)
 
     def _walk(self, slots: DataFrame) -> DataFrame:
-        """Add to each slot the bucket's `full_at` as it begins, and the tokens `granted` in it."""
+        """Give each slot of the floods its true `full_at`, and the tokens `granted` in it."""
         capacity, refill = self._bucket.capacity, self._bucket.refill_micros
 
         def walk(batches):
@@ -106,17 +151,19 @@ class RateLimiter:
             for batch in batches:
                 columns = (
                     batch[name].to_numpy(zero_copy_only=False).tolist()
-                    for name in ("key_id", "burst", "first", "last", "requests")
+                    for name in ("key_id", "flood", "full_at", "first", "last", "requests")
                 )
                 levels, grants = [], []
-                for key, burst, first, last, requests in zip(*columns):
+                for key, flood, assumed, first, last, requests in zip(*columns):
+                    if (key, flood) != current:
+                        full_at = assumed
                     # A level beyond empty was carried over from later requests and cannot count.
-                    if (key, burst) != current or not first < full_at <= first + capacity * refill:
+                    if not first < full_at <= first + capacity * refill:
                         full_at = first
                     granted = min(requests, capacity + (last - full_at) // refill)
                     levels.append(full_at)
                     grants.append(granted)
-                    current, full_at = (key, burst), full_at + granted * refill
+                    current, full_at = (key, flood), full_at + granted * refill
                 yield (
                     batch.select(["key_id", "slot", "requests"])
                     .append_column("full_at", pa.array(levels, pa.int64()))
@@ -124,7 +171,7 @@ class RateLimiter:
                 )
 
         return (
-            slots.repartition("key_id", "burst")
+            slots.repartition("key_id", "flood")
             .sortWithinPartitions("key_id", "slot")
             .mapInArrow(walk, "key_id string, slot long, requests long, full_at long, granted long")
         )

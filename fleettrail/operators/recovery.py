@@ -1,15 +1,16 @@
 """Comparing the landed files with the stores that were filled from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.functions.binding import with_computed
 from fleettrail.functions.events import is_timed
 from fleettrail.functions.ids import stable_uuid
 from fleettrail.functions.times import DAY, shifted, utc_date, utc_midnight
-from fleettrail.operators.joins import join_null_safe
+from fleettrail.operators.joins import join_null_safe, union_all
+from fleettrail.operators.ordered import OrderedGroups, running_count
 from fleettrail.operators.pruning import TouchedDays
-from fleettrail.schemas import EVENT_FIELDS
+from fleettrail.schemas import EVENT_FIELDS, NORMALIZED_FIELDS
 from fleettrail.scratch import materialize
 from fleettrail.sources.landed import NORMALIZED, RAW, event_files, line_device, split_lines
 from fleettrail.vocabulary import UNKNOWN_DEVICE, UNKNOWN_TYPE
@@ -39,35 +40,66 @@ def missing_from_store(raw_events: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def missing_from_normalized(raw_events: DataFrame, records: DataFrame) -> DataFrame:
-    """The valid raw events that no normalized record under the same key matches."""
-    identity = ["key_id", *EVENT_IDENTITY]
-    normalized = (
-        records.where("is_valid")
-        .withColumns({"key_id": F.col("key_folder"), "session_id": F.lower("session_id")})
-        .select(*identity)
-        .distinct()
+    """The valid raw events that are left over when each normalized record takes one.
+
+    A record takes an event under the same key that agrees in all the fields they share. Of equal
+    events, the first by file and line are taken.
+    """
+    shared = [name for name in NORMALIZED_FIELDS if name in EVENT_FIELDS and name != "session_id"]
+
+    def identity(key: str, serial: str) -> Column:
+        others = {"key": F.col(key), "serial": F.col(serial), "session_id": F.lower("session_id")}
+        return F.struct(*shared, *(value.alias(name) for name, value in others.items()))
+
+    normalized = records.where("is_valid").select(identity("key_folder", "device_serial").alias("_is"))
+    events = materialize(
+        raw_events.where("is_valid").withColumn("_is", identity("key_id", "serial_number"))
+    )
+    copies = OrderedGroups(events, ["_is"], ["file_path", "line_no"])
+    counts = normalized.groupBy("_is").count()
+    return (
+        join_null_safe(copies.scan(events, _copy=running_count()), counts, ["_is"], "left")
+        .where(F.col("_copy") > F.coalesce("count", F.lit(0)))
+        .select(*raw_events.columns)
     )
-    return join_null_safe(raw_events.where("is_valid"), normalized, identity, "left_anti")
 
 
-def as_admitted(raw_events: DataFrame) -> DataFrame:
-    """Raw events with stand-ins for what the files do not record about their request.
+def as_admitted(raw_events: DataFrame, landing_log: DataFrame) -> DataFrame:
+    """Raw events with what the log knows about the request behind their file.
 
-    A file stands for the request. An event arrived on its landing day, as near to its own time as
-    that allows.
+    Where it knows nothing, the file stands for the request, and an event arrived on its landing
+    day, as near to its own time as that allows.
     """
-    midnight = utc_midnight("landing_date")
-    return raw_events.withColumns(
+    midnight, arrival = utc_midnight("landing_date"), F.coalesce("received_at", "event_time")
+    return raw_events.join(landing_log, "file_path", "left").withColumns(
         {
-            "request_id": stable_uuid("file", "file_path"),
-            "event_id": F.col("line_no").cast("long"),
-            "received_at": F.least(F.greatest("event_time", midnight), shifted(midnight, DAY - 1)),
-            "azure_client_ip": F.lit(None).cast("string"),
-            "forwarded_for": F.lit(None).cast("string"),
+            "request_id": F.coalesce("request_id", stable_uuid("file", "file_path")),
+            "event_id": F.col("line_no").cast("long") - 1,
+            "received_at": F.least(F.greatest(arrival, midnight), shifted(midnight, DAY - 1)),
         }
     )
 
 
+def repair_summary(
+    landed: DataFrame, before: DataFrame, missing: DataFrame, after: DataFrame
+) -> DataFrame:
+    """Per day and key, the hunting records in the files and in the table around a repair."""
+    places = {"landed": landed, "before": before, "missing": missing, "after": after}
+    records = union_all(
+        *(rows.select("collector_time", "key_id", F.lit(n).alias("place")) for n, rows in places.items())
+    )
+    count = {name: F.count_if(F.col("place") == name) for name in places}
+    in_gap = F.when(F.col("place") == "missing", F.col("collector_time"))
+    return records.groupBy(utc_date("collector_time").alias("landing_date"), "key_id").agg(
+        count["landed"].alias("normalized_count"),
+        count["before"].alias("hunting_before"),
+        (count["after"] - count["before"]).alias("restored_count"),
+        count["after"].alias("hunting_after"),
+        F.min(in_gap).alias("gap_start"),
+        F.max(in_gap).alias("gap_end"),
+    )
+
+
 def reconcile(files: DataFrame, activity: DataFrame) -> DataFrame:
     """Events per day and device in the raw files, the normalized files and the store."""
 
@@ -106,7 +138,8 @@ def compaction_summary(files: DataFrame, bad_lines: DataFrame, records: DataFram
     """Per day and key, the normalized files read and what became of their lines."""
     kind = F.col("kind")
     others = (
-        files.select("landing_date", "key_id", F.lit("file"))
+        files.where(F.col("skipped") == 0)
+        .select("landing_date", "key_id", F.lit("file"))
         .union(bad_lines.select("landing_date", "key_folder", F.lit("bad")))
         .toDF("landing_date", "key_folder", "kind")
     )

@@ -62,8 +62,8 @@ def rolling_active_users(sketches: DataFrame, days: int = 7) -> DataFrame:
         sketches.withColumn("age", F.explode(F.lit(list(range(days)))))
         .groupBy("key_id", F.date_add("report_date", F.col("age")).alias("report_date"))
         .agg(
-            F.max(F.when(is_own_day, F.col("event_count"))).alias("event_count"),
-            F.max(F.when(is_own_day, F.theta_sketch_estimate("users"))).alias("approx_users_1d"),
+            F.sum(F.when(is_own_day, F.col("event_count"))).alias("event_count"),
+            _estimate_union(F.when(is_own_day, F.col("users"))).alias("approx_users_1d"),
             _estimate_union("users").alias(f"approx_users_{days}d"),
         )
         .where(F.col("event_count").isNotNull())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from fleettrail.plans import (
     admission,
     collection,
+    end_to_end,
     estimates,
     fleet,
     hunts,
@@ -27,6 +28,7 @@ _MODULES = (
     signals,
     admission,
     collection,
+    end_to_end,
     landed_files,
     store,
     reports,

@@ -8,8 +8,8 @@ from fleettrail.operators import admission, delivery_health
 from fleettrail.operators.admission import AdmissionRules
 from fleettrail.operators.rate_limit import TokenBucket
 from fleettrail.scratch import fresh_path, materialize
-from fleettrail.sinks.errors import ErrorTable
-from fleettrail.sinks.loads import content_load_id
+from fleettrail.sinks.errors import ErrorTable, as_errors
+from fleettrail.sinks.tables import publish
 from fleettrail.sources.tables import read_table
 
 
@@ -73,8 +73,7 @@ def request_admission(
     judged = materialize(
         judged.select("request_id", "status", "error", "event_count", "received_at")
     )
-    load_id = content_load_id(requests, "request_id")
-    log_refusals(ErrorTable(spark, f"{output_dir}/errors"), judged, load_id)
+    log_refusals(ErrorTable(spark, f"{output_dir}/errors"), judged)
     return judged.drop("received_at")
 
 
@@ -137,14 +136,14 @@ def batch_parse(spark: SparkSession, data_dir: str, output_dir: str | None = Non
             "request_id", "received_at", "events", F.when(is_malformed, F.col("body")).alias("body")
         )
     )
-    ErrorTable(spark, f"{output_dir}/quarantine").log(
+    malformed = as_errors(
         parsed.where(is_malformed),
-        content_load_id(requests, "request_id"),
         layer="Parsing",
         code="MALFORMED_BODY",
         message=admission.INVALID_JSON,
         payload=F.col("body"),
     )
+    publish(malformed, f"{output_dir}/quarantine")
     return admission.explode_events(parsed, "request_id")
 
 

@@ -1,4 +1,8 @@
-"""Jobs that take events into the stores, or send them on."""
+"""Jobs that take events into the stores, or send them on.
+
+Run again into the same `output_dir`, a job that appends takes only the rows that are new there,
+and its result covers those. It refuses an input that changes a row which it has taken.
+"""
 
 import datetime
 from collections.abc import Sequence
@@ -15,12 +19,12 @@ from fleettrail.operators.rate_limit import TokenBucket
 from fleettrail.operators.requests import with_request_context
 from fleettrail.schemas import NORMALIZED_FIELDS
 from fleettrail.scratch import fresh_path, materialize
-from fleettrail.sinks.delivery import EventStores, StoreSwitch
+from fleettrail.sinks.delivery import ALL_STORES, DELIVERIES, EventStores, StoreSwitch
 from fleettrail.sinks.hunting_store import BY_GENERATED_DAY, hunting_table
+from fleettrail.sinks.intake import Intake
 from fleettrail.sinks.isolation import DailyOutage
 from fleettrail.sinks.landing import NormalizedZone, RawZone
-from fleettrail.sinks.loads import content_load_id, events_load_id
-from fleettrail.sinks.tables import AppendTable, publish
+from fleettrail.sinks.tables import AppendTable, no_rows, publish
 from fleettrail.sources.tables import read_table
 
 _REPORTING_OUTAGES = (DailyOutage(datetime.time(14, 0), datetime.time(15, 0)),)
@@ -28,7 +32,7 @@ _HUNTING_OUTAGES = (DailyOutage(datetime.time(14, 30), datetime.time(16, 0)),)
 
 
 def _filed(events: DataFrame) -> DataFrame:
-    return file_events(with_request_context(events), sized_like=events)
+    return file_events(with_request_context(events))
 
 
 def ingest_requests(
@@ -51,8 +55,8 @@ def ingest_requests(
 
     A receipt has the status, the events accepted, the rows that each table took and the folder of
     the raw lines. The reporting store takes a request only up to its first event with a value that
-    is too long, and the receipt then reports no `sql_writes`. Running the same requests again
-    changes nothing.
+    is too long, and the receipt then reports no `sql_writes`. A request is answered once, so later
+    changes of the settings do not reopen it.
     """
     stores = EventStores(
         spark,
@@ -64,9 +68,8 @@ def ingest_requests(
     )
     settings = read_table(spark, data_dir, "collector_settings", settings_path)
     requests = read_table(spark, data_dir, "request_envelopes", requests_path)
-    load_id = content_load_id(requests, "request_id")
     collector = Collector(stores, settings, rules, bucket)
-    collector.ingest(requests, load_id)
+    _, load_id = Intake(spark, stores.path, *ALL_STORES).take(requests, collector.ingest)
     return collector.receipts.read(load_id)
 
 
@@ -87,15 +90,15 @@ def legacy_ingest(
     event: its time or else the arrival, its user and device, and the payload, whose URL, title,
     state and danger also get columns.
     """
+    output_dir = output_dir or fresh_path(spark, "legacy-collector")
     collector = LegacyCollector(
-        output_dir or fresh_path(spark, "legacy-collector"),
+        output_dir,
         read_table(spark, data_dir, "collector_settings", settings_path),
         max_skew_seconds,
         hunting_enabled,
     )
     requests = read_table(spark, data_dir, "legacy_envelopes", requests_path)
-    load_id = content_load_id(requests, "request_id")
-    collector.ingest(requests, load_id)
+    _, load_id = Intake(spark, output_dir, "legacy").take(requests, collector.ingest)
     return collector.hunting.read(load_id).drop(BY_GENERATED_DAY.name)
 
 
@@ -117,8 +120,8 @@ def fanout_with_sink_failures(
     failure to write those files stops the job. Unless told otherwise, the job takes the reporting
     store to be down from 14:00 to 15:00 UTC, and the hunting table from 14:30 to 16:00.
 
-    Returns a receipt per request with the rows that each store took and the errors logged. The
-    reporting store starts empty and takes values of any length.
+    Returns a receipt per request, kept in `deliveries`, with the rows that each store took and the
+    errors logged. The reporting store starts empty and takes values of any length.
     """
     stores = EventStores(
         spark,
@@ -126,9 +129,15 @@ def fanout_with_sink_failures(
         reporting=StoreSwitch(reporting_enabled, reporting_outages),
         hunting=StoreSwitch(hunting_enabled, hunting_outages),
     )
-    events = read_table(spark, data_dir, "accepted_events")
-    prepared = materialize(_filed(events)).withColumn("storable", F.lit(True))
-    return stores.deliver(prepared, events_load_id(events)).drop("raw_path")
+    receipts = AppendTable(spark, f"{stores.path}/deliveries", DELIVERIES)
+
+    def deliver(events: DataFrame, load_id: str) -> None:
+        prepared = materialize(_filed(events)).withColumn("storable", F.lit(True))
+        receipts.append(stores.deliver(prepared, load_id), load_id)
+
+    offered = read_table(spark, data_dir, "accepted_events")
+    _, load_id = Intake(spark, stores.path, *ALL_STORES).take(offered, deliver)
+    return receipts.read(load_id)
 
 
 def raw_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -139,10 +148,12 @@ def raw_landing(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     the files back finds per key, device and day: the lines, those with undeclared fields, and the
     span of their event times. Landing the same events again adds nothing.
     """
-    zone = RawZone(spark, f"{output_dir or fresh_path(spark, 'landing')}/raw")
-    events = read_table(spark, data_dir, "accepted_events")
-    load_id = events_load_id(events)
-    zone.land(_filed(events), load_id)
+    output_dir = output_dir or fresh_path(spark, "landing")
+    zone = RawZone(spark, f"{output_dir}/raw")
+    _, load_id = Intake(spark, output_dir, "raw").take(
+        read_table(spark, data_dir, "accepted_events"),
+        lambda events, load_id: zone.land(_filed(events), load_id),
+    )
     return recovery.landing_summary(zone.read(load_id, fields=["event_time"]))
 
 
@@ -158,9 +169,8 @@ def normalize_and_land(
     """
     output_dir = output_dir or fresh_path(spark, "normalized")
     hunting = hunting_table(spark, f"{output_dir}/hunting")
-    events = read_table(spark, data_dir, "accepted_events")
-    load_id = events_load_id(events)
-    if not events.isEmpty():
+
+    def write(events: DataFrame, load_id: str) -> None:
         zone = NormalizedZone(spark, f"{output_dir}/normalized")
         run_together(
             spark,
@@ -171,7 +181,12 @@ def normalize_and_land(
             F.lit(load_id).alias("load_id"), F.count("*").alias("record_count")
         )
         AppendTable(spark, f"{output_dir}/appended", appended.schema).append(appended, load_id)
-    return hunting.read(load_id).select("event_id", *NORMALIZED_FIELDS)
+
+    offered, records = read_table(spark, data_dir, "accepted_events"), no_rows(spark, hunting.schema)
+    if not offered.isEmpty():
+        _, load_id = Intake(spark, output_dir, "normalized", "hunting").take(offered, write)
+        records = hunting.read(load_id)
+    return records.select("event_id", *NORMALIZED_FIELDS)
 
 
 def unified_hunting_records(
@@ -221,20 +236,19 @@ def pack_signed_batches(
     """Pack events into signed requests that the collector admits, for sending or replay.
 
     Each key's and device's events are cut, in arrival order, into batches of the policy's size. A
-    batch is stamped with the arrival of its last event and signed with the policy's secret. Signed
-    batches are appended to `outbox`, which `ingest_requests` takes as its `requests_path`, and
-    those of keys without a usable secret to `unsigned`. Returns both.
+    batch is stamped with the arrival of its last event and signed with the policy's secret. The
+    batches are published in `outbox`, which `ingest_requests` takes as its `requests_path`. Those
+    without a usable secret or too large for the collector go whole to `set_aside`, with the
+    `reason`. Returns all of them. Another run replaces both tables, so a mended policy takes effect.
     """
     output_dir = output_dir or fresh_path(spark, "outbox")
     events = read_table(spark, data_dir, "accepted_events")
-    load_id = events_load_id(events)
-    batches = packing.pack_batches(events, read_table(spark, data_dir, "device_policies"))
-    requests = packing.as_requests(batches)
-    outbox = AppendTable(spark, f"{output_dir}/outbox", requests.schema)
-    unsigned = AppendTable(spark, f"{output_dir}/unsigned", requests.schema)
+    policies = read_table(spark, data_dir, "device_policies")
+    batches = materialize(packing.pack_batches(events, policies))
+    requests = packing.as_requests(batches).withColumn("reason", packing.unsendable_reason())
     run_together(
         spark,
-        lambda: outbox.append(requests.where("is_signed"), load_id),
-        lambda: unsigned.append(requests.where("not is_signed"), load_id),
+        lambda: publish(requests.where("reason is null").drop("reason"), f"{output_dir}/outbox"),
+        lambda: publish(requests.where("reason is not null"), f"{output_dir}/set_aside"),
     )
-    return outbox.read(load_id).unionByName(unsigned.read(load_id)).select(*batches.columns)
+    return batches

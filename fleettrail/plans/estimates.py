@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleettrail.operators import sketches
 from fleettrail.scratch import fresh_path
-from fleettrail.sinks.tables import ByDay, DayTable
+from fleettrail.sinks.intake import Intake
+from fleettrail.sinks.tables import AppendTable, ByDay
 from fleettrail.sources.tables import read_table
 
 
@@ -25,14 +26,18 @@ def approx_rolling_active_users(
 ) -> DataFrame:
     """Estimate each key's users per day and in the seven days that end with it.
 
-    `sketches` keeps a sketch of bounded size per key and day of arrival; a run replaces the days
-    that it has events for and leaves the others. The result comes from that table alone, and
+    `sketches` gains a sketch of bounded size per key and day of arrival for the events that it has
+    not seen yet, so a day may come in parts. The result comes from that table alone, and
     `active_users_between` answers any other range of days from it.
     """
     output_dir = output_dir or fresh_path(spark, "active-users")
-    daily = sketches.daily_user_sketches(read_table(spark, data_dir, "accepted_events"))
-    table = DayTable(spark, f"{output_dir}/sketches", daily.schema, ByDay("report_date"))
-    table.replace_days(daily)
+    offered = read_table(spark, data_dir, "accepted_events")
+    offered = offered.select("request_id", "event_id", "received_at", "key_id", "user_email")
+    schema = sketches.daily_user_sketches(offered).schema
+    table = AppendTable(spark, f"{output_dir}/sketches", schema, ByDay("report_date"))
+    Intake(spark, output_dir, "sketches").take(
+        offered, lambda events, load_id: table.append(sketches.daily_user_sketches(events), load_id)
+    )
     return sketches.rolling_active_users(table.read())
 
 

@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.concurrency import run_together
-from fleettrail.functions.events import EventOrder, is_timed
+from fleettrail.folders import Folder
+from fleettrail.functions.events import is_timed
 from fleettrail.operators import recovery
 from fleettrail.operators.filing import file_events
 from fleettrail.operators.normalize import normalize
 from fleettrail.operators.requests import under_own_device
+from fleettrail.schemas import TABLES
 from fleettrail.scratch import fresh_path, materialize
 from fleettrail.sinks.landing import NormalizedZone
 from fleettrail.sinks.loads import content_load_id
 from fleettrail.sinks.reporting_store import ReportingStore
-from fleettrail.sinks.tables import ByDay, DayTable, publish
+from fleettrail.sinks.tables import ByDay, DayTable, no_rows, publish
 from fleettrail.sources import landed
+from fleettrail.sources.object_store import read_folder
 from fleettrail.sources.tables import read_table
 
 _LINE = ("file_path", "line_no")
@@ -35,10 +38,15 @@ def _read_files(
     *containers: str,
 ) -> DataFrame:
     if folder:
-        files = landed.read_folder(spark, folder, *containers)
-    else:
-        files = read_table(spark, data_dir, "landed_files")
-    return landed.landed_since(files, since) if since else files
+        return read_folder(spark, folder, *containers, since=since)
+    files = read_table(spark, data_dir, "landed_files")
+    return landed.whole_files(landed.landed_since(files, since))
+
+
+def _landing_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    if Folder(spark, f"{data_dir}/landing_log.parquet").exists():
+        return read_table(spark, data_dir, "landing_log")
+    return no_rows(spark, TABLES["landing_log"])
 
 
 def _parse_once(rows: DataFrame, text: str, is_usable: str) -> DataFrame:
@@ -146,7 +154,8 @@ def raw_backfill(
 
     An event is missing if no activity row has its device, user, type and time and, if it has one,
     its session. Lines that are invalid, or that lack the time to be matched by, go to `set_aside`.
-    A second run with the same `output_dir` finds nothing.
+    An event gets its request's id, arrival and address from the table `landing_log`, where that
+    has them. A second run with the same `output_dir` finds nothing.
     """
     output_dir = output_dir or fresh_path(spark, "backfill")
     store = ReportingStore(
@@ -163,12 +172,8 @@ def raw_backfill(
         lambda: materialize(recovery.missing_from_store(lines, store.read_activity())),
         lambda: publish(unusable, f"{output_dir}/set_aside"),
     )
-    store.load(
-        recovery.as_admitted(missing),
-        content_load_id(missing, *_LINE),
-        EventOrder(("received_at", *_LINE)),
-        backdated=True,
-    )
+    events = recovery.as_admitted(missing, _landing_log(spark, data_dir))
+    store.load(events, content_load_id(missing), ("received_at", *_LINE), backdated=True)
     return missing.select(*_LINE, *recovery.EVENT_IDENTITY).fillna(recovery.STORE_DEFAULTS)
 
 
@@ -182,23 +187,26 @@ def normalized_backfill(
 ) -> DataFrame:
     """Land in `normalized` the records that raw events still lack, and return those events.
 
-    A collector that fails between its two files leaves events that no hunt can see. An event lacks
-    its record if none under the same key has its session, device, user, type and time. Raw files do
-    not tell the request's addresses or exact arrival, so the new records have no addresses and an
+    A collector that fails between its two files leaves events that no hunt can see. Every valid raw
+    line needs a record of its own under the same key, equal in all the fields that they share,
+    among the source's files or those that earlier runs have landed. The request's addresses and
+    arrival come from the table `landing_log`; without them, a record has no addresses and an
     estimated collector time.
     """
     output_dir = output_dir or fresh_path(spark, "backfill")
+    zone = NormalizedZone(spark, f"{output_dir}/normalized")
     files = _read_files(spark, data_dir, folder, since, landed.RAW, landed.NORMALIZED)
+    source = folder and Folder(spark, folder).full_path()
+    if zone.loads() and source != Folder(spark, output_dir).full_path():
+        files = files.unionByName(read_folder(spark, output_dir, landed.NORMALIZED, since=since))
     missing = materialize(
         recovery.missing_from_normalized(
             landed.raw_events(files).drop("line"), landed.normalized_records(files)
         )
     )
-    events = under_own_device(recovery.as_admitted(missing)).drop("landing_date")
-    load_id = content_load_id(missing, *_LINE)
-    NormalizedZone(spark, f"{output_dir}/normalized").land(
-        normalize(file_events(events, sized_like=events)), load_id
-    )
+    if not missing.isEmpty():
+        events = recovery.as_admitted(missing, _landing_log(spark, data_dir))
+        zone.land(normalize(file_events(under_own_device(events))))
     return missing.select(*_LINE, "key_id", *recovery.EVENT_IDENTITY)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleettrail.functions.network import address_confidence, first_address
 from fleettrail.operators import reports, sessionize, stretches
 from fleettrail.scratch import fresh_path, materialize, scratch_scope
-from fleettrail.sinks.loads import content_load_id
+from fleettrail.sinks.loads import LoadedFolder
 from fleettrail.sinks.reporting_store import ReportingStore
 from fleettrail.sinks.tables import ByDay, publish
 from fleettrail.sources.tables import read_table
@@ -43,16 +43,20 @@ def signals_to_daily_usage(
 ) -> DataFrame:
     """Go from browser signals all the way to the daily device report.
 
-    The events of `emit_device_events` fill the sessions and activity tables of the store
-    `reporting`, which starts empty. The report on that store, as `device_usage_daily` describes it,
-    is published under that name and returned.
+    The events of `emit_device_events` fill the sessions and activity tables of an empty store. A
+    late signal or a changed policy can move any session, so each run publishes that store anew, as
+    a snapshot in `reporting`. The report on it, as `device_usage_daily` describes it, is published
+    under that name and returned.
     """
     output_dir = output_dir or fresh_path(spark, "usage")
-    store = ReportingStore(spark, f"{output_dir}/reporting")
-    signals = read_table(spark, data_dir, "browser_signals")
-    with scratch_scope():
-        events, order = sessionize.as_admitted(materialize(_emit(spark, data_dir)))
-        store.load(events, content_load_id(signals, *sessionize.SIGNAL_ORDER), order)
+
+    def fill(path: str) -> None:
+        with scratch_scope():
+            events, order = sessionize.as_admitted(materialize(_emit(spark, data_dir)))
+            ReportingStore(spark, path).load(events, "signals", order)
+
+    snapshot = LoadedFolder(spark, f"{output_dir}/reporting").commit(None, fill, "snapshot")
+    store = ReportingStore(spark, snapshot)
     daily = reports.device_usage_daily(store.sessions.read(), store.read_activity())
     return publish(daily, f"{output_dir}/device_usage_daily")
 

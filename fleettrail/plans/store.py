@@ -1,6 +1,7 @@
 """Jobs that fill and maintain the reporting store.
 
-They never change the stored tables in `data_dir`; they work on copies in `output_dir`.
+They never change the stored tables in `data_dir`; they work on copies in `output_dir`. Run again
+there, a job that loads events takes only those that are new, and refuses an input that changes one.
 """
 
 import datetime
@@ -10,24 +11,28 @@ from pyspark.sql import functions as F
 
 from fleettrail.concurrency import run_together
 from fleettrail.functions.events import has_session, is_type
+from fleettrail.functions.text import has_text
 from fleettrail.functions.wire import write_event
-from fleettrail.operators import constraints, devices, store_rows
+from fleettrail.operators import constraints, devices, legacy_history, store_rows
 from fleettrail.operators.requests import failed_requests, with_storable
 from fleettrail.schemas import ACTIVITY
 from fleettrail.scratch import fresh_path, materialize
-from fleettrail.sinks.errors import REPORTING_FAILURE, ErrorTable
-from fleettrail.sinks.loads import events_load_id
-from fleettrail.sinks.published_reports import PublishedReports
+from fleettrail.sinks.errors import REPORTING_FAILURE, ErrorTable, as_errors
+from fleettrail.sinks.intake import InputConflict, Intake
+from fleettrail.sinks.loads import content_load_id
+from fleettrail.sinks.published_reports import PublishedReports, open_reports
 from fleettrail.sinks.reporting_store import ACTIVITY_BY_DAY, ReportingStore
 from fleettrail.sinks.tables import AppendTable, ByDay, publish
 from fleettrail.sources.tables import read_table
 from fleettrail.vocabulary import HEARTBEAT, TIMEOUT_MINUTES
 
+_IMPORT_PREFIX = "legacy-import-"
 
-def _open_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> ReportingStore:
+
+def _open_store(spark: SparkSession, data_dir: str, output_dir: str) -> ReportingStore:
     return ReportingStore(
         spark,
-        f"{output_dir or fresh_path(spark, 'store')}/reporting",
+        f"{output_dir}/reporting",
         read_table(spark, data_dir, "stored_sessions"),
         read_table(spark, data_dir, "stored_activity"),
     )
@@ -45,11 +50,12 @@ def sessions_upsert(
     The first event to arrive creates a session and fixes its attributes. Each later one moves its
     last-seen time and, if it is a logout or a session end, closes it for good. An event without a
     session becomes a session of its own, which `session_ref` names by the event's id. The table
-    changes in one step, and not at all for a load that it already has.
+    changes in one step, and not at all for events that it already has.
     """
+    output_dir = output_dir or fresh_path(spark, "store")
     store = _open_store(spark, data_dir, output_dir)
     events = read_table(spark, data_dir, "accepted_events", events_path)
-    store.upsert_sessions(events, events_load_id(events))
+    Intake(spark, output_dir, "sessions").take(events, store.upsert_sessions)
     return store_rows.with_session_ref(store.sessions.read(), events)
 
 
@@ -64,12 +70,12 @@ def activity_append(
 
     The table lies by event day. Missing devices, types and times get the store's defaults, and an
     event without a session gets a new one, which `session_minted` shows. The request's id becomes
-    the correlation id. The same load is never appended twice.
+    the correlation id. No event is appended twice.
     """
+    output_dir = output_dir or fresh_path(spark, "store")
     store = _open_store(spark, data_dir, output_dir)
     events = read_table(spark, data_dir, "accepted_events", events_path)
-    load_id = events_load_id(events)
-    store.append_activity(events, load_id)
+    _, load_id = Intake(spark, output_dir, "activity").take(events, store.append_activity)
     rest = [name for name in ACTIVITY.names if name not in ("activity_id", "session_id")]
     return store.activity.read(load_id).select("event_id", "session_id", "session_minted", *rest)
 
@@ -90,19 +96,22 @@ def reporting_store_load(
     """
     output_dir = output_dir or fresh_path(spark, "store")
     store = _open_store(spark, data_dir, output_dir)
-    events = read_table(spark, data_dir, "accepted_events", events_path)
-    load_id = events_load_id(events)
-    failures = materialize(failed_requests(events))
-    events = with_storable(events, failures)
     layer, code = REPORTING_FAILURE
     message = F.format_string("The value of %s is over its stored limit.", "column_name")
-    run_together(
-        spark,
-        lambda: store.load(events.where("storable"), load_id),
-        lambda: ErrorTable(spark, f"{output_dir}/errors").log(
-            failures.select("*", "failed_at.received_at"), load_id, layer, code, message
-        ),
-    )
+
+    def write(events: DataFrame, load_id: str) -> None:
+        failures = materialize(failed_requests(events))
+        run_together(
+            spark,
+            lambda: store.load(with_storable(events, failures).where("storable"), load_id),
+            lambda: ErrorTable(spark, f"{output_dir}/errors").log(
+                failures.select("*", "failed_at.received_at"), load_id, layer, code, message
+            ),
+        )
+
+    offered = read_table(spark, data_dir, "accepted_events", events_path)
+    events, load_id = Intake(spark, output_dir, "sessions", "activity").take(offered, write)
+    events = with_storable(events, failed_requests(events))
     return store_rows.load_receipts(events, store.sessions.read(before=load_id), code)
 
 
@@ -122,13 +131,55 @@ def reporting_views_refresh(
     output_dir = output_dir or fresh_path(spark, "store")
     store = _open_store(spark, data_dir, output_dir)
     events = read_table(spark, data_dir, "accepted_events", events_path)
-    store.load(events, events_load_id(events))
+    Intake(spark, output_dir, "sessions", "activity").take(events, store.load)
     reports = PublishedReports(store, f"{output_dir}/reports")
     reports.refresh()
-    reports.create_views()
+    open_reports(spark, f"{output_dir}/reports")
     return reports.read("device_usage_daily")
 
 
+def legacy_history_import(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    timeout_minutes: int = TIMEOUT_MINUTES.default,
+) -> DataFrame:
+    """Bring the legacy collector's events into `reporting`, so that the reports cover them.
+
+    They have no sessions, so each device's events are cut wherever the user changes or a pause
+    exceeds the timeout. These sessions are stored as closed, apart from all others, and returned
+    with their times and numbers of events. Events without a device go to `legacy_set_aside`.
+
+    A store takes one such import, since more events could move its sessions. The same events again
+    add nothing, and others are refused.
+    """
+    output_dir = output_dir or fresh_path(spark, "store")
+    store = _open_store(spark, data_dir, output_dir)
+    events = read_table(spark, data_dir, "legacy_events")
+    load_id = f"{_IMPORT_PREFIX}{timeout_minutes}-{content_load_id(events)}"
+    for load in store.sessions.loads():
+        if load.load_id.startswith(_IMPORT_PREFIX) and load.load_id != load_id:
+            raise InputConflict(f"{load.path} is an import of other events or by another timeout")
+
+    has_device = has_text("device.directory_device_id")
+    rows = legacy_history.legacy_rows(events.where(has_device))
+    assigned = materialize(legacy_history.assign_legacy_sessions(rows, timeout_minutes))
+    sessions = materialize(legacy_history.summarize_legacy_sessions(assigned))
+    set_aside = events.where(~has_device).withColumn("reason", F.lit("NO_DEVICE"))
+    run_together(
+        spark,
+        lambda: publish(set_aside, f"{output_dir}/legacy_set_aside"),
+        lambda: store.add_history(
+            legacy_history.as_stored_sessions(sessions),
+            legacy_history.as_stored_activity(assigned),
+            load_id,
+            legacy_history.IMPORT_ORDER,
+        ),
+    )
+    return sessions.drop("created_at", "updated_at")
+
+
 def device_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -148,57 +199,59 @@ def session_heartbeats(
     """Append the heartbeats, which show that a session is still alive, to `heartbeats`.
 
     The table lies by day. Heartbeats without a session go to `errors` instead. Returns the load's
-    rows; the same load is never appended twice.
+    rows; no event is appended twice.
     """
     output_dir = output_dir or fresh_path(spark, "heartbeats")
-    events = read_table(spark, data_dir, "accepted_events")
-    load_id = events_load_id(events)
-    beats = store_rows.heartbeat_rows(events)
+    offered = read_table(spark, data_dir, "accepted_events").where(is_type(HEARTBEAT))
     by_day = ByDay("heartbeat_date", "heartbeat_time", sorted_by=("session_id", "heartbeat_time"))
-    table = AppendTable(spark, f"{output_dir}/heartbeats", beats.schema, by_day)
-    run_together(
-        spark,
-        lambda: table.append(beats, load_id),
-        lambda: ErrorTable(spark, f"{output_dir}/errors").log(
-            events.where(is_type(HEARTBEAT) & ~has_session()),
-            f"{load_id}-heartbeats",
-            layer="Constraints",
-            code="REQUIRED",
-            message="A heartbeat has no session_id.",
-            payload=write_event(),
-        ),
-    )
+    schema = store_rows.heartbeat_rows(offered).schema
+    table = AppendTable(spark, f"{output_dir}/heartbeats", schema, by_day)
+
+    def write(beats: DataFrame, load_id: str) -> None:
+        run_together(
+            spark,
+            lambda: table.append(store_rows.heartbeat_rows(beats), load_id),
+            lambda: ErrorTable(spark, f"{output_dir}/errors").log(
+                beats.where(~has_session()),
+                f"{load_id}-heartbeats",
+                layer="Constraints",
+                code="REQUIRED",
+                message="A heartbeat has no session_id.",
+                payload=write_event(),
+            ),
+        )
+
+    _, load_id = Intake(spark, output_dir, "heartbeats").take(offered, write)
     return table.read(load_id).drop(by_day.name)
 
 
 def constraint_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split events into `clean` and `errors` by the store's constraints; return each breach.
+    """Split events into `clean` and `quarantine` by the store's constraints; return each breach.
 
     A breach is a null in a REQUIRED column, or a value that is TOO_LONG in UTF-16 code units.
     Unlike in `reporting_store_load`, an offending event does not hold back the rest of its request.
-    It is logged once, with all its reasons.
+    It becomes one error with all its reasons. Another run replaces both tables, so a corrected
+    event moves from one to the other.
     """
     output_dir = output_dir or fresh_path(spark, "constraints")
     events = read_table(spark, data_dir, "accepted_events")
-    load_id = events_load_id(events)
     is_clean = constraints.is_clean()
-    clean = AppendTable(spark, f"{output_dir}/clean", events.schema)
     _, offending = run_together(
         spark,
-        lambda: clean.append(events.where(is_clean), load_id),
+        lambda: publish(events.where(is_clean), f"{output_dir}/clean"),
         lambda: materialize(constraints.with_violations(events.where(~is_clean))),
     )
     reasons = F.transform("violations", lambda v: F.concat_ws(" ", v["column_name"], v["rule"]))
-    ErrorTable(spark, f"{output_dir}/errors").log(
+    errors = as_errors(
         offending,
-        f"{load_id}-constraints",
         layer="Constraints",
         code="VIOLATED",
         message=F.format_string("Event %d: %s", "event_id", F.array_join(reasons, ", ")),
         payload=write_event(),
     )
+    publish(errors, f"{output_dir}/quarantine")
     return offending.select("event_id", F.inline("violations"))
 
 
@@ -242,6 +295,7 @@ def stale_sessions_expire(
     defaults to the time at which any session was last seen. `ended_at` is its last sign of life by
     the device's clock, or else that last contact.
     """
+    output_dir = output_dir or fresh_path(spark, "store")
     store = _open_store(spark, data_dir, output_dir)
     expired = materialize(store_rows.expire_sessions(store.sessions.read(), as_of, timeout_minutes))
     store.sessions.upsert(expired)

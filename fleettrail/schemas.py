@@ -187,6 +187,9 @@ TABLES = {
         created_at=TIME,
     ),
     "landed_files": record(file_path=TEXT, file_text=TEXT),
+    "landing_log": record(
+        file_path=TEXT, request_id=TEXT, received_at=TIME, forwarded_for=TEXT, azure_client_ip=TEXT
+    ),
     "address_lookups": record(lookup_id=LONG, seen_at=TIME, internal_ip=TEXT, public_ip=TEXT),
 }
 

@@ -34,22 +34,27 @@ def _shared_folder(spark: SparkSession) -> str:
     return configured
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A fresh path that is removed when the enclosing `scratch_scope` or the application ends."""
+    path = fresh_path(spark, "scratch")
+    folder, scope = Folder(spark, path), _tables_in_scope.get()
+    folder.create()
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
+    return f"{path}/files"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` once and read them from there.
+    """Write `rows` once to a `scratch_path` and read them from there.
 
     This cuts the lineage, lets each later reader prune columns, and gives Spark the true size
-    from which it decides whether a join may broadcast. The table is removed when the enclosing
-    `scratch_scope` or else the application ends.
+    from which it decides whether a join may broadcast.
     """
-    spark = rows.sparkSession
-    path = fresh_path(spark, "scratch")
+    path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
-    scope = _tables_in_scope.get()
-    if scope is None:
-        Folder(spark, path).remove_on_exit()
-    else:
-        scope.append(Folder(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -5,11 +5,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fleettrail.concurrency import run_together
-from fleettrail.functions.events import ADMITTED_ORDER, EventOrder
+from fleettrail.functions.events import ARRIVAL_ORDER
 from fleettrail.operators.filing import FOLDER_LEVELS
 from fleettrail.operators.normalize import normalize
+from fleettrail.schemas import LONG, TEXT, record
 from fleettrail.scratch import materialize
 from fleettrail.sinks.errors import HUNTING_FAILURE, REPORTING_FAILURE, ErrorTable
 from fleettrail.sinks.hunting_store import hunting_table
@@ -17,6 +19,17 @@ from fleettrail.sinks.isolation import DailyOutage, attempt, is_down
 from fleettrail.sinks.landing import NormalizedZone, RawZone
 from fleettrail.sinks.reporting_store import ReportingStore
 
+ALL_STORES = ("raw", "normalized", "sessions", "activity", "hunting")
+DELIVERIES = record(
+    request_id=TEXT,
+    accepted=LONG,
+    raw_writes=LONG,
+    normalized_writes=LONG,
+    sql_writes=LONG,
+    hunting_writes=LONG,
+    errors=ArrayType(TEXT),
+)
+
 
 class StoreSwitch(NamedTuple):
     """Whether a store is written at all, and when it is known to be down."""
@@ -54,7 +67,7 @@ class EventStores:
         self._hunting_switch = hunting
 
     def deliver(
-        self, events: DataFrame, load_id: str, order: EventOrder = ADMITTED_ORDER
+        self, events: DataFrame, load_id: str, order: Sequence[str] = ARRIVAL_ORDER
     ) -> DataFrame:
         """Write the events to every store and return a receipt per request.
 

@@ -15,6 +15,24 @@ REPORTING_FAILURE = ("SQL", "WRITE_FAILED")
 HUNTING_FAILURE = ("Sentinel", "INGEST_FAILED")
 
 
+def as_errors(
+    requests: DataFrame,
+    layer: Column | str,
+    code: Column | str,
+    message: Column | str,
+    payload: Column | None = None,
+) -> DataFrame:
+    """One error per row; `received_at` times it and `request_id` correlates it."""
+    return requests.select(
+        F.col("received_at").alias("error_time"),
+        F.col("request_id").alias("correlation_id"),
+        F.lit(layer).alias("layer"),
+        F.lit(code).alias("code"),
+        F.lit(message).alias("message"),
+        F.lit(payload).cast("string").alias("payload"),
+    )
+
+
 class ErrorTable(AppendTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, ERRORS)
@@ -22,19 +40,14 @@ class ErrorTable(AppendTable):
     def log(
         self,
         requests: DataFrame,
-        load_id: str,
+        load_id: str | None,
         layer: Column | str,
         code: Column | str,
         message: Column | str,
         payload: Column | None = None,
     ) -> None:
-        """Append one error per row; `received_at` times it and `request_id` correlates it."""
-        errors = requests.select(
-            F.col("received_at").alias("error_time"),
-            F.col("request_id").alias("correlation_id"),
-            F.lit(layer).alias("layer"),
-            F.lit(code).alias("code"),
-            F.lit(message).alias("message"),
-            F.lit(payload).cast("string").alias("payload"),
-        )
+        """Append the rows `as_errors`. Without a load id, only those that the table lacks."""
+        errors = as_errors(requests, layer, code, message, payload)
+        if load_id is None and self.loads():
+            errors = errors.exceptAll(self.read())
         self.append(errors, load_id)

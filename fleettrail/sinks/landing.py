@@ -4,7 +4,7 @@ import datetime
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,7 @@ from fleettrail.functions.times import utc_date, utc_hour
 from fleettrail.functions.wire import write_raw_event
 from fleettrail.operators.filing import FOLDER_LEVELS
 from fleettrail.schemas import DATE, EVENT_FIELDS, INT, NORMALIZED_FIELDS, TEXT, record, texts
+from fleettrail.scratch import materialize
 from fleettrail.sinks.loads import LoadedFolder
 from fleettrail.sinks.tables import no_rows
 from fleettrail.vocabulary import UNKNOWN_DEVICE
@@ -36,7 +37,7 @@ class _TextZone(LoadedFolder):
         # Repeated field names make plain lines many times larger than the same rows in Parquet.
         "compression": "gzip",
         "zlib.compress.level": "BEST_SPEED",
-        # A file is read by one task, and by the recovery jobs in one piece.
+        # A file is read by one task.
         "maxRecordsPerFile": "100000",
     }
 
@@ -50,11 +51,25 @@ class _TextZone(LoadedFolder):
         )
 
     def _read_text(self, schema: StructType, paths: list[str]) -> DataFrame:
+        """The columns of `schema`, and the URI of each record's file as `file_path`."""
         # Without a single partition folder, Spark would look for those columns in the text.
         if not any("=" in name for path in paths for name in Folder(self.spark, path).names()):
-            return no_rows(self.spark, schema)
+            return no_rows(self.spark, StructType([*schema, *record(file_path=TEXT)]))
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.text(paths, lineSep=self._SEPARATOR).select(*schema.names)
+        records = reader.text(paths, lineSep=self._SEPARATOR)
+        return records.select(*schema.names, "_metadata.file_path")
+
+    def _numbered(self, schema: StructType, day: str, since: datetime.date | None) -> DataFrame:
+        """All records, each with the number of those that its file has before it as `skipped`.
+
+        One task reads a gzipped file from start to end, so its records get consecutive ids.
+        """
+        records = self._read_text(schema, self._paths())
+        records = records.where(F.col(day) >= since) if since else records
+        records = materialize(records.withColumn("skipped", F.monotonically_increasing_id()))
+        firsts = materialize(records.groupBy("file_path").agg(F.min("skipped").alias("first")))
+        skipped = (F.col("skipped") - F.col("first")).cast("int")
+        return records.join(firsts, "file_path").withColumn("skipped", skipped).drop("first")
 
 
 class LandingZone(_TextZone, ABC):
@@ -71,6 +86,7 @@ class LandingZone(_TextZone, ABC):
     _PLACE = record(key=TEXT, devices=TEXT, landing_date=DATE)
     _LINES = StructType([*record(value=TEXT), *_PLACE])
     _MIXED = StructType([*_PLACE, *record(digest=TEXT, key_id=TEXT, device_folder=TEXT)])
+    _SAME_LINE = [*FOLDER_LEVELS, "digest"]
     # Undeclared fields may hold numbers of any length.
     _JSON_OPTIONS = {"maxNumLen": str(2**31 - 1)}
 
@@ -78,7 +94,7 @@ class LandingZone(_TextZone, ABC):
     def line(self) -> Column:
         """The row as a line."""
 
-    def land(self, filed: DataFrame, load_id: str) -> None:
+    def land(self, filed: DataFrame, load_id: str | None = None) -> None:
         """Write a line for each row of `file_events`."""
         filed = filed.withColumn("value", self.line())
         lines = filed.sortWithinPartitions(
@@ -114,11 +130,6 @@ class LandingZone(_TextZone, ABC):
         key, a device or a day is given, only its folders are opened.
         """
         paths = self._paths(*load_ids)
-        lines = self._read_text(self._LINES, paths)
-        mixed = no_rows(self.spark, self._MIXED)
-        if paths:
-            mixed = self.spark.read.schema(self._MIXED).parquet(*(f"{p}/_mixed/p*" for p in paths))
-
         is_wanted = F.lit(True)
         if key_id is not None:
             is_wanted &= F.col("key") == key_folder(F.lit(key_id))
@@ -126,16 +137,43 @@ class LandingZone(_TextZone, ABC):
             is_wanted &= group_holds("devices", device_folder)
         if landing_date is not None:
             is_wanted &= F.col("landing_date") == landing_date
-        parsed = {name: self.fields[name] for name in (*(fields or self.fields), _DEVICE)}
-        filed = self._with_filing(lines.where(is_wanted), mixed.where(is_wanted), parsed)
+        lines = self._read_text(self._LINES, paths).drop("file_path").where(is_wanted)
+        # Equal lines can be filed under different devices; `_mixed` has a row for each copy.
+        listed = self._with_digest(lines.where(is_mixed_group("devices")).distinct()).join(
+            self._read_mixed(paths).where(is_wanted), self._SAME_LINE
+        )
+        filed = self._with_filing(lines, listed, fields or self.fields).select(
+            "key_id", "device_folder", "landing_date", F.col("value").alias("line"), "fields"
+        )
         return filed if device_folder is None else filed.where(filed.device_folder == device_folder)
 
-    def _with_filing(self, lines: DataFrame, mixed: DataFrame, fields: dict[str, str]) -> DataFrame:
-        is_mixed = is_mixed_group("devices")
-        # Equal lines can be filed under different devices; `mixed` has a row for each copy.
-        listed = self._with_digest(lines.where(is_mixed).distinct()).join(
-            mixed, [*FOLDER_LEVELS, "digest"]
+    def read_numbered(self, since: datetime.date | None = None) -> DataFrame:
+        """Each line as a `file_text`, with its place in its file, `filed_key` and `filed_device`."""
+        lines = self._numbered(self._LINES, "landing_date", since)
+
+        def with_copy_number(rows: DataFrame, *order: str) -> DataFrame:
+            copies = Window.partitionBy(*self._SAME_LINE).orderBy(*order)
+            return rows.withColumn("copy", F.row_number().over(copies))
+
+        mixed = self._with_digest(lines.where(is_mixed_group("devices")))
+        listed = with_copy_number(mixed, "file_path", "skipped").join(
+            with_copy_number(self._read_mixed(self._paths()), "device_folder", "key_id"),
+            [*self._SAME_LINE, "copy"],
+            "left",
         )
+        names = {"value": "file_text", "key_id": "filed_key", "device_folder": "filed_device"}
+        filed = self._with_filing(lines, listed, ())
+        return filed.select("file_path", "skipped", *names).withColumnsRenamed(names)
+
+    def _read_mixed(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self._MIXED)
+        return self.spark.read.schema(self._MIXED).parquet(*(f"{p}/_mixed/p*" for p in paths))
+
+    def _with_filing(self, lines: DataFrame, listed: DataFrame, names: Iterable[str]) -> DataFrame:
+        """Add `fields`, `key_id` and `device_folder`; `listed` has the mixed lines with theirs."""
+        is_mixed = is_mixed_group("devices")
+        fields = {name: self.fields[name] for name in (*names, _DEVICE)}
         declared = F.from_json("value", texts(fields.values()), self._JSON_OPTIONS)
         parsed = with_computed(
             lines.where(~is_mixed).unionByName(listed, allowMissingColumns=True),
@@ -143,13 +181,8 @@ class LandingZone(_TextZone, ABC):
             declared.cast(texts(fields)),
         )
         device = F.coalesce("device_folder", f"fields.{_DEVICE}", F.lit(UNKNOWN_DEVICE))
-        return parsed.select(
-            F.coalesce("key_id", key_of_folder("key")).alias("key_id"),
-            device.alias("device_folder"),
-            "landing_date",
-            F.col("value").alias("line"),
-            "fields",
-        )
+        key_id = F.coalesce("key_id", key_of_folder("key"))
+        return parsed.withColumns({"key_id": key_id, "device_folder": device})
 
     @staticmethod
     def _with_digest(lines: DataFrame) -> DataFrame:
@@ -173,6 +206,12 @@ class NormalizedZone(LandingZone):
     def line(self) -> Column:
         return js.write_object(NORMALIZED_FIELDS)
 
+    def read_records(self) -> DataFrame:
+        """The fields of all lines, typed as in the hunting table."""
+        times = [name for name, field in self.fields.items() if field.endswith("_t")]
+        records = self.read().select("fields.*")
+        return records.withColumns({name: F.col(name).try_cast("timestamp") for name in times})
+
 
 class LegacyLandingZone(_TextZone):
     """Request bodies with their key and client in `load=…/dt=…/hour=…/`; see `legacy_records`."""
@@ -188,6 +227,11 @@ class LegacyLandingZone(_TextZone):
         ).hint("rebalance", "dt", "hour")
         self.commit(load_id, lambda path: self._write_text(records, path))
 
+    def read_numbered(self, since: datetime.date | None = None) -> DataFrame:
+        """Each record as a `file_text`, with its place in its file."""
+        records = self._numbered(self._RECORDS, "dt", since)
+        return records.select("file_path", "skipped", F.col("value").alias("file_text"))
+
     def read(self) -> DataFrame:
         """One row per landed body, with its day, hour, key and client."""
         records = self._read_text(self._RECORDS, self._paths()).withColumns(record_parts("value"))

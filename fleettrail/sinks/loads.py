@@ -8,16 +8,19 @@ atomically.
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.folders import Folder
 
 _LOAD_ID = re.compile(r"[A-Za-z0-9-]+")
-_FOLDER_NAME = re.compile(rf"([a-z]+)=(\d+)-({_LOAD_ID.pattern})")
+_FOLDER_NAME = re.compile(rf"([a-z]+)=(\d{{8,}})-({_LOAD_ID.pattern})")
 
 
 class Load(NamedTuple):
@@ -27,14 +30,20 @@ class Load(NamedTuple):
     path: str
 
 
-def content_load_id(rows: DataFrame, *identity: str) -> str:
-    """A load id that is the same whenever the same rows are loaded, from wherever."""
-    size, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*identity)))).first()
-    return f"rows{size}-{digest or 0}"
+def row_digest(columns: Sequence[str]) -> Column:
+    """A hash of the columns' values, and of which of them are null."""
+    return F.expr(f"xxhash64({', '.join(f'`{name}`, isnull(`{name}`)' for name in columns)})")
 
 
-def events_load_id(events: DataFrame) -> str:
-    return content_load_id(events, "request_id", "event_id")
+def content_load_id(*tables: DataFrame) -> str:
+    """A load id that is the same whenever the tables hold the same rows, in all their values."""
+    digests = (
+        rows.select(F.xxhash64(F.lit(number), row_digest(rows.columns)).alias("digest"))
+        for number, rows in enumerate(tables)
+    )
+    total = F.sum(F.col("digest").cast("decimal(20, 0)"))
+    size, digest = reduce(DataFrame.union, digests).agg(F.count("*"), total).first()
+    return f"rows{size}-{int(digest or 0) % 2**64:X}"
 
 
 class LoadedFolder:
@@ -43,6 +52,8 @@ class LoadedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        # Inside `published_together`, the written loads that wait to be published.
+        self._held: list[tuple[str, str, str]] | None = None
 
     def loads(self, before: str | None = None) -> list[Load]:
         """The loads from oldest to newest, up to but without the load `before`."""
@@ -62,13 +73,17 @@ class LoadedFolder:
         load_id = load_id or uuid.uuid4().hex
         if not _LOAD_ID.fullmatch(load_id):
             raise ValueError(f"a load id has only letters, digits and hyphens: {load_id!r}")
-        loads = self.loads()
-        for load in loads:
-            if load.load_id == load_id:
-                return load.path
+        if present := self.find(load_id):
+            return present.path
         pending = f"{self.path}/_pending/{uuid.uuid4().hex}"
         write(pending)
-        number = loads[-1].number + 1 if loads else 0
+        if self._held is None:
+            return self._publish(pending, kind, load_id)
+        self._held.append((pending, kind, load_id))
+        return pending
+
+    def _publish(self, pending: str, kind: str, load_id: str) -> str:
+        number = max((load.number + 1 for load in self.loads()), default=0)
         path = f"{self.path}/{kind}={number:08d}-{load_id}"
         Folder(self.spark, pending).publish_as(path)
         return path
@@ -76,3 +91,28 @@ class LoadedFolder:
     def _paths(self, *load_ids: str) -> list[str]:
         """The folders of the given loads, or of all."""
         return [load.path for load in self.loads() if not load_ids or load.load_id in load_ids]
+
+
+@contextmanager
+def published_together(*stores: LoadedFolder) -> Iterator[None]:
+    """Hold back the block's loads until all are written, then publish them store by store.
+
+    If a store refuses even the rename, the loads published before it are withdrawn. If the process
+    dies between two renames, running the load again completes it.
+    """
+    published = []
+    for store in stores:
+        store._held = []
+    try:
+        yield
+        for store in stores:
+            for pending, kind, load_id in store._held:
+                path = store._publish(pending, kind, load_id)
+                published.append((Folder(store.spark, path), pending))
+    except (OSError, Py4JJavaError):
+        for folder, pending in reversed(published):
+            folder.publish_as(pending)
+        raise
+    finally:
+        for store in stores:
+            store._held = None

@@ -4,35 +4,41 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleettrail.concurrency import run_together
 from fleettrail.operators import reports
 from fleettrail.operators.joins import join_null_safe
 from fleettrail.operators.pruning import TouchedDays
-from fleettrail.schemas import ACTIVITY, SESSIONS
+from fleettrail.schemas import ACTIVITY, DATE, SESSIONS, TEXT, record
 from fleettrail.scratch import materialize, scratch_scope
 from fleettrail.sinks.reporting_store import ReportingStore
-from fleettrail.sinks.tables import KeyedTable, no_rows
+from fleettrail.sinks.tables import KeyedTable, no_rows, read_published
 
 _Inputs = tuple[DataFrame, DataFrame]
+_SESSION_DAYS = record(session_id=TEXT, event_date=DATE)
 
 
-def _their_sessions(sessions: DataFrame, activity: DataFrame, changed: DataFrame) -> _Inputs:
-    ids = changed.select("session_id").distinct()
-    return sessions.join(ids, "session_id", "left_semi"), changed
+def _their_sessions(store: ReportingStore, changed: DataFrame) -> _Inputs:
+    return store.sessions.lookup(changed.select("session_id")), changed
 
 
-def _their_users_and_devices(
-    sessions: DataFrame, activity: DataFrame, changed: DataFrame
-) -> _Inputs:
+def _their_users_and_devices(store: ReportingStore, changed: DataFrame) -> _Inputs:
     pair = ["user_email", "directory_device_id"]
-    pairs = _their_sessions(sessions, activity, changed)[0].select(*pair).distinct()
-    return join_null_safe(sessions, pairs, pair, "left_semi"), activity
+    pairs = _their_sessions(store, changed)[0].select(*pair).distinct()
+    return join_null_safe(store.sessions.read(), pairs, pair, "left_semi"), changed
 
 
-def _their_days(sessions: DataFrame, activity: DataFrame, changed: DataFrame) -> _Inputs:
-    return sessions, activity.where(TouchedDays(changed, "event_date").include("event_date"))
+def _their_days(owner: str, store: ReportingStore, changed: DataFrame) -> _Inputs:
+    """The days that the changed rows touch, each only for their own users or devices."""
+    activity = _activity_on(store, materialize(changed.select("event_date", owner).distinct()))
+    return store.sessions.lookup(activity.select("session_id")), activity
+
+
+def _activity_on(store: ReportingStore, groups: DataFrame) -> DataFrame:
+    """The activity that matches `groups`, read from the folders of their `event_date`s alone."""
+    activity = store.activity.read().where(TouchedDays(groups, "event_date").include("event_date"))
+    return materialize(join_null_safe(activity, groups, groups.columns, "left_semi"))
 
 
 class _Report(NamedTuple):
@@ -40,7 +46,7 @@ class _Report(NamedTuple):
 
     key: Sequence[str]
     compute: Callable[[DataFrame, DataFrame], DataFrame]
-    affected: Callable[[DataFrame, DataFrame, DataFrame], _Inputs]
+    affected: Callable[[ReportingStore, DataFrame], _Inputs]
 
 
 REPORTS = {
@@ -54,7 +60,7 @@ REPORTS = {
     "domain_usage_by_user": _Report(
         reports.DOMAIN_USAGE_KEY,
         lambda _, activity: reports.domain_usage_by_user(activity),
-        _their_days,
+        partial(_their_days, "user_email"),
     ),
     "session_timeline": _Report(
         ["session_id", "activity_id"],
@@ -62,11 +68,19 @@ REPORTS = {
         _their_sessions,
     ),
     "device_usage_daily": _Report(
-        ["usage_date", "directory_device_id"], reports.device_usage_daily, _their_days
+        ["usage_date", "directory_device_id"],
+        reports.device_usage_daily,
+        partial(_their_days, "directory_device_id"),
     ),
 }
 
 
+def open_reports(spark: SparkSession, path: str) -> None:
+    """Make the reports that are published in `path` views of their names, in any session."""
+    for name in REPORTS:
+        read_published(spark, f"{path}/{name}").createOrReplaceTempView(name)
+
+
 class PublishedReports:
     """The reports on a reporting store, each in the folder `path/NAME`."""
 
@@ -79,42 +93,42 @@ class PublishedReports:
             )
             for name, report in REPORTS.items()
         }
+        # Tells in which days' folders a session's earlier activity lies.
+        self._session_days = KeyedTable(
+            store.spark,
+            f"{path}/session_days",
+            _SESSION_DAYS,
+            _SESSION_DAYS.names,
+            bucket_by=["session_id"],
+        )
 
     def read(self, name: str) -> DataFrame:
         return self._tables[name].read()
 
-    def create_views(self) -> None:
-        """Make the reports available to SQL under their names."""
-        for name in REPORTS:
-            self.read(name).createOrReplaceTempView(name)
-
     def refresh(self) -> None:
         """Catch up with the store's loads, redoing only the sessions and days they touched."""
         load_ids = [load.load_id for load in self._store.activity.loads()]
         if not load_ids:
             return
         # Reports can be differently far behind after a refresh that was stopped halfway.
-        unseen = {name: self._unseen(name, load_ids) for name in REPORTS}
-        inputs = self._store.sessions.read(), self._store.activity.read()
+        unseen = {name: _unseen(table, load_ids) for name, table in self._tables.items()}
+        if loads := _unseen(self._session_days, load_ids):
+            days = self._store.activity.read(*loads).select(*_SESSION_DAYS.names).distinct()
+            self._session_days.upsert(days, load_ids[-1])
         with scratch_scope():
             changed = {
-                loads: self._changed_activity(loads, inputs[1])
+                loads: self._changed_activity(loads)
                 for loads in set(unseen.values())
                 if 0 < len(loads) < len(load_ids)
             }
             updates = [
-                partial(self._update, name, inputs, changed.get(loads), load_ids[-1])
+                partial(self._update, name, changed.get(loads), load_ids[-1])
                 for name, loads in unseen.items()
                 if loads
             ]
             run_together(self._store.spark, *updates)
         self._drop_expired_sessions(load_ids)
 
-    def _unseen(self, name: str, load_ids: list[str]) -> tuple[str, ...]:
-        refreshed = {load.load_id for load in self._tables[name].loads()}
-        seen = max((n for n, load_id in enumerate(load_ids, 1) if load_id in refreshed), default=0)
-        return tuple(load_ids[seen:])
-
     def _drop_expired_sessions(self, activity_load_ids: list[str]) -> None:
         """Catch up with the loads that closed sessions without adding any activity."""
         with_activity = set(activity_load_ids)
@@ -124,15 +138,23 @@ class PublishedReports:
             ended = table.read().join(sessions.read().where("is_active"), "session_id", "left_anti")
             table.upsert(ended.limit(0), f"expiry-{expiries[-1].load_id}", remove=ended)
 
-    def _changed_activity(self, load_ids: Sequence[str], activity: DataFrame) -> DataFrame:
+    def _changed_activity(self, load_ids: Sequence[str]) -> DataFrame:
         """All activity, old and new, of the sessions that the loads added to."""
-        sessions = self._store.activity.read(*load_ids).select("session_id").distinct()
-        return materialize(join_null_safe(activity, sessions, ["session_id"], "left_semi"))
+        sessions = self._store.activity.read(*load_ids).select("session_id")
+        return _activity_on(self._store, materialize(self._session_days.lookup(sessions)))
 
-    def _update(self, name: str, inputs: _Inputs, changed: DataFrame | None, load_id: str) -> None:
+    def _update(self, name: str, changed: DataFrame | None, load_id: str) -> None:
         report, ended = REPORTS[name], None
-        if changed is not None:
-            inputs = report.affected(*inputs, changed)
+        if changed is None:
+            inputs = self._store.sessions.read(), self._store.activity.read()
+        else:
+            inputs = report.affected(self._store, changed)
             if name == "active_sessions":
                 ended = inputs[0].where("not is_active")
         self._tables[name].upsert(report.compute(*inputs), load_id, remove=ended)
+
+
+def _unseen(table: KeyedTable, load_ids: list[str]) -> tuple[str, ...]:
+    refreshed = {load.load_id for load in table.loads()}
+    seen = max((n for n, load_id in enumerate(load_ids, 1) if load_id in refreshed), default=0)
+    return tuple(load_ids[seen:])

@@ -1,15 +1,18 @@
 """The reporting store: a table of sessions and a table of everything that happened in them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleettrail.concurrency import run_together
-from fleettrail.functions.events import ADMITTED_ORDER, EventOrder
-from fleettrail.operators.numbering import assign_ids
+from fleettrail.functions.events import ARRIVAL_ORDER
+from fleettrail.operators.numbering import number_rows
 from fleettrail.operators.store_rows import as_sessions, merge_sessions, to_store_rows
 from fleettrail.schemas import ACTIVITY, FLAG, LONG, SESSIONS, record
 from fleettrail.scratch import materialize, scratch_scope
+from fleettrail.sinks.loads import published_together
 from fleettrail.sinks.tables import AppendTable, ByDay, KeyedTable
 
 ACTIVITY_BY_DAY = ByDay("event_date", "event_time", sorted_by=("directory_device_id", "event_time"))
@@ -22,6 +25,7 @@ class ReportingStore:
     """Sessions and activity under `path`, starting from copies of existing tables if given.
 
     The methods take admitted events and the id of their load, and skip a load that is present.
+    `order` names the columns that sort the events by arrival; activity ids follow it.
     """
 
     def __init__(
@@ -44,31 +48,52 @@ class ReportingStore:
         self,
         events: DataFrame,
         load_id: str,
-        order: EventOrder = ADMITTED_ORDER,
+        order: Sequence[str] = ARRIVAL_ORDER,
         *,
         backdated: bool = False,
     ) -> None:
-        """Store the events. Sessions are committed first, so no activity is ever without one."""
-        with scratch_scope():
-            _, activity = run_together(
+        """Store the events in both tables or, if either cannot be written, in neither."""
+        with published_together(self.sessions, self.activity):
+            run_together(
                 self.spark,
                 lambda: self.upsert_sessions(events, load_id, order, backdated=backdated),
-                lambda: self._prepare_activity(events, load_id, order),
+                lambda: self.append_activity(events, load_id, order),
+            )
+
+    def add_history(
+        self, sessions: DataFrame, activity: DataFrame, load_id: str, order: Sequence[str]
+    ) -> None:
+        """Like `load`, for new sessions and their activity in the tables' own columns."""
+        origin = {"event_id": F.lit(None).cast(LONG), "session_minted": F.lit(True)}
+        with published_together(self.sessions, self.activity):
+            run_together(
+                self.spark,
+                lambda: self.sessions.upsert(sessions, load_id),
+                lambda: self._append(activity.withColumns(origin), load_id, order),
             )
-            self.activity.append(activity, load_id)
+
+    def copy_stored_tables(self) -> None:
+        """Give a new store its first rows now, which its first load would do otherwise."""
+
+        def copy_sessions() -> None:
+            if not self.sessions.loads():
+                self.sessions.replace(self.sessions.read(), _INITIAL_LOAD)
+
+        with published_together(self.sessions, self.activity):
+            run_together(self.spark, copy_sessions, self._copy_stored_activity)
 
     def upsert_sessions(
         self,
         events: DataFrame,
         load_id: str,
-        order: EventOrder = ADMITTED_ORDER,
+        order: Sequence[str] = ARRIVAL_ORDER,
         *,
         backdated: bool = False,
     ) -> None:
         """Insert unseen sessions and update known ones; see `merge_sessions`."""
         if self.sessions.find(load_id):
             return
-        versions = as_sessions(events, order.columns)
+        versions = as_sessions(events, order)
         if self.sessions.is_due_for_snapshot():
             whole = merge_sessions(versions, self.sessions.read(), backdated=backdated)
             self.sessions.replace(whole, load_id)
@@ -79,11 +104,10 @@ class ReportingStore:
             self.sessions.upsert(merge_sessions(touched, known, backdated=backdated), load_id)
 
     def append_activity(
-        self, events: DataFrame, load_id: str, order: EventOrder = ADMITTED_ORDER
+        self, events: DataFrame, load_id: str, order: Sequence[str] = ARRIVAL_ORDER
     ) -> None:
         """Append a row per event, under an id above all earlier ones."""
-        with scratch_scope():
-            self.activity.append(self._prepare_activity(events, load_id, order), load_id)
+        self._append(to_store_rows(events), load_id, order)
 
     def read_activity(self) -> DataFrame:
         """All activity; before the first load, that which the store starts from."""
@@ -94,20 +118,19 @@ class ReportingStore:
     def _awaits_stored_activity(self) -> bool:
         return self._stored_activity is not None and not self.activity.loads()
 
-    def _prepare_activity(self, events: DataFrame, load_id: str, order: EventOrder) -> DataFrame:
-        """The load's rows with their ids, once the table holds the rows that it starts from."""
+    def _append(self, rows: DataFrame, load_id: str, order: Sequence[str]) -> None:
         if self.activity.find(load_id):
-            return self.activity.read(load_id)
-        rows = to_store_rows(events)
-        needed = {*self.activity.schema.names, *order.columns, *order.serial}
+            return
+        needed = {*self.activity.schema.names, *order} - {"activity_id"}
         rows = rows.select(*(name for name in rows.columns if name in needed))
         first = self._highest_activity_id() + 1
-        numbered, _ = run_together(
-            self.spark,
-            lambda: assign_ids(rows, order, "activity_id", first),
-            self._copy_stored_activity,
-        )
-        return numbered
+        with scratch_scope():
+            numbered, _ = run_together(
+                self.spark,
+                lambda: number_rows(rows, order, "activity_id", first),
+                self._copy_stored_activity,
+            )
+            self.activity.append(numbered, load_id)
 
     def _copy_stored_activity(self) -> None:
         if self._awaits_stored_activity():

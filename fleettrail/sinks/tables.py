@@ -1,18 +1,26 @@
 """Parquet tables that are appended to, replaced whole, replaced by day, or upserted."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleettrail.folders import Folder
 from fleettrail.functions.times import utc_date
-from fleettrail.operators.joins import join_null_safe
+from fleettrail.operators.joins import join_null_safe, union_all
 from fleettrail.schemas import DATE, FLAG, LONG, record
 from fleettrail.sinks.loads import Load, LoadedFolder
 
+# The size of a bucket of a keyed table, and so about what the lookup of one key reads.
+BUCKET_BYTES_SETTING = "spark.fleettrail.bucketBytes"
+_BUCKET_BYTES = 16 << 20
+_BUCKET_NAME = re.compile(r"_bucket=(\d+)of(\d+)")
+# Marks the key's columns in the files' own schema, for readers that do not know the table.
+_KEY_MARK = {"is_key": True}
+
 
 class ByDay(NamedTuple):
     """Folders `name=yyyy-MM-dd` by the UTC day of `time`, or by the rows' own column `name`.
@@ -25,6 +33,14 @@ class ByDay(NamedTuple):
     sorted_by: Sequence[str] = ()
 
 
+class _Run(NamedTuple):
+    """The folder that holds the loads of the numbers `first` to `last`."""
+
+    first: int
+    last: int
+    path: str
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(*columns).limit(0)
@@ -37,6 +53,29 @@ class _Table(LoadedFolder):
         super().__init__(spark, path)
         self.schema = schema
         self.by_day = by_day
+        # Hidden from plain readers of the table's folder, who find the loads themselves there.
+        self._merged = LoadedFolder(spark, f"{self.path}/_merged")
+
+    def _runs(self, loads: list[Load]) -> list[_Run]:
+        """The loads in as few folders as their merged copies allow."""
+        copies = self._merged.loads() if len(loads) > 1 else []
+        merged = sorted(_Run(*map(int, copy.load_id.split("-")), copy.path) for copy in copies)
+        longest = {run.first: run for run in merged if run.last <= loads[-1].number}
+        runs = []
+        for number, _, _, path in loads:
+            if not runs or number > runs[-1].last:
+                runs.append(longest.get(number, _Run(number, number, path)))
+        return runs
+
+    def _merge(self, runs: list[_Run], write: Callable[[list[_Run], int, str], None]) -> None:
+        """Copy the newest runs into one, back to a much larger run, so that rows move seldom."""
+        tail, size = [], 0
+        for run in reversed(runs):
+            own = Folder(self.spark, run.path).size()
+            if len(tail) > 1 and own > 2 * size:
+                break
+            tail, size = [run, *tail], size + own
+        self._merged.commit(f"{tail[0].first}-{tail[-1].last}", lambda to: write(tail, size, to))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows = rows.select(*self.schema.names)
@@ -50,26 +89,43 @@ class _Table(LoadedFolder):
         rows = rows.hint("rebalance", day).sortWithinPartitions(day, *sorted_by)
         rows.write.partitionBy(day).parquet(path)
 
-    def _read(self, paths: list[str]) -> DataFrame:
+    def _read(self, paths: list[str], base: str | None = None) -> DataFrame:
         """The table's columns, and its day column, on which filters prune folders."""
         schema = self.schema
         if self.by_day and self.by_day.time:
             schema = StructType([*schema, *record(**{self.by_day.name: DATE})])
         if not paths:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        reader = self.spark.read.schema(schema).option("basePath", base or self.path)
         return reader.parquet(*paths).select(*schema.names)
 
 
 class AppendTable(_Table):
-    """The rows of all its loads."""
+    """The rows of all its loads, which are merged so that a reader opens at most `max_runs`."""
+
+    max_runs = 20
 
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        self.commit(load_id, lambda path: self._write(rows, path))
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+        def write(path: str) -> None:
+            if len(runs := self._runs(self.loads())) >= self.max_runs:
+                self._merge(runs, lambda tail, _, to: self._write_merged(self._read_runs(tail), to))
+            self._write(rows, path)
 
-    def read(self, *load_ids: str) -> DataFrame:
-        """The whole table, or the given loads of it."""
-        return self._read(self._paths(*load_ids))
+        self.commit(load_id, write)
+
+    def read(self, *load_ids: str, before: str | None = None) -> DataFrame:
+        """The given loads, or else the whole table as it is or was before a load."""
+        if load_ids:
+            return self._read(self._paths(*load_ids))
+        return self._read_runs(self._runs(self.loads(before)))
+
+    def _read_runs(self, runs: list[_Run]) -> DataFrame:
+        rows = self._read([run.path for run in runs if run.first == run.last])
+        merged = [run.path for run in runs if run.first < run.last]
+        return rows.unionByName(self._read(merged, self._merged.path)) if merged else rows
+
+    def _write_merged(self, rows: DataFrame, path: str) -> None:
+        self._write(rows if self.by_day else rows.hint("rebalance"), path)
 
 
 class SnapshotTable(_Table):
@@ -90,14 +146,6 @@ def publish(rows: DataFrame, path: str, by_day: ByDay | None = None) -> DataFram
     return table.read().select(*rows.columns)
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The latest rows that `publish` wrote to `path`."""
-    loads = LoadedFolder(spark, path).loads()
-    if not loads:
-        raise FileNotFoundError(f"nothing is published in {path}")
-    return spark.read.parquet(loads[-1].path)
-
-
 class DayTable(_Table):
     """For each day, the rows of the latest load that has this day."""
 
@@ -106,22 +154,24 @@ class DayTable(_Table):
 
     def read(self, *, latest_load_only: bool = False) -> DataFrame:
         loads = self.loads()
-        newest = {
-            name: f"{load.path}/{name}"
-            for load in (loads[-1:] if latest_load_only else loads)
-            for name in Folder(self.spark, load.path).names()
-            if name.startswith(f"{self.by_day.name}=")
-        }
-        return self._read(list(newest.values()))
+        return self._read(_newest_days(self.spark, loads[-1:] if latest_load_only else loads))
+
+
+def _newest_days(spark: SparkSession, loads: list[Load]) -> list[str]:
+    days = ((load.path, name) for load in loads for name in Folder(spark, load.path).names())
+    return list({name: f"{path}/{name}" for path, name in days if "=" in name}.values())
 
 
 class KeyedTable(_Table):
     """One row per key: the latest snapshot, overlaid with the changes written since.
 
-    An upsert writes only its own rows, so its cost does not grow with the table. After
-    `max_changes` of them, the next writes a whole snapshot. So does the first, which starts
-    from `initial` if that is given. Files are sorted by key, so a filter on the key's first
-    column skips most of their pages.
+    An upsert writes only its own rows. Beyond `max_changes` layers the newest are merged, and the
+    table is rewritten only once the changes are as large as the snapshot. The first upsert writes
+    a snapshot too, which starts from `initial` if that is given.
+
+    Large layers are cut into buckets by a hash of `bucket_by`, some or all of the key. Their
+    number grows with the layer, so the lookup of a few keys reads as much of a large table as of
+    a small one. Files are sorted by key, so a filter on its first column skips most of their pages.
     """
 
     def __init__(
@@ -132,9 +182,11 @@ class KeyedTable(_Table):
         key: Sequence[str],
         initial: DataFrame | None = None,
         max_changes: int = 20,
+        bucket_by: Sequence[str] | None = None,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self._bucket_by = list(bucket_by or key)
         self._initial = initial
         self._max_changes = max_changes
         self._change_schema = StructType([*schema, *record(_version=LONG, _kept=FLAG)])
@@ -155,61 +207,130 @@ class KeyedTable(_Table):
         version = loads[-1].number + 1 if loads else 0
         change = change.withColumn("_version", F.lit(version).cast("long"))
         if self.is_due_for_snapshot():
-            self.replace(self._newest(self._versions(*self._layers()).unionByName(change)), load_id)
-        else:
-            self._commit_sorted(change, load_id, "changes")
+            self.replace(self._newest(_versions(*self._read_layers(), change)), load_id)
+            return
+
+        def write(path: str) -> None:
+            if len(changes := self._layers()[1:]) >= self._max_changes:
+                self._merge(changes, self._write_merged)
+            self._write_layer(change, 0, path)
+
+        self.commit(load_id, write, "changes")
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Make `rows` the whole table."""
-        self._commit_sorted(rows.select(*self.schema.names), load_id, "snapshot")
+        """Make `rows` the whole table, in buckets that suit its size so far."""
+        rows, size = rows.select(*self.schema.names), self._size(self._layers())
+        self.commit(load_id, lambda path: self._write_layer(rows, size, path), "snapshot")
 
     def is_due_for_snapshot(self) -> bool:
-        latest = self.loads()[-self._max_changes :]
-        return all(load.kind != "snapshot" for load in latest)
+        if not (layers := self._layers()):
+            return True
+        snapshot, changes = self._size(layers[:1]), layers[1:]
+        if self._bucket_count(snapshot) > 2 * self._buckets(layers[0])[0]:
+            return True
+        return len(changes) >= self._max_changes and self._size(changes) >= snapshot
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is, or as it was before a load."""
-        snapshot, changes = self._layers(before)
-        if not changes:
+        snapshot, changes = self._read_layers(before)
+        if changes is None:
             return snapshot
-        changed = self._read_changes(changes)
-        untouched = join_null_safe(snapshot, changed.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(self._newest(changed))
+        untouched = join_null_safe(snapshot, changes.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(self._newest(changes))
 
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The rows that match `wanted`, whose columns are some or all of the key's."""
-        snapshot, changes = self._layers(before)
-        rows = self._versions(snapshot, changes) if changes else snapshot
+        can_prune = set(self._bucket_by) <= set(wanted.columns)
+        snapshot, changes = self._read_layers(before, wanted if can_prune else None)
+        rows = snapshot if changes is None else _versions(snapshot, changes)
         found = join_null_safe(rows, wanted.distinct(), wanted.columns, "left_semi")
-        return self._newest(found) if changes else found
-
-    def _commit_sorted(self, rows: DataFrame, load_id: str | None, kind: str) -> None:
-        self.commit(load_id, rows.sortWithinPartitions(*self.key).write.parquet, kind)
+        return found if changes is None else self._newest(found)
 
-    def _layers(self, before: str | None = None) -> tuple[DataFrame, list[Load]]:
+    def _layers(self, before: str | None = None) -> list[_Run]:
+        """The latest snapshot, if there is one, and then the changes."""
         loads = self.loads(before)
         snapshot = max((load for load in loads if load.kind == "snapshot"), default=None)
-        if snapshot is not None:
-            return self._read([snapshot.path]), [load for load in loads if load > snapshot]
-        if self._initial is not None:
-            return self._initial.select(*self.schema.names), []
-        return no_rows(self.spark, self.schema), []
+        return self._runs([load for load in loads if snapshot and load >= snapshot])
+
+    def _read_layers(
+        self, before: str | None = None, wanted: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The snapshot and any changes; of their buckets, only those that can hold `wanted`."""
+        layers = self._layers(before)
+        if not layers:
+            initial = self._read([]) if self._initial is None else self._initial
+            return initial.select(*self.schema.names), None
+        folders = [[layer.path] for layer in layers]
+        layouts = [] if wanted is None else [self._buckets(layer) for layer in layers]
+        if (most := max((count for count, _ in layouts), default=1)) > 1:
+            # The counts are powers of two, so a key's bucket among the most tells the others.
+            numbers = [number for (number,) in wanted.select(self._bucket(most)).distinct().collect()]
+            folders = [
+                sorted({paths[number % count] for number in numbers if number % count in paths})
+                for count, paths in layouts
+            ]
+        changes = [path for paths in folders[1:] for path in paths]
+        reader = self.spark.read.schema(self._change_schema).option("recursiveFileLookup", True)
+        return self._read(folders[0]), reader.parquet(*changes) if changes else None
+
+    def _write_merged(self, changes: list[_Run], size: int, path: str) -> None:
+        reader = self.spark.read.schema(self._change_schema).option("recursiveFileLookup", True)
+        versions = reader.parquet(*(run.path for run in changes))
+        latest = self._latest(versions).withColumn("_version", F.lit(changes[-1].last).cast("long"))
+        self._write_layer(latest, size, path)
+
+    def _write_layer(self, rows: DataFrame, size: int, path: str) -> None:
+        for name in self.key:
+            rows = rows.withMetadata(name, _KEY_MARK)
+        if (count := self._bucket_count(size)) == 1:
+            rows.sortWithinPartitions(*self.key).write.parquet(path)
+            return
+        rows = rows.withColumn("_bucket", F.format_string(f"%dof{count}", self._bucket(count)))
+        rows = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.key)
+        rows.write.partitionBy("_bucket").parquet(path)
 
-    def _versions(self, snapshot: DataFrame, changes: list[Load]) -> DataFrame:
-        oldest = snapshot.withColumns({"_version": F.lit(-1).cast("long"), "_kept": F.lit(True)})
-        return oldest.unionByName(self._read_changes(changes)) if changes else oldest
+    def _buckets(self, layer: _Run) -> tuple[int, dict[int, str]]:
+        """The layer's number of buckets, and the folder of each one that has rows."""
+        names = Folder(self.spark, layer.path).names()
+        if not (found := [match for match in map(_BUCKET_NAME.fullmatch, names) if match]):
+            return 1, {0: layer.path}
+        return int(found[0][2]), {int(match[1]): f"{layer.path}/{match[0]}" for match in found}
 
-    def _read_changes(self, changes: list[Load]) -> DataFrame:
-        reader = self.spark.read.schema(self._change_schema)
-        return reader.parquet(*(load.path for load in changes))
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(count))
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _bucket_count(self, size: int) -> int:
+        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(_BUCKET_BYTES)))
+        return 1 << (size // bucket_bytes).bit_length()
+
+    def _size(self, layers: list[_Run]) -> int:
+        return sum(Folder(self.spark, layer.path).size() for layer in layers)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        """Each key's last version, even if that removes it."""
         values = [name for name in self.schema.names if name not in self.key]
         row = F.max_by(F.struct(*values, "_kept"), F.struct("_version", "_kept"))
-        return (
-            versions.groupBy(*self.key)
-            .agg(row.alias("_row"))
-            .select(*self.key, "_row.*")
-            .where("_kept")
-            .select(*self.schema.names)
-        )
+        return versions.groupBy(*self.key).agg(row.alias("_row")).select(*self.key, "_row.*")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return self._latest(versions).where("_kept").select(*self.schema.names)
+
+
+def _versions(snapshot: DataFrame, *changes: DataFrame | None) -> DataFrame:
+    oldest = snapshot.withColumns({"_version": F.lit(-1).cast("long"), "_kept": F.lit(True)})
+    return union_all(oldest, *(rows for rows in changes if rows is not None))
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has written to `path`, of whatever kind."""
+    loads = LoadedFolder(spark, path).loads()
+    if not loads:
+        raise FileNotFoundError(f"nothing is published in {path}")
+    if (kind := loads[-1].kind) == "snapshot":
+        return spark.read.parquet(loads[-1].path).drop("_bucket")
+    if kind == "changes":
+        schema = spark.read.parquet(loads[-1].path).drop("_version", "_kept").schema
+        key = [field.name for field in schema if field.metadata == _KEY_MARK]
+        return KeyedTable(spark, path, record(**{f.name: f.dataType for f in schema}), key).read()
+    folders = _newest_days(spark, loads) if kind == "days" else [load.path for load in loads]
+    return spark.read.option("basePath", path).parquet(*folders).drop(kind)

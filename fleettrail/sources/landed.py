@@ -1,21 +1,19 @@
 """Landed files: one per request in an object store, or those of this library's landing zones.
 
-The readers take a DataFrame of `file_path` and `file_text`, which `read_folder` makes from a
-folder. Files at other paths, or under a date that does not exist, are ignored.
+The readers take the rows of `whole_files` or of `object_store.read_folder`. Files at other paths,
+or under a date that does not exist, are ignored.
 """
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.concurrency import spread
-from fleettrail.folders import Folder
 from fleettrail.functions import plain_json as plain
 from fleettrail.functions import strict_json as js
 from fleettrail.functions.binding import as_struct, let, with_computed
-from fleettrail.functions.folder_names import key_of_folder
-from fleettrail.functions.legacy_records import RECORD_SEPARATOR, record_parts
+from fleettrail.functions.legacy_records import record_parts
 from fleettrail.functions.legacy_wire import read_legacy_batch
 from fleettrail.functions.times import parse_iso_time
 from fleettrail.functions.wire import PLAIN_EVENT, read_event
@@ -29,7 +27,7 @@ LEGACY = "legacy"
 
 # CONTAINER/KEY/DEVICE/yyyy/MM/dd/NAME.jsonl, where DEVICE may be empty or hold slashes.
 _REQUEST_PATH = r"(?s)\A[a-z]+/([^/]+)/(.*)/((?!0000)\d{4}/\d\d/\d\d)/[^/]+\.jsonl\z"
-_ZONE_PATH = r"\A[a-z]+/load=[^/]+/key=([^/]+)/devices=([^/]+)/landing_date=([^/]+)/part-[^/]+\z"
+_ZONE_PATH = r"\A[a-z]+/load=[^/]+/key=[^/]+/devices=[^/]+/landing_date=([^/]+)/part-[^/]+\z"
 _LEGACY_HOUR = r"dt=((?!0000)\d{4}-\d\d-\d\d)/hour=([01]\d|2[0-3])"
 _LEGACY_REQUEST_PATH = rf"\Alegacy/{_LEGACY_HOUR}/events-[^/]+\.jsonl\z"
 _LEGACY_ZONE_PATH = rf"\Alegacy/load=[^/]+/{_LEGACY_HOUR}/part-[^/]+\z"
@@ -38,54 +36,39 @@ _DAY_OF_ANY_PATH = r"(\d{4}[/-]\d\d[/-]\d\d)(?:/hour=\d\d)?/[^/]+\z"
 _PLAIN_RECORD = plain.object_of(dict.fromkeys(NORMALIZED_FIELDS.values(), plain.OPTIONAL_STRING))
 
 
-def read_folder(spark: SparkSession, folder: str, *containers: str) -> DataFrame:
-    """The files in the given containers of `folder`, with paths relative to it.
+def whole_files(files: DataFrame) -> DataFrame:
+    """Rows of `file_path` and `file_text` that each hold all of a request's file.
 
-    Spark does not read empty files, or names that start with a dot or an underscore.
+    A row of a landing zone holds one record instead. It tells how many its file has `skipped`
+    before it, and the `filed_key` and `filed_device`, which its path does not.
     """
-    if not Folder(spark, folder).exists():
-        raise FileNotFoundError(folder)
-    root = Folder(spark, folder).full_path().rstrip("/")
-    paths = [f"{root}/{name}" for name in Folder(spark, root).names() if name in containers]
-    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    relative = F.substr(path, F.lit(len(root) + 2))
-    # A file system drops the empty folder name of an empty device id.
-    without_device = r"\A([a-z]+/[^/]+)(/\d{4}/\d\d/\d\d/[^/]+)\z"
-    return files.select(
-        F.regexp_replace(relative, without_device, "$1/$2").alias("file_path"),
-        F.col("value").alias("file_text"),
-    )
+    unknown = F.lit(None).cast("string")
+    return files.withColumns({"skipped": F.lit(0), "filed_key": unknown, "filed_device": unknown})
 
 
-def landed_since(files: DataFrame, first_day: datetime.date) -> DataFrame:
+def landed_since(files: DataFrame, first_day: datetime.date | None) -> DataFrame:
     """The files of `first_day` and later. This goes by the path, so the others stay unread."""
     day = F.translate(F.regexp_extract("file_path", _DAY_OF_ANY_PATH, 1), "/", "-")
-    return files.where(day >= first_day.isoformat())
+    return files.where(day >= first_day.isoformat()) if first_day else files
 
 
 def event_files(files: DataFrame, container: str) -> DataFrame:
-    """The raw or normalized files, with the `key_id`, `device_folder` and `landing_date` of paths.
-
-    In a landing zone the device folder is that of a group of devices.
-    """
-
-    def place(pattern: str) -> list[Column]:
-        return [F.regexp_extract("file_path", pattern, group) for group in (1, 2, 3)]
-
-    (key_id, device, date), (key, devices, day) = place(_REQUEST_PATH), place(_ZONE_PATH)
+    """The raw or normalized files, with their `key_id`, `device_folder` and `landing_date`."""
+    key_id, device, date = (F.regexp_extract("file_path", _REQUEST_PATH, n) for n in (1, 2, 3))
     is_request = F.col("file_path").endswith(".jsonl")
+    day = F.regexp_extract("file_path", _ZONE_PATH, 1)
     landing_date = F.when(is_request, F.translate(date, "/", "-")).otherwise(day)
     return (
         files.where(F.col("file_path").startswith(f"{container}/"))
         .withColumns(
             {
-                "key_id": F.when(is_request, key_id).otherwise(key_of_folder(key)),
-                "device_folder": F.when(is_request, device).otherwise(devices),
+                "key_id": F.coalesce("filed_key", key_id),
+                "device_folder": F.coalesce("filed_device", device),
                 "landing_date": landing_date.try_cast("date"),
             }
         )
         .where(F.col("landing_date").isNotNull())
+        .drop("filed_key", "filed_device")
     )
 
 
@@ -93,9 +76,9 @@ def split_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty `line`; `line_no` counts all lines of its file from 1."""
     lines = (
         files.select("*", F.posexplode(F.split("file_text", "\n")).alias("line_no", "line"))
-        .drop("file_text")
         .where(F.col("line") != "")
-        .withColumn("line_no", F.col("line_no") + 1)
+        .withColumn("line_no", F.col("skipped") + F.col("line_no") + 1)
+        .drop("file_text", "skipped")
     )
     return spread(lines, "file_path", "line_no")
 
@@ -149,13 +132,10 @@ def legacy_files(files: DataFrame) -> DataFrame:
     """
     path = F.col("file_path")
     in_zone = path.rlike(_LEGACY_ZONE_PATH)
-    records = F.when(in_zone, F.array_remove(F.split("file_text", RECORD_SEPARATOR), ""))
-    numbered_path = F.when(in_zone, F.format_string("%s#%d", path, F.col("pos") + 1))
-    requests = (
-        files.where(path.startswith(f"{LEGACY}/") & (in_zone | path.rlike(_LEGACY_REQUEST_PATH)))
-        .select(path, F.posexplode(records.otherwise(F.array("file_text"))))
-        .select(numbered_path.otherwise(path).alias("file_path"), F.col("col").alias("file_text"))
-    )
+    numbered_path = F.when(in_zone, F.format_string("%s#%d", path, F.col("skipped") + 1))
+    requests = files.where(
+        path.startswith(f"{LEGACY}/") & (in_zone | path.rlike(_LEGACY_REQUEST_PATH))
+    ).select(numbered_path.otherwise(path).alias("file_path"), "file_text")
     date, hour = (F.regexp_extract(path, _LEGACY_HOUR, group) for group in (1, 2))
     described = (
         spread(requests, "file_path")

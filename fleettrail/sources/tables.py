@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleettrail.schemas import TABLES
+from fleettrail.session import JOIN_SETTINGS, rely_on
+from fleettrail.sinks.loads import LoadedFolder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> DataFrame:
-    """The table `name`, from `path` if given, else from `data_dir/name.parquet`."""
+    """The table `name`, from `path` if given, else from `data_dir/name.parquet`.
+
+    If a job has published snapshots in `path`, the latest is read.
+    """
+    rely_on(spark, JOIN_SETTINGS)
+    loads = LoadedFolder(spark, path).loads() if path else []
+    if loads and loads[-1].kind == "snapshot":
+        path = loads[-1].path
     return spark.read.schema(TABLES[name]).parquet(path or f"{data_dir}/{name}.parquet")
 
 

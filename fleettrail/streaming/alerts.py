@@ -46,7 +46,9 @@ class DownloadAlerts(StreamJob):
         self.alerts = KeyedTable(spark, f"{path}/alerts", DOWNLOAD_ALERTS, ["event_id"])
         schema = columns_of(self.source, VERDICT_COLUMNS)
         key = ["event_time", "session_id", "event_id"]
-        self._verdicts = KeyedTable(spark, f"{path}/verdicts", schema, key)
+        self._verdicts = KeyedTable(
+            spark, f"{path}/verdicts", schema, key, bucket_by=["session_id"]
+        )
         self._within_seconds = within_seconds
 
     def transform(self, stream: DataFrame) -> DataFrame:

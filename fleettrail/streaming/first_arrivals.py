@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleettrail.functions.events import arrival
+from fleettrail.functions.events import ARRIVAL_ORDER, arrival
 from fleettrail.operators.hunting import visits
 from fleettrail.operators.joins import union_all
 from fleettrail.operators.replays import COPY_COLUMNS, COPY_KEY, with_copy_key
 from fleettrail.schemas import columns_of
+from fleettrail.scratch import materialize
 from fleettrail.sinks.tables import AppendTable
 from fleettrail.streaming.runner import AggregatingJob
 
@@ -24,7 +25,7 @@ _DOMAIN_ALERT = (
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's first row in arrival order, emitted once, in the batch that brings it.
+    """Each key's first row in arrival order, emitted in the batch that brings it.
 
     `dropDuplicates` would keep any one of the rows that share a batch. An aggregate picks the
     first, and combines the rows of a hot key before the shuffle. It emits a key whenever the key
@@ -41,7 +42,19 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-class ReplayDedup(AggregatingJob):
+class _FirstArrivals(AggregatingJob):
+    """Appends `first_arrivals` once each, even if two batches should share a timestamp."""
+
+    def process(self, batch: DataFrame, load_id: str) -> None:
+        if self.output.loads(before=load_id):
+            batch = materialize(batch)
+            (earliest,) = batch.agg(F.unix_micros(F.min("received_at"))).first()
+            since = F.col("received_at") >= F.timestamp_micros(F.lit(earliest).cast("long"))
+            batch = batch.join(self.output.read().where(since), list(ARRIVAL_ORDER), "left_anti")
+        super().process(batch, load_id)
+
+
+class ReplayDedup(_FirstArrivals):
     """Appends each event to the table `passed` once, dropping re-sent copies."""
 
     columns = ("event_id", *COPY_COLUMNS, "received_at")
@@ -54,7 +67,7 @@ class ReplayDedup(AggregatingJob):
         return first_arrivals(with_copy_key(stream), COPY_KEY)
 
 
-class NewDomainAlerts(AggregatingJob):
+class NewDomainAlerts(_FirstArrivals):
     """Appends to the table `alerts` the first visit of each domain that `history` lacks."""
 
     columns = (*_DOMAIN_ALERT, "event_type", "url")

@@ -12,8 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from fleettrail.folders import Folder
 from fleettrail.functions.events import ARRIVAL_ORDER
 from fleettrail.schemas import TABLES
-from fleettrail.scratch import scratch_scope
-from fleettrail.sinks.loads import LoadedFolder
+from fleettrail.scratch import materialize, scratch_scope
+from fleettrail.session import JOIN_SETTINGS, STATE_SETTINGS, rely_on
+from fleettrail.sinks.intake import InputConflict
+from fleettrail.sinks.loads import LoadedFolder, content_load_id
 from fleettrail.sinks.tables import AppendTable, KeyedTable
 from fleettrail.sources.tables import read_table, read_table_stream
 
@@ -26,7 +28,8 @@ class Feed:
 
     With an `inbox`, the stream reads the Parquet files that appear there, oldest first, until
     none is left or, if `continuous`, for good. Without one it replays its input table in
-    batches of about `replay_rows`, and at least `replay_batches` of them.
+    batches of about `replay_rows`, and at least `replay_batches` of them. Resumed on a table that
+    has grown, it replays the new rows; they must have arrived after all earlier ones.
     """
 
     inbox: str | None = None
@@ -72,6 +75,7 @@ class StreamJob(ABC):
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start or resume on the feed's inbox, without waiting."""
+        rely_on(self.spark, JOIN_SETTINGS | STATE_SETTINGS)
         stream = read_table_stream(self.spark, feed.inbox, self.source, feed.max_bytes_per_batch)
         trigger = (
             {"processingTime": f"{feed.interval_seconds} seconds"}
@@ -99,29 +103,51 @@ class StreamJob(ABC):
             self.process(batch, f"batch{number}")
 
     def _replay(self, table: DataFrame, feed: Feed) -> Iterator[str]:
-        """Put the table into an inbox slice by slice, yielding the inbox after each."""
+        """Put the table's new rows into an inbox slice by slice, yielding the inbox after each."""
+        replays = LoadedFolder(self.spark, f"{self.path}/replay")
+        inbox = f"{replays.path}/inbox"
+        used = {*table.select(*self.columns).columns, *self.order}
+        table = table.select(*(name for name in table.columns if name in used))
 
         def write_slices(path: str) -> None:
-            rows = table.count()
+            new = self._unreplayed(table, replays.path) if replays.loads() else table
+            rows = new.count()
             slices = max(feed.replay_batches, math.ceil(rows / feed.replay_rows))
             files = rows // (slices * _REPLAY_FILE_ROWS) + 1
             (
-                table.repartitionByRange(slices * files, *self.order)
-                .select(*self.columns, F.floor(F.spark_partition_id() / files).alias("slice"))
+                new.repartitionByRange(slices * files, *self.order)
+                .withColumn("slice", F.floor(F.spark_partition_id() / files))
                 .write.partitionBy("slice")
                 .parquet(path)
             )
 
-        waiting = LoadedFolder(self.spark, f"{self.path}/replay").commit("slices", write_slices)
-        inbox = f"{self.path}/replay/inbox"
+        replays.commit(content_load_id(table), write_slices)
         Folder(self.spark, inbox).create()
-        names = [name for name in Folder(self.spark, waiting).names() if name.startswith("slice=")]
-        for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
-            Folder(self.spark, f"{waiting}/{name}").publish_as(f"{inbox}/{name}")
+        waiting = sorted(
+            (load.number, int(name.removeprefix("slice=")), f"{load.path}/{name}")
+            for load in replays.loads()
+            for name in Folder(self.spark, load.path).names()
+            if name.startswith("slice=")
+        )
+        for replay, number, path in waiting:
+            Folder(self.spark, path).publish_as(f"{inbox}/{replay}-{number}")
             yield inbox
-        if not names:
+        if not waiting:
             yield inbox
 
+    def _unreplayed(self, table: DataFrame, replays: str) -> DataFrame:
+        """The rows that are in no slice yet. A stream cannot go back, so none may lie behind it."""
+        sliced = self.spark.read.schema(table.schema).parquet(replays, recursiveFileLookup=True)
+        new, row_id, place = materialize(table.exceptAll(sliced)), self.order[-1], F.struct(*self.order)
+        changed = new.join(sliced, row_id, "left_semi")
+        late = new.where(place <= sliced.agg(F.max(place)).scalar())
+        if behind := changed.unionByName(late).select(row_id).first():
+            raise InputConflict(
+                f"the stream has passed {row_id} {behind[0]}, which is changed or new in its input; "
+                "leave it out or use a new output folder"
+            )
+        return new
+
 
 class AggregatingJob(StreamJob):
     """A job whose `transform` ends in an aggregate, which Spark's state store carries on.

@@ -53,7 +53,7 @@ class SessionLifecycle(StreamJob):
 
     def process(self, batch: DataFrame, load_id: str) -> None:
         carried = self._devices.lookup(batch.select("device_key"), before=load_id)
-        assigned = assign_sessions(batch, self._timeout_minutes, carried=carried)
+        assigned = materialize(assign_sessions(batch, self._timeout_minutes, carried=carried))
         run_together(
             self.spark,
             lambda: self.events.append(lifecycle_events(assigned), load_id),
@@ -89,7 +89,9 @@ class InactivitySessions(StreamJob):
     ):
         super().__init__(spark, path)
         key = ["start_time", "last_time", *self._DEVICE]
-        self.sessions = KeyedTable(spark, f"{path}/sessions", STRETCHES, key)
+        self.sessions = KeyedTable(
+            spark, f"{path}/sessions", STRETCHES, key, bucket_by=self._DEVICE
+        )
         self._gap = timeout_minutes * MINUTE
 
     def transform(self, stream: DataFrame) -> DataFrame:

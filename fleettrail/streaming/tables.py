@@ -1,5 +1,7 @@
 """Tables that a stream of events keeps current: the devices and the domain report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +62,9 @@ class DomainUsage(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.report = KeyedTable(spark, f"{path}/report", DOMAIN_USAGE, DOMAIN_USAGE_KEY)
-        self._counted = KeyedTable(
-            spark, f"{path}/counted_devices", _COUNTED_DEVICES, _COUNTED_DEVICES.names
-        )
+        by_day = partial(KeyedTable, spark, bucket_by=["usage_date"])
+        self.report = by_day(f"{path}/report", DOMAIN_USAGE, DOMAIN_USAGE_KEY)
+        self._counted = by_day(f"{path}/counted_devices", _COUNTED_DEVICES, _COUNTED_DEVICES.names)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         timed = stream.withColumn("event_time", F.coalesce("event_time", "received_at"))

@@ -6,6 +6,7 @@ Each public function is named like its job, takes the data folder and returns th
 import base64
 import datetime
 import hmac
+import itertools
 import json
 import re
 from collections import Counter, defaultdict
@@ -361,20 +362,21 @@ def batch_schema_validate(data_dir):
         )
 
 
-def ingest_requests(data_dir):
-    def fits(row):
-        return all(
-            len((row[name] or "").encode("utf-16-le")) <= 2 * limit
-            for name, limit in STORED_LIMITS.items()
-        )
+def _fits(row):
+    return all(
+        len((row[name] or "").encode("utf-16-le")) <= 2 * limit
+        for name, limit in STORED_LIMITS.items()
+    )
 
+
+def ingest_requests(data_dir):
     for request in _judged(data_dir):
         count = request["event_count"]
         yield dict(
             request_id=request["request_id"],
             status=request["status"],
             accepted=count,
-            sql_writes=2 * count if all(fits(request | e) for e in request["events"]) else 0,
+            sql_writes=2 * count if all(_fits(request | e) for e in request["events"]) else 0,
             hunting_writes=count,
             raw_path=request["status"] == 202,
         )
@@ -578,6 +580,7 @@ def pack_signed_batches(data_dir):
                 is_signed=secrets.get(key) is not None,
                 body=[_only(event, *EVENT_FIELDS) for event in batch],
                 signature=secrets.get(key) is not None,
+                is_oversize=True,
             )
 
 
@@ -666,16 +669,36 @@ def raw_backfill(data_dir):
 
 
 def normalized_backfill(data_dir):
-    normalized = set()
+    shared = {name: NORMALIZED_FIELDS[name] for name in EVENT_FIELDS if name in NORMALIZED_FIELDS}
+    shared["serial_number"] = NORMALIZED_FIELDS["device_serial"]
+    unclaimed = Counter()
     for file in _event_files(data_dir, "normalized"):
         for record in map(_object, file["lines"].values()):
             if record is not None:
-                session, *texts, time = (record.get(NORMALIZED_FIELDS[n]) for n in _IDENTITY)
-                session = session and session.lower()
-                normalized.add((file["key_id"], session, *texts, _or_none(_time, time)))
-    for line in landed_raw_read(data_dir):
-        if line["is_valid"] and tuple(_only(line, "key_id", *_IDENTITY).values()) not in normalized:
-            yield _only(line, "file_path", "line_no", "key_id", *_IDENTITY)
+                values = {name: record.get(field) for name, field in shared.items()}
+                values["session_id"] = values["session_id"] and values["session_id"].lower()
+                values["event_time"] = _or_none(_time, values["event_time"])
+                unclaimed[file["key_id"], *values.values()] += 1
+    raw = {file["file_path"]: file["lines"] for file in _event_files(data_dir, "raw")}
+    for line in sorted(landed_raw_read(data_dir), key=lambda x: (x["file_path"], x["line_no"])):
+        if line["is_valid"]:
+            event = parse_event(load_json(raw[line["file_path"]][line["line_no"]]))
+            identity = line["key_id"], *_only(event, *shared).values()
+            unclaimed[identity] -= 1
+            if unclaimed[identity] < 0:
+                yield _only(line, "file_path", "line_no", "key_id", *_IDENTITY)
+
+
+def admitted_events(data_dir):
+    """The events of the admitted requests as rows of `accepted_events`, with `storable`."""
+    context = ("request_id", "received_at", "key_id", "forwarded_for", "azure_client_ip")
+    numbers = itertools.count(1)
+    for request in sorted(_judged(data_dir), key=lambda r: (r["received_at"], r["request_id"])):
+        storable = True
+        for event in request["events"]:
+            storable = storable and _fits(request | event)
+            own = _only(request, *context) | _only(event, *EVENT_FIELDS)
+            yield {"event_id": next(numbers), **own}, storable
 
 
 def store_reconciliation(data_dir):
@@ -738,6 +761,7 @@ def without_spelling(row: dict, secrets: dict[str, bytes | None]) -> dict:
         "raw_path": lambda path: path is not None,
         "extra_json": lambda text: text and load_json(text),
         "payload_json": load_json,
+        "is_oversize": lambda flag: flag == (len(row["body"].encode()) > 1_048_576),
         "body": lambda body: [_only(event, *EVENT_FIELDS) for event in parse_batch(body)],
         "signature": lambda signature: signature is not None
         and signature == sign(secrets[row["key_id"]], row["ts_header"], row["body"]),

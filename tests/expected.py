@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from fleettrail.plans.sql import sql_equivalents
 from tests.brute_force import BRUTE_FORCE, policy_secrets, without_spelling
+from tests.composed import COMPOSED
 from tests.support import assert_same_rows, rows_of, run_sql
 
 STATEMENTS = sql_equivalents()
-EXACT_JOBS = sorted([*STATEMENTS, *BRUTE_FORCE])
+EXACT_JOBS = sorted([*STATEMENTS, *BRUTE_FORCE, *COMPOSED])
 
 
 def assert_exact(job: str, result: DataFrame, data_dir: str) -> None:
@@ -16,4 +17,4 @@ def assert_exact(job: str, result: DataFrame, data_dir: str) -> None:
         return
     secrets = policy_secrets(data_dir)
     rows = [without_spelling(row, secrets) for row in rows_of(result)]
-    assert_same_rows(rows, list(BRUTE_FORCE[job](data_dir)))
+    assert_same_rows(rows, list((BRUTE_FORCE | COMPOSED)[job](data_dir)))

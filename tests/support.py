@@ -126,11 +126,15 @@ def _stop_at(path_part: str, after: bool) -> AbstractContextManager:
     return mock.patch.object(Folder, "publish_as", publish_or_stop)
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, **replaced: Iterable[Mapping]) -> pa.Table:
+    """The statement's result on the tables of `data_dir`, or on other rows in their place."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+            if name in replaced:
+                database.register(name, as_arrow(name, replaced[name]))
+            else:
+                database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return database.sql(statement).to_arrow_table()
 
 

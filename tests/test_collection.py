@@ -13,6 +13,7 @@ from fleettrail.schemas import EVENT_FIELDS, NORMALIZED_FIELDS
 from fleettrail.sinks.delivery import EventStores
 from fleettrail.sinks.isolation import DailyOutage, attempt
 from fleettrail.sinks.landing import NormalizedZone, RawZone
+from fleettrail.sinks.tables import read_published
 from fleettrail.sources.tables import read_table
 from tests import brute_force
 from tests.support import (
@@ -130,6 +131,16 @@ def test_a_store_that_cannot_be_written_is_logged_and_left_out(spark, data, outp
     assert EventStores(spark, output).errors.read().count() == 1
 
 
+@pytest.mark.parametrize("broken", ["sessions", "activity"])
+def test_one_broken_table_leaves_the_whole_reporting_store_unchanged(spark, data, output, broken):
+    block_folder(f"{output}/reporting/{broken}")
+    data_dir = data(accepted_events=accepted({}))
+    receipts = collection.fanout_with_sink_failures(spark, data_dir, output)
+    assert tuples_of(receipts, *WRITES) == [(1, 0, 1, ["SQL:WRITE_FAILED"])]
+    store = EventStores(spark, output).reporting
+    assert not store.sessions.loads() and not store.activity.loads()
+
+
 @pytest.mark.parametrize("broken", ["raw", "normalized"])
 def test_delivery_stops_if_the_files_cannot_be_written(spark, data, output, broken):
     block_folder(f"{output}/{broken}")
@@ -189,7 +200,24 @@ def test_no_secret_and_no_undeclared_field_reaches_an_export(spark, data, output
     collection.privacy_projection(spark, data_dir, output)
     written = {
         name: rows_of(spark.read.parquet(f"{output}/{name}"))
-        for name in ("outbox", "unsigned", "export")
+        for name in ("outbox", "set_aside", "export")
     }
     assert [len(rows) for rows in written.values()] == [1, 1, 2]
     assert secret not in str(written) and page_text not in str(written)
+
+
+def test_a_batch_over_the_size_limit_is_set_aside_whole(spark, data, output):
+    def pack(*titles):
+        events = accepted(*({"title": title} for title in titles))
+        # The secret is made up for the test.
+        policies = [{"key_id": "key", "shared_secret": "dGVzdA==", "batch_size": 1}]
+        data_dir = data(accepted_events=events, device_policies=policies)
+        return collection.pack_signed_batches(spark, data_dir, output)
+
+    room = 1_048_576 - len(pack("").first().body)
+    batches = pack("x" * room, "x" * (room - 1) + "é")
+    assert tuples_of(batches, "first_event_id", "is_oversize") == [(1, False), (2, True)]
+    outbox = read_table(spark, "", "request_envelopes", f"{output}/outbox")
+    assert tuples_of(outbox, F.octet_length("body")) == [(1_048_576,)]
+    set_aside = read_published(spark, f"{output}/set_aside")
+    assert tuples_of(set_aside, F.octet_length("body"), "reason") == [(1_048_577, "OVERSIZE")]

@@ -20,6 +20,8 @@ ORDERED_JOBS = (
     "emit_device_events",
     "heartbeat_gaps",
     "inactivity_sessions",
+    "legacy_history_import",
+    "normalized_backfill",
     "overlapping_user_sessions",
     "pack_signed_batches",
     "peak_concurrent_sessions",

@@ -4,9 +4,11 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleettrail.plans import landed_files as jobs
-from fleettrail.plans.collection import fanout_with_sink_failures, legacy_ingest
+from fleettrail.plans.collection import fanout_with_sink_failures, legacy_ingest, raw_landing
+from fleettrail.sinks.landing import NormalizedZone
 from fleettrail.sinks.reporting_store import ReportingStore
 from tests.support import (
     accepted,
@@ -23,21 +25,30 @@ RECORD = json.dumps({"UserEmail_s": "a", "KeyId_s": "own", "EventTimeUtc_t": "so
 FILES = {
     "raw/key/a b/c%20+é/2025/09/20/1.jsonl": f"{EVENT}\n\ncut short\n{EVENT}",
     "raw/key//2025/09/20/2.jsonl": EVENT,
+    "normalized/key/_d/2025/09/20/empty.jsonl": "",
     "normalized/key/d/2025/09/20/3.jsonl": f"{RECORD}\n[1]",
     "legacy/dt=2025-09-20/hour=07/events-4.jsonl": '{"events":\n[{}]}\tkeyId=k\tclient=c\n',
     "legacy/dt=2025-09-20/hour=07/events-5.jsonl": '{"events":[{}]}',
 }
 
 
-@pytest.fixture
-def folder(tmp_path):
-    root = tmp_path / "object store"
-    for path, text in FILES.items():
+def write_files(root, files):
+    for path, text in files.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)
         (root / path).write_text(text, encoding="utf-8")
     return str(root)
 
 
+def as_table(data, files, **tables):
+    rows = [{"file_path": path, "file_text": text} for path, text in files.items()]
+    return data(landed_files=rows, **tables)
+
+
+@pytest.fixture
+def folder(tmp_path):
+    return write_files(tmp_path / "object store", FILES)
+
+
 @pytest.mark.parametrize(
     ("job", "column", "set_aside"),
     [
@@ -48,9 +59,7 @@ def folder(tmp_path):
 def test_a_folder_reads_like_the_table(
     spark, data, no_data, folder, output, job, column, set_aside
 ):
-    table = data(
-        landed_files=[{"file_path": path, "file_text": text} for path, text in FILES.items()]
-    )
+    table = as_table(data, FILES)
     from_folder = rows_of(job(spark, no_data, output, folder=folder))
     assert from_folder
     assert_same_rows(from_folder, job(spark, table))
@@ -65,6 +74,53 @@ def test_compacting_again_replaces_the_day_and_leaves_the_source(spark, no_data,
     assert files_under(folder) == before
 
 
+def test_no_name_and_no_size_hides_a_file(spark, data, no_data, tmp_path, output):
+    devices = ("d1", "_d2", ".d3", "a/_b/.c", "_x=y", "_[{*", "_a:b", "d._COPYING_")
+    files = {f"raw/key/{device}/2025/09/20/1.jsonl": EVENT for device in devices}
+    files |= {f"raw/_key/d/2025/09/20/{name}.jsonl": EVENT for name in ("1", "_2", ".3", "_4=5")}
+    files |= {f"normalized/key/.d/2025/09/20/{name}.jsonl": "" for name in ("1", "_2")}
+    files["legacy/dt=2025-09-20/hour=07/events-1.jsonl"] = ""
+    folder, table = write_files(tmp_path / "store", files), as_table(data, files)
+    for job, rows in (jobs.landed_raw_read, 12), (jobs.normalized_files_compact, 1):
+        assert len(from_table := rows_of(job(spark, table))) == rows
+        assert_same_rows(job(spark, no_data, folder=folder), from_table)
+    jobs.legacy_raw_read(spark, no_data, output, folder=folder)
+    assert tuples_of(spark.read.parquet(f"{output}/quarantine"), "file_text") == [("",)]
+
+
+def test_a_landing_zone_gives_back_the_device_of_each_request(spark, data, output):
+    requests = [("one", "A"), ("one", "B"), ("two", "B"), ("two", "B"), ("three", None)]
+    events = accepted(*({"request_id": r, "directory_device_id": d} for r, d in requests))
+    raw_landing(spark, data_dir := data(accepted_events=events), output)
+    lines = jobs.landed_raw_read(spark, data_dir, folder=output)
+    assert tuples_of(lines, "device_folder", "directory_device_id") == [
+        ("A", "A"), ("A", "B"), ("B", "B"), ("B", "B"), ("unknown", None)
+    ]
+    numbers = lines.groupBy("file_path").agg(F.sort_array(F.collect_list("line_no")))
+    assert all(own == list(range(1, len(own) + 1)) for _, own in numbers.collect())
+
+
+def test_every_raw_line_ends_up_with_exactly_one_record(spark, data, output):
+    def visits(field, *urls):
+        return "\n".join(json.dumps({field: url}) for url in urls)
+
+    files = {
+        "raw/key/d/2025/09/20/a.jsonl": visits("url", "one", "two", "two"),
+        "normalized/key/d/2025/09/20/a.jsonl": visits("Url_s", "two"),
+    }
+    missing = jobs.normalized_backfill(spark, as_table(data, files), output)
+    assert tuples_of(missing, "line_no") == [(1,), (3,)]
+
+    files[later := "raw/key/d/2025/09/20/b.jsonl"] = visits("url", "one")
+    log = [{"file_path": later, "request_id": "r", "received_at": at(), "azure_client_ip": "seen"}]
+    missing = jobs.normalized_backfill(spark, as_table(data, files, landing_log=log), output)
+    assert tuples_of(missing, "file_path") == [(later,)]
+    records = NormalizedZone(spark, f"{output}/normalized").read_records()
+    assert tuples_of(records, "url", "public_ip", "collector_time") == [
+        ("one", None, at(hours=-12)), ("one", "seen", at()), ("two", None, at(hours=-12))
+    ]
+
+
 def test_a_backfill_finds_nothing_the_second_time(spark, awkward_data, output):
     missing = jobs.raw_backfill(spark, awkward_data, output).count()
     assert missing

@@ -6,11 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from fleettrail.operators.filing import file_events
+from fleettrail.operators.filing import DEVICE_BUCKETS_SETTING, file_events
 from fleettrail.operators.recovery import landing_summary
 from fleettrail.operators.requests import with_request_context
 from fleettrail.sinks.landing import LegacyLandingZone, RawZone
-from tests.support import accepted, at, frame, tuples_of
+from tests.support import accepted, at, frame, settings, tuples_of
 
 ODD_NAMES = [
     "", " ", "a/b", "..", "007", "~", "~~", "%2F*+", "__HIVE_DEFAULT_PARTITION__", "é" * 300
@@ -26,9 +26,9 @@ def zone(spark, output):
 def land(spark, zone):
     """Lands events as one load, and gives them back as they were filed."""
 
-    def run(events, load_id="one", **sizes):
+    def run(events, load_id="one"):
         rows = frame(spark, "accepted_events", accepted(*events))
-        filed = file_events(with_request_context(rows), rows, **sizes)
+        filed = file_events(with_request_context(rows))
         zone.land(filed, load_id)
         return filed
 
@@ -52,19 +52,27 @@ def test_any_key_and_device_id_make_a_folder_that_leads_back_to_them(zone, land)
         assert titles_in(folder) == [title]
 
 
-def test_the_devices_of_a_quiet_key_share_one_file_in_which_their_lines_adjoin(output, land):
+def test_devices_share_a_few_files_in_which_their_lines_adjoin(output, land):
     land(
         {"directory_device_id": f"d{n % 50:02d}", "title": f"{n % 50:02d} {n:03d}"}
         for n in range(200)
     )
-    (file,) = Path(output).glob("load=*/key=key/devices=*/landing_date=2025-09-20/part-*")
-    assert titles_in(file.parent) == sorted(f"{n % 50:02d} {n:03d}" for n in range(200))
+    files = Path(output).glob("load=*/key=key/devices=*/landing_date=2025-09-20/part-*")
+    titles = [titles_in(file.parent) for file in files]
+    assert len(titles) == 4 and all(own == sorted(own) for own in titles)
+    assert sum(len({title[:2] for title in own}) for own in titles) == 50
+    assert sum(map(len, titles)) == 200
 
 
-def test_a_busy_key_gets_more_folders_and_a_lookup_opens_only_one(output, zone, land):
-    land(
-        ({"directory_device_id": f"d{n}", "title": f"d{n}"} for n in range(160)), rows_per_folder=10
-    )
+def test_a_device_has_the_same_folder_in_a_load_of_any_size(land):
+    events = [{"directory_device_id": f"d{n}"} for n in range(3000)]
+    (alone,) = tuples_of(land(events[7:8], "small"), "device_folder", "devices")
+    assert alone in tuples_of(land(events, "large"), "device_folder", "devices")
+
+
+def test_a_store_may_have_more_buckets_and_a_lookup_opens_only_one(spark, output, zone, land):
+    with settings(spark, {DEVICE_BUCKETS_SETTING: "16"}):
+        land({"directory_device_id": f"d{n}", "title": f"d{n}"} for n in range(160))
     folders = list(Path(output).glob("load=*/key=key/devices=*/landing_date=*"))
     assert len(folders) == 16
 

@@ -1,13 +1,10 @@
 """Numbers and ids for all rows of a table."""
 
-import pytest
 from pyspark.sql import functions as F
 
-from fleettrail.functions.events import EventOrder
-from fleettrail.operators.numbering import assign_ids, number_rows
-from tests.support import settings, tuples_of
-
-ORDER = EventOrder(["arrival"], serial=["serial", "part"])
+from fleettrail.operators.numbering import number_rows
+from fleettrail.sinks.reporting_store import ReportingStore
+from tests.support import accepted, frame, settings, tuples_of
 
 
 def test_numbers_run_on_across_partitions(spark):
@@ -19,16 +16,11 @@ def test_numbers_run_on_across_partitions(spark):
     assert tuples_of(weighted, "id", "number") == [(n, 3 * n + 1) for n in range(100)]
 
 
-@pytest.mark.parametrize(
-    ("serials", "ids"),
-    [
-        ([(-7, 1), (-7, 3), (-4, 2)], [100, 102, 110]),
-        ([(2**63 - 1, 0), (-(2**63), 0), (0, 0)], [100, 101, 102]),
-        ([], []),
-    ],
-    ids=["close serials are shifted", "scattered ones are renumbered", "no rows"],
-)
-def test_ids_are_distinct_and_start_where_they_should(spark, serials, ids):
-    rows = [(arrival, *serial) for arrival, serial in enumerate(serials)]
-    table = spark.createDataFrame(rows, "arrival int, serial long, part int")
-    assert tuples_of(assign_ids(table, ORDER, "id", 100), "arrival", "id") == list(enumerate(ids))
+def test_activity_ids_follow_arrival_whatever_the_ids_of_other_events(spark, output):
+    store = ReportingStore(spark, output)
+    loads = {"dense": (2, 1, 3), "empty": (), "sparse": (12, 11, 2**63 - 1, -(2**63))}
+    for load_id, ids in loads.items():
+        events = accepted(*({"event_id": number} for number in ids))
+        store.append_activity(frame(spark, "accepted_events", events), load_id)
+    in_order = enumerate((*loads["dense"], *loads["sparse"]), 1)
+    assert tuples_of(store.activity.read(), "activity_id", "event_id") == list(in_order)

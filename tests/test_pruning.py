@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from fleettrail.functions.times import DAY, MINUTE, utc_date
-from fleettrail.operators.pruning import MOST_LISTED_DAYS, TouchedDays
+from fleettrail.operators.pruning import TouchedDays
 from fleettrail.sinks.tables import KeyedTable
 from tests.support import settings, tuples_of
 
@@ -34,13 +34,16 @@ def test_any_year_can_be_listed_and_no_rows_touch_no_day(spark):
     assert history.where(TouchedDays(spans(spark), "day").include("day")).isEmpty()
 
 
-def test_too_many_days_filter_nothing(spark):
-    many = spans(spark, *((day * DAY, 0) for day in range(MOST_LISTED_DAYS + 1)))
-    assert spans(spark, (-DAY, 0)).where(TouchedDays(many, "day").include("day")).count() == 1
+def test_five_hundred_scattered_days_still_leave_out_all_others(spark, output):
+    touched = [(day * DAY, 0) for day in range(0, 1500, 3)]
+    spans(spark, *((day * DAY, 0) for day in range(-5, 1505))).write.parquet(output)
+    days, history = TouchedDays(spans(spark, *touched), "day"), spark.read.parquet(output)
+    assert as_micros(history.where(days.include("day"))) == touched
+    assert as_micros(history.where(days.are_near("start"))) == touched
 
 
 def test_the_filter_reaches_every_layer_of_a_keyed_table(spark, output, capsys):
-    rows = spans(spark, *((day * DAY, day * DAY) for day in range(MOST_LISTED_DAYS)))
+    rows = spans(spark, *((day * DAY, day * DAY) for day in range(100)))
     table = KeyedTable(spark, output, rows.schema, ["start", "end"])
     table.upsert(rows, "one")
     table.upsert(rows, "two")
@@ -49,4 +52,4 @@ def test_the_filter_reaches_every_layer_of_a_keyed_table(spark, output, capsys):
         found.explain()
     scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
     assert len(scans) == 2 and all("GreaterThanOrEqual(start," in scan for scan in scans)
-    assert found.count() == MOST_LISTED_DAYS
+    assert found.count() == 100

@@ -1,19 +1,25 @@
 """Loading the reporting store in parts, twice, or with a stop in between."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleettrail.plans import store as jobs
 from fleettrail.schemas import ACTIVITY
 from fleettrail.sinks.errors import ErrorTable
-from fleettrail.sinks.published_reports import REPORTS, PublishedReports
+from fleettrail.sinks.published_reports import REPORTS, PublishedReports, open_reports
 from fleettrail.sinks.reporting_store import ReportingStore
+from fleettrail.sinks.tables import read_published
 from tests.expected import assert_exact
 from tests.support import (
     Stopped,
+    accepted,
     assert_same_rows,
+    at,
     files_under,
     rows_of,
+    session_id,
     stop_before_publishing,
     table_rows,
     tuples_of,
@@ -38,9 +44,11 @@ def test_reports_refreshed_in_parts_equal_fresh_ones(spark, awkward_data, parts,
     in_one_run = jobs.sessions_upsert(spark, awkward_data).drop("session_ref")
     assert_same_rows(store.sessions.read(), in_one_run)
     published = PublishedReports(store, f"{output}/reports")
+    open_reports(another := spark.newSession(), f"{output}/reports")
     for name, report in REPORTS.items():
         fresh = rows_of(report.compute(store.sessions.read(), store.read_activity()))
         assert_same_rows(published.read(name), fresh)
+        assert_same_rows(another.table(name), fresh)
         assert spark.table(name).count() == len(fresh)
 
     before = files_under(output)
@@ -48,6 +56,25 @@ def test_reports_refreshed_in_parts_equal_fresh_ones(spark, awkward_data, parts,
     assert files_under(output) == before
 
 
+def test_a_refresh_reads_only_its_sessions_days_and_rewrites_only_its_devices(spark, data, output):
+    def refresh(*events):
+        return jobs.reporting_views_refresh(spark, data(accepted_events=accepted(*events)), output)
+
+    def visit(session, device, day):
+        place = {"directory_device_id": device, "event_time": at(days=day)}
+        return {"event_type": "NAVIGATION", "session_id": session_id(session), **place}
+
+    history = [visit(1, "a", -9), visit(2, "a", -1), visit(3, "b", -1), visit(3, "b", 0)]
+    refresh(*history)
+    # Made-up damage: a reader that opened this file would fail on its checksum.
+    (old,) = Path(output).glob(f"reporting/activity/*/event_date={at(days=-9).date()}/part-*")
+    old.write_text("damaged")
+    assert refresh(*history, visit(2, "a", 0)).count() == 5
+    assert tuples_of(spark.table("session_timeline"), F.max("step_no")) == [(2,)]
+    (changes,) = Path(output).glob("reports/device_usage_daily/changes=*")
+    assert tuples_of(spark.read.parquet(str(changes)), "directory_device_id") == [("a",)] * 2
+
+
 def test_a_stopped_load_is_completed_without_storing_anything_twice(spark, awkward_data, output):
     with stop_before_publishing("activity/load=00000001"), pytest.raises(Stopped):
         jobs.reporting_store_load(spark, awkward_data, output)
@@ -83,7 +110,7 @@ def test_every_event_is_either_clean_or_quarantined(spark, awkward_data, output)
     clean = tuples_of(spark.read.parquet(f"{output}/clean"), "event_id")
     every = [(event["event_id"],) for event in table_rows(awkward_data, "accepted_events")]
     assert sorted([*clean, *offending]) == sorted(every)
-    assert ErrorTable(spark, f"{output}/errors").read().count() == len(offending)
+    assert read_published(spark, f"{output}/quarantine").count() == len(offending)
 
 
 def test_expiry_changes_only_stale_sessions_and_only_once(spark, awkward_data, output):

@@ -1,10 +1,12 @@
 """Streams give the same tables wherever they are cut, stopped or restarted."""
 
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fleettrail.plans import JOBS
 from fleettrail.plans.collection import ingest_requests
@@ -53,6 +55,20 @@ def test_the_stopped_collector_fills_its_stores_like_one_run(spark, awkward_data
         assert_same_rows(table.read(), expected.read())
 
 
+def test_batches_that_share_a_timestamp_pass_an_event_once(spark, data):
+    copies = data(accepted_events=accepted(*[{"event_time": at()}] * 3))
+    with mock.patch.object(F, "current_timestamp", lambda: F.lit(at())):
+        passed = JOBS["stream_replay_dedup"](spark, copies, feed=Feed(replay_batches=3))
+    assert tuples_of(passed, "event_id") == [(1,)]
+
+
+def test_a_stream_keeps_its_state_off_the_heap_in_any_session(spark, data, output):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    JOBS["stream_replay_dedup"](session, data(accepted_events=accepted({})), output)
+    assert "RocksDBStateStoreProvider" in Path(output, "checkpoint/offsets/0").read_text()
+
+
 def test_alerts_with_a_window_of_many_hours_do_not_depend_on_the_cuts(spark, data):
     download = {"event_type": "DOWNLOAD", "session_id": session_id(1)}
     # The second half touches the days before and after the first acceptance, but not its own.

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from fleettrail.schemas import DATE, INT, TEXT, record
 from fleettrail.scratch import fresh_path, materialize, scratch_scope
+from fleettrail.sinks.loads import content_load_id, published_together
 from fleettrail.sinks.tables import (
+    BUCKET_BYTES_SETTING,
     AppendTable,
     ByDay,
     DayTable,
@@ -17,7 +19,7 @@ from fleettrail.sinks.tables import (
     publish,
     read_published,
 )
-from tests.support import tuples_of
+from tests.support import settings, tuples_of
 
 PAIRS = record(key=TEXT, value=INT)
 
@@ -98,3 +100,48 @@ def test_publishing_again_replaces_what_readers_get(spark, output, pairs):
     publish(pairs(("a", 1)), output)
     publish(pairs(("b", 2)), output)
     assert tuples_of(read_published(spark, output), "*") == [("b", 2)]
+
+
+def test_a_load_id_covers_every_value_and_every_copy(pairs):
+    tables = [[], [("a", 1)], [("a", 2)], [("a", 1)] * 2, [("b", 1)] * 2, [("a", None)]]
+    assert len({content_load_id(pairs(*rows)) for rows in tables}) == len(tables)
+    assert content_load_id(pairs(("a", 1), ("b", 2))) == content_load_id(pairs(("b", 2), ("a", 1)))
+
+
+def test_a_refused_rename_withdraws_the_loads_published_with_it(spark, output, pairs):
+    first, second = (AppendTable(spark, f"{output}/{name}", PAIRS) for name in ("first", "second"))
+    with pytest.raises(OSError), published_together(first, second):
+        first.append(pairs(("a", 1)), "one")
+        second.append(pairs(("a", 1)), "too-long-for-a-name" * 20)
+    assert not first.loads() and not second.loads()
+
+
+def test_old_loads_are_merged_without_changing_what_anyone_reads(spark, output, pairs):
+    table = AppendTable(spark, output, PAIRS)
+    table.max_runs = 3
+    for number in range(9):
+        table.append(pairs(("a", number)).coalesce(1), f"load{number}")
+    assert len(table.read().inputFiles()) <= 3
+    for rows in table.read(), read_published(spark, output), spark.read.parquet(output):
+        assert tuples_of(rows, "value") == [(number,) for number in range(9)]
+    assert tuples_of(table.read("load1"), "value") == [(1,)]
+    assert table.read(before="load4").count() == 4
+
+
+def test_a_lookup_reads_no_more_of_a_table_ten_times_as_large(spark, tmp_path, pairs):
+    def bytes_read(size):
+        table = KeyedTable(spark, str(tmp_path / str(size)), PAIRS, ["key"], max_changes=2)
+        keys = spark.range(size).select(F.md5(F.col("id").cast("string")).alias("key"))
+        table.upsert(keys.withColumn("value", F.lit(0)))
+        wanted = [key for (key,) in keys.take(3)]
+        for value, key in enumerate([wanted[0], "new", wanted[0], wanted[0]], 1):
+            gone = pairs((wanted[1], 0)) if key == "new" else None
+            table.upsert(pairs((key, value)).coalesce(1), remove=gone)
+        found = table.lookup(pairs(*((key, 0) for key in wanted)).select("key"))
+        assert dict(tuples_of(found, "*")) == {wanted[0]: 4, wanted[2]: 0}
+        assert [load.kind for load in table.loads()][2:] == ["changes"] * 3
+        assert read_published(spark, table.path).agg(F.count("*"), F.sum("value")).first() == (size, 6)
+        return sum(Path(name.removeprefix("file:")).stat().st_size for name in found.inputFiles())
+
+    with settings(spark, {BUCKET_BYTES_SETTING: "30000"}):
+        assert bytes_read(50_000) < 2 * bytes_read(5_000)
