@@ -183,7 +183,8 @@ class _Shingling:
         )
         bounds = np.unique(np.concatenate([run_offsets(part) for part in (block, low, high)]))
         for start, end in zip(bounds, bounds[1:]):
-            tree, core = CountTree(sets[start:end], self.percent), np.flatnonzero(in_core[start:end])
+            tree = CountTree(sets[start:end], self.percent)
+            core = np.flatnonzero(in_core[start:end])
             tree.classes[core] = -1
             tiles = tile[start:end]
             sides = [np.flatnonzero(tiles == number) for number in {low[start], high[start]}]
@@ -229,8 +230,9 @@ def _group(
         nodes.join(components.withColumn("node", F.col("node").cast("long")), "node")
     )
     leaders = materialize(linked.groupBy("component").agg(F.min("document").alias("leader")))
+    led = linked.join(leaders, "component").select("node", "leader")
     outcomes = materialize(
-        nodes.join(linked.join(leaders, "component").select("node", "leader"), "node", "left").select(
+        nodes.join(led, "node", "left").select(
             *digest, F.col("document").alias("first_copy"), "leader"
         )
     )
@@ -352,7 +354,9 @@ def _link(placed: DataFrame, shingling: _Shingling, chunk_weight: int) -> DataFr
     in_core = F.col("in_core")
     tile_counts = materialize(
         sided.groupBy("block")
-        .agg(_parts(~in_core, tile_weight).alias("loose"), _parts(in_core, tile_weight).alias("core"))
+        .agg(
+            _parts(~in_core, tile_weight).alias("loose"), _parts(in_core, tile_weight).alias("core")
+        )
         .where(F.col("loose") > 0)
     )
     # The core's tiles follow the others, and need not meet each other.

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleettrail.llm.arrays import as_struct, ranges
@@ -75,7 +75,7 @@ def train_language_model(
         rows.where(lot("text") < fraction)
         .select(label.alias("label"), "text")
         .distinct()
-        .select("label", F.explode(F.array("text", F.substring("text", start, length))).alias("text"))
+        .withColumn("text", F.explode(F.array("text", F.substring("text", start, length))))
         .repartition(examples.sparkSession.sparkContext.defaultParallelism, "text")
     )
     packed = _choose_landmarks(sample, landmarks)
@@ -99,7 +99,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _has_letter():
+def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 

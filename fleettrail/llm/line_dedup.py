@@ -65,9 +65,9 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         F.split("text", "\n").alias("lines"),
     )
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
-    kept = F.flatten(F.transform("keep_runs", lambda run: F.slice("lines", run.start + 1, run.length)))
+    kept = F.transform("keep_runs", lambda run: F.slice("lines", run.start + 1, run.length))
     columns = {name: F.col("row")[name] for name in docs.columns} | {
-        "text": F.array_join(F.coalesce(kept, "lines"), "\n"),
+        "text": F.array_join(F.coalesce(F.flatten(kept), "lines"), "\n"),
         "n_lines": F.col("n_lines"),
         "n_dropped": F.col("n_dropped"),
     }

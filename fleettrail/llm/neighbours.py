@@ -149,7 +149,7 @@ def _search_windows(
     placed = points.join(places, "point").select(*_POINT, "asked", F.inline("places"))
     page = F.col("page")
     window = F.sequence(F.greatest(page - reach, F.lit(0)), F.least(page + reach, F.lit(last_page)))
-    probes = placed.where("asked").select(F.struct(*_POINT).alias("probe"), "curve", F.explode(window))
+    probes = placed.where("asked").select(F.struct(*_POINT), "curve", F.explode(window))
     return (
         probes.toDF("probe", "probed_curve", "probed_page")
         .groupBy("probed_curve", "probed_page")
@@ -163,7 +163,9 @@ def _search_windows(
     )
 
 
-def _rerank(found: DataFrame, points: DataFrame, queries: DataFrame, k: int, width: int) -> DataFrame:
+def _rerank(
+    found: DataFrame, points: DataFrame, queries: DataFrame, k: int, width: int
+) -> DataFrame:
     """Merge the windows, score each pair once, and go from points back to ids."""
 
     @F.arrow_udf("double")

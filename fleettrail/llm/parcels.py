@@ -1,4 +1,4 @@
-"""Shuffling many small values as one row of lists per destination, a fraction of their rows' size."""
+"""Shuffling many small values as one row of lists per destination, which is far smaller."""
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, GroupedData
 from fleettrail.llm.arrays import as_lists, run_offsets
 
 
-def pack(sender: int, to: np.ndarray, **columns: np.ndarray) -> pa.Table:
+def pack(sender: int, to: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
     """The parcels: `to` and `sender` as integers, and a list for each of the columns."""
     order = np.argsort(to.astype(np.min_scalar_type(to.max(initial=0))), kind="stable")
     offsets = run_offsets(to[order])
@@ -16,7 +16,7 @@ def pack(sender: int, to: np.ndarray, **columns: np.ndarray) -> pa.Table:
         "to": to[order[offsets[:-1]]].astype(np.int32),
         "sender": np.full(len(offsets) - 1, sender, np.int32),
     }
-    lists = {name: as_lists(values[order], offsets) for name, values in columns.items()}
+    lists = {name: as_lists(values.take(order), offsets) for name, values in columns.items()}
     return pa.table(heads | lists)
 
 

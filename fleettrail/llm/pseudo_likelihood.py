@@ -46,7 +46,8 @@ class MaskedModel:
         log_probs = np.empty(len(ids))
         for at in range(0, len(ids), _SCORING_BATCH):
             some = slice(at, at + _SCORING_BATCH)
-            log_probs[some] = self.network.log_probs(line[places[some, None] + self._sides], ids[some])
+            contexts = line[places[some, None] + self._sides]
+            log_probs[some] = self.network.log_probs(contexts, ids[some])
         counts = self.pair_counts.reshape(256, 256)
         spelling = np.log(counts / counts.sum(axis=1, keepdims=True)).ravel()
         pairs, offsets = _byte_pairs(words, ids == _UNKNOWN)
@@ -64,7 +65,8 @@ class MaskedModel:
         for rows in text_slices(batches):
             words = spaced_words(rows["text"])
             ids, line, places = self._read(words, hashes := words.hashes())
-            pair_counts += np.bincount(_byte_pairs(words, ids == _UNKNOWN)[0], minlength=_BYTE_PAIRS)
+            pairs, _ = _byte_pairs(words, ids == _UNKNOWN)
+            pair_counts += np.bincount(pairs, minlength=_BYTE_PAIRS)
             draws = uniform(combine(hashes, np.arange(len(ids))))
             masked = np.flatnonzero(draws < mask_rate)
             masked = masked[np.argsort(draws[masked])]

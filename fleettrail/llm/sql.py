@@ -9,7 +9,7 @@ WITH RECURSIVE worded AS (
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
         range(1, greatest(len(words) - 1, 2)),
-        i -> concat_ws(' ', words[i], words[i + 1], words[i + 2]))) AS shingle
+        lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2]))) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id

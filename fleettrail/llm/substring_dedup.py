@@ -25,7 +25,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleettrail.llm.arrays import as_lists, as_struct, changes, offsets_of, ranges, run_offsets, sums
+from fleettrail.llm.arrays import (
+    as_lists,
+    as_struct,
+    changes,
+    offsets_of,
+    ranges,
+    run_offsets,
+    sums,
+)
 from fleettrail.llm.hashing import STEP, HashTable, eight_bytes, hash_spans, mix
 from fleettrail.llm.parcels import deliver, pack, shuffle_partitions, unpack
 from fleettrail.llm.suffix_array import SuffixSorter

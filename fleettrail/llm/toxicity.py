@@ -142,7 +142,9 @@ def minimize_risk(
     return parameters[:-1], float(parameters[-1])
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_confirmed: int, max_unlabelled: int) -> DataFrame:
+def _sample(
+    docs: DataFrame, labels: DataFrame, max_confirmed: int, max_unlabelled: int
+) -> DataFrame:
     """One text of each family of copies, marked as `confirmed`, `unlabelled` or both."""
     rows = docs.select("doc_id", valid_text(), lot("text").alias("lot"))
     (count,) = rows.agg(F.approx_count_distinct("lot")).first()

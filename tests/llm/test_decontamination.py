@@ -56,7 +56,7 @@ def leaks(spark):
 def test_leaks_are_found_and_clean_documents_left_alone(leaks):
     rows = find_contamination(*leaks).collect()
     found = {
-        row.doc_id: [(m.item_id, round(m.question_overlap, 1), m.answer_overlap) for m in row.matches]
+        row.doc_id: [(item, round(asked, 1), answered) for item, _, asked, answered in row.matches]
         for row in rows
         if row.matches
     }
@@ -83,7 +83,7 @@ def test_no_items_and_no_documents(spark, leaks):
 
 
 def test_a_plain_text_ends_in_its_answer(spark):
-    texts = spark.createDataFrame([(1, "a b c d e"), (2, "a"), (3, None)], "item_id long, text string")
+    texts = documents(spark, [(1, "a b c d e"), (2, "a"), (3, None)]).toDF("item_id", "text")
     assert tuples(continuation_items(texts)) == [(1, "a b c d", "e"), (2, "a", ""), (3, None, None)]
 
 

@@ -59,7 +59,8 @@ def test_texts_without_letters_are_undetermined(spark, model):
 def test_no_rows_and_no_examples(spark, model):
     assert identify_language(documents(spark, []), model).collect() == []
     untrained = train_language_model(spark.createDataFrame([], EXAMPLES))
-    assert tuples(identify_language(documents(spark, [(1, "a")]), untrained)) == [(1, "a", "und", 0)]
+    guessed = identify_language(documents(spark, [(1, "a")]), untrained)
+    assert tuples(guessed) == [(1, "a", "und", 0)]
 
 
 def test_the_job_is_accurate_on_held_out_documents(spark, corpus_data, sample_table):

@@ -42,7 +42,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     leaked = [(600, f"{prose()} {item} {prose()}")]
     clean.remove(AWKWARD_ROWS[5])
     labels = [(key, int(key >= 300)) for key in range(100, 340, 2)]
-    folder = write_corpus(spark, tmp_path, clean + toxic + signed + copies + leaked, labels, [(1, item)])
+    corpus = clean + toxic + signed + copies + leaked
+    folder = write_corpus(spark, tmp_path, corpus, labels, [(1, item)])
 
     kept = clean + signed[:1] + bare[1:]
     expected = [clean + signed + copies + leaked, kept + copies + leaked, kept + leaked, kept]

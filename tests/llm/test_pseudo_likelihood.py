@@ -15,7 +15,7 @@ from tests.llm.corpus import AWKWARD_ROWS, CLASHING, documents, ordered
 @pytest.fixture
 def network():
     network = WindowNetwork(np.arange(300, 0, -1), inputs=20, neighbours=4, seed=0)
-    network.weights = network.weights + np.random.default_rng(1).normal(0, 0.3, len(network.weights))
+    network.weights = np.random.default_rng(1).normal(network.weights, 0.3)
     return network
 
 
@@ -79,15 +79,17 @@ def test_awkward_rows_are_learned_from_and_scored(spark):
 def test_no_rows(spark):
     untrained = train_masked_model(docs := documents(spark, []), steps=1)
     assert score_pseudo_likelihood(docs, untrained).collect() == []
-    assert untrained.score(pa.array(["ab"]))[0]["total"].as_py() == pytest.approx(-3 * math.log(256))
+    (score,) = untrained.score(pa.array(["ab"])).to_pylist()
+    assert score["total"] == pytest.approx(-3 * math.log(256))
 
 
 def test_the_job_finds_poor_documents_less_likely(spark, corpus_data, sample_table):
-    scores = {row.doc_id: row for row in pseudo_likelihood_scores(spark, corpus_data).collect()}
+    rows = pseudo_likelihood_scores(spark, corpus_data).collect()
+    scores = {row.doc_id: row.pseudo_perplexity for row in rows}
     assert len(scores) == len(sample_table("documents"))
     labels = sample_table("labels")
     poor, good = (
-        statistics.median(scores[x["doc_id"]].pseudo_perplexity for x in labels if x["quality"] == q)
+        statistics.median(scores[x["doc_id"]] for x in labels if x["quality"] == q)
         for q in (0, 1)
     )
     assert poor > good

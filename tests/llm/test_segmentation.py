@@ -64,7 +64,7 @@ def test_awkward_texts_decode_to_themselves(spark, model):
 
 
 def test_the_draws_depend_on_the_key_and_seed_but_not_on_the_partitions(spark, model):
-    docs = documents(spark, [(key, f"text {key % 3} about unbelievable things") for key in range(30)])
+    docs = documents(spark, [(key, f"text {key % 3} about unlikely things") for key in range(30)])
     drawn = tuples(sample_segmentations(docs, model, alpha=0.1))
     assert drawn == tuples(sample_segmentations(docs.repartition(7), model, alpha=0.1))
     assert drawn != tuples(sample_segmentations(docs, model, alpha=0.1, seed=1))
@@ -73,7 +73,8 @@ def test_the_draws_depend_on_the_key_and_seed_but_not_on_the_partitions(spark, m
 
 def test_decoding_skips_what_spells_nothing(spark, model):
     library = SentencePieceProcessor(model_proto=model)
-    ids = [None, [], [1, *library.encode("ok"), None, -5, 10**6, 2], [library.piece_to_id("<0xC3>")]]
+    half_a_character = library.piece_to_id("<0xC3>")
+    ids = [None, [], [1, *library.encode("ok"), None, -5, 10**6, 2], [half_a_character]]
     rows = spark.createDataFrame([(one,) for one in ids], "piece_ids array<int>").coalesce(1)
     assert [row.text for row in decode_pieces(rows, model).collect()] == ["", "", "ok", "�"]
 

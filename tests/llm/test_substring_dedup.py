@@ -1,7 +1,7 @@
-import hashlib
 import itertools
 import math
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -83,7 +83,7 @@ def test_no_rows(spark):
 
 def test_the_job_is_exact_and_shuffles_the_texts_once(spark, corpus_data, sample_table):
     rows = [(doc["doc_id"], doc["text"]) for doc in sample_table("documents")]
-    expected = [(*row, hashlib.sha256(kept).hexdigest()) for *row, kept in by_every_window(rows, 50)]
+    expected = [(*row, sha256(kept).hexdigest()) for *row, kept in by_every_window(rows, 50)]
     result = repeated_substrings(spark, corpus_data)
     assert tuples(result) == ordered(expected)
     assert result._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2

@@ -68,7 +68,7 @@ def test_nothing_to_learn_from(spark, rows):
 
 def test_held_out_labels_are_not_learned(spark):
     texts, truth = zip(*comments(3, 300))
-    labels = [(key, int(toxic)) for key, toxic in enumerate(truth) if zlib.crc32(b"%d" % key) % 4 == 2]
+    labels = [(key, int(truth[key])) for key in range(300) if zlib.crc32(b"%d" % key) % 4 == 2]
     labels = spark.createDataFrame([*labels, (None, 1), (1, None)], "doc_id long, toxic int")
     assert learn_toxicity(documents(spark, list(enumerate(texts))), labels).cues.size == 0
 
