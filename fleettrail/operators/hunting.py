@@ -19,11 +19,12 @@ from fleettrail.vocabulary import DOWNLOAD, HARMLESS_VERDICTS, NAVIGATION
 
 def as_hunted_events(records: DataFrame) -> DataFrame:
     """Hunting records under the names that the hunts know from admitted events."""
+    position = F.col("event_id").alias("position")
     return records.withColumns(
         {
             "received_at": F.col("collector_time"),
             "azure_client_ip": F.col("public_ip"),
-            "event_id": F.struct("collector_time", "request_id", F.col("event_id").alias("position")),
+            "event_id": F.struct("collector_time", "request_id", position),
         }
     )
 

@@ -15,8 +15,10 @@ from fleettrail.scratch import materialize
 from fleettrail.vocabulary import TIMEOUT_MINUTES, UNKNOWN_TYPE
 
 _VALUES = ("event_type", "url", "title", "download_state", "download_danger")
-# Rows that agree in all but the last of these are equal, so that one only tells them apart.
-IMPORT_ORDER = ("received_at", "directory_device_id", "event_time", "user_email", *_VALUES, "row_no")
+# Rows that agree in all but the last of these give equal activity rows.
+IMPORT_ORDER = (
+    "received_at", "directory_device_id", "event_time", "user_email", *_VALUES, "row_no"
+)
 
 
 def legacy_rows(legacy_events: DataFrame) -> DataFrame:

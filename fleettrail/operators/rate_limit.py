@@ -130,7 +130,8 @@ class RateLimiter:
         )
         slots = scan(slots, pauses=running_count(first - F.col("last_before") >= capacity * refill))
         spent = (F.col("asked") - requests) * refill
-        slots = scan(slots, peak=highest_before(F.struct("pauses", (first - spent).alias("origin"))))
+        origin = F.struct("pauses", (first - spent).alias("origin"))
+        slots = scan(slots, peak=highest_before(origin))
         inherited = F.when(F.col("peak.pauses") == F.col("pauses"), F.col("peak.origin") + spent)
         full_at, place = F.col("full_at"), F.col("place")
         runs_dry = (requests - capacity) * refill > F.col("last") - full_at

@@ -51,14 +51,14 @@ def missing_from_normalized(raw_events: DataFrame, records: DataFrame) -> DataFr
         others = {"key": F.col(key), "serial": F.col(serial), "session_id": F.lower("session_id")}
         return F.struct(*shared, *(value.alias(name) for name, value in others.items()))
 
-    normalized = records.where("is_valid").select(identity("key_folder", "device_serial").alias("_is"))
+    normalized = records.withColumn("_identity", identity("key_folder", "device_serial"))
     events = materialize(
-        raw_events.where("is_valid").withColumn("_is", identity("key_id", "serial_number"))
+        raw_events.where("is_valid").withColumn("_identity", identity("key_id", "serial_number"))
     )
-    copies = OrderedGroups(events, ["_is"], ["file_path", "line_no"])
-    counts = normalized.groupBy("_is").count()
+    copies = OrderedGroups(events, ["_identity"], ["file_path", "line_no"])
+    counts = normalized.where("is_valid").groupBy("_identity").count()
     return (
-        join_null_safe(copies.scan(events, _copy=running_count()), counts, ["_is"], "left")
+        join_null_safe(copies.scan(events, _copy=running_count()), counts, ["_identity"], "left")
         .where(F.col("_copy") > F.coalesce("count", F.lit(0)))
         .select(*raw_events.columns)
     )
@@ -85,9 +85,7 @@ def repair_summary(
 ) -> DataFrame:
     """Per day and key, the hunting records in the files and in the table around a repair."""
     places = {"landed": landed, "before": before, "missing": missing, "after": after}
-    records = union_all(
-        *(rows.select("collector_time", "key_id", F.lit(n).alias("place")) for n, rows in places.items())
-    )
+    records = union_all(*(rows.withColumn("place", F.lit(name)) for name, rows in places.items()))
     count = {name: F.count_if(F.col("place") == name) for name in places}
     in_gap = F.when(F.col("place") == "missing", F.col("collector_time"))
     return records.groupBy(utc_date("collector_time").alias("landing_date"), "key_id").agg(

@@ -182,7 +182,8 @@ def normalize_and_land(
         )
         AppendTable(spark, f"{output_dir}/appended", appended.schema).append(appended, load_id)
 
-    offered, records = read_table(spark, data_dir, "accepted_events"), no_rows(spark, hunting.schema)
+    offered = read_table(spark, data_dir, "accepted_events")
+    records = no_rows(spark, hunting.schema)
     if not offered.isEmpty():
         _, load_id = Intake(spark, output_dir, "normalized", "hunting").take(offered, write)
         records = hunting.read(load_id)
@@ -239,7 +240,7 @@ def pack_signed_batches(
     batch is stamped with the arrival of its last event and signed with the policy's secret. The
     batches are published in `outbox`, which `ingest_requests` takes as its `requests_path`. Those
     without a usable secret or too large for the collector go whole to `set_aside`, with the
-    `reason`. Returns all of them. Another run replaces both tables, so a mended policy takes effect.
+    `reason`. Returns all of them. Another run replaces both tables, so a mended policy counts.
     """
     output_dir = output_dir or fresh_path(spark, "outbox")
     events = read_table(spark, data_dir, "accepted_events")

@@ -5,9 +5,9 @@ With `ingest` off, each does only the second part, on the stores that are in `ou
 
 import datetime
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache, partial
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ from fleettrail.folders import Folder
 from fleettrail.operators import hunting, recovery
 from fleettrail.operators.clock import as_of_time
 from fleettrail.operators.joins import union_all
-from fleettrail.plans import collection
+from fleettrail.plans.collection import fanout_with_sink_failures, ingest_requests, legacy_ingest
 from fleettrail.schemas import LONG, TIME, record, texts
 from fleettrail.scratch import fresh_path, materialize
 from fleettrail.sinks.delivery import EventStores
@@ -58,13 +58,14 @@ def requests_to_reports(
     `report`, whom and what it is about, its two main times and its main figure.
     """
     output_dir = _stores_folder(spark, output_dir, ingest, "reporting")
-    stored = [read_table(spark, data_dir, f"stored_{n}") for n in ("sessions", "activity") if ingest]
+    names = ("stored_sessions", "stored_activity") if ingest else ()
+    stored = (read_table(spark, data_dir, name) for name in names)
     store = ReportingStore(spark, f"{output_dir}/reporting", *stored)
     reports = PublishedReports(store, f"{output_dir}/reports")
     if ingest:
         store.copy_stored_tables()
         reports.refresh()
-        collection.ingest_requests(spark, data_dir, output_dir)
+        ingest_requests(spark, data_dir, output_dir)
     reports.refresh()
     return _stacked(
         "report",
@@ -87,7 +88,7 @@ def requests_to_hunts(
     """Run both collectors, then the everyday hunts on their hunting tables; return the findings.
 
     The reporting store is left out, and the hunts know no other history. `as_of` defaults to the
-    latest request to the collector in question or, without ingesting, to its latest record. Each
+    latest request to the collector in question or, without ingesting, the latest stored. Each
     hunt's full result is published in `hunts/NAME`, where `event_id` is the collector time, the
     request and the position in its body. The findings give each row's `hunt`, whom and what it is
     about, its time and its main figure.
@@ -98,15 +99,11 @@ def requests_to_hunts(
     if ingest:
         run_together(
             spark,
-            lambda: collection.ingest_requests(spark, data_dir, output_dir, reporting_enabled=False),
-            lambda: collection.legacy_ingest(spark, data_dir, output_dir),
+            lambda: ingest_requests(spark, data_dir, output_dir, reporting_enabled=False),
+            lambda: legacy_ingest(spark, data_dir, output_dir),
         )
     events = hunting.as_hunted_events(hunting_table(spark, f"{output_dir}/hunting").read())
-
-    @cache
-    def now() -> Column:
-        requests = read_table(spark, data_dir, "request_envelopes") if ingest else events
-        return as_of_time(as_of, requests)
+    now = as_of_time(as_of, read_table(spark, data_dir, "request_envelopes") if ingest else events)
 
     def recent_legacy_records() -> DataFrame:
         receipts = legacy_receipts_table(spark, f"{output_dir}/legacy_receipts").read()
@@ -114,9 +111,9 @@ def requests_to_hunts(
         return hunting.recent_records(records, as_of_time(as_of, receipts))
 
     searches: dict[str, Callable[[], DataFrame]] = {
-        "recent_domains_by_user": lambda: hunting.recent_domains_by_user(events, now()),
+        "recent_domains_by_user": lambda: hunting.recent_domains_by_user(events, now),
         "dangerous_downloads": lambda: hunting.dangerous_downloads(events),
-        "new_domains_24h": lambda: hunting.new_domains(events, events.limit(0), now()),
+        "new_domains_24h": lambda: hunting.new_domains(events, events.limit(0), now),
         "device_timeline": lambda: hunting.device_timeline(events),
         "user_device_correlation": lambda: hunting.user_device_correlation(events),
         "recent_legacy_records": recent_legacy_records,
@@ -154,7 +151,7 @@ def hunting_store_repair(
     """
     output_dir = _stores_folder(spark, output_dir, ingest, "normalized")
     if ingest:
-        collection.fanout_with_sink_failures(spark, data_dir, output_dir)
+        fanout_with_sink_failures(spark, data_dir, output_dir)
     stores = EventStores(spark, output_dir)
     landed, before = materialize(stores.normalized.read_records()), stores.hunting.read()
     missing = materialize(landed.exceptAll(before.select(*landed.columns)))
@@ -181,11 +178,9 @@ def _stacked(
     """The rows of all tables in common columns, null where a table has nothing to show."""
 
     def shown(name: str, rows: DataFrame) -> DataFrame:
-        sources = zip([*subjects, *measured_by[name]], [*texts(subjects), *measures])
-        columns = (
-            (F.col(source) if source in rows.columns else F.lit(None)).cast(to.dataType).alias(to.name)
-            for source, to in sources
-        )
+        sources, fields = [*subjects, *measured_by[name]], [*texts(subjects), *measures]
+        values = (F.col(source) if source in rows.columns else F.lit(None) for source in sources)
+        columns = (value.cast(to.dataType).alias(to.name) for value, to in zip(values, fields))
         return rows.select(F.lit(name).alias(label), *columns)
 
     return union_all(*(shown(name, rows) for name, rows in tables.items()))

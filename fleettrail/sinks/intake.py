@@ -87,7 +87,7 @@ class Intake:
         if conflict := known.where("differs or not in_all_stores").first():
             how = "with other values" if conflict.differs else "in only some of this job's stores"
             raise InputConflict(
-                f"{conflict.row_id} is already stored {how}; leave it out or use a new output folder"
+                f"{conflict.row_id} is already stored {how}; leave it out or use another folder"
             )
         return known
 

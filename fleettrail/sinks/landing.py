@@ -148,7 +148,7 @@ class LandingZone(_TextZone, ABC):
         return filed if device_folder is None else filed.where(filed.device_folder == device_folder)
 
     def read_numbered(self, since: datetime.date | None = None) -> DataFrame:
-        """Each line as a `file_text`, with its place in its file, `filed_key` and `filed_device`."""
+        """Each line as `file_text`, with its place in its file, `filed_key` and `filed_device`."""
         lines = self._numbered(self._LINES, "landing_date", since)
 
         def with_copy_number(rows: DataFrame, *order: str) -> DataFrame:

@@ -264,7 +264,7 @@ class KeyedTable(_Table):
         layouts = [] if wanted is None else [self._buckets(layer) for layer in layers]
         if (most := max((count for count, _ in layouts), default=1)) > 1:
             # The counts are powers of two, so a key's bucket among the most tells the others.
-            numbers = [number for (number,) in wanted.select(self._bucket(most)).distinct().collect()]
+            numbers = [row[0] for row in wanted.select(self._bucket(most)).distinct().collect()]
             folders = [
                 sorted({paths[number % count] for number in numbers if number % count in paths})
                 for count, paths in layouts

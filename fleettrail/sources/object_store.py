@@ -70,8 +70,8 @@ def _request_files(
             Folder(spark, f"{root}/{name}").copy_to(f"{copies}/{number}.jsonl")
         original = F.get(F.lit(names), F.regexp_extract(path, r"(\d+)\.jsonl\z", 1).cast("int"))
         parts.append(_whole_texts(spark, [copies]).withColumn("file_path", original))
-    files = union_all(*parts).withColumn("file_path", F.regexp_replace(path, _WITHOUT_DEVICE, "$1/$2"))
-    return landed_since(files, since)
+    as_landed = F.regexp_replace(path, _WITHOUT_DEVICE, "$1/$2")
+    return landed_since(union_all(*parts).withColumn("file_path", as_landed), since)
 
 
 def _whole_texts(spark: SparkSession, folders: list[str]) -> DataFrame:

@@ -138,13 +138,14 @@ class StreamJob(ABC):
     def _unreplayed(self, table: DataFrame, replays: str) -> DataFrame:
         """The rows that are in no slice yet. A stream cannot go back, so none may lie behind it."""
         sliced = self.spark.read.schema(table.schema).parquet(replays, recursiveFileLookup=True)
-        new, row_id, place = materialize(table.exceptAll(sliced)), self.order[-1], F.struct(*self.order)
+        new = materialize(table.exceptAll(sliced))
+        row_id, place = self.order[-1], F.struct(*self.order)
         changed = new.join(sliced, row_id, "left_semi")
         late = new.where(place <= sliced.agg(F.max(place)).scalar())
         if behind := changed.unionByName(late).select(row_id).first():
             raise InputConflict(
-                f"the stream has passed {row_id} {behind[0]}, which is changed or new in its input; "
-                "leave it out or use a new output folder"
+                f"the stream has passed {row_id} {behind[0]}, which is changed or new; "
+                "leave it out or use another folder"
             )
         return new
 

@@ -171,7 +171,7 @@ def test_a_record_of_exactly_half_an_hour_ago_is_not_recent(run):
 
 def test_the_window_of_a_lookup_includes_both_ends(run):
     places = [("d", "net"), ("e", "net"), ("f", "other")]
-    events = accepted(*(visit(at(), device=d, internal_ip="i", azure_client_ip=n) for d, n in places))
+    events = [visit(at(), device=d, internal_ip="i", azure_client_ip=net) for d, net in places]
     times = (at(microseconds=-1), at(), at(minutes=20), at(minutes=20, microseconds=1))
     lookups = [
         {"lookup_id": number, "seen_at": time, "internal_ip": "i", "public_ip": "net"}
@@ -180,7 +180,7 @@ def test_the_window_of_a_lookup_includes_both_ends(run):
     assert run(
         "address_to_user_lookup",
         "lookup_id event_id candidate_devices",
-        accepted_events=events,
+        accepted_events=accepted(*events),
         address_lookups=lookups * 2,
     ) == [(0, None, 0), (1, 2, 2), (2, 2, 2), (3, None, 0)]
 
@@ -255,20 +255,22 @@ def test_a_device_keeps_its_version_through_silent_days(run):
 
 def test_exactly_a_week_without_contact_is_not_yet_silence(run):
     names = ("week", "longer", "never", " ")
+    contacts = row(received_at=at()), row(device="week", received_at=at(days=-7))
     assert run(
         "silent_devices",
         "directory_device_id reason",
         managed_devices=[row(device_key=key, device=name) for key, name in enumerate(names)],
-        accepted_events=accepted({"received_at": at()}, row(device="week", received_at=at(days=-7))),
+        accepted_events=accepted(*contacts),
         stored_activity=stored(row(device="longer", created_at=at(days=-7, microseconds=-1))),
     ) == [(" ", "NO_ID"), ("longer", "SILENT"), ("never", "NEVER")]
 
 
 def test_a_device_has_moved_only_if_its_legacy_events_ended_strictly_earlier(run):
     last = {"tie": at(), "moved": at(microseconds=-1), "old": at()}
+    current = (row(device=name, received_at=at()) for name in ("tie", "moved", "new"))
     assert run(
         "legacy_migration_progress",
         "directory_device_id stage",
         legacy_events=[{"received_at": t, "device": row(device=name)} for name, t in last.items()],
-        accepted_events=accepted(*(row(device=d, received_at=at()) for d in ("tie", "moved", "new"))),
+        accepted_events=accepted(*current),
     ) == [("moved", "MOVED"), ("new", "CURRENT_ONLY"), ("old", "LEGACY_ONLY"), ("tie", "BOTH")]

@@ -52,13 +52,15 @@ def test_a_misspelled_store_is_not_taken_for_an_empty_one(spark, no_data, output
 
 def test_legacy_events_are_imported_once_as_closed_sessions(spark, data, output):
     def event(user, device="d", **offset):
-        return {"received_at": at(**offset), "device": {"directory_device_id": device, "user_email": user}}
+        context = {"directory_device_id": device, "user_email": user}
+        return {"received_at": at(**offset), "device": context}
 
     events = [event(""), event(None), event("a"), event("a"), event("a", minutes=20)]
     events += [event("a", minutes=40, microseconds=1), event("a", " "), {"received_at": at()}]
     stored = [{"activity_id": 70, "session_id": session_id(1), "event_time": at()}]
     for _ in range(2):
-        imported = legacy_history_import(spark, data(legacy_events=events, stored_activity=stored), output)
+        data_dir = data(legacy_events=events, stored_activity=stored)
+        imported = legacy_history_import(spark, data_dir, output)
     assert tuples_of(imported, "session_no", "user_email", "event_count") == [
         (1, None, 2), (2, "a", 3), (3, "a", 1)
     ]

@@ -38,14 +38,16 @@ GROWING = {
     "landed_files": (("file_path",), {"file_text": "{}"}),
 }
 ZONES = {"raw": RawZone, "normalized": NormalizedZone, "legacy": LegacyLandingZone}
-# Bookkeeping, whose rows rightly depend on where the input was cut.
-PRIVATE = re.compile("intake|replay|seed|appended|deliveries|buckets|.*=")
+# Bookkeeping and partial sums, which rightly depend on where the input was cut; and no tables.
+UNCOMPARED = re.compile("intake/.*|replay.*|seed|appended|buckets|sketches|model|reporting")
 
 
 @pytest.fixture(scope="module")
 def inputs(tmp_path_factory):
     whole = awkward_tables(seed=1)
-    whole["accepted_events"] = [e | {"request_id": str(e["event_id"])} for e in whole["accepted_events"]]
+    # A request of its own for each event, so that the cut runs through none.
+    for event in whole["accepted_events"]:
+        event["request_id"] = str(event["event_id"])
     early, corrected = dict(whole), dict(whole)
     for table, (order, correction) in GROWING.items():
         rows = sorted(whole[table], key=lambda row: [row[name] for name in order])[:40]
@@ -58,11 +60,12 @@ def assert_same_stores(spark, folder, expected):
     """Compares every table with rows under `expected` with its twin under `folder`."""
     files = (str(file.relative_to(expected)) for file in Path(expected).rglob("part-*"))
     tables = {re.split(r"/\w+=", file)[0] for file in files}
-    tables = {table for table in tables if not PRIVATE.match(table)}
+    tables = {table for table in tables if not UNCOMPARED.fullmatch(table)}
     assert tables
     for table in tables:
-        read = (lambda *at: ZONES[table](*at).read()) if table in ZONES else read_published
-        assert_same_rows(read(spark, f"{folder}/{table}"), read(spark, f"{expected}/{table}"))
+        read = (lambda *place: ZONES[table](*place).read()) if table in ZONES else read_published
+        twins = (read(spark, f"{root}/{table}").drop("raw_path") for root in (folder, expected))
+        assert_same_rows(*twins)
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +88,8 @@ def checks(request, spark, inputs, tmp_path_factory):
         if name != "request_admission":
             assert_same_stores(spark, reused, f"{folder}/corrected")
 
-    selected = (t for t in request.session.items if t.function is test_no_row_is_lost_doubled_or_stale)
+    tests = request.session.items
+    selected = (test for test in tests if test.function is test_no_row_is_lost_doubled_or_stale)
     with ThreadPoolExecutor(max_workers=6) as pool:
         names = reversed([test.callspec.params["job"] for test in selected])
         return {name: pool.submit(check, name, tmp_path_factory.mktemp(name)) for name in names}

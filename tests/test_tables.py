@@ -140,7 +140,8 @@ def test_a_lookup_reads_no_more_of_a_table_ten_times_as_large(spark, tmp_path, p
         found = table.lookup(pairs(*((key, 0) for key in wanted)).select("key"))
         assert dict(tuples_of(found, "*")) == {wanted[0]: 4, wanted[2]: 0}
         assert [load.kind for load in table.loads()][2:] == ["changes"] * 3
-        assert read_published(spark, table.path).agg(F.count("*"), F.sum("value")).first() == (size, 6)
+        whole = read_published(spark, table.path)
+        assert whole.agg(F.count("*"), F.sum("value")).first() == (size, 6)
         return sum(Path(name.removeprefix("file:")).stat().st_size for name in found.inputFiles())
 
     with settings(spark, {BUCKET_BYTES_SETTING: "30000"}):
