@@ -22,7 +22,8 @@ SEGMENT_WORDS = 32
 _K1, _B = 1.2, 0.75
 # What a segment scores against itself; integer impacts make the bounds of the search exact.
 _FULL_SCORE = 1 << 20
-_PASSAGES_AT_ONCE = 2048
+# Passages times ranges of the index that are searched at once.
+_SEARCHES_AT_ONCE = 1 << 15
 _MATCH = {
     "item_id": pa.int64(),
     "bm25": pa.float64(),
@@ -56,9 +57,8 @@ def find_contamination(
     statistics of the whole and a pass over the documents of its own.
     """
     words = F.concat("question", "answer")
-    items = materialize(
-        items.select(F.col("item_id").cast("long"), _hashed("question"), _hashed("answer")).distinct()
-    ).where(F.size(words) > 0)
+    hashed = items.select(F.col("item_id").cast("long"), _hashed("question"), _hashed("answer"))
+    items = materialize(hashed.distinct()).where(F.size(words) > 0)
     item_count, word_count, segment_count = items.agg(
         F.count("*"), F.sum(F.size(words)), F.sum(F.ceil(F.size(words) / SEGMENT_WORDS))
     ).first()
@@ -120,7 +120,8 @@ class _ItemIndex:
         segments, item = -(-sizes // SEGMENT_WORDS), owners_of(sizes)
         self._item_of = owners_of(segments)
         segment = offsets_of(segments)[item] + ranges(0, sizes) * segments[item] // sizes[item]
-        postings, counts = np.unique(self._terms.get(self._words) << 32 | segment, return_counts=True)
+        occurrences = self._terms.get(self._words) << 32 | segment
+        postings, counts = np.unique(occurrences, return_counts=True)
         term, entry = postings >> 32, postings & 0xFFFFFFFF
         damping = _K1 * (1 - _B + _B * np.bincount(segment)[entry] / mean_length)
         bm25 = weights["idf"].to_numpy()[term] * counts * (_K1 + 1) / (counts + damping)
@@ -137,7 +138,7 @@ class _ItemIndex:
                 parts = [self._words[low:high] for low, high in zip(bounds, bounds[1:])]
                 covered = [document.covered(part) for part in parts]
                 if sum(covered) >= min_overlap * (bounds[2] - bounds[0]):
-                    shares = [n / len(part) if len(part) else None for n, part in zip(covered, parts)]
+                    shares = [n / len(own) if len(own) else None for n, own in zip(covered, parts)]
                     matches[text].append((self._ids[item], min(score / _FULL_SCORE, 1.0), *shares))
         return pa.array(matches, pa.list_(pa.struct(_MATCH)))
 
@@ -150,8 +151,9 @@ class _ItemIndex:
         starts = offsets[text_of] + SEGMENT_WORDS * ranges(0, passages)
         lengths = np.minimum(2 * SEGMENT_WORDS, offsets[text_of + 1] - starts)
         terms, threshold, best = self._terms.get(hashes), max(int(min_score * _FULL_SCORE), 1), {}
-        for at in range(0, len(starts), _PASSAGES_AT_ONCE):
-            some = slice(at, at + _PASSAGES_AT_ONCE)
+        at_once = -(-_SEARCHES_AT_ONCE // self._index.range_count)
+        for at in range(0, len(starts), at_once):
+            some = slice(at, at + at_once)
             asked = terms[ranges(starts[some], lengths[some])]
             pairs = distinct((owners_of(lengths[some]) << 32 | asked)[asked >= 0])
             passage, entry, score = self._index.search(pairs >> 32, pairs & 0xFFFFFFFF, threshold)

@@ -1,10 +1,15 @@
-"""An inverted index searched by block-max WAND (Ding and Suel, 2011), many queries in step."""
+"""An inverted index searched by block-max WAND (Ding and Suel, 2011), many queries in step.
+
+All posting lists are cut into blocks at the same entries (Dimopoulos, Nepomnyachiy and Suel, 2013).
+A query skips every range of entries in which its blocks' maxima add up to too little. In the
+others, WAND moves its cursors from pivot to pivot, with those maxima as the bounds.
+"""
 
 import numpy as np
 
 from fleettrail.llm.arrays import owners_of, ranges, run_offsets
 
-_BLOCK_SIZE = 8
+_BLOCK_ENTRIES = 16
 _LOW_HALF = 0xFFFFFFFF
 
 
@@ -12,19 +17,21 @@ class BlockMaxIndex:
     """Postings of `terms` in `entries`, both numbered from 0, each with a positive integer impact.
 
     An entry's score for a query is the sum of the impacts of the query's terms in it. A posting's
-    key holds its term in the high half and its entry in the low one.
+    key holds its term in the high half and its entry in the low one. A search needs memory in
+    proportion to its queries times `range_count`.
     """
 
     def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray):
         order = np.lexsort((entries, terms))
         self._keys, self._impacts = (terms << 32 | entries)[order], impacts[order]
-        lists = run_offsets(terms[order])
-        self._first = lists[:-1]
-        self._list_max = np.maximum.reduceat(self._impacts, self._first)
-        blocks = np.flatnonzero(ranges(0, np.diff(lists)) % _BLOCK_SIZE == 0)
-        self._block_max = np.maximum.reduceat(self._impacts, blocks)
-        self._block_last = np.maximum.reduceat(self._keys, blocks)
-        # A cursor is its query and its posting's place by entry, so one sort orders all of them.
+        self._blocks = run_offsets(self._keys // _BLOCK_ENTRIES)
+        self._block_of = owners_of(np.diff(self._blocks))
+        self._block_max = np.maximum.reduceat(self._impacts, self._blocks[:-1])
+        heads = self._keys[self._blocks[:-1]]
+        self._term_blocks = run_offsets(heads >> 32)
+        self._range_of = (heads & _LOW_HALF) // _BLOCK_ENTRIES
+        self.range_count = int(self._range_of.max()) + 1
+        # A cursor is its search and its posting's place by entry, so one sort orders all of them.
         self._by_entry = np.argsort(entries[order], kind="stable")
         self._place = np.argsort(self._by_entry)
 
@@ -32,48 +39,38 @@ class BlockMaxIndex:
         self, queries: np.ndarray, terms: np.ndarray, threshold: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, entry and score of all that reach `threshold`, given distinct (query, term)s."""
-        cursors = queries << 32 | self._place[self._first[terms]]
+        counts = self._term_blocks[terms + 1] - self._term_blocks[terms]
+        blocks = ranges(self._term_blocks[terms], counts)
+        searches = np.repeat(queries * self.range_count, counts) + self._range_of[blocks]
+        promising = np.bincount(searches, self._block_max[blocks]) >= threshold
+        live = np.flatnonzero(promising[searches])
+        cursors = searches[live] << 32 | self._place[self._blocks[blocks[live]]]
         hits = [np.empty((3, 0), np.int64)]
         while len(cursors):
             cursors = self._step(np.sort(cursors), threshold, hits)
-        return tuple(np.concatenate(hits, axis=1))
+        searches, entries, scores = np.concatenate(hits, axis=1)
+        return searches // self.range_count, entries, scores
 
     def _step(self, cursors: np.ndarray, threshold: int, hits: list[np.ndarray]) -> np.ndarray:
-        """Settle each query's pivot: the first entry that the maxima of its lists allow."""
-        keys = self._keys[self._by_entry[cursors & _LOW_HALF]]
-        bounds = run_offsets(cursors >> 32)
-        reach = np.append(0, np.cumsum(self._list_max[keys >> 32]))
+        """Score each search's pivot, the first entry that its bounds allow, and move past it."""
+        postings = self._by_entry[cursors & _LOW_HALF]
+        keys, blocks = self._keys[postings], self._block_of[postings]
+        bounds, reach = run_offsets(cursors >> 32), np.append(0, np.cumsum(self._block_max[blocks]))
         pivots = np.searchsorted(reach, reach[bounds[:-1]] + threshold) - 1
         live = pivots < bounds[1:]
         first, end, pivots = bounds[:-1][live], bounds[1:][live], pivots[live]
-        if not len(pivots):
-            return cursors[:0]
 
-        standing = cursors & ~_LOW_HALF | keys & _LOW_HALF
-        entry = keys[pivots] & _LOW_HALF
+        standing, entries = cursors & ~_LOW_HALF | keys & _LOW_HALF, keys[pivots] & _LOW_HALF
         beyond = np.searchsorted(standing, standing[pivots], "right")
-        query = owners_of(beyond - first)
-        lists = keys[ranges(first, beyond - first)] & ~_LOW_HALF
-        wanted, heads = lists | entry[query], run_offsets(query)[:-1]
-
-        block, in_list = _seek(self._block_last, wanted)
-        promising = np.add.reduceat(self._block_max[block] * in_list, heads) >= threshold
-        scored = np.flatnonzero(promising[query])
-        posting, _ = _seek(self._keys, wanted[scored])
-        gains = self._impacts[posting] * (self._keys[posting] == wanted[scored])
-        scores = np.bincount(query[scored], gains, len(pivots)).astype(np.int64)
-        hits.append(np.stack([cursors[pivots] >> 32, entry, scores])[:, scores >= threshold])
-
-        # Where the blocks fall short, so does every entry until one ends or another list joins.
-        last = np.where(in_list, self._block_last[block] & _LOW_HALF, _LOW_HALF - 1)
-        joins = np.where(beyond < end, keys.take(beyond, mode="clip") & _LOW_HALF, _LOW_HALF)
-        skip_to = np.minimum(np.minimum.reduceat(last, heads) + 1, joins)
-        posting, in_list = _seek(self._keys, lists | np.where(promising, entry + 1, skip_to)[query])
-        moved = (cursors[pivots] & ~_LOW_HALF)[query] | self._place[posting]
-        return np.concatenate([moved[in_list], cursors[ranges(beyond, end - beyond)]])
-
+        moving, search = ranges(first, beyond - first), owners_of(beyond - first)
+        wanted = keys[moving] & ~_LOW_HALF | entries[search]
+        reached = np.searchsorted(self._keys, wanted)
+        matches = self._keys.take(reached, mode="clip") == wanted
+        gains = self._impacts[reached[matches]]
+        scores = np.bincount(search[matches], gains, len(pivots)).astype(np.int64)
+        hits.append(np.stack([cursors[pivots] >> 32, entries, scores])[:, scores >= threshold])
 
-def _seek(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first key that is no less than each wanted one, and whether its term has such a key."""
-    found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return found, (keys[found] >= wanted) & (keys[found] <= wanted | _LOW_HALF)
+        following = reached + matches
+        in_block = following < self._blocks[blocks[moving] + 1]
+        moved = cursors[moving[in_block]] & ~_LOW_HALF | self._place[following[in_block]]
+        return np.concatenate([moved, cursors[ranges(beyond, end - beyond)]])
