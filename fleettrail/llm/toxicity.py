@@ -27,6 +27,8 @@ _STEM_BYTES = (4, 5, 6, 7)
 _STEPS, _LEARNING_RATE = 300, 0.1
 # Log-likelihood ratios: the least for a cue, and that at which it is as likely real as chance.
 _MIN_EVIDENCE, _EVEN_EVIDENCE = 4.0, 6.0
+# A cue must take a text this far from the prior towards certainty; common words never do.
+_MIN_PURITY = 0.2
 # Training starts with these log-odds against a text without cues, and for one with a sure cue.
 _STARTING_ODDS = 4.0
 
@@ -70,7 +72,9 @@ def train_toxicity_model(
         F.count_if("unlabelled"),
         (F.count_if(reviewed) + 0.5) / (F.count(reviewed) + 1),
     ).first()
-    chosen = _select_cues(sample, confirmed, unlabelled, max_cues) if confirmed * unlabelled else {}
+    prior, chosen = prior or estimate, {}
+    if confirmed and unlabelled:
+        chosen = _select_cues(sample, confirmed, unlabelled, prior, max_cues)
     cues = HashTable.numbering(np.array(list(chosen), np.int64).view(np.uint64))
     if not chosen:
         return ToxicityModel(cues, np.empty(0), -np.inf)
@@ -91,7 +95,7 @@ def train_toxicity_model(
         np.unpackbits(packed, axis=1, count=cues.size),
         patterns["confirmed"].to_numpy(),
         patterns["unlabelled"].to_numpy(),
-        prior or estimate,
+        prior,
         trust=_sigmoid(np.array(list(chosen.values())) - _EVEN_EVIDENCE),
     )
     return ToxicityModel(cues, weights, bias)
@@ -178,7 +182,9 @@ def _families(texts: pa.Array) -> pa.Array:
     return pa.array(least, pa.uint64()).cast(pa.int64())
 
 
-def _select_cues(sample: DataFrame, confirmed: int, unlabelled: int, limit: int) -> dict:
+def _select_cues(
+    sample: DataFrame, confirmed: int, unlabelled: int, prior: float, limit: int
+) -> dict[int, float]:
     """Cues of two or more confirmed texts, with their log-likelihood ratio against equal rates."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,12 +204,13 @@ def _select_cues(sample: DataFrame, confirmed: int, unlabelled: int, limit: int)
 
     toxic, mixed = F.col("confirmed"), F.col("unlabelled")
     evidence = surprise(toxic, confirmed) + surprise(mixed, unlabelled)
+    least_share = prior + _MIN_PURITY * (1 - prior)
     chosen = (
         sample.select("text", "confirmed", "unlabelled")
         .mapInArrow(count, "cue long, confirmed double, unlabelled double")
         .groupBy("cue")
         .agg(F.sum(toxic).alias("confirmed"), F.sum(mixed).alias("unlabelled"))
-        .where((toxic >= 2) & (toxic / confirmed > mixed / unlabelled))
+        .where((toxic >= 2) & (prior * toxic / confirmed >= least_share * mixed / unlabelled))
         .select("cue", evidence.alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
     )
