@@ -65,13 +65,14 @@ def test_a_refresh_reads_only_its_sessions_days_and_rewrites_only_its_devices(sp
         return {"event_type": "NAVIGATION", "session_id": session_id(session), **place}
 
     history = [visit(1, "a", -9), visit(2, "a", -1), visit(3, "b", -1), visit(3, "b", 0)]
+    refresh(*history[:1])
     refresh(*history)
     # Made-up damage: a reader that opened this file would fail on its checksum.
     (old,) = Path(output).glob(f"reporting/activity/*/event_date={at(days=-9).date()}/part-*")
     old.write_text("damaged")
     assert refresh(*history, visit(2, "a", 0)).count() == 5
     assert tuples_of(spark.table("session_timeline"), F.max("step_no")) == [(2,)]
-    (changes,) = Path(output).glob("reports/device_usage_daily/changes=*")
+    changes = max(Path(output).glob("reports/device_usage_daily/changes=*"))
     assert tuples_of(spark.read.parquet(str(changes)), "directory_device_id") == [("a",)] * 2
 
 
