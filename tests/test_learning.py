@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from fleettrail.models import download_danger
 from fleettrail.plans import learning
 from fleettrail.vocabulary import LIVE_TYPES
 from tests.support import accepted, at, rows_of, session_id, table_rows, tuples_of
@@ -40,6 +41,13 @@ def test_held_out_verdicts_do_not_move_any_score(spark, data):
     assert [score for *_, score in rows + scored("safe")] == pytest.approx([rows[0][2]] * 6)
 
 
+def test_no_trait_is_left_without_a_weight(spark):
+    rows = [("train", number % 2, [f"domain={number}"]) for number in range(100)]
+    downloads = spark.createDataFrame(rows, "split string, label int, traits array<string>")
+    scored = download_danger.train(downloads, weights=8).transform(downloads)
+    assert [row.features.numNonzeros() for row in scored.collect()] == [1] * 100
+
+
 def test_suggested_users_beat_the_usual_user_of_the_device(spark, large_fleet_data, output):
     events = table_rows(large_fleet_data, "accepted_events")
     first_events = {}
