@@ -61,7 +61,7 @@ def requests_to_hunts(data_dir):
         ("user_device_correlation", "last_seen", "device_count"),
         ("recent_legacy_records", "time_generated", "recency_rank"),
     ):
-        for row in _result(hunt, data_dir, **tables):
+        for row in _result(hunt, data_dir, stored_activity=[], **tables):
             shown = {name: row.get(name) for name in subjects}
             yield {"hunt": hunt, **shown, "found_at": row[time], "figure": row[figure]}
 
