@@ -1,7 +1,7 @@
 """The two collectors, from unchecked requests to filled stores.
 
-A batch job calls `ingest` once, a stream once per micro-batch. Receipts are written last, so a
-load that has them is finished, and any other is completed by running it again.
+A batch job calls `ingest` with its new requests, a stream with each micro-batch. Receipts are
+written last, so a load that has them is finished, and any other is completed by running it again.
 """
 
 from http import HTTPStatus

@@ -122,7 +122,7 @@ def refused_event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse request bodies into typed events, and put malformed bodies into `quarantine`.
+    """Parse request bodies into typed events, and publish malformed bodies in `quarantine`.
 
     Returns a row per event with its place in the body, the declared fields, and the undeclared ones
     as `extra_names` and `extra_json`. One bad event makes its whole body malformed. Headers, rate

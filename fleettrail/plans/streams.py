@@ -1,6 +1,7 @@
 """Continuous jobs. Each returns its table once its feed is used up.
 
-Started again with the same `output_dir`, a job resumes without losing or doubling a row.
+Started again with the same `output_dir`, a job resumes without losing or doubling a row. A table
+that is replayed may have grown by later rows meanwhile; changed and earlier ones are refused.
 """
 
 from pyspark.sql import DataFrame, SparkSession
