@@ -30,6 +30,7 @@ from fleettrail.llm.arrays import (
     as_struct,
     changes,
     offsets_of,
+    owners_of,
     ranges,
     run_offsets,
     sums,
@@ -117,8 +118,9 @@ class _Steps:
         order = np.argsort(runs.anchor)
         anchors, rows = runs.anchor[order], runs.row[order]
         offsets = run_offsets(anchors)
-        # Exact if one row has the anchor; else too high at worst, which does no harm.
+        # Too high a count does no harm, and many runs in few documents must make an anchor hot too.
         documents = sums((changes(anchors) | changes(rows)).astype(np.int32), offsets)
+        documents += np.diff(offsets).astype(np.int32) // 8
         anchors = anchors[offsets[:-1]]
         return pack(number, anchors >> 32, tag=anchors.astype(np.int32), documents=documents)
 
@@ -131,7 +133,10 @@ class _Steps:
         return pack(number, senders[shared], tag=tags[shared], hot=hot)
 
     def send(self, number: int, shard: pa.Table, repeated: pa.Table) -> pa.Table:
-        """A fragment that an earlier document of the shard has too is `settled`, without bytes."""
+        """A fragment that an earlier document of the shard has too is `settled`.
+
+        It needs no bytes and need not meet its equals, so it passes through the shard's own bin.
+        """
         shard = _in_order(shard)
         texts, ids = Texts.of(shard["text"]), shard["doc_id"].fill_null(_LAST_ID).to_numpy()
         bins, tags, hot = unpack(repeated, "tag", "hot")
@@ -145,10 +150,11 @@ class _Steps:
         singles = self._single_windows(texts, runs.take(hot & ~settled))
         windows = self._bytes(texts, singles)
         runs = _Runs(*map(np.concatenate, zip(runs.take(whole), singles)))
-        order = np.argsort(runs.anchor >> 32, kind="stable")
-        settled = np.append(settled[whole], _collapse(windows, ids[singles.row])[2])[order]
+        settled = np.append(settled[whole], _collapse(windows, ids[singles.row])[2])
+        to = np.where(settled, number, (runs.anchor >> 32).view(np.int64))
+        order = np.argsort(to, kind="stable")
         fragments = pa.concat_arrays([fragments.take(whole), windows]).take(order)
-        runs, to = runs.take(order), runs.anchor[order] >> 32
+        runs, to, settled = runs.take(order), to[order], settled[order]
         parcels = pack(
             number,
             to,
@@ -221,7 +227,10 @@ class _Steps:
         return late
 
     def _runs(self, texts: Texts) -> _Runs:
-        """The longest runs of windows that have the same anchor."""
+        """Runs of windows that have the same anchor.
+
+        Only periodic text has long ones. They are cut into short runs, which are mostly equal.
+        """
         starts, minima = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         begins = np.zeros(len(texts.data) + 1, bool)
         begins[texts.offsets] = True
@@ -234,7 +243,12 @@ class _Steps:
         row = np.searchsorted(texts.offsets, start, "right") - 1
         following = np.append(start, len(texts.data))[1:]
         windows = np.minimum(following, texts.offsets[row + 1] - self.width + 1) - start
-        return _Runs(start, windows, row, self._anchors(hashes)).take(np.flatnonzero(windows > 0))
+        parts = -(-np.maximum(windows, 0) // self.width)
+        runs = _Runs(start, windows, row, self._anchors(hashes)).take(owners_of(parts))
+        done = ranges(0, parts) * self.width
+        return runs._replace(
+            start=runs.start + done, windows=np.minimum(runs.windows - done, self.width)
+        )
 
     def _single_windows(self, texts: Texts, runs: _Runs) -> _Runs:
         start, row = ranges(runs.start, runs.windows), np.repeat(runs.row, runs.windows)
