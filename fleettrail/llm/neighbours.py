@@ -2,7 +2,7 @@
 
 Spark range-partitions the vectors along each of several Hilbert curves, and each ordering is cut
 into pages of equal size. A query meets its own page and the next few on both sides, on every
-curve. The best of all those windows are merged and reranked on the original vectors.
+curve, in half precision. The best of all windows are merged and reranked on the original vectors.
 
 Equal vectors are one point of the index, so copies neither crowd a page nor hide other points.
 """
@@ -16,13 +16,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleettrail.llm.arrays import offsets_of
+from fleettrail.llm.arrays import offsets_of, ranges
 from fleettrail.llm.hilbert import Curves
+from fleettrail.llm.parcels import pack, unpack
 from fleettrail.llm.tasks import lot, share
+from fleettrail.llm.texts import Texts
 from fleettrail.scratch import materialize
 
 _PAIRS = "query long, point long, first_id long, score double"
 _POINT = ["point", "first_id", "embedding"]
+_STRETCHES = (
+    "to int, sender int, page array<long>, point array<long>, first_id array<long>, "
+    "asks array<boolean>, code array<binary>"
+)
+# This many consecutive pages of a curve are shuffled and searched together.
+_STRETCH_PAGES = 8
 # Spark's increasing ids hold the partition above this many bits of row number.
 _ROW_BITS = 33
 
@@ -120,8 +128,11 @@ def _exact_pairs(queries: pa.Table, points: DataFrame, keep: int, width: int) ->
     shared = share(points.sparkSession, queries)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking = _unit_rows(shared.value["embedding"], width)
         for batch in batches:
-            yield from _nearest(shared.value, pa.table(batch), keep, width).to_batches()
+            scores = asking @ _unit_rows(batch["embedding"], width).T
+            names = shared.value["point"], batch["point"], batch["first_id"]
+            yield from _nearest(scores, *(name.to_numpy() for name in names), keep).to_batches()
 
     return _best(points.select(*_POINT).mapInArrow(scan, _PAIRS), keep)
 
@@ -144,23 +155,41 @@ def _least_reach(pages: DataFrame, truth: DataFrame, recall: float) -> int:
 def _search_windows(
     points: DataFrame, pages: DataFrame, reach: int, last_page: int, keep: int, width: int
 ) -> DataFrame:
-    """The nearest points of each query in each page of its windows."""
-    places = pages.groupBy("point").agg(F.collect_list(F.struct("curve", "page")).alias("places"))
-    placed = points.join(places, "point").select(*_POINT, "asked", F.inline("places"))
-    page = F.col("page")
-    window = F.sequence(F.greatest(page - reach, F.lit(0)), F.least(page + reach, F.lit(last_page)))
-    probes = placed.where("asked").select(F.struct(*_POINT), "curve", F.explode(window))
-    return (
-        probes.toDF("probe", "probed_curve", "probed_page")
-        .groupBy("probed_curve", "probed_page")
-        .cogroup(placed.drop("asked").groupBy("curve", "page"))
-        .applyInArrow(
-            lambda asking, page: _nearest(
-                pa.Table.from_struct_array(asking["probe"]), page, keep, width
-            ),
-            _PAIRS,
-        )
-    )
+    """The nearest points of each query in each stretch of pages that its windows touch."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            halves = _unit_rows(batch["embedding"], width).astype(np.float16)
+            codes = pa.array([row.tobytes() for row in halves], pa.binary())
+            asking = np.flatnonzero(batch["asked"])
+            by_curve = batch["pages"].flatten().to_numpy().reshape(len(batch), -1).T
+            for curve, page in enumerate(by_curve):
+                low = np.maximum(page[asking] - reach, 0) // _STRETCH_PAGES
+                counts = np.minimum(page[asking] + reach, last_page) // _STRETCH_PAGES - low + 1
+                rows = np.append(np.arange(len(batch)), np.repeat(asking, counts))
+                yield from pack(
+                    curve,
+                    np.append(page // _STRETCH_PAGES, ranges(low, counts)),
+                    page=page[rows],
+                    point=batch["point"].take(rows),
+                    first_id=batch["first_id"].take(rows),
+                    asks=np.arange(len(rows)) >= len(batch),
+                    code=codes.take(rows),
+                ).to_batches()
+
+    def search(stretch: pa.Table) -> pa.Table:
+        _, page, point, first_id, asks = unpack(stretch, "page", "point", "first_id", "asks")
+        halves = Texts.of(pc.list_flatten(stretch["code"])).data.view(np.float16)
+        units = halves.reshape(-1, width).astype(np.float64)
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        scores = units[asks] @ units[~asks].T
+        scores[np.abs(page[asks, None] - page[~asks]) > reach] = -np.inf
+        return _nearest(scores, point[asks], point[~asks], first_id[~asks], keep)
+
+    in_order = F.sort_array(F.collect_list(F.col("curve").cast("long") * 2**32 + F.col("page")))
+    places = pages.groupBy("point").agg(F.transform(in_order, lambda x: x % 2**32).alias("pages"))
+    parcels = points.drop("ids").join(places, "point").mapInArrow(send, _STRETCHES)
+    return parcels.groupBy("sender", "to").applyInArrow(search, _PAIRS)
 
 
 def _rerank(
@@ -198,18 +227,18 @@ def _best(pairs: DataFrame, keep: int) -> DataFrame:
     return pairs.withColumn("place", place).where(F.col("place") <= keep)
 
 
-def _nearest(queries: pa.Table, points: pa.Table, keep: int, width: int) -> pa.Table:
-    points = points.sort_by("first_id")
-    scores = _unit_rows(queries["embedding"], width) @ _unit_rows(points["embedding"], width).T
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :keep]
-    return pa.table(
-        {
-            "query": np.repeat(queries["point"].to_numpy(), best.shape[1]),
-            "point": points["point"].take(best.ravel()),
-            "first_id": points["first_id"].take(best.ravel()),
-            "score": np.take_along_axis(scores, best, axis=1).ravel(),
-        }
-    )
+def _nearest(
+    scores: np.ndarray, queries: np.ndarray, points: np.ndarray, first_ids: np.ndarray, keep: int
+) -> pa.Table:
+    """Each row's `keep` highest finite scores; ties go to the smaller id."""
+    last = min(keep, len(points))
+    least = np.partition(scores, -last, axis=1)[:, -last, None]
+    row, column = np.nonzero((scores >= least) & np.isfinite(scores))
+    ranked = np.lexsort((first_ids[column], -scores[row, column], row))
+    best = ranked[ranges(0, np.bincount(row)) < keep]
+    row, column = row[best], column[best]
+    pairs = queries[row], points[column], first_ids[column], scores[row, column]
+    return pa.table(list(pairs), ["query", "point", "first_id", "score"])
 
 
 def _unit_rows(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
