@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.llm.arrays import as_struct, ranges
@@ -78,7 +78,7 @@ def train_language_model(
         .withColumn("text", F.explode(F.array("text", F.substring("text", start, length))))
         .repartition(examples.sparkSession.sparkContext.defaultParallelism, "text")
     )
-    packed = _choose_landmarks(sample, landmarks)
+    packed = _choose_landmarks(sample, [min(n, per_language) for n in sizes.values()], landmarks)
     coefficients = _solve(sample, packed, len(languages), ridge)
     return LanguageModel(languages, coefficients.T.astype(np.float32) @ _unit_rows(packed))
 
@@ -103,16 +103,15 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _choose_landmarks(sample: DataFrame, count: int) -> np.ndarray:
-    """The presence bits of `count` examples, taken from the languages in turn."""
+def _choose_landmarks(sample: DataFrame, sizes: list[int], count: int) -> np.ndarray:
+    """The presence bits of `count` examples, about equally many of each language."""
 
     def pack(texts: pa.Array) -> pa.Array:
         rows = (row for block in _presence(texts) for row in np.packbits(block > 0, axis=1))
         return pa.array([row.tobytes() for row in rows], pa.binary())
 
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(lot(F.lit(1), "text")))
-    chosen = sample.withColumn("turn", turn).where(F.col("turn") <= count)
-    bits = chosen.orderBy("turn", "label").limit(count).select(per_text(pack, "binary")).collect()
+    turn = lot(F.lit(1), "text") * F.get(F.lit(sizes), F.col("label"))
+    bits = sample.orderBy(turn).limit(count).select(per_text(pack, "binary")).collect()
     return np.array([np.frombuffer(row[0], np.uint8) for row in bits])
 
 
