@@ -22,8 +22,10 @@ from tests.support import (
     write_tables,
 )
 
-# These chain other jobs or repair stores, and have tests of their own reruns.
-TESTED_ELSEWHERE = re.compile("requests_to_.*|.*_repair|.*_import|(raw|normalized)_backfill")
+# These chain other jobs, repair stores or keep only sketches, and have tests of their own reruns.
+TESTED_ELSEWHERE = re.compile(
+    "requests_to_.*|.*_repair|.*_import|(raw|normalized)_backfill|approx_rolling_active_users"
+)
 WRITING_JOBS = [
     name
     for name, job in JOBS.items()
@@ -39,7 +41,7 @@ GROWING = {
 }
 ZONES = {"raw": RawZone, "normalized": NormalizedZone, "legacy": LegacyLandingZone}
 # Bookkeeping and partial sums, which rightly depend on where the input was cut; and no tables.
-UNCOMPARED = re.compile("intake/.*|replay.*|seed|appended|buckets|sketches|model|reporting")
+UNCOMPARED = re.compile("intake/.*|replay.*|seed|appended|buckets|model|reporting")
 
 
 @pytest.fixture(scope="module")
@@ -118,6 +120,15 @@ def test_events_that_only_one_of_two_stores_has_are_refused(spark, data, output)
         JOBS["reporting_store_load"](spark, data(accepted_events=events), output)
 
 
+def test_a_day_that_comes_in_overlapping_parts_is_sketched_once(spark, data, output):
+    job, events = JOBS["approx_rolling_active_users"], accepted(*({"user_email": u} for u in "aba"))
+    for part in events[:1], events[:1], events[:2], events[1:]:
+        result = job(spark, data(accepted_events=part), output)
+    assert tuples_of(result, "event_count", "approx_users_1d") == [(3, 2)]
+    with pytest.raises(InputConflict, match="other values"):
+        job(spark, data(accepted_events=accepted({"user_email": "corrected"})), output)
+
+
 def test_a_stream_refuses_a_row_that_lies_behind_it(spark, data, output):
     events = accepted({}, {})
     JOBS["stream_replay_dedup"](spark, data(accepted_events=events[1:]), output)
