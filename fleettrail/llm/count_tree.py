@@ -28,11 +28,12 @@ class CountTree:
     """Links sets, each a sorted array of hashes, whose Jaccard similarity reaches `percent`.
 
     `classes` labels the sets that are connected so far. Pairs within a class are skipped, whole
-    boxes at a time, so n copies cost about n verifications.
+    boxes at a time, so n copies cost about n verifications. With `every_link`, classes never merge
+    and no pair is skipped for that reason.
     """
 
-    def __init__(self, sets: Sequence[np.ndarray], percent: int):
-        self._sets, self._percent = sets, percent
+    def __init__(self, sets: Sequence[np.ndarray], percent: int, every_link: bool = False):
+        self._sets, self._percent, self._every_link = sets, percent, every_link
         self._sizes = np.array([len(members) for members in sets])
         # About one group per member: with far fewer, differences would cancel within the groups.
         groups = min(1 << int(self._sizes.mean() * 0.75).bit_length(), _MAX_GROUPS)
@@ -45,7 +46,7 @@ class CountTree:
     def join(
         self, left: np.ndarray, right: np.ndarray | None = None
     ) -> Iterator[tuple[int, int, float]]:
-        """The links that merge classes, between two lists of sets or within one."""
+        """The links across classes, between two lists of sets or within one."""
         root = self._build(left)
         pending = [(root, root if right is None else self._build(right))]
         while pending:
@@ -91,7 +92,8 @@ class CountTree:
             both = np.sort(np.concatenate([self._sets[a], self._sets[b]]), kind="stable")
             overlap = np.count_nonzero(both[1:] == both[:-1])
             if self._suffices(overlap, len(both)):
-                self.classes[self.classes == self.classes[b]] = self.classes[a]
+                if not self._every_link:
+                    self.classes[self.classes == self.classes[b]] = self.classes[a]
                 yield a, b, overlap / (len(both) - overlap)
 
     def _suffices(self, overlap, total_size):

@@ -11,6 +11,8 @@ agree wholly in all but d of their groups. A group's content is its signature.
    pivot and is joined in an R-tree. This connects a large group of near copies in linear time.
 4. Where a block has several chunks, the nodes that did not reach the pivot are joined with all
    others of the block, tile against tile, again in R-trees.
+
+When every link is asked for, and not only the groups, there are no pivots and all tiles meet.
 """
 
 from collections.abc import Iterator
@@ -56,7 +58,7 @@ class JaccardJoin(NamedTuple):
 
     Members: `doc_id`, `n_shingles`, `component_id`, the least id that links reach, and `set_id`,
     the least id with the same set. Links: two such set ids, `left_id` and `right_id`, and their
-    `similarity`. They are enough to span each group, and are not all of its pairs.
+    `similarity`.
     """
 
     members: DataFrame
@@ -64,7 +66,11 @@ class JaccardJoin(NamedTuple):
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, chunk_weight: int = 1 << 15
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    chunk_weight: int = 1 << 15,
+    every_link: bool = False,
 ) -> JaccardJoin:
     """Link documents whose sets of shingles have `percent` of their union in common.
 
@@ -73,9 +79,16 @@ def jaccard_join(
     with nothing. Repeated rows each get their result, and a null id is a component's id only if
     it has no other. Other columns are ignored, and no rows give no rows. `chunk_weight`, in
     shingles, sizes the work of a task and does not change the groups.
+
+    By default the links just span each group. With `every_link` they are all links between
+    distinct sets, and members gain `n_links`: how many other rows, copies included, link with the
+    row directly. Equal sets are never paired, but the work is quadratic in a group's others.
     """
+    shingling = _Shingling(shingle_words, percent, every_link)
     with shuffles_freed_early(docs.sparkSession):
-        members, nodes, links = _group(docs, _Shingling(shingle_words, percent), chunk_weight)
+        members, nodes, links = _group(docs, shingling, chunk_weight)
+        if every_link:
+            members = _with_link_counts(members, nodes, links)
     ids = nodes.select("node", "document.doc_id")
     return JaccardJoin(
         members.select(
@@ -83,6 +96,7 @@ def jaccard_join(
             F.col("size").alias("n_shingles"),
             F.col("leader.doc_id").alias("component_id"),
             F.col("first_copy.doc_id").alias("set_id"),
+            *(["n_links"] if every_link else []),
         ),
         links.join(ids.toDF("a", "left_id"), "a")
         .join(ids.toDF("b", "right_id"), "b")
@@ -106,6 +120,7 @@ def drop_near_duplicates(
 class _Shingling:
     words: int
     percent: int
+    every_link: bool = False
 
     def __post_init__(self):
         if self.words < 1 or not 0 < self.percent <= 100:
@@ -183,7 +198,7 @@ class _Shingling:
         )
         bounds = np.unique(np.concatenate([run_offsets(part) for part in (block, low, high)]))
         for start, end in zip(bounds, bounds[1:]):
-            tree = CountTree(sets[start:end], self.percent)
+            tree = CountTree(sets[start:end], self.percent, self.every_link)
             core = np.flatnonzero(in_core[start:end])
             tree.classes[core] = -1
             tiles = tile[start:end]
@@ -245,6 +260,25 @@ def _group(
     return members, nodes, links
 
 
+def _with_link_counts(members: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add `n_links`: the other rows of a row's own set, and all rows of the sets linked with it."""
+    copies = materialize(
+        members.groupBy("first_copy")
+        .agg(F.count("*").alias("copies"))
+        .join(nodes.select("node", F.col("document").alias("first_copy")), "first_copy")
+    )
+    partners = links.select("a", "b").union(links.select("b", "a")).distinct()
+    reached = (
+        partners.toDF("node", "partner")
+        .join(copies.select(F.col("node").alias("partner"), "copies"), "partner")
+        .groupBy("node")
+        .agg(F.sum("copies").alias("reached"))
+    )
+    n_links = (F.col("copies") - 1 + F.coalesce("reached", F.lit(0))).alias("n_links")
+    counts = materialize(copies.join(reached, "node", "left").select("first_copy", n_links))
+    return members.join(counts, "first_copy", "left").fillna({"n_links": 0})
+
+
 def _shared_signatures(sets: DataFrame) -> DataFrame:
     """Each `node` of every `signature` that several have; the `first_holder`'s row counts them.
 
@@ -325,6 +359,9 @@ def _blocks(sets: DataFrame, nodes: DataFrame, shingling: _Shingling) -> DataFra
 
 def _link(placed: DataFrame, shingling: _Shingling, chunk_weight: int) -> DataFrame:
     """Links between nodes `a` and `b` that connect all that is connected within a block."""
+    if shingling.every_link:
+        # Tiles as small as chunks, because a cell can now return a link for each of its pairs.
+        return _join_tiles(placed.withColumn("in_core", F.lit(False)), shingling, chunk_weight)
     tile_weight = chunk_weight * _CHUNKS_PER_TILE
     blocks = materialize(
         placed.groupBy("block").agg(
@@ -351,6 +388,11 @@ def _link(placed: DataFrame, shingling: _Shingling, chunk_weight: int) -> DataFr
         .join(cores.withColumn("in_core", F.lit(True)), ["block", "node"], "left")
         .fillna({"in_core": False})
     )
+    return links.union(_join_tiles(sided, shingling, tile_weight))
+
+
+def _join_tiles(sided: DataFrame, shingling: _Shingling, tile_weight: int) -> DataFrame:
+    """Join the nodes that are not `in_core` with all others of their block."""
     in_core = F.col("in_core")
     tile_counts = materialize(
         sided.groupBy("block")
@@ -358,6 +400,7 @@ def _link(placed: DataFrame, shingling: _Shingling, chunk_weight: int) -> DataFr
             _parts(~in_core, tile_weight).alias("loose"), _parts(in_core, tile_weight).alias("core")
         )
         .where(F.col("loose") > 0)
+        .fillna({"core": 0})
     )
     # The core's tiles follow the others, and need not meet each other.
     loose, core = F.col("loose"), F.col("core")
@@ -367,7 +410,7 @@ def _link(placed: DataFrame, shingling: _Shingling, chunk_weight: int) -> DataFr
         .withColumn("partner", F.explode(_up_to(F.when(in_core, loose).otherwise(loose + core))))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
     )
-    return links.union(_join_cells(in_tiles, shingling, tile_weight))
+    return _join_cells(in_tiles, shingling, tile_weight)
 
 
 def _join_cells(cells: DataFrame, shingling: _Shingling, task_weight: int) -> DataFrame:

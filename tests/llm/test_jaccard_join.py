@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,24 @@ def test_groups_are_those_of_all_pairs(spark, n, percent, chunk_weight):
         assert linked(sets[left], sets[right], percent)
 
 
+def test_every_link_is_returned_and_counted_on_request(spark):
+    rows = [*enumerate(families(7), 100), *AWKWARD_ROWS, (9, "ONE\n"), (10, LONG_TEXT + " more")]
+    sets = [frozenset(shingles(text, 3)) for _, text in rows]
+    pairs = [
+        (a, b)
+        for a, b in itertools.combinations(range(len(rows)), 2)
+        if not sets[a].isdisjoint(sets[b]) and linked(sets[a], sets[b], 90)
+    ]
+    counts = Counter(itertools.chain(*pairs))
+    result = jaccard_join(documents(spark, rows, *CLASHING), 3, 90, 1 << 13, every_link=True)
+    expected = ordered((key, counts[number]) for number, (key, _) in enumerate(rows))
+    assert tuples(result.members, "doc_id", "n_links") == expected
+    by_id = {key: own for (key, _), own in zip(rows, sets)}
+    found = Counter(frozenset((by_id[a], by_id[b])) for a, b, _ in result.links.collect())
+    assert found == {frozenset((sets[a], sets[b])): 1 for a, b in pairs if sets[a] != sets[b]}
+    assert len(found) > len(rows)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90, 100])
 def test_every_linked_pair_shares_more_signatures_than_it_may_give_up(percent):
     shingling, texts = _Shingling(3, percent), families(percent)[:250]
@@ -108,8 +127,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert tuples(kept) == ordered((*row, *["mine"] * len(CLASHING)) for row in set(AWKWARD_ROWS))
 
 
-def test_no_rows(spark):
-    assert jaccard_join(documents(spark, [])).members.count() == 0
+@pytest.mark.parametrize("every_link", [False, True])
+def test_no_rows(spark, every_link):
+    assert jaccard_join(documents(spark, []), every_link=every_link).members.count() == 0
 
 
 def test_the_job_agrees_with_its_sql(spark, corpus_data):
