@@ -1,7 +1,7 @@
 """The two collectors, from unchecked requests to filled stores.
 
 A batch job calls `ingest` with its new requests, a stream with each micro-batch. Receipts are
-written last, so a load that has them is finished, and any other is completed by running it again.
+published last, so a load that has them is finished, and any other is completed by running it again.
 """
 
 from http import HTTPStatus
@@ -32,6 +32,7 @@ from fleettrail.sinks.errors import HUNTING_FAILURE, ErrorTable
 from fleettrail.sinks.hunting_store import legacy_hunting_table
 from fleettrail.sinks.isolation import attempt
 from fleettrail.sinks.landing import LegacyLandingZone
+from fleettrail.sinks.loads import published_together
 from fleettrail.sinks.tables import AppendTable, SnapshotTable
 from fleettrail.vocabulary import UNKNOWN_CLIENT
 
@@ -75,11 +76,6 @@ class Collector:
             judged = admit(requests, self._settings, self._rules, limiter)
             rows = materialize(file_events(flatten_requests(judged)))
             delivered = self.stores.deliver(rows.where(is_admitted()), load_id, BODY_ORDER)
-            run_together(
-                self.stores.spark,
-                lambda: log_refusals(self.stores.errors, rows, f"{load_id}-refused"),
-                lambda: self._levels.replace(limiter.levels(), load_id),
-            )
             receipts = (
                 delivered.withColumn("status", F.lit(HTTPStatus.ACCEPTED.value))
                 .unionByName(
@@ -88,7 +84,13 @@ class Collector:
                 )
                 .fillna(0)
             )
-            self.receipts.append(receipts, load_id)
+            with published_together(self.receipts):
+                run_together(
+                    self.stores.spark,
+                    lambda: log_refusals(self.stores.errors, rows, f"{load_id}-refused"),
+                    lambda: self._levels.replace(limiter.levels(), load_id),
+                    lambda: self.receipts.append(receipts, load_id),
+                )
 
 
 class LegacyCollector:

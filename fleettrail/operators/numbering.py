@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,17 +33,11 @@ def number_rows(
         blocks = blocks.withColumn(name, F.sum(weight).over(so_far) - F.col(weight))
         start, size = F.lit(0), F.sum(weight)
 
-    # One row per shuffle partition is collected and broadcast, whatever the size of the data.
+    # One number per shuffle partition is collected and put in the plan, at any size of the data.
     shifts = {}
     for block, block_start, block_size in sorted(blocks.groupBy(_BLOCK).agg(start, size).collect()):
         shifts[block] = first - block_start
         first += block_size
-    shift_table = rows.sparkSession.createDataFrame(
-        pa.table(
-            [pa.array(shifts.keys(), pa.int32()), pa.array(shifts.values(), pa.int64())],
-            names=[_BLOCK, "_shift"],
-        )
-    )
-    return blocks.join(F.broadcast(shift_table), _BLOCK).select(
-        *rows.columns, (F.col(name) + F.col("_shift")).alias(name)
-    )
+    listed = ", ".join(f"{shifts.get(block, 0)}L" for block in range(max(shifts, default=0) + 1))
+    shift = F.expr(f"array({listed})[{_BLOCK}]")
+    return blocks.select(*rows.columns, (F.col(name) + shift).alias(name))

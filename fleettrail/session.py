@@ -16,6 +16,9 @@ STATE_SETTINGS = {
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # A megabyte of shuffled events can be hundreds of files to write: too much for one core
+    # while others idle. Stages with enough data for all cores are not affected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The default encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Jobs and micro-batches repeat their plans; this lets them share the code compiled for those.

@@ -17,6 +17,7 @@ from fleettrail.sinks.errors import HUNTING_FAILURE, REPORTING_FAILURE, ErrorTab
 from fleettrail.sinks.hunting_store import hunting_table
 from fleettrail.sinks.isolation import DailyOutage, attempt, is_down
 from fleettrail.sinks.landing import NormalizedZone, RawZone
+from fleettrail.sinks.loads import published_together
 from fleettrail.sinks.reporting_store import ReportingStore
 
 ALL_STORES = ("raw", "normalized", "sessions", "activity", "hunting")
@@ -74,9 +75,14 @@ class EventStores:
         The events come from `file_events`, best materialized since every store reads them. Their
         column `storable` is false for those that the reporting store refuses.
         """
-        self.raw.land(events, load_id)
         records = normalize(events)
-        self.normalized.land(records, load_id)
+        # Both zones are written at once, but no record appears before its raw line has.
+        with published_together(self.normalized):
+            run_together(
+                self.spark,
+                lambda: self.raw.land(events, load_id),
+                lambda: self.normalized.land(records, load_id),
+            )
 
         def write_reporting() -> None:
             if self._reporting_switch.enabled:

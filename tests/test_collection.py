@@ -13,6 +13,7 @@ from fleettrail.schemas import EVENT_FIELDS, NORMALIZED_FIELDS
 from fleettrail.sinks.delivery import EventStores
 from fleettrail.sinks.isolation import DailyOutage, attempt
 from fleettrail.sinks.landing import NormalizedZone, RawZone
+from fleettrail.sinks.loads import LoadedFolder
 from fleettrail.sinks.tables import read_published
 from fleettrail.sources.tables import read_table
 from tests import brute_force
@@ -149,6 +150,15 @@ def test_delivery_stops_if_the_files_cannot_be_written(spark, data, output, brok
     stores = EventStores(spark, output)
     assert not stores.normalized.loads() and not stores.hunting.loads()
     assert not stores.reporting.sessions.loads()
+    assert bool(stores.raw.loads()) == (broken == "normalized")
+
+
+def test_a_load_has_no_receipts_until_its_bucket_levels_are_stored(spark, no_data, output):
+    block_folder(f"{output}/buckets")
+    with pytest.raises(Exception, match="buckets"):
+        collection.ingest_requests(spark, no_data, output)
+    assert LoadedFolder(spark, f"{output}/hunting").loads()
+    assert not LoadedFolder(spark, f"{output}/receipts").loads()
 
 
 def test_stores_that_are_switched_off_are_no_error(spark, data, output):
