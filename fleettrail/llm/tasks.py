@@ -12,6 +12,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleettrail.llm.parcels import shuffle_partitions
 from fleettrail.llm.texts import slices
 
 MAX_SHARED_BYTES = 256 << 20
@@ -88,8 +89,10 @@ def sum_over_tasks(
             yield pa.record_batch({"start": [at], "chunk": [chunk.tobytes()]})
 
     total = np.zeros(length)
-    added = rows.mapInArrow(scatter, schema).repartition("start").mapInArrow(add, schema)
-    for start, chunk in added.collect():
+    # Dealt in turn: with about as many chunks as partitions, hashing would give some task several.
+    number = (F.col("start") / _CHUNK_VALUES).cast("int")
+    dealt = rows.mapInArrow(scatter, schema).repartitionById(shuffle_partitions(rows), number)
+    for start, chunk in dealt.mapInArrow(add, schema).collect():
         total[start : start + _CHUNK_VALUES] = np.frombuffer(chunk)
     return total
 
