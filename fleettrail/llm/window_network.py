@@ -2,16 +2,20 @@
 
 The neighbours' embeddings are joined and pass one hidden layer. The output is an exact softmax in
 two steps, a class of words and then a word of that class, which costs a fraction of a flat one.
+Words are numbered by frequency and classes grow along that order, so common words have few rivals.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 
-from fleettrail.llm.arrays import run_offsets
+from fleettrail.llm.arrays import owners_of, run_offsets
 
-_EMBEDDING, _HIDDEN, _CLASS_SIZE = 16, 32, 128
+_EMBEDDING, _HIDDEN = 16, 32
+# Class c starts at this multiple of c * c. Under Zipf's law that needs about the fewest logits.
+_CLASS_GROWTH = 3
 
 
 class WindowNetwork:
@@ -19,33 +23,35 @@ class WindowNetwork:
 
     def __init__(self, counts: np.ndarray, inputs: int, neighbours: int, seed: int):
         """Start as the unigram model of `counts`, given `neighbours` ids below `inputs`."""
-        classes = -(-len(counts) // _CLASS_SIZE)
+        classes = math.isqrt((len(counts) - 1) // _CLASS_GROWTH) + 1
+        self._starts = np.minimum(_CLASS_GROWTH * np.arange(classes + 1) ** 2, len(counts))
+        self._class_of = owners_of(np.diff(self._starts)).astype(np.uint16)
         self._shapes = {
             "embedding": (inputs, _EMBEDDING),
             "hidden": (neighbours * _EMBEDDING, _HIDDEN),
             "hidden_bias": (_HIDDEN,),
-            "class": (_HIDDEN, classes),
+            "class": (classes, _HIDDEN),
             "class_bias": (classes,),
-            "word": (classes, _HIDDEN, _CLASS_SIZE),
-            "word_bias": (classes, _CLASS_SIZE),
+            "word": (len(counts), _HIDDEN),
+            "word_bias": (len(counts),),
         }
         self.weights = np.zeros(sum(map(math.prod, self._shapes.values())), np.float32)
         layers, rng = self._layers(self.weights), np.random.default_rng(seed)
         layers["embedding"][:] = rng.normal(0, 0.1, layers["embedding"].shape)
         layers["hidden"][:] = rng.normal(0, len(layers["hidden"]) ** -0.5, layers["hidden"].shape)
-        padded = np.pad(counts.astype(float), (0, -len(counts) % _CLASS_SIZE), constant_values=1e-9)
-        by_class = padded.reshape(classes, _CLASS_SIZE)
-        layers["class_bias"][:] = np.log(by_class.sum(axis=1) / padded.sum())
-        layers["word_bias"][:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        by_class = np.bincount(self._class_of, counts)
+        layers["class_bias"][:] = np.log(by_class / by_class.sum())
+        layers["word_bias"][:] = np.log(counts / by_class[self._class_of])
 
     def log_probs(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The log-probability of each word, given its row of neighbours."""
         layers = self._layers(self.weights)
         _, hidden = _encode(layers, contexts)
         total = np.zeros(len(words))
-        for rows, matrix, bias, truth in _outputs(layers, words):
-            logits, odds, norms = _softmax(hidden[rows], matrix, bias)
-            total[rows] += logits[truth, np.arange(len(truth))] - np.log(norms)
+        for rows, matrix, bias, truth in self._outputs(words, layers):
+            logits = _logits(hidden[rows], matrix, bias)
+            right = logits[truth]
+            total[rows] += right - np.log(np.exp(logits, out=logits).sum(axis=0))
         return total
 
     def gradient(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -54,19 +60,31 @@ class WindowNetwork:
         layers, slopes = self._layers(self.weights), self._layers(gradient)
         joined, hidden = _encode(layers, contexts)
         at_hidden = np.zeros_like(hidden)
-        outputs = zip(_outputs(layers, words), _outputs(slopes, words))
+        outputs = zip(self._outputs(words, layers), self._outputs(words, slopes))
         for (rows, matrix, bias, truth), (_, at_matrix, at_bias, _) in outputs:
-            _, errors, norms = _softmax(inputs := hidden[rows], matrix, bias)
-            errors /= norms
-            errors[truth, np.arange(len(truth))] -= 1
-            at_matrix[:], at_bias[:] = inputs.T @ errors.T, errors.sum(axis=1)
-            at_hidden[rows] += errors.T @ matrix.T
+            errors = np.exp(_logits(inputs := hidden[rows], matrix, bias))
+            errors /= errors.sum(axis=0)
+            errors[truth] -= 1
+            at_matrix[:], at_bias[:] = errors @ inputs, errors.sum(axis=1)
+            at_hidden[rows] += errors.T @ matrix
         at_hidden *= 1 - hidden * hidden
         slopes["hidden"][:], slopes["hidden_bias"][:] = joined.T @ at_hidden, at_hidden.sum(axis=0)
         cells = (contexts[:, :, None] * _EMBEDDING + np.arange(_EMBEDDING)).ravel()
         np.add.at(slopes["embedding"].ravel(), cells, (at_hidden @ layers["hidden"].T).ravel())
         return gradient
 
+    def _outputs(self, words: np.ndarray, layers: dict[str, np.ndarray]) -> Iterator[tuple]:
+        """Each softmax that the words need: its rows, matrix, bias and right answers' cells."""
+        classes, columns = self._class_of[words], np.arange(len(words))
+        yield slice(None), layers["class"], layers["class_bias"], (classes, columns)
+        order = np.argsort(classes, kind="stable")
+        places, bounds = (words - self._starts[classes])[order], run_offsets(classes[order])
+        for low, high in itertools.pairwise(bounds.tolist()):
+            number = int(classes[order[low]])
+            own = slice(self._starts[number], self._starts[number + 1])
+            truth = places[low:high], columns[: high - low]
+            yield order[low:high], layers["word"][own], layers["word_bias"][own], truth
+
     def _layers(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         parts = np.split(vector, np.cumsum([math.prod(shape) for shape in self._shapes.values()]))
         return {name: part.reshape(self._shapes[name]) for name, part in zip(self._shapes, parts)}
@@ -74,25 +92,14 @@ class WindowNetwork:
 
 def _encode(layers: dict[str, np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     joined = layers["embedding"].take(contexts, axis=0).reshape(len(contexts), -1)
-    return joined, np.tanh(joined @ layers["hidden"] + layers["hidden_bias"])
-
-
-def _outputs(layers: dict[str, np.ndarray], words: np.ndarray) -> Iterator[tuple]:
-    """Each softmax that the words need: its rows, matrix, bias and right answers."""
-    classes, places = np.divmod(words, _CLASS_SIZE)
-    yield slice(None), layers["class"], layers["class_bias"], classes
-    order = np.argsort(classes.astype(np.uint16), kind="stable")
-    for rows in np.split(order, run_offsets(classes[order])[1:-1]):
-        own = classes[rows[0]]
-        yield rows, layers["word"][own], layers["word_bias"][own], places[rows]
+    hidden = joined @ layers["hidden"]
+    hidden += layers["hidden_bias"]
+    return joined, np.tanh(hidden, out=hidden)
 
 
-def _softmax(
-    hidden: np.ndarray, matrix: np.ndarray, bias: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Logits, their exponentials and those sums; a column per row, which NumPy reduces faster."""
-    logits = matrix.T @ hidden.T
+def _logits(hidden: np.ndarray, matrix: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Logits less their maximum; a column per row of `hidden`, which NumPy reduces faster."""
+    logits = matrix @ hidden.T
     logits += bias[:, None]
     logits -= logits.max(axis=0)
-    odds = np.exp(logits)
-    return logits, odds, odds.sum(axis=0)
+    return logits
