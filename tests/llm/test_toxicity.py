@@ -82,3 +82,18 @@ def test_the_job_is_accurate_on_held_out_documents(spark, large_corpus_data, sam
     for toxic, least in ((1, 0.8), (0, 0.97)):
         own = [rows[label["doc_id"]] for label in held_out if label["toxic"] == toxic]
         assert np.mean([row.predicted == toxic for row in own]) >= least
+
+
+TOO_FEW_EXAMPLES = pytest.mark.xfail(
+    reason="kinds of toxicity with two or three confirmed examples are not learned",
+    raises=AssertionError,
+    strict=True,
+)
+
+
+@pytest.mark.parametrize("toxic, least", [pytest.param(1, 0.8, marks=TOO_FEW_EXAMPLES), (0, 0.97)])
+def test_the_job_is_accurate_on_a_small_corpus(spark, corpus_data, sample_table, toxic, least):
+    truth = {label["doc_id"]: label["toxic"] for label in sample_table("labels")}
+    rows = toxicity_scores(spark, corpus_data).where("held_out").collect()
+    own = [row for row in rows if truth.get(row.doc_id) == toxic]
+    assert np.mean([row.predicted == toxic for row in own]) >= least
