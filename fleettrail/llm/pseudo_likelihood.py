@@ -2,8 +2,13 @@
 
 Each word in turn is masked and predicted from both sides; the sum of the log-probabilities tells
 how much a document is like the corpus. Words are parted by ASCII white space, with A to Z in lower
-case. A word outside the vocabulary is predicted as unknown and then spelled out by a model of byte
-pairs, so that gibberish is not cheap.
+case.
+
+The vocabulary holds every word of a minimum count that documents share, and so grows with the
+corpus. The network predicts a frequent word directly. Of any other word it predicts the group,
+which the first two bytes tell. Within its group, a word of the vocabulary's tail is as likely as
+its count says; the tail stays in a table that is joined with the texts' words. Only a word outside
+the vocabulary is spelled out, by a model of byte pairs, so that gibberish is not cheap.
 """
 
 import copy
@@ -11,111 +16,171 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleettrail.llm.arrays import as_struct, offsets_of, ranges, sums
+from fleettrail.llm.arrays import as_lists, as_struct, distinct, offsets_of, ranges, sums
 from fleettrail.llm.hashing import HashTable, combine, hash_spans, uniform
-from fleettrail.llm.tasks import per_text, share, sum_over_tasks, text_slices, valid_text
+from fleettrail.llm.tasks import (
+    per_text,
+    share,
+    shuffles_freed_early,
+    sum_over_tasks,
+    text_slices,
+    valid_text,
+)
 from fleettrail.llm.texts import Spans, spaced_words
 from fleettrail.llm.window_network import WindowNetwork
+from fleettrail.scratch import materialize
 
-_UNKNOWN = 0
-# As a neighbour, an unknown word is one of these many hashes of its last three bytes.
-_ENDINGS = 1024
+# An infrequent word is predicted as one of these many groups; the frequent words' ids follow them.
+_GROUPS = 32 * 32
+# As a neighbour, an infrequent word is one of these many hashes of its last three bytes.
+_ENDINGS = _GROUPS
 _BYTE_PAIRS = 256 * 256
 _TRAINING_BATCH, _SCORING_BATCH = 1024, 4096
 _LEARNING_RATE = 0.1
 
 
 class MaskedModel:
-    """A vocabulary of word hashes with their `counts`, the network, and the spelling model."""
+    """The network over the frequent `words`, the spelling model, and the vocabulary's `tail`.
+
+    `counts` are those of the groups and then of the words. `tail` has a row for every other word
+    of the vocabulary: its hash `word`, and the `gain` in log-probability over spelling it out.
+    """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, unknown: int, window: int, seed: int):
-        self._vocabulary = HashTable.numbering(words)
-        self._first_ending, self._window = len(words) + 1, window
-        self._edge = self._first_ending + _ENDINGS
+    def __init__(
+        self,
+        words: np.ndarray,
+        counts: np.ndarray,
+        spelling: "_Spelling",
+        tail: DataFrame,
+        window: int,
+        seed: int,
+    ):
+        self._frequent, self._spelling, self.tail = HashTable.numbering(words), spelling, tail
+        self._edge, self._window = len(counts), window
         self._sides = np.delete(np.arange(-window, window + 1), window)
-        counts = np.append(unknown + 1, counts)
-        self.network = WindowNetwork(counts, self._edge + 1, 2 * window, seed)
-        self.pair_counts = np.full(_BYTE_PAIRS, 0.1)
+        by_count = np.argsort(-counts, kind="stable")
+        self._ranks = np.argsort(by_count)
+        self.network = WindowNetwork(counts[by_count], self._edge + 1, 2 * window, seed)
+
+    def __getstate__(self) -> dict:
+        """Tasks get the model without its table."""
+        return self.__dict__ | {"tail": None}
 
     def score(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's `total` before any gains, and the `infrequent` words that may bring some."""
         words = spaced_words(texts)
-        ids, line, places = self._read(words, words.hashes())
+        ids, line, places = self._read(words, hashes := words.hashes())
         log_probs = np.empty(len(ids))
         for at in range(0, len(ids), _SCORING_BATCH):
             some = slice(at, at + _SCORING_BATCH)
             contexts = line[places[some, None] + self._sides]
-            log_probs[some] = self.network.log_probs(contexts, ids[some])
-        counts = self.pair_counts.reshape(256, 256)
-        spelling = np.log(counts / counts.sum(axis=1, keepdims=True)).ravel()
-        pairs, offsets = _byte_pairs(words, ids == _UNKNOWN)
-        log_probs[ids == _UNKNOWN] += sums(spelling[pairs], offsets)
-        return as_struct(n_tokens=np.diff(words.offsets), total=sums(log_probs, words.offsets))
+            log_probs[some] = self.network.log_probs(contexts, self._ranks[ids[some]])
+        infrequent = np.flatnonzero(ids < _GROUPS)
+        log_probs[infrequent] += self._spelling.log_probs(words, infrequent)
+        return as_struct(
+            n_tokens=np.diff(words.offsets),
+            total=sums(log_probs, words.offsets),
+            infrequent=as_lists(
+                hashes[infrequent].view(np.int64), np.searchsorted(infrequent, words.offsets)
+            ),
+        )
 
     def learn(self, batches: Iterator[pa.RecordBatch], mask_rate: float) -> np.ndarray:
         """Run AdaGrad on a copy of the network over one partition.
 
-        Returns in one vector the number of masked words, the change of the weights times that
-        number, and the counts of the byte pairs in unknown words.
+        Returns in one vector the number of masked words and the change of the weights times that
+        number.
         """
         network, masked_count = copy.deepcopy(self.network), 0
-        squares, pair_counts = np.ones_like(network.weights), np.zeros(_BYTE_PAIRS)
+        squares = np.ones_like(network.weights)
         for rows in text_slices(batches):
             words = spaced_words(rows["text"])
             ids, line, places = self._read(words, hashes := words.hashes())
-            pairs, _ = _byte_pairs(words, ids == _UNKNOWN)
-            pair_counts += np.bincount(pairs, minlength=_BYTE_PAIRS)
             draws = uniform(combine(hashes, np.arange(len(ids))))
             masked = np.flatnonzero(draws < mask_rate)
             masked = masked[np.argsort(draws[masked])]
             masked_count += len(masked)
             for at in range(0, len(masked), _TRAINING_BATCH):
                 some = masked[at : at + _TRAINING_BATCH]
-                step = network.gradient(line[places[some, None] + self._sides], ids[some])
+                contexts = line[places[some, None] + self._sides]
+                step = network.gradient(contexts, self._ranks[ids[some]])
                 squares += step * step
                 step *= _LEARNING_RATE
                 network.weights -= step / np.sqrt(squares)
         change = (network.weights - self.network.weights) * masked_count
-        return np.concatenate([[masked_count], change, pair_counts])
+        return np.append(masked_count, change)
 
     def _read(self, words: Spans, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words' ids; a line of them as neighbours, with edges between texts; their places."""
-        ids = self._vocabulary.get(hashes) + 1
+        ids = self._frequent.get(hashes) + _GROUPS
         places = np.arange(len(ids)) + self._window * (words.owners() + 1)
         line = np.full(len(ids) + self._window * len(words.offsets), self._edge)
         line[places] = ids
-        unknown = np.flatnonzero(ids == _UNKNOWN)
-        tails = np.minimum(words.lengths[unknown], 3)
-        endings = hash_spans(words.data, (words.starts + words.lengths)[unknown] - tails, tails)
-        line[places[unknown]] = self._first_ending + (endings % _ENDINGS).view(np.int64)
+        others = np.flatnonzero(ids < _GROUPS)
+        tails = np.minimum(words.lengths[others], 3)
+        endings = hash_spans(words.data, (words.starts + words.lengths)[others] - tails, tails)
+        line[places[others]] = (endings % _ENDINGS).view(np.int64)
+        ids[others] = _groups(words, others)
         return ids, line, places
 
 
+class _Spelling:
+    """Spells out words, given the `shares` of each group that lie outside the vocabulary."""
+
+    def __init__(self, shares: np.ndarray, pair_counts: np.ndarray):
+        counts = pair_counts.reshape(256, 256) + 0.1
+        follows = counts / counts.sum(axis=1, keepdims=True)
+        openings = follows[ord(" "), :, None] * follows
+        by_group = np.bincount(_group_of(*np.indices(follows.shape)).ravel(), openings.ravel())
+        self._by_pair, self._by_group = np.log(follows).ravel(), np.log(shares / by_group)
+
+    def log_probs(self, words: Spans, chosen: np.ndarray) -> np.ndarray:
+        """The log-probability of each chosen word within its group."""
+        pairs, offsets = _byte_pairs(words, chosen)
+        return sums(self._by_pair[pairs], offsets) + self._by_group[_groups(words, chosen)]
+
+
 def train_masked_model(
     docs: DataFrame,
-    vocabulary_size: int = 8192,
+    min_count: int = 5,
     window: int = 2,
     mask_rate: float = 0.1,
     steps: int = 4,
     epochs: int = 1,
     seed: int = 0,
+    frequent_share: float = 1e-5,
 ) -> MaskedModel:
     """Learn the model from the `text` of all rows, which need no labels.
 
-    The vocabulary comes from counts over the whole corpus. An epoch then visits every document
-    once and masks `mask_rate` of its words, with `window` words shown on each side. It does so in
-    `steps`: in each, all tasks train on a share of their rows and their weights are averaged. The
-    weights therefore depend a little on the partitioning. A corpus without words gives a model
-    that spells out every word.
+    The vocabulary is every word that the corpus has `min_count` times, and not all in one row: spam
+    would else make its own words likely by repeating them. Those that make up `frequent_share` of
+    the corpus have weights of their own, and all others form the tail. So neither what is
+    broadcast nor any key of the tail's join is large, whatever the vocabulary's size.
+
+    An epoch visits every document once and masks `mask_rate` of its words, with `window` words
+    shown on each side. It does so in `steps`: in each, all tasks train on a share of their rows and
+    their weights are averaged. The weights therefore depend a little on the partitioning. A corpus
+    without words gives a model that spells out every word.
     """
-    texts = docs.select(valid_text())
-    counts = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n"))
-    top = dict(counts.orderBy(F.desc("sum(n)"), "word").limit(vocabulary_size).collect())
-    unknown = top.pop(None, 0) - sum(top.values())
-    words = np.array(list(top), np.int64).view(np.uint64)
-    model = MaskedModel(words, np.array(list(top.values())), unknown, window, seed)
+    texts, n = docs.select(valid_text()), F.col("n")
+    counts = texts.mapInArrow(_count_words, "text string, n long, holders long").groupBy("text")
+    known = (F.sum(n) >= min_count) & (F.sum("holders") > 1)
+    with shuffles_freed_early(docs.sparkSession):
+        counts = materialize(counts.agg(known.alias("known"), F.sum(n).alias("n")))
+    is_frequent = F.col("known") & (n >= frequent_share * (counts.agg(F.sum(n)).first()[0] or 0))
+    frequent = counts.where(is_frequent).toArrow().sort_by("text")
+    others = counts.where(~is_frequent)
+    totals = sum_over_tasks(others, _count_groups, 2 * _GROUPS + _BYTE_PAIRS)
+    # One more spelled word in every group leaves room for those that the corpus does not have.
+    sizes, spelled = totals[: 2 * _GROUPS].reshape(2, _GROUPS) + 1
+    spelling = _Spelling(spelled / sizes, totals[2 * _GROUPS :])
+    tail = _tail_gains(others.where("known"), sizes, spelling)
+    words, own_counts = spaced_words(frequent["text"]).hashes(), frequent["n"].to_numpy()
+    model = MaskedModel(words, np.append(sizes, own_counts), spelling, tail, window, seed)
     for epoch in range(epochs):
         turn = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "text"), F.lit(steps))
         for step in range(steps):
@@ -131,35 +196,81 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     and no rows give no rows.
     """
     shared = share(docs.sparkSession, model)
-    score = per_text(lambda texts: shared.value.score(texts), "n_tokens long, total double")
-    count, total = F.col("n_tokens.n_tokens"), F.col("n_tokens.total")
-    return docs.withColumn("n_tokens", score).withColumns(
-        {
-            "n_tokens": count,
-            "pseudo_log_likelihood": total,
-            "pseudo_perplexity": F.exp(-F.try_divide(total, count)),
-        }
+    score = per_text(
+        lambda texts: shared.value.score(texts),
+        "n_tokens long, total double, infrequent array<long>",
+    )
+    row = F.monotonically_increasing_id().alias("row")
+    # Written out, so that both sides of the last join see the same numbers of the rows.
+    scored = materialize(docs.select(F.struct("*").alias("doc"), row, score.alias("score")))
+    words = scored.select("row", F.explode("score.infrequent").alias("word"))
+    gains = words.join(model.tail, "word").groupBy("row").agg(F.sum("gain").alias("gain"))
+    count, total = F.col("score.n_tokens"), F.col("score.total") + F.coalesce("gain", F.lit(0.0))
+    columns = {name: F.col("doc")[name] for name in docs.columns} | {
+        "n_tokens": count,
+        "pseudo_log_likelihood": total,
+        "pseudo_perplexity": F.exp(-F.try_divide(total, count)),
+    }
+    return scored.join(gains, "row", "left").select(
+        *(column.alias(name) for name, column in columns.items())
     )
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of each batch's words, and under the null word their total."""
+    """Each batch's words, as texts of their own, with their counts and the rows that hold them."""
     for batch in batches:
-        hashes = [spaced_words(rows["text"]).hashes() for rows in text_slices([batch])]
-        words, counts = np.unique(np.concatenate(hashes), return_counts=True)
-        yield pa.record_batch({"word": words.view(np.int64), "n": counts})
-        yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "n": [counts.sum()]})
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"]))
+        words = lists.flatten().dictionary_encode()
+        ids, rows = words.indices.to_numpy(), lists.value_parent_indices().to_numpy()
+        holders = np.bincount(distinct(rows << 32 | ids) & 0xFFFFFFFF)
+        counts = {"text": words.dictionary, "n": np.bincount(ids), "holders": holders}
+        yield pa.record_batch(counts).filter(pc.not_equal(words.dictionary, ""))
+
+
+def _count_groups(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """In one vector, the counts of the groups, their spelled words, and those words' pairs."""
+    sizes, spelled, pair_counts = np.zeros(_GROUPS), np.zeros(_GROUPS), np.zeros(_BYTE_PAIRS)
+    for rows in text_slices(batches):
+        words, counts = spaced_words(rows["text"]), rows["n"].to_numpy()
+        groups = _groups(words, np.arange(len(rows)))
+        rare = ~rows["known"].to_numpy(zero_copy_only=False)
+        pairs, offsets = _byte_pairs(words, rare)
+        sizes += np.bincount(groups, counts, _GROUPS)
+        spelled += np.bincount(groups[rare], counts[rare], _GROUPS)
+        pair_counts += np.bincount(pairs, np.repeat(counts[rare], np.diff(offsets)), _BYTE_PAIRS)
+    return np.concatenate([sizes, spelled, pair_counts])
+
+
+def _tail_gains(counts: DataFrame, group_sizes: np.ndarray, spelling: _Spelling) -> DataFrame:
+    """For each word, what turns its spelled log-probability into that of its share of its group."""
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            words, every = spaced_words(rows["text"]), np.arange(len(rows))
+            counted = np.log(rows["n"].to_numpy() / group_sizes[_groups(words, every)])
+            gain = counted - spelling.log_probs(words, every)
+            yield pa.record_batch({"word": words.hashes().view(np.int64), "gain": gain})
+
+    return materialize(counts.mapInArrow(gains, "word long, gain double"))
 
 
 def _train_step(model: MaskedModel, texts: DataFrame, mask_rate: float) -> None:
     shared, size = share(texts.sparkSession, model), len(model.network.weights)
-    total = sum_over_tasks(
-        texts, lambda batches: shared.value.learn(batches, mask_rate), 1 + size + _BYTE_PAIRS
-    )
+    total = sum_over_tasks(texts, lambda batches: shared.value.learn(batches, mask_rate), 1 + size)
     shared.destroy()
-    (masked_count,), change, pair_counts = np.split(total, [1, 1 + size])
-    model.network.weights += change / max(masked_count, 1)
-    model.pair_counts += pair_counts
+    model.network.weights += total[1:] / max(total[0], 1)
+
+
+def _groups(words: Spans, chosen: np.ndarray) -> np.ndarray:
+    """The group of each chosen word; the second byte of a word of one is the space after it."""
+    starts = words.starts[chosen]
+    second = np.where(words.lengths[chosen] > 1, words.data.take(starts + 1, mode="clip"), ord(" "))
+    return _group_of(words.data[starts].astype(np.int64), second)
+
+
+def _group_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The low five bits of both bytes, which tell all of a to z apart."""
+    return (first & 31) << 5 | second & 31
 
 
 def _byte_pairs(words: Spans, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -76,6 +76,31 @@ def test_awkward_rows_are_learned_from_and_scored(spark):
             assert (row.pseudo_log_likelihood, row.pseudo_perplexity) == (0, None)
 
 
+def test_every_repeated_word_is_scored_by_its_count_however_many_there_are(spark):
+    # Made-up words. Two by two, those in `alike` have the same byte pairs but not the same count.
+    counts = dict.fromkeys((f"w{number}" for number in range(9000)), 100)
+    alike = {"xaxbxcx": 8, "xaxcxbx": 5, "xaxbxcxaxbxcx": 4, "xaxcxbxaxbxcx": 1}
+    rows = [(1, f"{word} " * n) for word, count in (counts | alike).items() for n in (1, count - 1)]
+    model = train_masked_model(documents(spark, rows), steps=1)
+    asked = documents(spark, [(None, word) for word in alike] * 2 + AWKWARD_ROWS, *CLASHING)
+    scored = score_pseudo_likelihood(asked, model).collect()
+    eight, five, four, one = (
+        np.array([row.pseudo_log_likelihood for row in scored if row.text == word])
+        for word in alike
+    )
+    assert eight - five == pytest.approx([math.log(8 / 5)] * 2, abs=1e-4)
+    assert four == pytest.approx(one, abs=1e-4)
+    assert model.tail.count() == 2 and len(scored) == asked.count()
+
+
+def test_a_document_cannot_make_its_own_words_likely(spark):
+    # Made-up spam, and a word of the same byte pairs that the corpus does not have.
+    model = train_masked_model(documents(spark, [(1, "xaxbxcx " * 50)]), steps=1)
+    asked = documents(spark, [(1, "xaxbxcx"), (2, "xaxcxbx")])
+    repeated, unseen = score_pseudo_likelihood(asked, model).collect()
+    assert repeated.pseudo_log_likelihood == pytest.approx(unseen.pseudo_log_likelihood, abs=1e-4)
+
+
 def test_no_rows(spark):
     untrained = train_masked_model(docs := documents(spark, []), steps=1)
     assert score_pseudo_likelihood(docs, untrained).collect() == []
