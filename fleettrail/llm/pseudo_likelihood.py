@@ -148,7 +148,7 @@ def train_masked_model(
     docs: DataFrame,
     min_count: int = 5,
     window: int = 2,
-    mask_rate: float = 0.1,
+    mask_rate: float = 1.0,
     steps: int = 4,
     epochs: int = 1,
     seed: int = 0,
@@ -161,10 +161,11 @@ def train_masked_model(
     the corpus have weights of their own, and all others form the tail. So neither what is
     broadcast nor any key of the tail's join is large, whatever the vocabulary's size.
 
-    An epoch visits every document once and masks `mask_rate` of its words, with `window` words
-    shown on each side. It does so in `steps`: in each, all tasks train on a share of their rows and
-    their weights are averaged. The weights therefore depend a little on the partitioning. A corpus
-    without words gives a model that spells out every word.
+    An epoch visits every document once and masks each of its words in turn, or on request only
+    `mask_rate` of them, with `window` words shown on each side. It does so in `steps`: in each, all
+    tasks train on a share of their rows and their weights are averaged. The weights therefore
+    depend a little on the partitioning. A corpus without words gives a model that spells out every
+    word.
     """
     texts, n = docs.select(valid_text()), F.col("n")
     counts = texts.mapInArrow(_count_words, "text string, n long, holders long").groupBy("text")

@@ -101,6 +101,13 @@ def test_a_document_cannot_make_its_own_words_likely(spark):
     assert repeated.pseudo_log_likelihood == pytest.approx(unseen.pseudo_log_likelihood, abs=1e-4)
 
 
+def test_every_position_is_a_training_target(spark):
+    docs = documents(spark, [(key, sentences(random.Random(key), 20)) for key in range(10)])
+    usual, whole = train_masked_model(docs, steps=1), train_masked_model(docs, mask_rate=1, steps=1)
+    assert usual.network.weights == pytest.approx(whole.network.weights, abs=1e-5)
+    assert whole.learn(docs.toArrow().to_batches(), 1)[0] == 600
+
+
 def test_no_rows(spark):
     untrained = train_masked_model(docs := documents(spark, []), steps=1)
     assert score_pseudo_likelihood(docs, untrained).collect() == []
