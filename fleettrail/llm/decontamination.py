@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents, by BM25 retrieval and a check of the overlap.
 
-Items are indexed in segments of at most 32 words. Documents are queried in passages of 64 words
-that overlap by half, so a copied segment lies wholly in one of them. The index goes to the
-documents, which are never shuffled.
+Items, and their questions alone, are indexed in segments of at most 32 words. Documents are queried
+in passages of 64 words that overlap by half, so a copied segment lies wholly in one of them. A long
+verbatim run may hold any share of a segment's score, so such runs are looked up by their hashes.
+The index goes to the documents, which are never shuffled.
 """
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettrail.llm.arrays import as_lists, distinct, offsets_of, owners_of, ranges
+from fleettrail.llm.arrays import as_lists, distinct, offsets_of, owners_of, ranges, run_offsets
 from fleettrail.llm.hashing import HashTable, hash_ngrams
 from fleettrail.llm.tasks import per_text, share
 from fleettrail.llm.texts import plain_words
@@ -42,14 +43,17 @@ def find_contamination(
     min_overlap: float = 0.5,
     ngram: int = 4,
     index_words: int = 1_000_000,
+    min_run: int = 13,
 ) -> DataFrame:
     """Every row of `docs` with its `matches` among `items`, replacing a column of that name.
 
     Items have an integer `item_id`, a `question` and an `answer`. Case and punctuation count for
     nothing. A passage retrieves every segment for which it has `min_score` of the segment's own
-    BM25 score. The item then matches if `min_overlap` of its words lie in runs of `ngram` words
-    that the document has too; a shorter question or answer counts only whole. Matches are sorted,
-    and give `item_id`, the best `bm25` share, `question_overlap` and `answer_overlap`.
+    BM25 score. The item then matches if `min_overlap` of its words, or of its question's, lie in
+    runs of `ngram` words that the document has too. A shorter question or answer counts only whole,
+    and only towards the item's words. An item also matches, whatever its score, if the document has
+    `min_run` of its words in a row. Matches are sorted, and give `item_id`, the best `bm25` share,
+    `question_overlap` and `answer_overlap`.
 
     Null texts are empty and match nothing; the overlap of an empty question or answer is null.
     Repeated items count once, documents are judged row by row, and no items give no matches.
@@ -73,7 +77,7 @@ def find_contamination(
         own = items.where(F.pmod(F.xxhash64("item_id", words), F.lit(parts)) == part)
         own_weights = weights.join(own.select(term).distinct(), "term").toArrow()
         if own_weights.num_rows:
-            index = _ItemIndex(own.toArrow(), own_weights, word_count / segment_count)
+            index = _ItemIndex(own.toArrow(), own_weights, word_count / segment_count, min_run)
             matches = _matches(share(docs.sparkSession, index), min_score, min_overlap, ngram)
             # Written out between the parts, so that a task needs one index at a time.
             found = materialize(found) if part else found
@@ -105,7 +109,7 @@ def _matches(index, min_score: float, min_overlap: float, ngram: int) -> Column:
 
 
 class _ItemIndex:
-    def __init__(self, items: pa.Table, weights: pa.Table, mean_length: float):
+    def __init__(self, items: pa.Table, weights: pa.Table, mean_length: float, min_run: int):
         self._ids = items["item_id"].to_pylist()
         parts = [
             part.values.to_numpy().view(np.uint64)
@@ -116,41 +120,64 @@ class _ItemIndex:
         self._words, self._parts = np.concatenate(parts), offsets_of([len(p) for p in parts])
         self._terms = HashTable.numbering(weights["term"].to_numpy().view(np.uint64))
 
-        sizes = np.diff(self._parts[::2])
-        segments, item = -(-sizes // SEGMENT_WORDS), owners_of(sizes)
-        self._item_of = owners_of(segments)
-        segment = offsets_of(segments)[item] + ranges(0, sizes) * segments[item] // sizes[item]
-        occurrences = self._terms.get(self._words) << 32 | segment
+        starts, sizes = self._parts[:-1:2], np.diff(self._parts[::2])
+        self._runs = _LongRuns(self._words, self._parts[::2], min_run)
+
+        # Stretch 2i is the whole of item i, and 2i + 1 its question if that is not the same.
+        asked = np.diff(self._parts)[::2]
+        sizes = np.column_stack([sizes, np.where(asked < sizes, asked, 0)]).ravel()
+        segments, owner = -(-sizes // SEGMENT_WORDS), owners_of(sizes)
+        self._item_of = owners_of(segments) // 2
+        segment = offsets_of(segments)[owner] + ranges(0, sizes) * segments[owner] // sizes[owner]
+        occurrences = self._terms.get(self._words)[ranges(starts.repeat(2), sizes)] << 32 | segment
         postings, counts = np.unique(occurrences, return_counts=True)
         term, entry = postings >> 32, postings & 0xFFFFFFFF
         damping = _K1 * (1 - _B + _B * np.bincount(segment)[entry] / mean_length)
         bm25 = weights["idf"].to_numpy()[term] * counts * (_K1 + 1) / (counts + damping)
         impacts = np.ceil(_FULL_SCORE * bm25 / np.bincount(entry, bm25)[entry])
         self._index = BlockMaxIndex(term, entry, impacts.astype(np.int64))
+        self._by_item = np.array([term, entry, impacts], np.int32)[:, np.argsort(entry)]
+        self._item_offsets = offsets_of(np.bincount(self._item_of[entry]))
 
     def match(self, texts: pa.Array, min_score: float, min_overlap: float, ngram: int) -> pa.Array:
         words = plain_words(texts)
         hashes, matches = words.hashes(), [[] for _ in range(len(texts))]
-        for text, scores in self._retrieve(hashes, words.offsets, min_score).items():
+        terms, copied = self._terms.get(hashes), self._runs.shared(hashes, words.offsets)
+        retrieved = self._retrieve(terms, words.offsets, min_score)
+        for text, item in copied:
+            if item not in (scores := retrieved.setdefault(text, {})):
+                scores[item] = self._score(terms[slice(*words.offsets[text : text + 2])], item)
+        for text, scores in retrieved.items():
             document = _Ngrams(hashes[words.offsets[text] : words.offsets[text + 1]], ngram)
             for item, score in scores.items():
                 bounds = self._parts[2 * item : 2 * item + 3]
                 parts = [self._words[low:high] for low, high in zip(bounds, bounds[1:])]
                 covered = [document.covered(part) for part in parts]
-                if sum(covered) >= min_overlap * (bounds[2] - bounds[0]):
+                has_item = sum(covered) >= min_overlap * (bounds[2] - bounds[0])
+                has_question = len(parts[0]) >= ngram and covered[0] >= min_overlap * len(parts[0])
+                if has_item or has_question or (text, item) in copied:
                     shares = [n / len(own) if len(own) else None for n, own in zip(covered, parts)]
                     matches[text].append((self._ids[item], min(score / _FULL_SCORE, 1.0), *shares))
         return pa.array(matches, pa.list_(pa.struct(_MATCH)))
 
+    def _score(self, terms: np.ndarray, item: int) -> int:
+        """The best score of the item's segments in the passages of one text, however low."""
+        term, entry, impact = self._by_item[:, slice(*self._item_offsets[item : item + 2])]
+        own, places = distinct(term), np.flatnonzero(np.isin(terms, term))
+        halves = np.zeros((len(terms) // SEGMENT_WORDS + 2, len(own)), bool)
+        halves[places // SEGMENT_WORDS, np.searchsorted(own, terms[places])] = True
+        gained = (halves[:-1] | halves[1:])[:, np.searchsorted(own, term)] * impact
+        return int(np.add.reduceat(gained, run_offsets(entry)[:-1], axis=1).max())
+
     def _retrieve(
-        self, hashes: np.ndarray, offsets: np.ndarray, min_score: float
+        self, terms: np.ndarray, offsets: np.ndarray, min_score: float
     ) -> dict[int, dict[int, int]]:
         """For each text, the best score of every item that any of its passages retrieves."""
         passages = np.maximum(-(-np.diff(offsets) // SEGMENT_WORDS) - 1, 1)
         text_of = owners_of(passages)
         starts = offsets[text_of] + SEGMENT_WORDS * ranges(0, passages)
         lengths = np.minimum(2 * SEGMENT_WORDS, offsets[text_of + 1] - starts)
-        terms, threshold, best = self._terms.get(hashes), max(int(min_score * _FULL_SCORE), 1), {}
+        threshold, best = max(int(min_score * _FULL_SCORE), 1), {}
         at_once = -(-_SEARCHES_AT_ONCE // self._index.range_count)
         for at in range(0, len(starts), at_once):
             some = slice(at, at + at_once)
@@ -163,6 +190,29 @@ class _ItemIndex:
         return best
 
 
+class _LongRuns:
+    """Every run of `n` words in the items, with the items that have it."""
+
+    def __init__(self, words: np.ndarray, offsets: np.ndarray, n: int):
+        counts = np.maximum(np.diff(offsets) - n + 1, 0)
+        runs = hash_ngrams(words, n)[ranges(offsets[:-1], counts)]
+        keys, holders = np.unique(runs, return_counts=True)
+        self._items, self._offsets = owners_of(counts)[np.argsort(runs)], offsets_of(holders)
+        self._numbers, self._n = HashTable(len(keys)), n
+        self._numbers.add(keys, np.arange(len(keys)))
+
+    def shared(self, words: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
+        """The pairs of a text and an item that have a run in common."""
+        numbers = self._numbers.get(hash_ngrams(words, self._n))
+        places = np.flatnonzero(numbers >= 0)
+        texts = np.searchsorted(offsets, places, "right") - 1
+        pairs = distinct((texts << 32 | numbers[places])[places + self._n <= offsets[texts + 1]])
+        texts, numbers = pairs >> 32, pairs & 0xFFFFFFFF
+        holders = self._offsets[numbers + 1] - self._offsets[numbers]
+        items = self._items[ranges(self._offsets[numbers], holders)]
+        return set(zip(texts.repeat(holders).tolist(), items.tolist()))
+
+
 class _Ngrams:
     """The runs of words of one document."""
 

@@ -71,6 +71,29 @@ def test_leaks_are_found_and_clean_documents_left_alone(leaks):
     assert len(rows) == leaks[0].count() and {row.row for row in rows} == {"mine"}
 
 
+def test_a_long_excerpt_or_a_question_alone_is_a_leak(spark):
+    def words(letter, start, stop):
+        return " ".join(f"{letter}{number}" for number in range(start, stop))
+
+    # Made-up items: a long one, one with a longer answer, and one whose question is a common word.
+    items = [
+        (1, words("a", 0, 45), words("a", 45, 59)),
+        (2, words("b", 0, 8), words("b", 8, 60)),
+        (3, "why", words("c", 0, 20)),
+    ]
+    rows = [
+        (1, f"{words('x', 0, 57)} {words('a', 17, 30)} {words('x', 0, 40)}"),
+        (2, words("a", 39, 52)),
+        (3, f"{words('x', 0, 30)} {words('b', 0, 8)}"),
+        (4, words("a", 0, 12)),
+        (5, f"{words('a', 12, 20)} why"),
+    ]
+    tables = documents(spark, rows).coalesce(1), spark.createDataFrame(items, ITEMS)
+    found = tuples(find_contamination(*tables), "doc_id", "matches")
+    assert [[match.item_id for match in matches] for _, matches in found] == [[1], [1], [2], [], []]
+    assert found == tuples(find_contamination(*tables, min_score=0), "doc_id", "matches")
+
+
 def test_an_index_in_parts_gives_the_same_matches_and_scores(leaks):
     in_parts = find_contamination(*leaks, index_words=500)
     assert tuples(in_parts) == tuples(find_contamination(*leaks))
