@@ -7,6 +7,7 @@ from fleettrail.concurrency import run_together
 from fleettrail.operators.admission import limit_rate
 from fleettrail.operators.rate_limit import BUCKET_LEVELS, TokenBucket
 from fleettrail.schemas import FLAG, INT, TEXT, TIME, record
+from fleettrail.scratch import materialize
 from fleettrail.sinks.tables import AppendTable, SnapshotTable
 from fleettrail.streaming.runner import StreamJob
 
@@ -27,12 +28,9 @@ class Collection(StreamJob):
         self._collector = collector
 
     def process(self, batch: DataFrame, load_id: str) -> None:
-        # A micro-batch prunes no columns, but the cache does, and most steps need no bodies.
-        batch.persist()
-        try:
-            self._collector.ingest(batch, load_id)
-        finally:
-            batch.unpersist()
+        # Most steps need no bodies. A micro-batch prunes no columns, and a cached one would keep
+        # each task's bodies unpacked in one block, which every step has to fetch whole.
+        self._collector.ingest(materialize(batch), load_id)
 
 
 class Throttling(StreamJob):

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleettrail.folders import Folder
 from fleettrail.functions.events import ARRIVAL_ORDER
-from fleettrail.schemas import TABLES
+from fleettrail.functions.text import utf8_length
+from fleettrail.schemas import TABLES, TEXT
 from fleettrail.scratch import materialize, scratch_scope
 from fleettrail.session import JOIN_SETTINGS, STATE_SETTINGS, rely_on
 from fleettrail.sinks.intake import InputConflict
@@ -19,7 +20,8 @@ from fleettrail.sinks.loads import LoadedFolder, content_load_id
 from fleettrail.sinks.tables import AppendTable, KeyedTable
 from fleettrail.sources.tables import read_table, read_table_stream
 
-_REPLAY_FILE_ROWS = 250_000
+# One task writes a replayed file, and one reads it. Its bytes are counted before compression.
+_REPLAY_FILE_ROWS, _REPLAY_FILE_BYTES = 250_000, 32 << 20
 
 
 @dataclass(frozen=True)
@@ -111,9 +113,9 @@ class StreamJob(ABC):
 
         def write_slices(path: str) -> None:
             new = self._unreplayed(table, replays.path) if replays.loads() else table
-            rows = new.count()
+            rows, text_bytes = _size(new)
             slices = max(feed.replay_batches, math.ceil(rows / feed.replay_rows))
-            files = rows // (slices * _REPLAY_FILE_ROWS) + 1
+            files = max(rows // _REPLAY_FILE_ROWS, text_bytes // _REPLAY_FILE_BYTES) // slices + 1
             (
                 new.repartitionByRange(slices * files, *self.order)
                 .withColumn("slice", F.floor(F.spark_partition_id() / files))
@@ -174,3 +176,10 @@ class AggregatingJob(StreamJob):
         """What the aggregate starts from, as a stream that brings it in the very first batch."""
         copy = LoadedFolder(self.spark, f"{self.path}/seed").commit("initial", rows.write.parquet)
         return self.spark.readStream.schema(rows.schema).parquet(copy)
+
+
+def _size(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the bytes of all their texts."""
+    texts = (field.name for field in rows.schema if field.dataType == TEXT)
+    count, *sizes = rows.agg(F.count("*"), *(F.sum(utf8_length(name)) for name in texts)).first()
+    return count, sum(size or 0 for size in sizes)

@@ -13,6 +13,7 @@ from fleettrail.plans.collection import ingest_requests
 from fleettrail.plans.streams import stream_download_alerts, stream_ingest_requests
 from fleettrail.sinks.delivery import EventStores
 from fleettrail.streaming.alerts import DownloadAlerts, SilentSessionAlerts
+from fleettrail.streaming.collection import Collection
 from fleettrail.streaming.runner import Feed
 from fleettrail.streaming.sessions import InactivitySessions, SessionsUpsert
 from tests.expected import assert_exact
@@ -55,6 +56,40 @@ def test_the_stopped_collector_fills_its_stores_like_one_run(spark, awkward_data
         assert_same_rows(table.read(), expected.read())
 
 
+@pytest.fixture(scope="module")
+def wide_requests(spark, tmp_path_factory):
+    """A data folder with 1,000 requests, whose made-up bodies have 100 MB in all."""
+    folder = tmp_path_factory.mktemp("wide")
+    spark.range(1000).select(
+        F.col("id").cast("string").alias("request_id"),
+        F.timestamp_seconds("id").alias("received_at"),
+        F.rpad(F.col("id").cast("string"), 100_000, "x").alias("body"),
+    ).write.parquet(f"{folder}/request_envelopes.parquet")
+    return str(folder)
+
+
+def test_wide_rows_are_replayed_in_files_of_bounded_bytes(spark, wide_requests, output):
+    Collection(spark, output, "request_envelopes", collector := mock.Mock()).run(wide_requests)
+    replayed = spark.read.parquet(f"{output}/replay/inbox", recursiveFileLookup=True)
+    files = replayed.groupBy("_metadata.file_path").agg(F.sum(F.octet_length("body")))
+    sizes = [size for _, size in files.collect()]
+    assert max(sizes) <= 32 << 20 and sum(sizes) == 100_000_000
+    assert collector.ingest.call_count == 2
+
+
+def test_a_collector_reads_ids_without_holding_the_bodies(spark, wide_requests, output):
+    ids, is_cached = [], []
+
+    def ingest(requests, load_id):
+        ids.extend(int(row.request_id) for row in requests.select("request_id").collect())
+        is_cached.append(requests.is_cached)
+        plan = requests.select("request_id")._jdf.queryExecution().executedPlan().toString()
+        assert "ReadSchema: struct<request_id:string>" in plan
+
+    Collection(spark, output, "request_envelopes", mock.Mock(ingest=ingest)).run(wide_requests)
+    assert sorted(ids) == list(range(1000)) and is_cached == [False, False]
+
+
 def test_batches_that_share_a_timestamp_pass_an_event_once(spark, data):
     copies = data(accepted_events=accepted(*[{"event_time": at()}] * 3))
     with mock.patch.object(F, "current_timestamp", lambda: F.lit(at())):
