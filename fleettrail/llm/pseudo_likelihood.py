@@ -31,7 +31,7 @@ from fleettrail.llm.tasks import (
     valid_text,
 )
 from fleettrail.llm.texts import Spans, spaced_words
-from fleettrail.llm.window_network import WindowNetwork
+from fleettrail.llm.window_network import AdaGrad, WindowNetwork
 from fleettrail.scratch import materialize
 
 # An infrequent word is predicted as one of these many groups; the frequent words' ids follow them.
@@ -96,7 +96,7 @@ class MaskedModel:
         number.
         """
         network, masked_count = copy.deepcopy(self.network), 0
-        squares = np.ones_like(network.weights)
+        trainer = AdaGrad(network, _LEARNING_RATE)
         for rows in text_slices(batches):
             words = spaced_words(rows["text"])
             ids, line, places = self._read(words, hashes := words.hashes())
@@ -104,13 +104,10 @@ class MaskedModel:
             masked = np.flatnonzero(draws < mask_rate)
             masked = masked[np.argsort(draws[masked])]
             masked_count += len(masked)
+            contexts, targets = line[places[masked, None] + self._sides], self._ranks[ids[masked]]
             for at in range(0, len(masked), _TRAINING_BATCH):
-                some = masked[at : at + _TRAINING_BATCH]
-                contexts = line[places[some, None] + self._sides]
-                step = network.gradient(contexts, self._ranks[ids[some]])
-                squares += step * step
-                step *= _LEARNING_RATE
-                network.weights -= step / np.sqrt(squares)
+                some = slice(at, at + _TRAINING_BATCH)
+                trainer.step(contexts[some], targets[some])
         change = (network.weights - self.network.weights) * masked_count
         return np.append(masked_count, change)
 

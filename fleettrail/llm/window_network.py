@@ -8,14 +8,30 @@ Words are numbered by frequency and classes grow along that order, so common wor
 import itertools
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from fleettrail.llm.arrays import owners_of, run_offsets
+from fleettrail.llm.arrays import distinct, offsets_of, owners_of, run_offsets
 
 _EMBEDDING, _HIDDEN = 16, 32
 # Class c starts at this multiple of c * c. Under Zipf's law that needs about the fewest logits.
 _CLASS_GROWTH = 3
+# About so many weights are changed at a time, while their slopes are in the processor's cache.
+_BLOCK = 1 << 15
+# BLAS multiplies so few rows where they lie, without first packing them into a copy.
+_TILE = 256
+# Up to this size of the logits, their exponentials stay far inside the range of a float32.
+_SAFE_LOGIT = 50
+
+
+class _Layers(NamedTuple):
+    """Views of the weights. Besides the embedding, each has a column per output, its bias last."""
+
+    embedding: np.ndarray
+    hidden: np.ndarray
+    classes: np.ndarray
+    words: list[np.ndarray]
 
 
 class WindowNetwork:
@@ -24,82 +40,212 @@ class WindowNetwork:
     def __init__(self, counts: np.ndarray, inputs: int, neighbours: int, seed: int):
         """Start as the unigram model of `counts`, given `neighbours` ids below `inputs`."""
         classes = math.isqrt((len(counts) - 1) // _CLASS_GROWTH) + 1
-        self._starts = np.minimum(_CLASS_GROWTH * np.arange(classes + 1) ** 2, len(counts))
-        self._class_of = owners_of(np.diff(self._starts)).astype(np.uint16)
-        self._shapes = {
-            "embedding": (inputs, _EMBEDDING),
-            "hidden": (neighbours * _EMBEDDING, _HIDDEN),
-            "hidden_bias": (_HIDDEN,),
-            "class": (classes, _HIDDEN),
-            "class_bias": (classes,),
-            "word": (len(counts), _HIDDEN),
-            "word_bias": (len(counts),),
-        }
-        self.weights = np.zeros(sum(map(math.prod, self._shapes.values())), np.float32)
-        layers, rng = self._layers(self.weights), np.random.default_rng(seed)
-        layers["embedding"][:] = rng.normal(0, 0.1, layers["embedding"].shape)
-        layers["hidden"][:] = rng.normal(0, len(layers["hidden"]) ** -0.5, layers["hidden"].shape)
-        by_class = np.bincount(self._class_of, counts)
-        layers["class_bias"][:] = np.log(by_class / by_class.sum())
-        layers["word_bias"][:] = np.log(counts / by_class[self._class_of])
+        self.starts = np.minimum(_CLASS_GROWTH * np.arange(classes + 1) ** 2, len(counts))
+        self.sizes = np.diff(self.starts)
+        self.class_of = owners_of(self.sizes).astype(np.uint16)
+        self._shapes = [(inputs, _EMBEDDING), (neighbours * _EMBEDDING + 1, _HIDDEN)]
+        self._shapes += [(_HIDDEN + 1, size) for size in (classes, *self.sizes.tolist())]
+        offsets = offsets_of([math.prod(shape) for shape in self._shapes])
+        self._offsets, by_class = offsets.tolist(), offsets[-classes - 1 :]
+        self.blocks = [
+            (slice(low, high), slice(by_class[low], by_class[high]))
+            for low, high in itertools.pairwise(run_offsets(by_class[:-1] // _BLOCK).tolist())
+        ]
+        self.block_size = max(part.stop - part.start for _, part in self.blocks)
+        self.weights = np.zeros(offsets[-1], np.float32)
+        layers, rng = self.layers(self.weights), np.random.default_rng(seed)
+        layers.embedding[:] = rng.normal(0, 0.1, layers.embedding.shape)
+        hidden = layers.hidden[:-1]
+        hidden[:] = rng.normal(0, len(hidden) ** -0.5, hidden.shape)
+        totals = np.bincount(self.class_of, counts)
+        layers.classes[-1] = np.log(totals / totals.sum())
+        for layer, own in zip(layers.words, np.split(counts, self.starts[1:-1])):
+            layer[-1] = np.log(own / own.sum())
 
     def log_probs(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The log-probability of each word, given its row of neighbours."""
-        layers = self._layers(self.weights)
-        _, hidden = _encode(layers, contexts)
-        total = np.zeros(len(words))
-        for rows, matrix, bias, truth in self._outputs(words, layers):
-            logits = _logits(hidden[rows], matrix, bias)
-            right = logits[truth]
-            total[rows] += right - np.log(np.exp(logits, out=logits).sum(axis=0))
-        return total
+        return _Batch(self, self.layers(self.weights), contexts, words).log_probs()
 
     def gradient(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The gradient of the words' summed negative log-probabilities."""
         gradient = np.zeros_like(self.weights)
-        layers, slopes = self._layers(self.weights), self._layers(gradient)
-        joined, hidden = _encode(layers, contexts)
-        at_hidden = np.zeros_like(hidden)
-        outputs = zip(self._outputs(words, layers), self._outputs(words, slopes))
-        for (rows, matrix, bias, truth), (_, at_matrix, at_bias, _) in outputs:
-            errors = np.exp(_logits(inputs := hidden[rows], matrix, bias))
-            errors /= errors.sum(axis=0)
-            errors[truth] -= 1
-            at_matrix[:], at_bias[:] = errors @ inputs, errors.sum(axis=1)
-            at_hidden[rows] += errors.T @ matrix
-        at_hidden *= 1 - hidden * hidden
-        slopes["hidden"][:], slopes["hidden_bias"][:] = joined.T @ at_hidden, at_hidden.sum(axis=0)
-        cells = (contexts[:, :, None] * _EMBEDDING + np.arange(_EMBEDDING)).ravel()
-        np.add.at(slopes["embedding"].ravel(), cells, (at_hidden @ layers["hidden"].T).ravel())
+        batch = _Batch(self, self.layers(self.weights), contexts, words)
+        for part, slopes in batch.layer_slopes():
+            gradient[part] = slopes
+        shown, slopes = batch.embedding_slopes()
+        self.layers(gradient).embedding[shown] = slopes
         return gradient
 
-    def _outputs(self, words: np.ndarray, layers: dict[str, np.ndarray]) -> Iterator[tuple]:
-        """Each softmax that the words need: its rows, matrix, bias and right answers' cells."""
-        classes, columns = self._class_of[words], np.arange(len(words))
-        yield slice(None), layers["class"], layers["class_bias"], (classes, columns)
-        order = np.argsort(classes, kind="stable")
-        places, bounds = (words - self._starts[classes])[order], run_offsets(classes[order])
-        for low, high in itertools.pairwise(bounds.tolist()):
-            number = int(classes[order[low]])
-            own = slice(self._starts[number], self._starts[number + 1])
-            truth = places[low:high], columns[: high - low]
-            yield order[low:high], layers["word"][own], layers["word_bias"][own], truth
-
-    def _layers(self, vector: np.ndarray) -> dict[str, np.ndarray]:
-        parts = np.split(vector, np.cumsum([math.prod(shape) for shape in self._shapes.values()]))
-        return {name: part.reshape(self._shapes[name]) for name, part in zip(self._shapes, parts)}
-
-
-def _encode(layers: dict[str, np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    joined = layers["embedding"].take(contexts, axis=0).reshape(len(contexts), -1)
-    hidden = joined @ layers["hidden"]
-    hidden += layers["hidden_bias"]
-    return joined, np.tanh(hidden, out=hidden)
-
-
-def _logits(hidden: np.ndarray, matrix: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Logits less their maximum; a column per row of `hidden`, which NumPy reduces faster."""
-    logits = matrix @ hidden.T
-    logits += bias[:, None]
-    logits -= logits.max(axis=0)
-    return logits
+    def layers(self, vector: np.ndarray) -> _Layers:
+        """The parts of a vector that is laid out like the weights."""
+        parts = zip(itertools.pairwise(self._offsets), self._shapes)
+        views = [vector[low:high].reshape(shape) for (low, high), shape in parts]
+        return _Layers(*views[:3], views[3:])
+
+
+class AdaGrad:
+    """Trains a network in place, part by part, so that no whole gradient is ever held."""
+
+    def __init__(self, network: WindowNetwork, rate: float):
+        self._network, self._rate, self._squares = network, rate, np.ones_like(network.weights)
+        self._layers = network.layers(network.weights)
+        self._embedding_squares = network.layers(self._squares).embedding
+
+    def step(self, contexts: np.ndarray, words: np.ndarray) -> None:
+        """Take one step against the network's gradient for these words."""
+        batch = _Batch(self._network, self._layers, contexts, words)
+        for part, slopes in batch.layer_slopes():
+            self._descend(self._network.weights[part], self._squares[part], slopes)
+        shown, slopes = batch.embedding_slopes()
+        weights = self._layers.embedding.take(shown, axis=0)
+        squares = self._embedding_squares.take(shown, axis=0)
+        self._descend(weights, squares, slopes)
+        _put_rows(self._layers.embedding, shown, weights)
+        _put_rows(self._embedding_squares, shown, squares)
+
+    def _descend(self, weights: np.ndarray, squares: np.ndarray, slopes: np.ndarray) -> None:
+        squares += (spare := np.square(slopes))
+        slopes *= self._rate
+        slopes /= np.sqrt(squares, out=spare)
+        weights -= slopes
+
+
+class _Batch:
+    """Some words' way through the network, and back.
+
+    The rows are sorted by class. Most classes have only a few rows, so all but the matrix products
+    is done for all classes at once, in one flat array.
+    """
+
+    def __init__(
+        self, network: WindowNetwork, layers: _Layers, contexts: np.ndarray, words: np.ndarray
+    ):
+        classes = network.class_of[words]
+        self._network, self._layers = network, layers
+        self._order = order = np.argsort(classes, kind="stable")
+        self._contexts = contexts.take(order, axis=0)
+        self._classes = classes[order].astype(np.int64)
+        self._places = words[order] - network.starts[self._classes]
+        self._joined = layers.embedding.take(self._contexts, axis=0).reshape(len(words), -1)
+        self._hidden = _product(self._joined, layers.hidden[:-1])
+        self._hidden += layers.hidden[-1]
+        self._inputs = np.empty((len(words), _HIDDEN + 1), self._hidden.dtype)
+        self._inputs[:, :-1], self._inputs[:, -1] = np.tanh(self._hidden, out=self._hidden), 1
+
+    def log_probs(self) -> np.ndarray:
+        total = np.empty(len(self._order))
+        total[self._order] = self._class_softmax().log_probs()
+        total[self._order] += self._word_softmax()[0].log_probs()
+        return total
+
+    def layer_slopes(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """Stretches of the weights with their slopes, which last until the next are asked for.
+
+        No stretch is read after it is yielded, so the caller may change it at once.
+        """
+        layers, hidden = self._layers, self._hidden
+        of_words, classes = self._word_softmax()
+        of_words.into_errors()
+        # The errors lack the division by their sums, which is cheaper on the other factors.
+        inputs = self._inputs * (shares := 1 / of_words.sums[:, None])
+        at_hidden, room = np.empty_like(hidden), np.empty(self._network.block_size, hidden.dtype)
+        for numbers, part in reversed(self._network.blocks):
+            at = 0
+            for layer, rows, errors in classes[numbers]:
+                errors.dot(layer[:-1].T, at_hidden[rows])
+                inputs[rows].T.dot(errors, room[at : at + layer.size].reshape(layer.shape))
+                at += layer.size
+            yield part, room[:at]
+        at_hidden *= shares
+
+        of_classes = self._class_softmax()
+        errors = of_classes.into_errors()
+        errors /= of_classes.sums[:, None]
+        at_classes = _outer_sum(self._inputs, errors)
+        at_hidden += (spare := _product(errors, layers.classes[:-1].T))
+        at_hidden *= np.subtract(1, np.square(hidden, out=spare), out=spare)
+        at_bias = np.ones(len(hidden), hidden.dtype) @ at_hidden
+        slopes = np.concatenate([_outer_sum(self._joined, at_hidden), at_bias, at_classes], None)
+        self._at_joined = _product(at_hidden, layers.hidden[:-1].T)
+        yield slice(layers.embedding.size, layers.embedding.size + len(slopes)), slopes
+
+    def embedding_slopes(self) -> tuple[np.ndarray, np.ndarray]:
+        """After the layers' slopes, the distinct neighbours and those of their embeddings."""
+        neighbours, dtype = self._contexts.ravel(), self._hidden.dtype
+        shown = distinct(neighbours.astype(np.int32)).astype(np.int64)
+        numbers = np.empty(len(self._layers.embedding), np.int64)
+        numbers[shown] = np.arange(len(shown))
+        numbers = numbers[neighbours]
+        # As complex numbers, two slopes are added at a time.
+        pairs = self._at_joined.view(np.result_type(dtype, 1j)).reshape(len(neighbours), -1)
+        slopes = np.zeros((len(shown), _EMBEDDING), dtype)
+        for totals, values in zip(slopes.view(pairs.dtype).T, pairs.T):
+            np.add.at(totals, numbers, values)
+        return shown, slopes
+
+    def _class_softmax(self) -> "_Softmax":
+        logits = _product(self._inputs, self._layers.classes)
+        truth = np.arange(0, logits.size, logits.shape[1]) + self._classes
+        right = _exponentiate(logits.ravel(), truth - self._classes, truth)
+        return _Softmax(logits, logits @ np.ones_like(logits[0]), truth, right)
+
+    def _word_softmax(self) -> tuple["_Softmax", list[tuple]]:
+        """The softmaxes within the classes, and each class's layer, rows and view of the powers."""
+        bounds = np.searchsorted(self._classes, np.arange(len(self._network.starts)))
+        offsets = offsets_of(self._network.sizes[self._classes])
+        logits, classes = np.empty(offsets[-1], self._inputs.dtype), []
+        bounds, cells = bounds.tolist(), offsets[bounds].tolist()
+        parts = zip(self._layers.words, map(slice, bounds, bounds[1:]), cells, cells[1:])
+        for layer, rows, first, end in parts:
+            own = logits[first:end].reshape(-1, layer.shape[1])
+            classes.append((layer, rows, self._inputs[rows].dot(layer, own)))
+        starts = offsets[:-1]
+        right = _exponentiate(logits, starts, truth := starts + self._places)
+        return _Softmax(logits, np.add.reduceat(logits, starts), truth, right), classes
+
+
+class _Softmax(NamedTuple):
+    """The logits' exponentials; for each row their sum, and the right answer's cell and logit."""
+
+    powers: np.ndarray
+    sums: np.ndarray
+    truth: np.ndarray
+    right: np.ndarray
+
+    def log_probs(self) -> np.ndarray:
+        return self.right - np.log(self.sums)
+
+    def into_errors(self) -> np.ndarray:
+        """Turn the powers into the slopes at the logits, times the sums."""
+        self.powers.ravel()[self.truth] -= self.sums
+        return self.powers
+
+
+def _exponentiate(logits: np.ndarray, starts: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """Turn rows of logits into powers, shifted if need be; return the logits at `truth`."""
+    right = logits[truth]
+    if logits.max() > _SAFE_LOGIT or right.min() < -_SAFE_LOGIT:
+        logits -= np.maximum.reduceat(logits, starts).repeat(np.diff(starts, append=len(logits)))
+        right = logits[truth]
+    np.exp(logits, out=logits)
+    return right
+
+
+def _tiles(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, len(rows) if len(rows) % _TILE else _TILE, rows.shape[1])
+
+
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """`rows @ matrix`, tile by tile."""
+    return (_tiles(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`left.T @ right`, tile by tile."""
+    return (_tiles(left).mT @ _tiles(right)).sum(axis=0)
+
+
+def _put_rows(matrix: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
+    """`matrix[numbers] = rows`, faster for copying each row as one item."""
+    row = f"V{matrix.strides[0]}"
+    matrix.view(row).put(numbers, rows.view(row))

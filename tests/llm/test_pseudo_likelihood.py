@@ -1,6 +1,8 @@
+import copy
 import math
 import random
 import statistics
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,7 @@ import pytest
 
 from fleettrail.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
 from fleettrail.llm.queries import pseudo_likelihood_scores
-from fleettrail.llm.window_network import WindowNetwork
+from fleettrail.llm.window_network import AdaGrad, WindowNetwork
 from tests.llm.corpus import AWKWARD_ROWS, CLASHING, documents, ordered
 
 
@@ -34,6 +36,56 @@ def test_the_gradient_is_the_slope_of_the_loss(network):
     assert loss_change == pytest.approx(slope @ direction, rel=1e-3)
 
 
+def test_a_batch_has_the_scores_and_slopes_of_its_words_alone(network):
+    rng = np.random.default_rng(3)
+    contexts, words = rng.integers(20, size=(512, 4)), rng.integers(300, size=512)
+    alone = list(zip(contexts[:, None], words[:, None]))
+    log_probs = [network.log_probs(*one)[0] for one in alone]
+    assert network.log_probs(contexts, words) == pytest.approx(log_probs)
+    gradient = sum(network.gradient(*one) for one in alone)
+    assert network.gradient(contexts, words) == pytest.approx(gradient)
+
+
+@pytest.mark.parametrize("shift", [-1000, 1000])
+def test_extreme_logits_do_not_overflow(network, shift):
+    batch = np.tile([3, 1, 4, 1], (300, 1)), np.arange(300)
+    log_probs, gradient = network.log_probs(*batch), network.gradient(*batch)
+    layers = network.layers(network.weights)
+    for layer in layers.classes, layers.words[2]:
+        layer[-1] += shift
+    assert network.log_probs(*batch) == pytest.approx(log_probs)
+    assert network.gradient(*batch) == pytest.approx(gradient)
+
+
+def test_training_in_place_is_adagrad_on_the_whole_gradient():
+    # The last class has a single word, and the small batches leave most classes out.
+    network = WindowNetwork(np.arange(2701, 0, -1), inputs=500, neighbours=4, seed=0)
+    rng = np.random.default_rng(4)
+    network.weights = rng.normal(network.weights, 0.3)
+    plain, squares = copy.deepcopy(network), np.ones_like(network.weights)
+    trainer = AdaGrad(network, rate=0.1)
+    for words in np.arange(2701), rng.integers(2701, size=1024), np.array([2700]), np.array([7, 7]):
+        contexts = rng.integers(500, size=(len(words), 4))
+        trainer.step(contexts, words)
+        gradient = plain.gradient(contexts, words)
+        squares += gradient**2
+        plain.weights -= 0.1 * gradient / np.sqrt(squares)
+    np.testing.assert_allclose(network.weights, plain.weights, rtol=0, atol=1e-12)
+
+
+def test_a_training_step_makes_no_array_as_large_as_the_network():
+    network = WindowNetwork(np.arange(50_000, 0, -1), inputs=50_000, neighbours=4, seed=0)
+    trainer, rng = AdaGrad(network, rate=0.1), np.random.default_rng(5)
+    contexts, words = rng.integers(50_000, size=(256, 4)), rng.integers(50_000, size=256)
+    tracemalloc.start()
+    try:
+        trainer.step(contexts, words)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < network.weights.nbytes / 4
+
+
 def sentences(rng, count):
     """A made-up language in which only both of its neighbours together tell a middle word."""
     pairs = [(rng.randrange(4), rng.randrange(4)) for _ in range(count)]
