@@ -16,11 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettrail.llm.arrays import as_lists, as_struct, distinct, offsets_of, ranges, sums
+from fleettrail.llm.arrays import as_struct, offsets_of, ranges, sums
 from fleettrail.llm.hashing import HashTable, combine, hash_spans, uniform
 from fleettrail.llm.tasks import (
     per_text,
@@ -32,6 +31,7 @@ from fleettrail.llm.tasks import (
 )
 from fleettrail.llm.texts import Spans, spaced_words
 from fleettrail.llm.window_network import AdaGrad, WindowNetwork
+from fleettrail.llm.word_tables import as_word_lists, count_words, place_in_block, sum_over_words
 from fleettrail.scratch import materialize
 
 # An infrequent word is predicted as one of these many groups; the frequent words' ids follow them.
@@ -39,7 +39,7 @@ _GROUPS = 32 * 32
 # As a neighbour, an infrequent word is one of these many hashes of its last three bytes.
 _ENDINGS = _GROUPS
 _BYTE_PAIRS = 256 * 256
-_TRAINING_BATCH, _SCORING_BATCH = 1024, 4096
+_TRAINING_BATCH = 1024
 _LEARNING_RATE = 0.1
 
 
@@ -61,7 +61,7 @@ class MaskedModel:
     ):
         self._frequent, self._spelling, self.tail = HashTable.numbering(words), spelling, tail
         self._edge, self._window = len(counts), window
-        self._sides = np.delete(np.arange(-window, window + 1), window)
+        self._sides = np.delete(np.arange(2 * window + 1), window)
         by_count = np.argsort(-counts, kind="stable")
         self._ranks = np.argsort(by_count)
         self.network = WindowNetwork(counts[by_count], self._edge + 1, 2 * window, seed)
@@ -73,19 +73,15 @@ class MaskedModel:
     def score(self, texts: pa.Array) -> pa.StructArray:
         """Each text's `total` before any gains, and the `infrequent` words that may bring some."""
         words = spaced_words(texts)
-        ids, line, places = self._read(words, hashes := words.hashes())
-        log_probs = np.empty(len(ids))
-        for at in range(0, len(ids), _SCORING_BATCH):
-            some = slice(at, at + _SCORING_BATCH)
-            contexts = line[places[some, None] + self._sides]
-            log_probs[some] = self.network.log_probs(contexts, self._ranks[ids[some]])
+        ids, contexts = self._read(words, hashes := words.hashes())
+        log_probs = self.network.log_probs(contexts, self._ranks[ids])
         infrequent = np.flatnonzero(ids < _GROUPS)
         log_probs[infrequent] += self._spelling.log_probs(words, infrequent)
         return as_struct(
             n_tokens=np.diff(words.offsets),
             total=sums(log_probs, words.offsets),
-            infrequent=as_lists(
-                hashes[infrequent].view(np.int64), np.searchsorted(infrequent, words.offsets)
+            infrequent=as_word_lists(
+                hashes[infrequent], np.searchsorted(infrequent, words.offsets)
             ),
         )
 
@@ -99,30 +95,31 @@ class MaskedModel:
         trainer = AdaGrad(network, _LEARNING_RATE)
         for rows in text_slices(batches):
             words = spaced_words(rows["text"])
-            ids, line, places = self._read(words, hashes := words.hashes())
+            ids, contexts = self._read(words, hashes := words.hashes())
             draws = uniform(combine(hashes, np.arange(len(ids))))
             masked = np.flatnonzero(draws < mask_rate)
             masked = masked[np.argsort(draws[masked])]
             masked_count += len(masked)
-            contexts, targets = line[places[masked, None] + self._sides], self._ranks[ids[masked]]
+            contexts, targets = contexts.take(masked, axis=0), self._ranks[ids[masked]]
             for at in range(0, len(masked), _TRAINING_BATCH):
                 some = slice(at, at + _TRAINING_BATCH)
                 trainer.step(contexts[some], targets[some])
         change = (network.weights - self.network.weights) * masked_count
         return np.append(masked_count, change)
 
-    def _read(self, words: Spans, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The words' ids; a line of them as neighbours, with edges between texts; their places."""
+    def _read(self, words: Spans, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids, and for each a row of its neighbours, with edges beyond its text."""
         ids = self._frequent.get(hashes) + _GROUPS
         places = np.arange(len(ids)) + self._window * (words.owners() + 1)
-        line = np.full(len(ids) + self._window * len(words.offsets), self._edge)
+        line = np.full(len(ids) + self._window * len(words.offsets), self._edge, np.int32)
         line[places] = ids
         others = np.flatnonzero(ids < _GROUPS)
         tails = np.minimum(words.lengths[others], 3)
         endings = hash_spans(words.data, (words.starts + words.lengths)[others] - tails, tails)
         line[places[others]] = (endings % _ENDINGS).view(np.int64)
         ids[others] = _groups(words, others)
-        return ids, line, places
+        places -= self._window
+        return ids, np.stack([line[side:].take(places) for side in self._sides], axis=1)
 
 
 class _Spelling:
@@ -164,12 +161,15 @@ def train_masked_model(
     depend a little on the partitioning. A corpus without words gives a model that spells out every
     word.
     """
-    texts, n = docs.select(valid_text()), F.col("n")
-    counts = texts.mapInArrow(_count_words, "text string, n long, holders long").groupBy("text")
-    known = (F.sum(n) >= min_count) & (F.sum("holders") > 1)
+    text, n = F.col("text").cast("string"), F.col("n")
+    size, broken = docs.agg(F.sum(F.octet_length(text)), F.count_if(~F.is_valid_utf8(text))).first()
+    # Every step reads all texts, and need not look for broken UTF-8 again if there is none.
+    texts = docs.select(valid_text() if broken else text.alias("text"))
+    counts = count_words(texts, size or 0)
+    known = (n >= min_count) & (F.col("holders") > 1)
     with shuffles_freed_early(docs.sparkSession):
-        counts = materialize(counts.agg(known.alias("known"), F.sum(n).alias("n")))
-    is_frequent = F.col("known") & (n >= frequent_share * (counts.agg(F.sum(n)).first()[0] or 0))
+        counts = materialize(counts.select("text", known.alias("known"), n))
+    is_frequent = F.col("known") & (n >= frequent_share * _total(counts, n))
     frequent = counts.where(is_frequent).toArrow().sort_by("text")
     others = counts.where(~is_frequent)
     totals = sum_over_tasks(others, _count_groups, 2 * _GROUPS + _BYTE_PAIRS)
@@ -186,25 +186,39 @@ def train_masked_model(
     return model
 
 
-def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
+def score_pseudo_likelihood(
+    docs: DataFrame, model: MaskedModel, keep_text: bool = True
+) -> DataFrame:
     """Every row of `docs` with `n_tokens`, `pseudo_log_likelihood` and `pseudo_perplexity`.
 
     They replace columns of those names. A text that is null or has no words has 0 tokens, a
     log-likelihood of 0 and a null perplexity. Rows are scored one by one, whatever their ids,
-    and no rows give no rows.
+    and no rows give no rows. Without `keep_text` the result has no `text`, which saves writing a
+    copy of the corpus.
     """
     shared = share(docs.sparkSession, model)
     score = per_text(
         lambda texts: shared.value.score(texts),
-        "n_tokens long, total double, infrequent array<long>",
+        "n_tokens long, total double, infrequent binary",
     )
-    row = F.monotonically_increasing_id().alias("row")
-    # Written out, so that both sides of the last join see the same numbers of the rows.
-    scored = materialize(docs.select(F.struct("*").alias("doc"), row, score.alias("score")))
-    words = scored.select("row", F.explode("score.infrequent").alias("word"))
-    gains = words.join(model.tail, "word").groupBy("row").agg(F.sum("gain").alias("gain"))
-    count, total = F.col("score.n_tokens"), F.col("score.total") + F.coalesce("gain", F.lit(0.0))
-    columns = {name: F.col("doc")[name] for name in docs.columns} | {
+    doc, names = F.struct("*"), docs.columns
+    if not keep_text:
+        doc, names = doc.withField("text", F.lit("")), docs.drop("text").columns
+    # Written out, so that all its readers see the same numbers of the rows.
+    scored = materialize(
+        docs.select(
+            doc.alias("doc"),
+            F.monotonically_increasing_id().alias("row"),
+            place_in_block(F.octet_length(F.col("text").cast("string"))).alias("place"),
+            score.alias("score"),
+        )
+    )
+    count, block = F.col("score.n_tokens"), F.col("row") - F.col("place")
+    lists = scored.select("row", block.alias("block"), F.col("score.infrequent").alias("words"))
+    tail = model.tail.withColumnRenamed("gain", "value")
+    gains = sum_over_words(lists, tail, _total(scored, count))
+    total = F.col("score.total") + F.col("total")
+    columns = {name: F.col("doc")[name] for name in names} | {
         "n_tokens": count,
         "pseudo_log_likelihood": total,
         "pseudo_perplexity": F.exp(-F.try_divide(total, count)),
@@ -214,15 +228,8 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     )
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's words, as texts of their own, with their counts and the rows that hold them."""
-    for batch in batches:
-        lists = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"]))
-        words = lists.flatten().dictionary_encode()
-        ids, rows = words.indices.to_numpy(), lists.value_parent_indices().to_numpy()
-        holders = np.bincount(distinct(rows << 32 | ids) & 0xFFFFFFFF)
-        counts = {"text": words.dictionary, "n": np.bincount(ids), "holders": holders}
-        yield pa.record_batch(counts).filter(pc.not_equal(words.dictionary, ""))
+def _total(rows: DataFrame, column: Column) -> int:
+    return rows.agg(F.sum(column)).first()[0] or 0
 
 
 def _count_groups(batches: Iterator[pa.RecordBatch]) -> np.ndarray:

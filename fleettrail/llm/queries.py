@@ -72,7 +72,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a masked language model that is trained on all of them."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    return score_pseudo_likelihood(docs, train_masked_model(docs)).drop("text")
+    return score_pseudo_likelihood(docs, train_masked_model(docs), keep_text=False)
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

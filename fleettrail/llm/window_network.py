@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fleettrail.llm.arrays import distinct, offsets_of, owners_of, run_offsets
+from fleettrail.llm.arrays import offsets_of, owners_of, run_offsets
 
 _EMBEDDING, _HIDDEN = 16, 32
 # Class c starts at this multiple of c * c. Under Zipf's law that needs about the fewest logits.
@@ -23,6 +23,8 @@ _BLOCK = 1 << 15
 _TILE = 256
 # Up to this size of the logits, their exponentials stay far inside the range of a float32.
 _SAFE_LOGIT = 50
+# Vector instructions are fastest on rows that start and end at a multiple of so many bytes.
+_CACHE_LINE = 64
 
 
 class _Layers(NamedTuple):
@@ -63,14 +65,32 @@ class WindowNetwork:
             layer[-1] = np.log(own / own.sum())
 
     def log_probs(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The log-probability of each word, given its row of neighbours."""
-        return _Batch(self, self.layers(self.weights), contexts, words).log_probs()
+        """The log-probability of each word, given its row of neighbours.
+
+        A few words of one class pass all layers at a time, while they are in the processor's cache.
+        """
+        layers, total, dtype = self.layers(self.weights), np.empty(len(words)), self.weights.dtype
+        layers = layers._replace(hidden=_aligned(layers.hidden.shape, dtype, layers.hidden))
+        (order, bounds), (classes, real) = self.by_class(words), _padded(layers.classes)
+        rooms = [_aligned((2 * _TILE, n), dtype, 1) for n in (_HIDDEN, _HIDDEN + 1, len(real))]
+        for number, (layer, low, high) in enumerate(zip(layers.words, bounds, bounds[1:])):
+            every = np.ones_like(layer[0])
+            for at in range(low, high, 2 * _TILE):
+                rows = order[at : min(at + 2 * _TILE, high)]
+                hidden, inputs, logits = (room[: len(rows)] for room in rooms)
+                joined = layers.embedding.take(contexts.take(rows, axis=0), axis=0)
+                inputs[:, :-1] = _hidden(layers, joined.reshape(len(rows), -1), hidden)
+                of_class = _log_softmax(_product(inputs, classes, logits), real, number)
+                places = words[rows] - self.starts[number]
+                of_word = _log_softmax(_product(inputs, layer), every, places)
+                total[rows] = np.add(of_class, of_word, dtype=total.dtype)
+        return total
 
     def gradient(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The gradient of the words' summed negative log-probabilities."""
         gradient = np.zeros_like(self.weights)
-        batch = _Batch(self, self.layers(self.weights), contexts, words)
-        for part, slopes in batch.layer_slopes():
+        batch = _Batch(self, len(words))
+        for part, slopes in batch.layer_slopes(contexts, words):
             gradient[part] = slopes
         shown, slopes = batch.embedding_slopes()
         self.layers(gradient).embedding[shown] = slopes
@@ -82,162 +102,204 @@ class WindowNetwork:
         views = [vector[low:high].reshape(shape) for (low, high), shape in parts]
         return _Layers(*views[:3], views[3:])
 
+    def by_class(self, words: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """The order that sorts the words by class, and the offsets of the classes in it."""
+        classes = self.class_of[words]
+        counts = np.bincount(classes, minlength=len(self.sizes))
+        return classes.argsort(kind="stable"), offsets_of(counts).tolist()
+
 
 class AdaGrad:
     """Trains a network in place, part by part, so that no whole gradient is ever held."""
 
     def __init__(self, network: WindowNetwork, rate: float):
-        self._network, self._rate, self._squares = network, rate, np.ones_like(network.weights)
-        self._layers = network.layers(network.weights)
+        shape, dtype = network.weights.shape, network.weights.dtype
+        network.weights = _aligned(shape, dtype, network.weights)
+        self._network, self._rate, self._squares = network, rate, _aligned(shape, dtype, 1)
+        self._embedding = network.layers(network.weights).embedding
         self._embedding_squares = network.layers(self._squares).embedding
+        self._batch, self._spare = None, np.empty(0, dtype)
 
     def step(self, contexts: np.ndarray, words: np.ndarray) -> None:
         """Take one step against the network's gradient for these words."""
-        batch = _Batch(self._network, self._layers, contexts, words)
-        for part, slopes in batch.layer_slopes():
+        if self._batch is None or self._batch.size != len(words):
+            self._batch = _Batch(self._network, len(words))
+        for part, slopes in self._batch.layer_slopes(contexts, words):
             self._descend(self._network.weights[part], self._squares[part], slopes)
-        shown, slopes = batch.embedding_slopes()
-        weights = self._layers.embedding.take(shown, axis=0)
+        shown, slopes = self._batch.embedding_slopes()
+        weights = self._embedding.take(shown, axis=0)
         squares = self._embedding_squares.take(shown, axis=0)
-        self._descend(weights, squares, slopes)
-        _put_rows(self._layers.embedding, shown, weights)
+        self._descend(weights.ravel(), squares.ravel(), slopes.ravel())
+        _put_rows(self._embedding, shown, weights)
         _put_rows(self._embedding_squares, shown, squares)
 
     def _descend(self, weights: np.ndarray, squares: np.ndarray, slopes: np.ndarray) -> None:
-        squares += (spare := np.square(slopes))
+        if len(self._spare) < len(slopes):
+            self._spare = _aligned(slopes.shape, slopes.dtype)
+        squares += (spare := np.square(slopes, self._spare[: len(slopes)]))
         slopes *= self._rate
-        slopes /= np.sqrt(squares, out=spare)
+        slopes /= np.sqrt(squares, spare)
         weights -= slopes
 
 
 class _Batch:
-    """Some words' way through the network, and back.
+    """The way of `size` words through the network and back, in arrays that the next words reuse.
 
     The rows are sorted by class. Most classes have only a few rows, so all but the matrix products
-    is done for all classes at once, in one flat array.
+    is done for a block of classes at once, in one flat array.
     """
 
-    def __init__(
-        self, network: WindowNetwork, layers: _Layers, contexts: np.ndarray, words: np.ndarray
-    ):
-        classes = network.class_of[words]
-        self._network, self._layers = network, layers
-        self._order = order = np.argsort(classes, kind="stable")
-        self._contexts = contexts.take(order, axis=0)
-        self._classes = classes[order].astype(np.int64)
-        self._places = words[order] - network.starts[self._classes]
-        self._joined = layers.embedding.take(self._contexts, axis=0).reshape(len(words), -1)
-        self._hidden = _product(self._joined, layers.hidden[:-1])
-        self._hidden += layers.hidden[-1]
-        self._inputs = np.empty((len(words), _HIDDEN + 1), self._hidden.dtype)
-        self._inputs[:, :-1], self._inputs[:, -1] = np.tanh(self._hidden, out=self._hidden), 1
-
-    def log_probs(self) -> np.ndarray:
-        total = np.empty(len(self._order))
-        total[self._order] = self._class_softmax().log_probs()
-        total[self._order] += self._word_softmax()[0].log_probs()
-        return total
+    def __init__(self, network: WindowNetwork, size: int):
+        layers, dtype = network.layers(network.weights), network.weights.dtype
+        self._network, self._layers, self.size = network, layers, size
+        self._classes, self._real = _padded(layers.classes)
+        self._to_hidden = _aligned((len(self._real), _HIDDEN), dtype)
+        self._to_joined = _aligned(layers.hidden[:-1].T.shape, dtype)
+        self._joined = _aligned((size, len(layers.hidden) - 1), dtype)
+        self._inputs = _aligned((size, _HIDDEN + 1), dtype, 1)
+        self._at_hidden = _aligned((size, _HIDDEN), dtype)
+        # The class layer's turn comes after the blocks', so it works in the same memory.
+        cells = size * len(self._real)
+        room = _aligned((max(cells + size * _HIDDEN, network.block_size),), dtype)
+        self._errors = room[:cells].reshape(size, -1)
+        self._spare = room[cells : cells + size * _HIDDEN].reshape(size, -1)
+        self._blocks = []
+        for numbers, part in network.blocks:
+            views, at = [], 0
+            for layer in layers.words[numbers]:
+                slopes = room[at : at + layer.size].reshape(layer.shape)
+                views.append((layer, layer.shape[1], layer[:-1].T, slopes))
+                at += layer.size
+            self._blocks.append((numbers.start, numbers.stop, views, (part, room[:at])))
 
-    def layer_slopes(self) -> Iterator[tuple[slice, np.ndarray]]:
+    def layer_slopes(
+        self, contexts: np.ndarray, words: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray]]:
         """Stretches of the weights with their slopes, which last until the next are asked for.
 
         No stretch is read after it is yielded, so the caller may change it at once.
         """
-        layers, hidden = self._layers, self._hidden
-        of_words, classes = self._word_softmax()
-        of_words.into_errors()
-        # The errors lack the division by their sums, which is cheaper on the other factors.
-        inputs = self._inputs * (shares := 1 / of_words.sums[:, None])
-        at_hidden, room = np.empty_like(hidden), np.empty(self._network.block_size, hidden.dtype)
-        for numbers, part in reversed(self._network.blocks):
-            at = 0
-            for layer, rows, errors in classes[numbers]:
-                errors.dot(layer[:-1].T, at_hidden[rows])
-                inputs[rows].T.dot(errors, room[at : at + layer.size].reshape(layer.shape))
-                at += layer.size
-            yield part, room[:at]
-        at_hidden *= shares
-
-        of_classes = self._class_softmax()
-        errors = of_classes.into_errors()
-        errors /= of_classes.sums[:, None]
-        at_classes = _outer_sum(self._inputs, errors)
-        at_hidden += (spare := _product(errors, layers.classes[:-1].T))
-        at_hidden *= np.subtract(1, np.square(hidden, out=spare), out=spare)
-        at_bias = np.ones(len(hidden), hidden.dtype) @ at_hidden
-        slopes = np.concatenate([_outer_sum(self._joined, at_hidden), at_bias, at_classes], None)
-        self._at_joined = _product(at_hidden, layers.hidden[:-1].T)
+        network, layers = self._network, self._layers
+        order, bounds = network.by_class(words)
+        words, self._neighbours = words[order], contexts.take(order, axis=0).ravel().astype(np.intp)
+        classes = network.class_of[words].astype(np.intp)
+        layers.embedding.take(self._neighbours, 0, self._joined.reshape(-1, _EMBEDDING), "clip")
+        self._inputs[:, :-1] = _hidden(layers, self._joined, self._at_hidden)
+        places = words - network.starts[classes]
+        yield from self._word_slopes(bounds, network.sizes[classes], places)
+        slopes = self._shared_slopes(classes)
         yield slice(layers.embedding.size, layers.embedding.size + len(slopes)), slopes
 
     def embedding_slopes(self) -> tuple[np.ndarray, np.ndarray]:
         """After the layers' slopes, the distinct neighbours and those of their embeddings."""
-        neighbours, dtype = self._contexts.ravel(), self._hidden.dtype
-        shown = distinct(neighbours.astype(np.int32)).astype(np.int64)
-        numbers = np.empty(len(self._layers.embedding), np.int64)
+        neighbours, dtype = self._neighbours, self._joined.dtype
+        is_shown = np.zeros(len(self._layers.embedding), bool)
+        is_shown[neighbours] = True
+        shown, numbers = np.flatnonzero(is_shown), np.empty(len(is_shown), np.intp)
         numbers[shown] = np.arange(len(shown))
         numbers = numbers[neighbours]
+        at_joined = _product(self._at_hidden, self._to_joined, self._joined)
         # As complex numbers, two slopes are added at a time.
-        pairs = self._at_joined.view(np.result_type(dtype, 1j)).reshape(len(neighbours), -1)
+        pairs = at_joined.view(np.result_type(dtype, 1j)).reshape(len(neighbours), -1)
         slopes = np.zeros((len(shown), _EMBEDDING), dtype)
         for totals, values in zip(slopes.view(pairs.dtype).T, pairs.T):
             np.add.at(totals, numbers, values)
         return shown, slopes
 
-    def _class_softmax(self) -> "_Softmax":
-        logits = _product(self._inputs, self._layers.classes)
-        truth = np.arange(0, logits.size, logits.shape[1]) + self._classes
-        right = _exponentiate(logits.ravel(), truth - self._classes, truth)
-        return _Softmax(logits, logits @ np.ones_like(logits[0]), truth, right)
-
-    def _word_softmax(self) -> tuple["_Softmax", list[tuple]]:
-        """The softmaxes within the classes, and each class's layer, rows and view of the powers."""
-        bounds = np.searchsorted(self._classes, np.arange(len(self._network.starts)))
-        offsets = offsets_of(self._network.sizes[self._classes])
-        logits, classes = np.empty(offsets[-1], self._inputs.dtype), []
-        bounds, cells = bounds.tolist(), offsets[bounds].tolist()
-        parts = zip(self._layers.words, map(slice, bounds, bounds[1:]), cells, cells[1:])
-        for layer, rows, first, end in parts:
-            own = logits[first:end].reshape(-1, layer.shape[1])
-            classes.append((layer, rows, self._inputs[rows].dot(layer, own)))
-        starts = offsets[:-1]
-        right = _exponentiate(logits, starts, truth := starts + self._places)
-        return _Softmax(logits, np.add.reduceat(logits, starts), truth, right), classes
-
-
-class _Softmax(NamedTuple):
-    """The logits' exponentials; for each row their sum, and the right answer's cell and logit."""
-
-    powers: np.ndarray
-    sums: np.ndarray
-    truth: np.ndarray
-    right: np.ndarray
-
-    def log_probs(self) -> np.ndarray:
-        return self.right - np.log(self.sums)
-
-    def into_errors(self) -> np.ndarray:
-        """Turn the powers into the slopes at the logits, times the sums."""
-        self.powers.ravel()[self.truth] -= self.sums
-        return self.powers
+    def _word_slopes(
+        self, bounds: list[int], sizes: np.ndarray, places: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """Each block's way there and back, so that its weights are fetched only once."""
+        inputs, at_hidden, offsets = self._inputs, self._at_hidden, offsets_of(sizes)
+        cells = offsets.take(bounds).tolist()
+        # The blocks that came last for the words before are still in the cache.
+        self._blocks.reverse()
+        for first, end, views, stretch in self._blocks:
+            rows = slice(low := bounds[first], bounds[end])
+            if low == rows.stop:
+                continue
+            logits, at, classes = np.empty(cells[end] - cells[first], inputs.dtype), 0, []
+            for (layer, size, back, slopes), high in zip(views, bounds[first + 1 : end + 1]):
+                own, after = inputs[low:high], at + (high - low) * size
+                errors = own.dot(layer, logits[at:after].reshape(-1, size))
+                classes.append((own.T, errors, back, slopes, at_hidden[low:high]))
+                low, at = high, after
+            starts = offsets[rows] - cells[first]
+            _exponentiate(logits, starts, truth := starts + places[rows])
+            logits /= np.add.reduceat(logits, starts).repeat(sizes[rows])
+            logits[truth] -= 1
+            for own, errors, back, slopes, at_own in classes:
+                errors.dot(back, at_own)
+                own.dot(errors, slopes)
+            yield stretch
+
+    def _shared_slopes(self, classes: np.ndarray) -> np.ndarray:
+        """After the blocks' slopes, those of the hidden layer and the class layer."""
+        layer, errors, spare = self._layers.classes, self._errors, self._spare
+        at_hidden, count = self._at_hidden, layer.shape[1]
+        self._classes[:, :count], self._classes[:, count:] = layer, layer[:, -1:]
+        self._to_hidden[:count], self._to_joined[:] = layer[:-1].T, self._layers.hidden[:-1].T
+        logits = _product(self._inputs, self._classes, errors).ravel()
+        starts = np.arange(0, errors.size, errors.shape[1])
+        _exponentiate(logits, starts, truth := starts + classes)
+        errors *= 1 / errors.dot(self._real)[:, None]
+        logits[truth] -= 1
+        at_classes = _outer_sum(self._inputs, errors)[:, :count]
+        at_hidden += _product(errors, self._to_hidden, spare)
+        spare[:] = self._inputs[:, :-1]
+        at_hidden *= np.subtract(1, np.square(spare, out=spare), out=spare)
+        at_bias = np.ones(self.size, spare.dtype) @ at_hidden
+        return np.concatenate([_outer_sum(self._joined, at_hidden), at_bias, at_classes], None)
+
+
+def _hidden(layers: _Layers, joined: np.ndarray, out: np.ndarray) -> np.ndarray:
+    hidden = _product(joined, layers.hidden[:-1], out)
+    hidden += layers.hidden[-1]
+    return np.tanh(hidden, out=hidden)
+
+
+def _log_softmax(logits: np.ndarray, real: np.ndarray, places: np.ndarray | int) -> np.ndarray:
+    """The log-probability of each row's place among the `real` columns. Uses up the logits."""
+    starts = np.arange(0, logits.size, logits.shape[1])
+    return _exponentiate(logits.ravel(), starts, starts + places) - np.log(logits.dot(real))
 
 
 def _exponentiate(logits: np.ndarray, starts: np.ndarray, truth: np.ndarray) -> np.ndarray:
     """Turn rows of logits into powers, shifted if need be; return the logits at `truth`."""
     right = logits[truth]
-    if logits.max() > _SAFE_LOGIT or right.min() < -_SAFE_LOGIT:
+    # On small arrays, these are found several times faster by their places.
+    if logits[logits.argmax()] > _SAFE_LOGIT or right[right.argmin()] < -_SAFE_LOGIT:
         logits -= np.maximum.reduceat(logits, starts).repeat(np.diff(starts, append=len(logits)))
         right = logits[truth]
     np.exp(logits, out=logits)
     return right
 
 
+def _aligned(shape: tuple[int, ...], dtype: np.dtype, values: np.ndarray | int = 0) -> np.ndarray:
+    """A new array that starts on a cache line."""
+    size = math.prod(shape) * dtype.itemsize
+    room = np.empty(size + _CACHE_LINE, np.uint8)
+    array = room[-room.ctypes.data % _CACHE_LINE :][:size].view(dtype).reshape(shape)
+    array[:] = values
+    return array
+
+
+def _padded(layer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The layer with its last column repeated up to whole cache lines, and 1 for each real one."""
+    count, dtype = layer.shape[1], layer.dtype
+    columns = np.arange(count + -count % (_CACHE_LINE // dtype.itemsize))
+    padded = layer.take(columns, axis=1, mode="clip")
+    return _aligned(padded.shape, dtype, padded), (columns < count).astype(dtype)
+
+
 def _tiles(rows: np.ndarray) -> np.ndarray:
     return rows.reshape(-1, len(rows) if len(rows) % _TILE else _TILE, rows.shape[1])
 
 
-def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+def _product(rows: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """`rows @ matrix`, tile by tile."""
-    return (_tiles(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+    tiles = np.matmul(_tiles(rows), matrix, None if out is None else _tiles(out))
+    return tiles.reshape(len(rows), -1)
 
 
 def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -1,8 +1,11 @@
 import copy
 import math
+import multiprocessing
 import random
+import re
 import statistics
 import tracemalloc
+from concurrent.futures import ProcessPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +14,7 @@ import pytest
 from fleettrail.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
 from fleettrail.llm.queries import pseudo_likelihood_scores
 from fleettrail.llm.window_network import AdaGrad, WindowNetwork
+from fleettrail.session import build_session
 from tests.llm.corpus import AWKWARD_ROWS, CLASHING, documents, ordered
 
 
@@ -160,6 +164,71 @@ def test_every_position_is_a_training_target(spark):
     assert whole.learn(docs.toArrow().to_batches(), 1)[0] == 600
 
 
+def train_and_score_with_event_log(folder):
+    (folder / "log").mkdir()
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(folder / "log"),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+    }
+    with build_session("local[2]", settings) as spark:
+        # Made-up words, all of them in the tail.
+        text = " ".join(f"w{number}" for number in range(5000))
+        docs = documents(spark, [(key, text) for key in range(6)])
+        model = train_masked_model(docs, steps=1, frequent_share=0.01)
+        return model.tail.count(), len(score_pseudo_likelihood(docs, model).collect())
+
+
+def test_no_row_is_shuffled_per_word_where_the_tail_is_not_broadcast(tmp_path):
+    # Only a new application can have an event log, and it needs a process of its own.
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as pool:
+        assert pool.submit(train_and_score_with_event_log, tmp_path).result() == (5000, 6)
+    (log,) = tmp_path.glob("log/local-*")
+    written = re.findall(r'"Shuffle Records Written":(\d+)', log.read_text())
+    assert 0 < sum(map(int, written)) < 1000
+
+
+def test_the_scores_are_the_same_without_the_texts(spark, model):
+    docs = documents(spark, AWKWARD_ROWS, *CLASHING)
+    for given in docs, docs.select("text"):
+        whole = score_pseudo_likelihood(given, model).drop("text")
+        bare = score_pseudo_likelihood(given, model, keep_text=False)
+        assert bare.schema == whole.schema
+        assert ordered(bare.collect()) == ordered(whole.collect())
+
+
+@pytest.mark.parametrize("text", [None, " "])
+def test_a_corpus_without_words(spark, text):
+    docs = documents(spark, [(1, text)])
+    rows = score_pseudo_likelihood(docs, train_masked_model(docs, steps=1)).collect()
+    assert rows == [(1, text, 0, 0, None)]
+
+
+def test_broken_utf8_is_learned_as_it_is_scored(spark):
+    # The broken byte is made up for the test.
+    broken = spark.createDataFrame([(b"a\xffb c",)] * 5, "text binary")
+    mended = spark.createDataFrame([("a\ufffdb c",)] * 5, "text string")
+    first, second = (train_masked_model(docs, steps=1) for docs in (broken, mended))
+    asked = pa.array(["a\ufffdb c"])
+    assert first.score(asked).to_pylist() == second.score(asked).to_pylist()
+
+
+def test_a_step_is_not_changed_by_the_arrays_of_the_steps_before(network):
+    plain, squares = copy.deepcopy(network), np.ones_like(network.weights)
+    trainer, rng = AdaGrad(network, rate=0.1), np.random.default_rng(6)
+    for highest in 300, 2, 300, 40:
+        contexts, words = rng.integers(20, size=(64, 4)), rng.integers(highest, size=64)
+        trainer.step(contexts, words)
+        gradient = plain.gradient(contexts, words)
+        squares += gradient**2
+        plain.weights -= 0.1 * gradient / np.sqrt(squares)
+    np.testing.assert_allclose(network.weights, plain.weights, rtol=0, atol=1e-12)
+
+
 def test_no_rows(spark):
     untrained = train_masked_model(docs := documents(spark, []), steps=1)
     assert score_pseudo_likelihood(docs, untrained).collect() == []
