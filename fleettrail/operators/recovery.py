Stop rereading rows to count them in hunting_store_repair

Symptom: hunting_store_repair read 24 times as many rows as it has events.
Evidence: on 611,797 events, receipts read 1,062,375 freshly written activity and hunting rows back only to count them, and the summary scanned all landed records again.
Fix: count a new load from the events it took, reading back only one left by a stopped run; keep the signed differences from the comparison and derive the files' counts from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2011 -> 2119 s, shuffle 5.56 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 4.53 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 8331 -> 6188 s, shuffle 32.71 -> 32.13 GB, spill 14.75 -> 14.99 GB, read 27.35 -> 26.64 GB, longest task 72 -> 59 s, peak JVM execution memory of a task 1577 -> 1879 MB; with hot keys, at 1 GB of input CPU 2202 -> 1726 s, shuffle 5.70 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 4.55 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -80,16 +80,37 @@ def as_admitted(raw_events: DataFrame, landing_log: DataFrame) -> DataFrame:
     )
 
 
-def repair_summary(
-    landed: DataFrame, before: DataFrame, missing: DataFrame, after: DataFrame
-) -> DataFrame:
-    """Per day and key, the hunting records in the files and in the table around a repair."""
-    places = {"landed": landed, "before": before, "missing": missing, "after": after}
+def record_differences(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each record that the files and the table hold unequally often, null equal to null.
+
+    Its `surplus` is the number of its copies in the files less that in the table.
+    """
+    copies = union_all(
+        landed.withColumn("surplus", F.lit(1)),
+        stored.select(*landed.columns).withColumn("surplus", F.lit(-1)),
+    )
+    counted = copies.groupBy(*landed.columns).agg(F.sum("surplus").alias("surplus"))
+    return counted.where("surplus != 0")
+
+
+def missing_records(differences: DataFrame) -> DataFrame:
+    """A row for each copy that the table lacks, from the rows of `record_differences`."""
+    copies = F.explode(F.sequence(F.lit(1), "surplus"))
+    return differences.where("surplus > 0").withColumn("_copy", copies).drop("surplus", "_copy")
+
+
+def repair_summary(before: DataFrame, differences: DataFrame, after: DataFrame) -> DataFrame:
+    """Per day and key, the hunting records in the files and in the table around a repair.
+
+    The files hold what the table held `before` plus the surplus of its `record_differences`.
+    """
+    places = {"before": before, "differences": differences, "after": after}
     records = union_all(*(rows.withColumn("place", F.lit(name)) for name, rows in places.items()))
-    count = {name: F.count_if(F.col("place") == name) for name in places}
-    in_gap = F.when(F.col("place") == "missing", F.col("collector_time"))
+    count = {name: F.count_if(F.col("place") == name) for name in ("before", "after")}
+    surplus = F.coalesce("surplus", F.lit(0))
+    in_gap = F.when(surplus > 0, F.col("collector_time"))
     return records.groupBy(utc_date("collector_time").alias("landing_date"), "key_id").agg(
-        count["landed"].alias("normalized_count"),
+        (count["before"] + F.sum(surplus)).alias("normalized_count"),
         count["before"].alias("hunting_before"),
         (count["after"] - count["before"]).alias("restored_count"),
         count["after"].alias("hunting_after"),

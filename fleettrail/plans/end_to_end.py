@@ -153,11 +153,13 @@ def hunting_store_repair(
     if ingest:
         fanout_with_sink_failures(spark, data_dir, output_dir)
     stores = EventStores(spark, output_dir)
+    # Copied first: aggregating in each of the many tasks that read the files takes far more memory.
     landed, before = materialize(stores.normalized.read_records()), stores.hunting.read()
-    missing = materialize(landed.exceptAll(before.select(*landed.columns)))
+    differences = materialize(recovery.record_differences(landed, before))
+    missing = recovery.missing_records(differences)
     if repair and not missing.isEmpty():
         stores.hunting.append(union_all(before.limit(0), missing))
-    return recovery.repair_summary(landed, before, missing, stores.hunting.read())
+    return recovery.repair_summary(before, differences, stores.hunting.read())
 
 
 def _stores_folder(spark: SparkSession, output_dir: str | None, ingest: bool, *any_of: str) -> str:

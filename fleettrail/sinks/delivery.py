@@ -1,6 +1,6 @@
 """Fan-out of admitted events to the four stores, with a receipt per request."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 from fleettrail.concurrency import run_together
 from fleettrail.functions.events import ARRIVAL_ORDER
 from fleettrail.operators.filing import FOLDER_LEVELS
+from fleettrail.operators.joins import union_all
 from fleettrail.operators.normalize import normalize
 from fleettrail.schemas import LONG, TEXT, record
 from fleettrail.scratch import materialize
@@ -19,6 +20,7 @@ from fleettrail.sinks.isolation import DailyOutage, attempt, is_down
 from fleettrail.sinks.landing import NormalizedZone, RawZone
 from fleettrail.sinks.loads import published_together
 from fleettrail.sinks.reporting_store import ReportingStore
+from fleettrail.sinks.tables import AppendTable
 
 ALL_STORES = ("raw", "normalized", "sessions", "activity", "hunting")
 DELIVERIES = record(
@@ -39,6 +41,28 @@ class StoreSwitch(NamedTuple):
     outages: Sequence[DailyOutage] = ()
 
 
+class _TableLoad:
+    """A load that a table is about to get, of the events that it `takes`."""
+
+    def __init__(
+        self, table: AppendTable, switch: StoreSwitch, load_id: str, request_id: str, takes: Column
+    ):
+        self._table, self._switch = table, switch
+        self._load_id, self._request_id = load_id, request_id
+        self.takes = takes & ~is_down(switch.outages, "request_time")
+        self.is_new = self._is_readable() and not table.find(load_id)
+
+    def is_published(self) -> bool:
+        return self._is_readable() and self._table.find(self._load_id) is not None
+
+    def read_requests(self) -> DataFrame:
+        """The `request_id` of each row that the table holds of the load."""
+        return self._table.read(self._load_id).select(F.col(self._request_id).alias("request_id"))
+
+    def _is_readable(self) -> bool:
+        return self._switch.enabled and attempt(self._table.loads) is None
+
+
 class EventStores:
     """Raw files, normalized files, the reporting store and the hunting table under `path`.
 
@@ -84,15 +108,17 @@ class EventStores:
                 lambda: self.normalized.land(records, load_id),
             )
 
+        activity, storable = self.reporting.activity, F.col("storable")
+        stored = _TableLoad(activity, self._reporting_switch, load_id, "correlation_id", storable)
+        hunted = _TableLoad(self.hunting, self._hunting_switch, load_id, "request_id", F.lit(True))
+
         def write_reporting() -> None:
             if self._reporting_switch.enabled:
-                is_up = ~is_down(self._reporting_switch.outages, "request_time")
-                self.reporting.load(events.where(is_up & F.col("storable")), load_id, order)
+                self.reporting.load(events.where(stored.takes), load_id, order)
 
         def write_hunting() -> None:
             if self._hunting_switch.enabled:
-                is_up = ~is_down(self._hunting_switch.outages, "request_time")
-                self.hunting.append(records.where(is_up), load_id)
+                self.hunting.append(records.where(hunted.takes), load_id)
 
         reporting_error, hunting_error = run_together(
             self.spark, lambda: attempt(write_reporting), lambda: attempt(write_hunting)
@@ -103,7 +129,8 @@ class EventStores:
                 _failure(HUNTING_FAILURE, self._hunting_switch, "hunting_writes", hunting_error),
             )
         )
-        requests = materialize(self._count_writes(events, load_id).withColumn("failures", failures))
+        writes = self._count_writes(events, {"stored": stored, "hunting_writes": hunted})
+        requests = materialize(writes.withColumn("failures", failures))
         self.errors.log(
             requests.select("request_id", "received_at", F.inline("failures")),
             load_id,
@@ -124,23 +151,23 @@ class EventStores:
             self.raw.folder(load_id).alias("raw_path"),
         )
 
-    def _count_writes(self, events: DataFrame, load_id: str) -> DataFrame:
-        """Per request, its events and how many of them the two tables really hold."""
-        place = F.struct("received_at", *FOLDER_LEVELS)
-        rows = events.select("request_id", F.lit("accepted").alias("found"), place.alias("place"))
-        for found, switch, table, request_id in (
-            ("stored", self._reporting_switch, self.reporting.activity, "correlation_id"),
-            ("hunting_writes", self._hunting_switch, self.hunting, "request_id"),
-        ):
-            if switch.enabled and attempt(table.loads) is None:
-                written = table.read(load_id).select(
-                    F.col(request_id).alias("request_id"), F.lit(found).alias("found")
-                )
-                rows = rows.unionByName(written, allowMissingColumns=True)
-        counts = [
-            F.count_if(F.col("found") == found).alias(found)
-            for found in ("accepted", "stored", "hunting_writes")
-        ]
+    def _count_writes(self, events: DataFrame, loads: Mapping[str, _TableLoad]) -> DataFrame:
+        """Per request, its events and how many of them the two tables really hold.
+
+        A load is published whole or not at all, so a new one holds just the events that it takes.
+        One from an earlier run is read back, since that run may have had other outages.
+        """
+        is_in, earlier = {"accepted": F.lit(True), **dict.fromkeys(loads, F.lit(False))}, []
+        for name, load in loads.items():
+            if not load.is_published():
+                continue
+            if load.is_new:
+                is_in[name] = load.takes
+            else:
+                earlier.append(load.read_requests().withColumn(name, F.lit(True)))
+        place = F.struct("received_at", *FOLDER_LEVELS).alias("place")
+        rows = union_all(events.withColumns(is_in).select("request_id", place, *is_in), *earlier)
+        counts = [F.count_if(name).alias(name) for name in is_in]
         return (
             rows.groupBy("request_id")
             .agg(F.min("place").alias("place"), *counts)

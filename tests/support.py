@@ -6,12 +6,13 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleettrail.folders import Folder
@@ -95,6 +96,28 @@ def files_under(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+class Write(NamedTuple):
+    path: str
+    columns: list[str]
+    sources: list[str]
+
+    def reads(self, path_part: str) -> bool:
+        return any(path_part in source for source in self.sources)
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[Write]]:
+    """The Parquet tables that the block writes, each with the files that it is made from."""
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        writes.append(Write(path, writer._df.columns, writer._df.inputFiles()))
+        parquet(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        yield writes
+
+
 def block_folder(path: str) -> None:
     """Put a file where a store wants its folder, so that writing to the store really fails."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)

@@ -18,12 +18,15 @@ from fleettrail.sinks.tables import read_published
 from fleettrail.sources.tables import read_table
 from tests import brute_force
 from tests.support import (
+    Stopped,
     accepted,
     assert_same_rows,
     at,
     block_folder,
     files_under,
+    recorded_writes,
     rows_of,
+    stop_before_publishing,
     table_rows,
     tuples_of,
 )
@@ -116,6 +119,29 @@ def test_an_outage_keeps_whole_requests_from_one_store(spark, data, output):
     ]
 
 
+def test_new_loads_are_counted_without_reading_them_back(spark, data, output):
+    events = accepted({"request_id": None}, {"received_at": at(hours=3)}, {"received_at": None})
+    data_dir = data(accepted_events=events * 2)
+    with recorded_writes() as writes:
+        receipts = collection.fanout_with_sink_failures(spark, data_dir, output)
+    assert tuples_of(receipts, "request_id", *WRITES) == [
+        (None, 2, 4, 2, []),
+        ("request-2", 2, 4, 0, ["Sentinel:INGEST_FAILED"]),
+        ("request-3", 2, 0, 0, ["SQL:WRITE_FAILED", "Sentinel:INGEST_FAILED"]),
+    ]
+    for table in ("hunting", "reporting"):
+        assert not any(write.reads(f"{output}/{table}/") for write in writes)
+
+
+def test_a_resumed_delivery_reports_what_the_stopped_one_stored(spark, data, output):
+    data_dir = data(accepted_events=accepted({"received_at": at(hours=3)}))
+    with stop_before_publishing("deliveries/"), pytest.raises(Stopped):
+        collection.fanout_with_sink_failures(spark, data_dir, output)
+    swapped = {"reporting_outages": [DailyOutage.parse("15:00-16:00")], "hunting_outages": []}
+    receipts = collection.fanout_with_sink_failures(spark, data_dir, output, **swapped)
+    assert tuples_of(receipts, *WRITES) == [(1, 2, 0, ["Sentinel:INGEST_FAILED"])]
+
+
 @pytest.mark.parametrize(
     ("broken", "writes"),
     [

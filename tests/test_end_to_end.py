@@ -1,10 +1,12 @@
 """Hunting in, reporting from and repairing the stores that the collectors have filled."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleettrail.plans.collection import fanout_with_sink_failures
 from fleettrail.plans.end_to_end import hunting_store_repair, requests_to_hunts, requests_to_reports
 from fleettrail.plans.store import legacy_history_import
+from fleettrail.sinks.delivery import EventStores
 from fleettrail.sinks.intake import InputConflict
 from fleettrail.sinks.published_reports import REPORTS
 from fleettrail.sinks.reporting_store import ReportingStore
@@ -44,6 +46,27 @@ def test_an_outage_is_found_and_mended_and_the_stores_answer_again(spark, data,
     assert {name for (name,) in tuples_of(run(requests_to_reports), "report")} == set(REPORTS)
 
 
+def test_a_repair_keeps_only_the_records_that_differ_and_counts_every_copy(spark, data, output):
+    lost = {"received_at": at(hours=3)}
+    events = accepted(*[{}] * 20, *[lost] * 3, lost | {"url": ""}, lost | {"key_id": None})
+    data_dir = data(accepted_events=events)
+    fanout_with_sink_failures(spark, data_dir, output, reporting_enabled=False)
+    hunting = EventStores(spark, output).hunting
+    record = hunting.read().where("event_id = 1")
+    one_of_the_lost = record.withColumn("collector_time", F.lit(lost["received_at"]))
+    in_no_file = record.withColumn("key_id", F.lit("other"))
+    hunting.append(one_of_the_lost.union(in_no_file).union(in_no_file))
+
+    summary = hunting_store_repair(spark, data_dir, output, ingest=False)
+    assert tuples_of(summary, "key_id", *COUNTS) == [
+        (None, 1, 0, 1, 1, lost["received_at"]),
+        ("key", 24, 21, 3, 24, lost["received_at"]),
+        ("other", 0, 2, 0, 2, None),
+    ]
+    kept = [path for path in summary.inputFiles() if f"{output}/hunting/" not in path]
+    assert spark.read.parquet(*kept).count() == 4
+
+
 @pytest.mark.parametrize("job", [hunting_store_repair, requests_to_hunts, requests_to_reports])
 def test_a_misspelled_store_is_not_taken_for_an_empty_one(spark, no_data, output, job):
     with pytest.raises(FileNotFoundError):
