@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.concurrency import run_together
+from fleettrail.functions.folder_names import is_mixed_group
 from fleettrail.functions.text import utf8_length
 from fleettrail.functions.times import utc_date, utc_hour
 from fleettrail.operators.admission import (
@@ -75,19 +76,19 @@ class Collector:
             limiter = limit_rate(requests, self._bucket, self._levels.read(before=load_id))
             judged = admit(requests, self._settings, self._rules, limiter)
             rows = materialize(file_events(flatten_requests(judged)))
-            delivered = self.stores.deliver(rows.where(is_admitted()), load_id, BODY_ORDER)
+            # Errors, receipts and both zones' lists of mixed lines need only these few rows.
+            unusual = materialize(rows.where(~is_admitted() | is_mixed_group("devices")))
+            mixed, refused = unusual.where(is_admitted()), unusual.where(~is_admitted())
+            delivered = self.stores.deliver(rows.where(is_admitted()), load_id, BODY_ORDER, mixed)
             receipts = (
                 delivered.withColumn("status", F.lit(HTTPStatus.ACCEPTED.value))
-                .unionByName(
-                    rows.where(~is_admitted()).select("request_id", "status"),
-                    allowMissingColumns=True,
-                )
+                .unionByName(refused.select("request_id", "status"), allowMissingColumns=True)
                 .fillna(0)
             )
             with published_together(self.receipts):
                 run_together(
                     self.stores.spark,
-                    lambda: log_refusals(self.stores.errors, rows, f"{load_id}-refused"),
+                    lambda: log_refusals(self.stores.errors, refused, f"{load_id}-refused"),
                     lambda: self._levels.replace(limiter.levels(), load_id),
                     lambda: self.receipts.append(receipts, load_id),
                 )

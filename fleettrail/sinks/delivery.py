@@ -92,20 +92,26 @@ class EventStores:
         self._hunting_switch = hunting
 
     def deliver(
-        self, events: DataFrame, load_id: str, order: Sequence[str] = ARRIVAL_ORDER
+        self,
+        events: DataFrame,
+        load_id: str,
+        order: Sequence[str] = ARRIVAL_ORDER,
+        mixed: DataFrame | None = None,
     ) -> DataFrame:
         """Write the events to every store and return a receipt per request.
 
         The events come from `file_events`, best materialized since every store reads them. Their
-        column `storable` is false for those that the reporting store refuses.
+        column `storable` is false for those that the reporting store refuses. For `mixed`, see
+        `LandingZone.land`.
         """
         records = normalize(events)
+        mixed_records = None if mixed is None else normalize(mixed)
         # Both zones are written at once, but no record appears before its raw line has.
         with published_together(self.normalized):
             run_together(
                 self.spark,
-                lambda: self.raw.land(events, load_id),
-                lambda: self.normalized.land(records, load_id),
+                lambda: self.raw.land(events, load_id, mixed),
+                lambda: self.normalized.land(records, load_id, mixed_records),
             )
 
         activity, storable = self.reporting.activity, F.col("storable")

@@ -94,13 +94,19 @@ class LandingZone(_TextZone, ABC):
     def line(self) -> Column:
         """The row as a line."""
 
-    def land(self, filed: DataFrame, load_id: str | None = None) -> None:
-        """Write a line for each row of `file_events`."""
-        filed = filed.withColumn("value", self.line())
-        lines = filed.sortWithinPartitions(
+    def land(
+        self, filed: DataFrame, load_id: str | None = None, mixed: DataFrame | None = None
+    ) -> None:
+        """Write a line for each row of `file_events`.
+
+        A caller that has the rows of the mixed folders at hand saves a scan by passing them.
+        """
+        line = self.line()
+        lines = filed.withColumn("value", line).sortWithinPartitions(
             *FOLDER_LEVELS, "device_folder", "received_at", "request_id", "event_id"
         )
-        mixed = self._with_digest(filed.where(is_mixed_group("devices")))
+        mixed = filed.where(is_mixed_group("devices")) if mixed is None else mixed
+        mixed = self._with_digest(mixed.withColumn("value", line))
 
         def write(path: str) -> None:
             run_together(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleettrail.collectors import LegacyCollector
 from fleettrail.plans import collection
+from fleettrail.plans.streams import stream_ingest_requests
 from fleettrail.schemas import EVENT_FIELDS, NORMALIZED_FIELDS
 from fleettrail.sinks.delivery import EventStores
 from fleettrail.sinks.isolation import DailyOutage, attempt
@@ -59,6 +60,24 @@ def test_receipts_agree_with_the_stores_and_a_rerun_changes_nothing(spark, awkwa
     assert files_under(output) == before
 
 
+def test_refused_and_mixed_rows_are_picked_from_a_batch_once(spark, awkward_data, output):
+    with recorded_writes() as writes:
+        total = stream_ingest_requests(spark, awkward_data, output).count()
+    stores = EventStores(spark, output)
+    for zone in (stores.raw, stores.normalized):
+        assert list(Path(zone.path).glob("load=*/key=*/devices=mixed-*"))
+        assert zone.read().count() == total
+    refused = read_published(spark, f"{output}/receipts").where("status != 202")
+    logged = stores.errors.read().where("layer = 'Admission'")
+    assert tuples_of(refused, "request_id") == tuples_of(logged, "correlation_id") != []
+
+    def sources(path_part):
+        return {source for write in writes if path_part in write.path for source in write.sources}
+
+    for table in ("/_mixed", "/errors/", "/receipts/"):
+        assert sources(table) and not sources(table) & sources("/hunting/")
+
+
 def test_raw_lines_give_back_the_events(spark, awkward_data, output):
     collection.raw_landing(spark, awkward_data, output)
     lines = [row["line"] for row in rows_of(RawZone(spark, f"{output}/raw").read())]
