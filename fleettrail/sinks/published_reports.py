@@ -17,36 +17,61 @@ from fleettrail.sinks.tables import KeyedTable, no_rows, read_published
 
 _Inputs = tuple[DataFrame, DataFrame]
 _SESSION_DAYS = record(session_id=TEXT, event_date=DATE)
+# The columns of the activity that the daily device report, the domain report and any report read.
+_OWNERS = ("session_id", "user_email", "directory_device_id")
+_USAGE = (*_OWNERS, "event_type", "event_time")
+_VISITS = (*_USAGE, "url", "domain")
+_REPORTED = (*_VISITS, "activity_id", "title", "download_file_name", "download_danger")
 
 
-def _their_sessions(store: ReportingStore, changed: DataFrame) -> _Inputs:
-    return store.sessions.lookup(changed.select("session_id")), changed
+class _Changes(NamedTuple):
+    """What the reports have to know of the sessions that some loads added to."""
 
+    sessions: DataFrame
+    # All their activity, old and new.
+    activity: DataFrame
+    # The distinct days, sessions, users and devices of that activity.
+    owners: DataFrame
+    # Anyone's activity on those days, read from their folders alone.
+    same_days: DataFrame
 
-def _their_users_and_devices(store: ReportingStore, changed: DataFrame) -> _Inputs:
+
+def _their_sessions(_: ReportingStore, changed: _Changes) -> _Inputs:
+    return changed.sessions, changed.activity
+
+
+def _their_users_and_devices(store: ReportingStore, changed: _Changes) -> _Inputs:
     pair = ["user_email", "directory_device_id"]
-    pairs = _their_sessions(store, changed)[0].select(*pair).distinct()
-    return join_null_safe(store.sessions.read(), pairs, pair, "left_semi"), changed
+    pairs = changed.sessions.select(*pair).distinct()
+    return join_null_safe(store.sessions.read(), pairs, pair, "left_semi"), changed.activity
 
 
-def _their_days(owner: str, store: ReportingStore, changed: DataFrame) -> _Inputs:
-    """The days that the changed rows touch, each only for their own users or devices."""
-    activity = _activity_on(store, materialize(changed.select("event_date", owner).distinct()))
+def _their_users_days(store: ReportingStore, changed: _Changes) -> _Inputs:
+    return no_rows(store.spark, SESSIONS), _their_days("user_email", changed).select(*_VISITS)
+
+
+def _their_devices_days(store: ReportingStore, changed: _Changes) -> _Inputs:
+    activity = materialize(_their_days("directory_device_id", changed).select(*_USAGE))
     return store.sessions.lookup(activity.select("session_id")), activity
 
 
-def _activity_on(store: ReportingStore, groups: DataFrame) -> DataFrame:
-    """The activity that matches `groups`, read from the folders of their `event_date`s alone."""
-    activity = store.activity.read().where(TouchedDays(groups, "event_date").include("event_date"))
-    return materialize(join_null_safe(activity, groups, groups.columns, "left_semi"))
+def _their_days(owner: str, changed: _Changes) -> DataFrame:
+    """The days that the changed rows touch, each only for their own users or devices."""
+    groups = materialize(changed.owners.select("event_date", owner).distinct())
+    return _activity_on(changed.same_days, groups)
+
+
+def _activity_on(activity: DataFrame, groups: DataFrame) -> DataFrame:
+    """The activity that matches `groups`."""
+    return join_null_safe(activity, groups, groups.columns, "left_semi")
 
 
 class _Report(NamedTuple):
-    """A report, and which of its inputs to redo given all activity of the changed sessions."""
+    """A report, and which of its inputs to redo given the changed sessions."""
 
     key: Sequence[str]
     compute: Callable[[DataFrame, DataFrame], DataFrame]
-    affected: Callable[[ReportingStore, DataFrame], _Inputs]
+    affected: Callable[[ReportingStore, _Changes], _Inputs]
 
 
 REPORTS = {
@@ -60,7 +85,7 @@ REPORTS = {
     "domain_usage_by_user": _Report(
         reports.DOMAIN_USAGE_KEY,
         lambda _, activity: reports.domain_usage_by_user(activity),
-        partial(_their_days, "user_email"),
+        _their_users_days,
     ),
     "session_timeline": _Report(
         ["session_id", "activity_id"],
@@ -70,7 +95,7 @@ REPORTS = {
     "device_usage_daily": _Report(
         ["usage_date", "directory_device_id"],
         reports.device_usage_daily,
-        partial(_their_days, "directory_device_id"),
+        _their_devices_days,
     ),
 }
 
@@ -138,12 +163,17 @@ class PublishedReports:
             ended = table.read().join(sessions.read().where("is_active"), "session_id", "left_anti")
             table.upsert(ended.limit(0), f"expiry-{expiries[-1].load_id}", remove=ended)
 
-    def _changed_activity(self, load_ids: Sequence[str]) -> DataFrame:
-        """All activity, old and new, of the sessions that the loads added to."""
-        sessions = self._store.activity.read(*load_ids).select("session_id")
-        return _activity_on(self._store, materialize(self._session_days.lookup(sessions)))
-
-    def _update(self, name: str, changed: DataFrame | None, load_id: str) -> None:
+    def _changed_activity(self, load_ids: Sequence[str]) -> _Changes:
+        """Find the sessions that the loads added to and their activity, once for all reports."""
+        table = self._store.activity
+        days = materialize(self._session_days.lookup(table.read(*load_ids).select("session_id")))
+        same_days = table.read().where(TouchedDays(days, "event_date").include("event_date"))
+        activity = materialize(_activity_on(same_days, days).select("event_date", *_REPORTED))
+        owners = materialize(activity.select("event_date", *_OWNERS).distinct())
+        sessions = materialize(self._store.sessions.lookup(owners.select("session_id")))
+        return _Changes(sessions, activity, owners, same_days)
+
+    def _update(self, name: str, changed: _Changes | None, load_id: str) -> None:
         report, ended = REPORTS[name], None
         if changed is None:
             inputs = self._store.sessions.read(), self._store.activity.read()

@@ -18,6 +18,7 @@ from tests.support import (
     assert_same_rows,
     at,
     files_under,
+    recorded_writes,
     rows_of,
     session_id,
     stop_before_publishing,
@@ -76,6 +77,25 @@ def test_a_refresh_reads_only_its_sessions_days_and_rewrites_only_its_devices(sp
     assert tuples_of(spark.read.parquet(str(changes)), "directory_device_id") == [("a",)] * 2
 
 
+def test_a_refresh_finds_the_changed_sessions_once_for_all_reports(spark, data, output):
+    visit = {"event_type": "NAVIGATION", "session_id": session_id(1), "url": "https://a.test/"}
+    login = {"event_type": "LOGIN", "session_id": session_id(2), "user_email": ""}
+    events = accepted(visit, login, visit | {"session_id": session_id(3)}, visit, visit, {})
+    jobs.reporting_views_refresh(spark, data(accepted_events=events[:3]), output)
+    with recorded_writes() as writes:
+        jobs.reporting_views_refresh(spark, data(accepted_events=events), output)
+    store = ReportingStore(spark, f"{output}/reporting")
+    whole = store.sessions.read(), store.read_activity()
+    for name, report in REPORTS.items():
+        assert_same_rows(spark.table(name), report.compute(*whole))
+
+    readers = " ".join(write.path for write in writes if write.reads("/reporting/sessions/"))
+    assert "active_sessions" not in readers and "device_login_history" not in readers
+    copies = [write for write in writes if write.reads("/reporting/activity/")]
+    assert sum("url" in write.columns for write in copies) == 1
+    assert not any("correlation_id" in write.columns for write in copies)
+
+
 def test_a_stopped_load_is_completed_without_storing_anything_twice(spark, awkward_data, output):
     with stop_before_publishing("activity/load=00000001"), pytest.raises(Stopped):
         jobs.reporting_store_load(spark, awkward_data, output)
